@@ -1,0 +1,40 @@
+"""A stored aggregate that a stream adds to without rewriting all of it for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count, takewhile
+
+from pyspark.sql import Column, DataFrame
+
+from corpusfreq.sources.store import Change, Store
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """One row per ``keys``, with ``measures`` such as sums and minima that merge in any order.
+
+    The rows are kept in levels that hold 1, 2, 4, ... batches. A new batch is merged with the
+    occupied levels from the bottom up, like a carry in binary counting. Of n batches each row is
+    thus rewritten at most log n times, and a reader merges at most log n levels.
+    """
+
+    keys: Sequence[str]
+    measures: Mapping[str, Callable[[str], Column]]
+
+    def add(self, rows: DataFrame, store: Store, change: Change) -> None:
+        """Merge ``rows`` in, updating known keys and inserting new ones, and commit ``change``."""
+        full = list(takewhile(set(store.tables).__contains__, (f"level-{n}" for n in count())))
+        rows = rows.select(*self.keys, *self.measures)
+        if full:
+            rows = rows.unionByName(store.read(*full))
+        store.commit({f"level-{len(full)}": self._merge(rows)}, change, drop=full)
+
+    def read(self, store: Store) -> DataFrame:
+        """The table after the last committed batch."""
+        return self._merge(store.read()) if len(store.tables) > 1 else store.read()
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        merged = (merge(name).alias(name) for name, merge in self.measures.items())
+        return rows.groupBy(*self.keys).agg(*merged)
