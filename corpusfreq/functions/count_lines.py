@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpusfreq.functions.text import WHITESPACE
+
 # An optional sign and ASCII digits. A cast alone would also let padding through.
 INTEGER = r"\A[+-]?[0-9]+\z"
 
 
+def is_plain_pair(text: Column | str) -> Column:
+    """A quick test that passes nearly every sound line and no malformed one."""
+    return F.regexp_like(text, F.lit(rf"\A[^{WHITESPACE}]+\t[0-9]{{1,18}}\z"))
+
+
 def count_line(word: Column | str = "word", cnt: Column | str = "cnt") -> Column:
     """``word<TAB>count``, with nothing quoted or escaped."""
     return F.concat_ws("\t", word, cnt)

@@ -19,8 +19,13 @@ def strip_non_alnum(text: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Lower-case by the full Unicode rules: ``ΟΣ`` becomes ``ος`` and ``ß`` stays."""
-    return F.lower(text)
+    """Lower-case by the full Unicode rules: ``ΟΣ`` becomes ``ος`` and ``ß`` stays.
+
+    The collation pins the root locale. Without it, executors in a Turkish locale would count
+    other words than the rest.
+    """
+    unicode_text = F.collate(text, "UNICODE")
+    return F.collate(F.lower(unicode_text), "UTF8_BINARY")
 
 
 def normalize(token: Column | str) -> Column:

@@ -60,7 +60,8 @@ def generate_corpus(
         raise ValueError(OUT_OF_REACH)
     used = counts.select("word", "cnt").where(F.col("cnt") > 0)
     write_counts(used, f"{output_path}/answer")
-    write_corpus(synthesis.compose_corpus(used, width=line_width, seed=seed), f"{output_path}/corpus")
+    lines = synthesis.compose_corpus(used, width=line_width, seed=seed)
+    write_corpus(lines, f"{output_path}/corpus")
 
 
 def generate_corpora(recipes: DataFrame, output_path: str, seed: int = SEED) -> Generated:
@@ -72,7 +73,8 @@ def generate_corpora(recipes: DataFrame, output_path: str, seed: int = SEED) ->
     """
     refuse_overlap(recipes.sparkSession, output_path, recipes)
     recipe, width = ["recipe_id"], F.col("line_width")
-    words = synthesis.gen_vocabulary(recipes.where(width >= 2), [*recipe, "min_total", "line_width"])
+    wide_enough = recipes.where(width >= 2)
+    words = synthesis.gen_vocabulary(wide_enough, [*recipe, "min_total", "line_width"])
     drawn = synthesis.gen_frequencies(words, recipe, seed=seed).withColumn("drawn", F.col("cnt"))
     ranked = rank_counts(synthesis.scale_to_total(drawn, recipe, F.col("min_total")), recipe)
     plan = materialize(ranked.withColumn("rnk", F.when(F.col("cnt") > 0, F.col("rnk"))))

@@ -12,7 +12,9 @@ from corpusfreq.sources.tables import write_table
 
 BLOCK_LINES = 1000
 BUCKETS = 32
-INDEX = "word string, file_id bigint, block_no bigint, cnt bigint, line_nos array<bigint>, bucket int"
+INDEX = (
+    "word string, file_id bigint, block_no bigint, cnt bigint, line_nos array<bigint>, bucket int"
+)
 
 
 def postings(lines: DataFrame) -> DataFrame:

@@ -48,11 +48,16 @@ def apply_revisions(lines: DataFrame, revisions: DataFrame, path: str) -> bool:
 
     first_revised = fresh.where(is_first).select("file_id")
     original = attach(lines.select("file_id", "text"), first_revised, ["file_id"], "semi")
-    signed = [_signed(original, "text", -1), _signed(fresh, "old_text", -1), _signed(fresh, "text", 1)]
+    signed = [
+        _signed(original, "text", -1),
+        _signed(fresh, "old_text", -1),
+        _signed(fresh, "text", 1),
+    ]
     rows = reduce(DataFrame.unionByName, signed, store.read("counts"))
     counts = rows.groupBy("word").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
     untouched = in_force.join(fresh.select("file_id"), "file_id", "anti")
-    store.commit({"counts": counts, "revisions": untouched.unionByName(fresh.select(in_force.columns))})
+    now_in_force = untouched.unionByName(fresh.select(in_force.columns))
+    store.commit({"counts": counts, "revisions": now_in_force})
     return True
 
 

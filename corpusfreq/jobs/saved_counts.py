@@ -25,6 +25,7 @@ from corpusfreq.sources.text_files import read_lines, read_text_lines, write_gro
 
 FILE_KEY = ("run_id", "side")
 SIDES = ("baseline", "candidate")
+SHARD_ROWS = "shard_id bigint, word string, cnt bigint"
 
 
 class Loaded(NamedTuple):
@@ -116,7 +117,7 @@ def merge_shards(tables: Sequence[DataFrame], output_path: str) -> Merged:
     Rows without a word or a count are ignored and reported. A total beyond 64 bits fails the job
     and leaves the earlier output in place.
     """
-    checked = [require_columns(table, "shard_id bigint, word string, cnt bigint") for table in tables]
+    checked = [require_columns(table, SHARD_ROWS) for table in tables]
     rows = reduce(DataFrame.unionByName, checked)
     refuse_overlap(rows.sparkSession, output_path, rows)
     totals = (
@@ -124,4 +125,5 @@ def merge_shards(tables: Sequence[DataFrame], output_path: str) -> Merged:
         .groupBy("word")
         .agg(exact_sum("cnt").alias("cnt"), F.count_distinct("shard_id").alias("n_shards"))
     )
-    return Merged(write_table(rank_counts(totals), output_path), rows.where(~is_countable()).count())
+    stored = write_table(rank_counts(totals), output_path)
+    return Merged(stored, ignored_rows=rows.where(~is_countable()).count())

@@ -32,7 +32,9 @@ def cluster_files(
     counts = materialize(file_counts)
     features = file_features(counts)
     squares = F.transform("counts", lambda cnt: F.pow(cnt, 2))
-    sized = features.files.withColumn("squared_length", F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    sized = features.files.withColumn(
+        "squared_length", F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    )
     # Dividing before the root gives proportional counts exactly the same vector.
     values = F.transform(squares, lambda square: F.sqrt(square / F.col("squared_length")))
     points = materialize(
@@ -43,7 +45,7 @@ def cluster_files(
             sparse_vector(features.dimensions, F.col("indices"), F.col("values")).alias("features"),
         )
     )
-    members = _fill_empty_clusters(materialize(_assign(points, k, tries, seed).drop("features")), k)
+    members = fill_empty_clusters(materialize(_assign(points, k, tries, seed).drop("features")), k)
     return _measure(counts, members, means_path)
 
 
@@ -60,7 +62,7 @@ def _assign(points: DataFrame, k: int, tries: int, seed: int) -> DataFrame:
     return min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
 
 
-def _fill_empty_clusters(members: DataFrame, k: int) -> DataFrame:
+def fill_empty_clusters(members: DataFrame, k: int) -> DataFrame:
     """Give each cluster that k-means left empty one vector of a cluster that has several.
 
     Only k summary rows are fetched per step, and usually the first step finds nothing to do.
@@ -82,7 +84,8 @@ def _measure(counts: DataFrame, members: DataFrame, means_path: str) -> Clusters
     unit = attach(counts, members, ["file_id"]).withColumn("value", F.col("cnt") / F.col("length"))
     sums = unit.groupBy("cluster_no", "word").agg(F.sum("value").alias("total"))
     mean = (F.col("total") / F.col("n_files")).alias("mean")
-    means = write_table(sums.join(sizes, "cluster_no").select("cluster_no", "word", mean), means_path)
+    averaged = sums.join(sizes, "cluster_no").select("cluster_no", "word", mean)
+    means = write_table(averaged, means_path)
     lengths = means.groupBy("cluster_no").agg(F.sum(F.pow("mean", 2)).alias("squared_length"))
     dots = (
         attach(unit, means, ["cluster_no", "word"])

@@ -38,7 +38,9 @@ def file_features(file_counts: DataFrame, max_dimensions: int = MAX_DIMENSIONS)
     if n_terms > max_dimensions:
         cells = cells.groupBy("file_id", "index").agg(F.sum("cnt").alias("cnt"))
     entries = F.sort_array(F.collect_list(F.struct("index", "cnt")))
-    files = cells.groupBy("file_id").agg(entries["index"].alias("indices"), entries["cnt"].alias("counts"))
+    files = cells.groupBy("file_id").agg(
+        entries["index"].alias("indices"), entries["cnt"].alias("counts")
+    )
     return Features(files, terms, min(n_terms, max_dimensions))
 
 

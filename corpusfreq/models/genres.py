@@ -31,7 +31,8 @@ class GenreModel(NamedTuple):
 
     def save(self, path: str) -> GenreModel:
         """Store the model and return it as stored."""
-        return GenreModel(*(write_table(df, f"{path}/{name}") for name, df in self._asdict().items()))
+        tables = self._asdict().items()
+        return GenreModel(*(write_table(table, f"{path}/{name}") for name, table in tables))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GenreModel:
@@ -91,7 +92,8 @@ def predict(counts: DataFrame, model: GenreModel) -> DataFrame:
     dot = F.col("dot") - own
     squared_length = F.col("squared_length") - own * (2 * F.col("dot") - 1)
     cosine = F.round(dot / F.sqrt(squared_length), DECIMALS)
-    choice = F.when(F.round(dot, DECIMALS) > 0, F.struct((-cosine).alias("distance"), "candidate"))
+    resembles = F.col("candidate").isNotNull() & (F.round(dot, DECIMALS) > 0)
+    choice = F.when(resembles, F.struct((-cosine).alias("distance"), "candidate"))
     nearest = scored.groupBy("file_id", "genre").agg(F.min(choice)["candidate"].alias("predicted"))
     return nearest.withColumn("predicted", F.coalesce("predicted", _most_common_genre(model)))
 

@@ -30,7 +30,9 @@ def zipf_fit(folder_counts: DataFrame) -> DataFrame:
     return fits.where("has_fit").drop("has_fit")
 
 
-def heaps_fit(file_counts: DataFrame, files: DataFrame, forecast_tokens: int = MIN_TOTAL) -> DataFrame:
+def heaps_fit(
+    file_counts: DataFrame, files: DataFrame, forecast_tokens: int = MIN_TOTAL
+) -> DataFrame:
     """Fit words = ``factor`` tokens^``exponent``, one point per file, and forecast a vocabulary.
 
     ``forecast_words`` is the fitted size for a text of ``forecast_tokens``. Folders whose files

@@ -53,7 +53,8 @@ def audit_corpus_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     line_no, one = F.col("line_no"), F.lit(1).cast("bigint")
     block, slot = F.shiftright(line_no, 6), line_no.bitwiseAND(63).cast("int")
     # The last line of a map also reports to the next map, whose first line it precedes.
-    reports = lines.withColumn("block", F.explode(F.sequence(block, block + (slot == 63).cast("int"))))
+    last_block = block + (slot == 63).cast("int")
+    reports = lines.withColumn("block", F.explode(F.sequence(block, last_block)))
     at_home = F.col("block") == block
 
     def ticks(condition: Column) -> Column:
@@ -71,13 +72,14 @@ def audit_corpus_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     no_gap_before = F.shiftleft("numbered", 1).bitwiseOR(
         F.when(F.col("block") == 0, 2).otherwise(F.col("preceded").cast("bigint"))
     )
-    n_lines = F.sum(F.bit_count("seen"))
+    gap_ends = F.col("numbered").bitwiseAND(F.bitwise_not(no_gap_before))
+    n_lines, last_line = F.sum(F.bit_count("seen")), F.greatest(F.max("last_line"), F.lit(0))
     audited = maps.groupBy("file_id").agg(
         n_lines.alias("n_lines"),
         (F.sum("n_rows") - n_lines).alias("n_repeats"),
         F.sum(F.bit_count("null")).alias("n_null_lines"),
-        (F.greatest(F.max("last_line"), F.lit(0)) - F.sum(F.bit_count("numbered"))).alias("n_missing"),
-        F.sum(F.bit_count(F.col("numbered").bitwiseAND(F.bitwise_not(no_gap_before)))).alias("n_gaps"),
+        (last_line - F.sum(F.bit_count("numbered"))).alias("n_missing"),
+        F.sum(F.bit_count(gap_ends)).alias("n_gaps"),
     )
     listed = files.select("file_id", F.lit(True).alias("listed"))
     return listed.join(audited, "file_id", "full").fillna(False).fillna(0)

@@ -36,11 +36,13 @@ def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.8
         scores = words.select("id", "parts", F.lit(1.0).alias("score"))
         for done in range(1, iterations + 1):
             if has_hubs:
-                scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+                scores = scores.withColumn("part", F.explode(every_part))
             flows = edges.join(scores.hint("shuffle_hash"), keys)
             inflow = F.sum(F.col("score") * F.col("share"))
             scores = flows.groupBy(F.col("target").alias("id")).agg(
-                F.max("target_parts").alias("parts"), (1 - damping + damping * inflow).alias("score")
+                F.max("target_parts").alias("parts"),
+                (1 - damping + damping * inflow).alias("score"),
             )
             if done % CHECKPOINT_EVERY == 0 or done == iterations:
                 scores = materialize(scores)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.errors import MalformedCountsError
-from corpusfreq.functions.count_lines import fault_of, is_malformed, pairs_of
+from corpusfreq.functions.count_lines import fault_of, is_malformed, is_plain_pair, pairs_of
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.counting import merge_counts
-from corpusfreq.operators.ordering import with_previous
+from corpusfreq.operators.ordering import with_position, with_previous
 
 
 def parse_pairs(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -36,15 +36,14 @@ def parse_pairs(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_pairs` rejects, each with a ``reason``."""
-    rejected = _with_pairs(lines).where(is_malformed("_pairs"))
+    rejected = _with_pairs(lines.where(~is_plain_pair("text"))).where(is_malformed("_pairs"))
     return rejected.select(*lines.columns, fault_of("_fields").alias("reason"))
 
 
 def audit_count_files(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """Say for each file whether it is well formed, positive, free of repeats and ranked."""
-    pairs = with_previous(
-        parse_pairs(lines), ["line_no", "pair_no"], file, F.struct("cnt", "word"), ["before"]
-    )
+    numbered = with_position(parse_pairs(lines), [*file, "line_no", "pair_no"])
+    pairs = with_previous(numbered, file, F.struct("cnt", "word"), ["before"])
     cnt, word, before = F.col("cnt"), F.col("word"), F.col("before")
     breaks = (cnt > before["cnt"]) | ((cnt == before["cnt"]) & (word < before["word"]))
     of_pairs = pairs.groupBy(*file).agg(
@@ -55,7 +54,9 @@ def audit_count_files(lines: DataFrame, file: Sequence[str]) -> DataFrame:
         F.min(F.when(breaks, F.col("line_no"))).alias("first_break_line"),
     )
     of_lines = (
-        _with_pairs(lines).groupBy(*file).agg(F.count_if(is_malformed("_pairs")).alias("n_bad_lines"))
+        _with_pairs(lines)
+        .groupBy(*file)
+        .agg(F.count_if(is_malformed("_pairs")).alias("n_bad_lines"))
     )
     faults = ["n_bad_lines", "n_repeats", "n_not_positive", "n_breaks"]
     audited = of_lines.join(of_pairs, list(file), "left").fillna(0, ["n_pairs", *faults])

@@ -53,8 +53,9 @@ def normalize_counts(counts: DataFrame) -> DataFrame:
 
 def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Line up frequency tables by word: one column per table, 0 where a word is absent."""
-    tagged = (table.select("word", "cnt", F.lit(name).alias("_table")) for name, table in tables.items())
-    columns = (sum_or_zero(F.when(F.col("_table") == name, F.col("cnt"))).alias(name) for name in tables)
+    tagged = (df.select("word", "cnt", F.lit(name).alias("table")) for name, df in tables.items())
+    table, cnt = F.col("table"), F.col("cnt")
+    columns = (sum_or_zero(F.when(table == name, cnt)).alias(name) for name in tables)
     return reduce(DataFrame.unionByName, tagged).groupBy("word").agg(*columns)
 
 

@@ -22,7 +22,9 @@ def stop_words(dictionary: DataFrame) -> DataFrame:
 
 def top_words(counts: DataFrame, dictionary: DataFrame, k: int = 1000) -> DataFrame:
     """The ``k`` most frequent words other than stop words, with their share of all tokens."""
-    kept = counts.join(stop_words(dictionary), "word", "anti").orderBy(*ranking()).limit(k)
+    # An anti join would be pushed below the count, and the total would need a count of its own.
+    marked = counts.join(dictionary.select("word", "is_stop").where("is_stop"), "word", "left")
+    kept = marked.where(F.col("is_stop").isNull()).drop("is_stop").orderBy(*ranking()).limit(k)
     n_tokens = counts.agg(F.sum("cnt")).scalar()
     return top_per_group(kept, ranking(), (), k).withColumn("token_share", F.col("cnt") / n_tokens)
 
@@ -35,7 +37,10 @@ def vocabulary_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.count_distinct("file_id").alias("n_files"),
         F.max("written_at").alias("last_written_at"),
     )
-    return dictionary.select("word").join(usage, "word", "left").fillna(0, ["cnt", "n_files"])
+    entries = dictionary.select("word")
+    # If the dictionary is small, Spark moves this filter ahead of the shuffle.
+    listed = usage.join(entries, "word", "semi")
+    return entries.join(listed, "word", "left").fillna(0, ["cnt", "n_files"])
 
 
 def listed_file_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ MERGE_LANES = 256
 
 
 def vocabulary_size(words: DataFrame, by: str) -> DataFrame:
-    """Exact ``n_tokens`` and estimated distinct ``est_words`` per group and, as ``is_total``, in all."""
+    """Exact ``n_tokens`` and distinct ``est_words`` per group and, where ``is_total``, in all."""
     partial = _in_lanes(words, by).agg(
         F.count("*").alias("n_tokens"), F.hll_sketch_agg("word", LOG_SIZE).alias("sketch")
     )
@@ -61,7 +61,8 @@ def vocabulary_overlap(sketches: DataFrame, by: str) -> DataFrame:
     any sketch is attached.
     """
     numbered = with_position(sketches.select(by, "sketch"), [by], name="index")
-    pairs = repeat_rows(numbered.select(F.col("index").alias("index_b")), F.col("index_b") - 1, "index_a")
+    later = numbered.select(F.col("index").alias("index_b"))
+    pairs = repeat_rows(later, F.col("index_b") - 1, "index_a")
     for side in "ab":
         renamed = numbered.toDF(*(f"{name}_{side}" for name in numbered.columns))
         pairs = attach_even(pairs, renamed, [f"index_{side}"])

@@ -38,7 +38,7 @@ def estimate_frequencies(sketch: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(words: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Every word that makes up at least one in ``one_in`` tokens, with ``est_cnt`` and ``n_tokens``.
+    """Every word that makes up at least one in ``one_in`` of the ``n_tokens``, with ``est_cnt``.
 
     A first pass builds the sketch, of which at most ``one_in`` cells per row can be that heavy.
     A second pass counts just the words whose cells all are, so the counts come out exact.
@@ -52,7 +52,8 @@ def heavy_hitters(words: DataFrame, one_in: int = 1000) -> DataFrame:
     return (
         count_words(words)
         .where(is_heavy)
-        .select("word", F.col("cnt").alias("est_cnt"), F.lit(n_tokens).cast("bigint").alias("n_tokens"))
+        .withColumnRenamed("cnt", "est_cnt")
+        .withColumn("n_tokens", F.lit(n_tokens).cast("bigint"))
     )
 
 
@@ -92,11 +93,15 @@ def count_quantiles(lines: DataFrame, permilles: Sequence[int] = PERMILLES) -> D
         observation("token_chars", F.length("word"), F.col("cnt")),
         observation("word_cnt", F.col("cnt"), once),
     )
-    observed = lines.select(F.inline(of_lines)).unionByName(count_text(lines).select(F.inline(of_words)))
+    per_word = count_text(lines).select(F.inline(of_words))
+    observed = lines.select(F.inline(of_lines)).unionByName(per_word)
     histogram = observed.groupBy("measure", "value").agg(F.sum("weight").alias("weight"))
     measure = Window.partitionBy("measure")
     cumulative = histogram.withColumns(
-        {"up_to": F.sum("weight").over(measure.orderBy("value")), "n": F.sum("weight").over(measure)}
+        {
+            "up_to": F.sum("weight").over(measure.orderBy("value")),
+            "n": F.sum("weight").over(measure),
+        }
     )
     return (
         cumulative.withColumn("permille", F.explode(F.lit(list(permilles))))

@@ -54,56 +54,50 @@ def with_position(
     Rows that are equal in ``order`` share a slice, so end it with columns that tell rows apart.
     ``group_size`` names an optional column for the number of rows in the group.
     """
-    sliced = _slice(df, [*by, *order])
-    if not by:
-        (rows_before,) = _totals_before(sliced, [F.lit(1)])
-        numbered = sliced.withColumn("_shift", rows_before)
-        if group_size:
-            numbered = numbered.withColumn(group_size, F.lit(sliced.count()).cast("bigint"))
-    else:
-        runs = sliced.groupBy("_slice", *by).agg(
-            F.count("*").alias("_rows"), F.min("_row").alias("_first")
-        )
-        group = Window.partitionBy(*by)
-        rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-        columns = [(rows_before - F.col("_first")).alias("_shift")]
-        if group_size:
-            columns.append(F.sum("_rows").over(group).alias(group_size))
-        shifts = materialize(runs.select("_slice", *by, *columns))
-        numbered = attach_even(sliced, shifts, ["_slice", *by])
-    position = F.col("_shift") + F.col("_row") + 1
-    return numbered.withColumn(name, position).drop("_slice", "_row", "_shift")
-
-
-def with_running_totals(df: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of an integer value up to and with the row."""
-    sliced = _slice(df, order)
-    so_far = Window.partitionBy("_slice").orderBy("_row")
-    before = _totals_before(sliced, list(totals.values()))
-    running = {
-        name: sum_before + F.sum(value).over(so_far)
-        for (name, value), sum_before in zip(totals.items(), before)
-    }
-    return sliced.withColumns(running).drop("_slice", "_row")
+    sliced = _with_offsets(_slice(df, [*by, *order]), by, {name: F.lit(1)})
+    position = F.col(f"_before_{name}") + F.col("_row") - F.col("_first") + 1
+    size = [F.col(f"_all_{name}").alias(group_size)] if group_size else []
+    return sliced.select(*df.columns, position.alias(name), *size)
+
+
+def with_running_totals(
+    df: DataFrame,
+    order: Order,
+    totals: Mapping[str, Column],
+    by: Sequence[str] = (),
+    finals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of an integer value up to and with the row.
+
+    ``finals`` maps some of these names to a column for the total that the row's group ends on.
+    """
+    sliced = _with_offsets(_slice(df, [*by, *order]), by, totals)
+    so_far = Window.partitionBy("_slice", *by).orderBy("_row")
+    running = [
+        (F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(name)
+        for name, value in totals.items()
+    ]
+    ends = [F.col(f"_all_{name}").alias(final) for name, final in (finals or {}).items()]
+    return sliced.select(*df.columns, *running, *ends)
 
 
 def with_previous(
-    df: DataFrame, order: Order, by: Sequence[str], value: Column, names: Sequence[str]
+    numbered: DataFrame, by: Sequence[str], value: Column, names: Sequence[str]
 ) -> DataFrame:
     """Add ``value`` of the row before as ``names[0]``, of the one before that as ``names[1]``, ...
 
-    The numbered rows are cut into blocks, and the last rows of a block also visit the next, so
-    no window is larger than a block. At the start of a group the values are null.
+    The rows need a ``position`` that runs through all groups, one group after the other. They
+    are cut into blocks by it, and the last rows of a block also visit the next, so no window is
+    larger than a block. At the start of a group the values are null.
     """
-    numbered = with_position(df, [*by, *order], name="_position")
-    home = quotient(F.col("_position"), LAG_BLOCK_ROWS)
-    reach = quotient(F.col("_position") + len(names), LAG_BLOCK_ROWS)
-    block = Window.partitionBy("_block", *by).orderBy("_position")
+    home = quotient(F.col("position"), LAG_BLOCK_ROWS)
+    reach = quotient(F.col("position") + len(names), LAG_BLOCK_ROWS)
+    block = Window.partitionBy("_block", *by).orderBy("position")
     return (
         numbered.withColumn("_block", F.explode(F.sequence(home, reach)))
         .withColumns({name: F.lag(value, back).over(block) for back, name in enumerate(names, 1)})
         .where(F.col("_block") == home)
-        .drop("_block", "_position")
+        .drop("_block")
     )
 
 
@@ -125,12 +119,30 @@ def _slice(df: DataFrame, order: Order) -> DataFrame:
     return materialize(df.orderBy(*order).withColumns(places))
 
 
-def _totals_before(sliced: DataFrame, values: Sequence[Column]) -> list[Column]:
-    """For each value, its sum over all slices before a row's own. Fetches one row per slice."""
-    fetched = sliced.groupBy("_slice").agg(*map(sum_or_zero, values)).collect()
-    sums = [[0] * (1 + max((row[0] for row in fetched), default=0)) for _ in values]
-    for number, *of_slice in fetched:
-        for per_slice, total in zip(sums, of_slice):
-            per_slice[number] = total
-    offsets = (",".join(map(str, accumulate(per_slice, initial=0))) for per_slice in sums)
-    return [F.expr(f"array({text})").cast("array<bigint>")[F.col("_slice")] for text in offsets]
+def _with_offsets(sliced: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Tell each row where its run, the part of its group in its slice, lies within the group.
+
+    Adds the run's ``_first`` row and, per value, the sums over the group's earlier runs,
+    ``_before_<name>``, and over all its runs, ``_all_<name>``. A group has at most one run per
+    slice, so without groups the runs are fetched and go into the plan as constants.
+    """
+    sums = (sum_or_zero(value).alias(name) for name, value in values.items())
+    runs = sliced.groupBy("_slice", *by).agg(F.min("_row").alias("_first"), *sums)
+    offsets = {}
+    if by:
+        group = Window.partitionBy(*by)
+        for name in values:
+            offsets[f"_before_{name}"] = F.sum(name).over(group.orderBy("_slice")) - F.col(name)
+            offsets[f"_all_{name}"] = F.sum(name).over(group)
+        placed = materialize(runs.withColumns(offsets).drop(*values))
+        return attach_even(sliced, placed, ["_slice", *by])
+
+    fetched = {run["_slice"]: run for run in runs.collect()}
+    n_slices = max(fetched, default=0) + 1
+    for name in values:
+        per_slice = (fetched[n][name] if n in fetched else 0 for n in range(n_slices))
+        starts = list(accumulate(per_slice, initial=0))
+        lookup = F.expr(f"array({', '.join(map(str, starts))})").cast("array<bigint>")
+        offsets[f"_before_{name}"] = lookup[F.col("_slice")]
+        offsets[f"_all_{name}"] = F.lit(starts[-1]).cast("bigint")
+    return sliced.withColumns({"_first": F.lit(0), **offsets})

@@ -25,10 +25,10 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
     """
     reach = max(sizes) - 1
     earlier = [f"earlier_{back}" for back in range(1, reach + 1)]
-    wordy = lines.where(has_word("text")).select(
-        "file_id", "line_no", Tokenizer.NORMALIZED.tokens("text").alias("words")
+    wordy = with_position(lines.where(has_word("text")), ["file_id", "line_no"]).select(
+        "file_id", "position", Tokenizer.NORMALIZED.tokens("text").alias("words")
     )
-    linked = with_previous(wordy, ["line_no"], ["file_id"], _last(F.col("words"), reach), earlier)
+    linked = with_previous(wordy, ["file_id"], _last(F.col("words"), reach), earlier)
     borrowed = F.concat(_blanks(reach), *(F.coalesce(name, _blanks(0)) for name in earlier[::-1]))
     padded = linked.select(F.concat(_last(borrowed, reach), "words").alias("words"))
     places, columns = _slide(padded, reach + 1)
@@ -37,14 +37,15 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
         text = F.when(columns[-n].isNotNull(), F.concat_ws(" ", *columns[-n:]))
         return F.struct(F.lit(n).alias("n"), text.alias("phrase"))
 
-    phrases = places.select(F.inline(F.array(*map(phrase, sizes)))).where(F.col("phrase").isNotNull())
+    phrases = places.select(F.inline(F.array(*map(phrase, sizes)))).dropna()
     counts = phrases.groupBy("n", "phrase").agg(F.count("*").alias("cnt"))
     return with_position(counts.where(F.col("cnt") >= min_count), ranking("phrase"), ["n"], "rnk")
 
 
 def count_meetings(lines: DataFrame, reach: int) -> DataFrame:
-    """How often two different words, ``word_a`` < ``word_b``, are at most ``reach`` apart in a row."""
-    padded = lines.select(F.concat(Tokenizer.NORMALIZED.tokens("text"), _blanks(reach)).alias("words"))
+    """How often two words, ``word_a`` < ``word_b``, are at most ``reach`` places apart in a row."""
+    words = F.concat(Tokenizer.NORMALIZED.tokens("text"), _blanks(reach))
+    padded = lines.select(words.alias("words"))
     places, (word, *following) = _slide(padded, reach + 1)
     meetings = places.select(word.alias("word"), F.explode(F.array(*following)).alias("other"))
     pair = [F.least("word", "other").alias("word_a"), F.greatest("word", "other").alias("word_b")]
@@ -81,7 +82,7 @@ def _slide(df: DataFrame, width: int) -> tuple[DataFrame, list[Column]]:
     """One row per run of ``width`` consecutive ``words``, and the columns that hold the run."""
     names = [f"word_{offset}" for offset in range(width)]
     n_runs = F.array_size("words") - (width - 1)
-    shifted = (F.slice("words", offset + 1, n_runs).alias(name) for offset, name in enumerate(names))
+    shifted = (F.slice("words", start, n_runs).alias(name) for start, name in enumerate(names, 1))
     return df.select(F.inline(F.arrays_zip(*shifted))), [F.col(name) for name in names]
 
 

@@ -27,7 +27,8 @@ def file_statistics(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("cnt") == 1).alias("n_once"),
         F.max(F.length("word")).cast("bigint").alias("max_token_chars"),
     )
-    both = of_lines.join(of_words, "file_id", "left").fillna(0)
+    # A full join adds no filter to either side, so both can reuse a shuffle that made the lines.
+    both = of_lines.join(of_words, "file_id", "full").fillna(0)
     sizes = ["n_lines", "n_blank", "n_chars", "n_bytes", "n_tokens", "n_words", "n_once"]
     return both.select("file_id", *sizes, "max_line_tokens", "max_token_chars")
 

@@ -46,7 +46,8 @@ def folder_similarity(folder_counts: DataFrame, matrix_cells: int = MATRIX_CELLS
         .agg(F.sum("shared_words").alias("shared_words"), F.sum("dot").alias("dot"))
     )
     for side in "ab":
-        pairs = pairs.join(folders.toDF(*(f"{name}_{side}" for name in folders.columns)), f"index_{side}")
+        renamed = folders.toDF(*(f"{name}_{side}" for name in folders.columns))
+        pairs = pairs.join(renamed, f"index_{side}")
     shared = F.col("shared_words")
     return pairs.select(
         "folder_a",

@@ -42,7 +42,9 @@ def fold_misspellings(
             {"head_word": F.coalesce("head_word", "word"), "hops": F.coalesce("hops", F.lit(0))}
         )
     )
-    families = headed.groupBy("head_word").agg(F.sum("cnt").alias("folded_cnt"), F.max("hops").alias("depth"))
+    families = headed.groupBy("head_word").agg(
+        F.sum("cnt").alias("folded_cnt"), F.max("hops").alias("depth")
+    )
     shared = materialize(families.where(F.col("depth") > 0).drop("depth"))
     totalled = attach(headed, shared, ["head_word"], "left")
     return totalled.withColumn("folded_cnt", F.coalesce("folded_cnt", "cnt"))
@@ -86,7 +88,8 @@ def _follow_parents(parents: DataFrame) -> DataFrame:
     generations = []
     while True:
         generation = materialize(generation.select("word", "head_word"))
-        generations.append(generation.withColumn("hops", F.lit(len(generations) + 1).cast("bigint")))
+        hops = F.lit(len(generations) + 1).cast("bigint")
+        generations.append(generation.withColumn("hops", hops))
         if generation.isEmpty():
             return reduce(DataFrame.unionByName, generations)
         generation = parents.join(generation.withColumnRenamed("word", "parent"), "parent")

@@ -17,7 +17,7 @@ from corpusfreq.functions.text import WHITESPACE
 from corpusfreq.operators.counting import merge_counts
 from corpusfreq.operators.expansion import repeat_rows
 from corpusfreq.operators.joins import attach
-from corpusfreq.operators.ordering import rank_counts, with_position
+from corpusfreq.operators.ordering import rank_counts, with_running_totals
 from corpusfreq.scratch import materialize
 from corpusfreq.session import shuffle_partitions
 
@@ -34,6 +34,8 @@ GROWTH = 1.2
 LINE_WIDTH = 100_000
 SEED = 42
 
+ROTATIONS = 8
+
 
 def gen_vocabulary(
     recipes: DataFrame, by: Sequence[str] = (), stems_per_word: int = STEMS_PER_WORD
@@ -97,6 +99,11 @@ def scale_to_total(
     return scaled.withColumn("cnt", F.col("_grown")).drop("_grown", "_target")
 
 
+def short_of_total(scaled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups that :func:`scale_to_total` could not grow, with the ``n_tokens`` they have."""
+    return scaled.where(~F.col("reached")).groupBy(*by).agg(F.sum("cnt").alias("n_tokens"))
+
+
 def _trace_growth(spectrum: DataFrame, by: Sequence[str], factor: float) -> DataFrame:
     """Map each distinct count to its value at the first step where its group is large enough."""
     group = Window.partitionBy(*by)
@@ -113,7 +120,8 @@ def _trace_growth(spectrum: DataFrame, by: Sequence[str], factor: float) -> Data
     horizon = F.ceil(F.log(float(factor), target)).cast("int") + 1
     can_grow = F.bool_or(F.floor(F.col("cnt") * factor) > F.col("cnt")).over(group)
     steps = F.when(~is_enough("cnt", group) & can_grow, horizon).otherwise(0)
-    path = F.aggregate(F.array_repeat(F.lit(0), "_steps"), F.array(F.col("cnt").cast("bigint")), extend)
+    start = F.array(F.col("cnt").cast("bigint"))
+    path = F.aggregate(F.array_repeat(F.lit(0), "_steps"), start, extend)
     first_enough = F.min(F.when(F.col("reached"), F.col("_step"))).over(group)
     return (
         spectrum.withColumn("_steps", steps)
@@ -135,11 +143,32 @@ def expand_counts(counts: DataFrame) -> DataFrame:
     return repeat_rows(counts, F.col("cnt"), "occ").drop("cnt")
 
 
-def shuffle_tokens(occurrences: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """Add ``pos``, from 0, an occurrence's place in a random permutation of its group."""
-    drawn = occurrences.withColumn("_draw", seeded_hash(seed, *by, "word", "occ"))
-    numbered = with_position(drawn, ["_draw", "word", "occ"], by, "pos")
-    return numbered.withColumn("pos", F.col("pos") - 1).drop("_draw")
+def shuffle_tokens(counts: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+    """Like :func:`expand_counts`, with ``pos``, from 0, in a random permutation of the group.
+
+    No occurrence is sorted or shuffled. In word order they fill a square grid row by row. Then
+    each row is rotated by a random amount, then each column, and so on in turn (a Feistel
+    network). Rotations move no two occurrences to one cell, and each can work out its own path.
+    """
+    ends = with_running_totals(counts, ["word"], {"_end": F.col("cnt")}, by, {"_end": "_size"})
+    size, side, row, column = map(F.col, ["_size", "_side", "_row", "_column"])
+    starts = ends.withColumns(
+        {"_start": F.col("_end") - F.col("cnt"), "_side": F.ceil(F.sqrt(size))}
+    )
+    cell = F.col("_start") + F.col("occ") - 1
+    grid = expand_counts(starts).withColumns({"_row": quotient(cell, side), "_column": cell % side})
+    # The last row may be short, and with it some of the columns.
+    row_length, column_height = F.least(side, size - row * side), ceil_quotient(size - column, side)
+
+    def rotated(place: Column, line: Column, length: Column, turn: int) -> Column:
+        return (place + F.pmod(seeded_hash(seed, *by, F.lit(turn), line), length)) % length
+
+    for turn in range(0, ROTATIONS, 2):
+        grid = grid.withColumn("_column", rotated(column, row, row_length, turn))
+        grid = grid.withColumn("_row", rotated(row, column, column_height, turn + 1))
+    # A filter on a plain column would be pushed below the rotations and double in size with each.
+    pos = F.explode(F.array(row * side + column))
+    return grid.select(*counts.drop("cnt").columns, "occ", pos.alias("pos"))
 
 
 def pack_lines(
@@ -162,5 +191,8 @@ def pack_lines(
 def compose_corpus(
     counts: DataFrame, by: Sequence[str] = (), width: Column | int = LINE_WIDTH, seed: int = SEED
 ) -> DataFrame:
-    """The lines of a shuffled corpus that holds each word ``cnt`` times."""
-    return pack_lines(shuffle_tokens(expand_counts(counts), by, seed), by, width)
+    """The lines of a shuffled corpus that holds each word ``cnt`` times.
+
+    They are checkpointed, since sorting them for writing would otherwise pack them twice.
+    """
+    return materialize(pack_lines(shuffle_tokens(counts, by, seed), by, width))

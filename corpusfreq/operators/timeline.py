@@ -15,7 +15,8 @@ from corpusfreq.operators.tokens import tokenize
 def dated_words(lines: DataFrame) -> DataFrame:
     """``written_on`` and ``word`` of each occurrence. Lines without a time are left out."""
     dated = lines.where(F.col("written_at").isNotNull())
-    return tokenize(dated.select(utc_date("written_at").alias("written_on"), "text"), Tokenizer.NORMALIZED)
+    texts = dated.select(utc_date("written_at").alias("written_on"), "text")
+    return tokenize(texts, Tokenizer.NORMALIZED)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:

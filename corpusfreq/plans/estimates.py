@@ -56,4 +56,5 @@ def sampled_word_count(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     Copies of a line differ only in where they are stored, so that goes into each row's draw.
     """
     identity = ["file_id", "line_no", "_metadata.file_name", "_metadata.row_index"]
-    return estimates.sampled_word_count(load_table(spark, data_dir, "corpus_lines"), identity, seed=seed)
+    lines = load_table(spark, data_dir, "corpus_lines")
+    return estimates.sampled_word_count(lines, identity, seed=seed)

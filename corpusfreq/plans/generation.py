@@ -45,7 +45,11 @@ def gen_frequencies(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
 def scale_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow each shard's counts to six million tokens; ``reached`` is false where they cannot."""
     counts = counting.merge_counts(load_table(spark, data_dir, "shard_counts"), by=["shard_id"])
-    return synthesis.scale_to_total(counts.withColumn("cnt", F.greatest("cnt", F.lit(0))), ["shard_id"])
+    not_negative = counts.withColumn("cnt", F.greatest("cnt", F.lit(0)))
+    scaled = synthesis.scale_to_total(not_negative, ["shard_id"])
+    if n_short := synthesis.short_of_total(scaled, ["shard_id"]).count():
+        log.warning("%d shards cannot reach the total; their rows have reached = false", n_short)
+    return scaled
 
 
 SCALED_SHARDS_SQL = """
@@ -68,7 +72,8 @@ def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size and tokens of each plan and, with a null ``plan_id``, of all together."""
     per_plan = synthesis.planned_counts(_plans(spark, data_dir), ["plan_id"])
     pooled = counting.corpus_totals(counting.merge_counts(per_plan))
-    return counting.corpus_totals(per_plan, ["plan_id"]).unionByName(pooled, allowMissingColumns=True)
+    totals = counting.corpus_totals(per_plan, ["plan_id"])
+    return totals.unionByName(pooled, allowMissingColumns=True)
 
 
 PLAN_TOTALS_SQL = f"""
@@ -98,8 +103,7 @@ PLANNED_OCCURRENCES_SQL = f"SELECT plan_id, word, unnest(range(1, cnt + 1)) AS o
 
 def shuffle_tokens(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The occurrences of all plans together in one random order."""
-    occurrences = synthesis.expand_counts(synthesis.planned_counts(_plans(spark, data_dir)))
-    return synthesis.shuffle_tokens(occurrences, seed=seed)
+    return synthesis.shuffle_tokens(synthesis.planned_counts(_plans(spark, data_dir)), seed=seed)
 
 
 def pack_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ GROUP BY ALL"""
 
 def folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact corpus and vocabulary sizes per folder and genre, per folder, and overall."""
-    return catalog.folder_rollup(corpus(spark, data_dir), load_table(spark, data_dir, "corpus_files"))
+    files = load_table(spark, data_dir, "corpus_files")
+    return catalog.folder_rollup(corpus(spark, data_dir), files)
 
 
 FOLDER_ROLLUP_SQL = f"""

@@ -7,6 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _BYTE_UNITS = "bkmgtp"
 
 
@@ -18,10 +23,10 @@ def get_session(
     Leave ``master`` out under ``spark-submit``. The library itself works with any session: it
     depends neither on the session's time zone nor on ANSI mode.
     """
-    builder = SparkSession.builder.appName("corpusfreq").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("corpusfreq")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -35,6 +35,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def uri(self) -> str:
         return self._path.toUri().toString()
@@ -109,7 +113,8 @@ def refuse_overlap(spark: SparkSession, output: str, *inputs: DataFrame | str) -
     """Raise if replacing ``output`` would remove an input path or a file that a frame reads."""
     place, folder = _resolve(Location(spark, output).uri)
     for source in inputs:
-        uris = source.inputFiles() if isinstance(source, DataFrame) else [Location(spark, source).uri]
+        is_frame = isinstance(source, DataFrame)
+        uris = source.inputFiles() if is_frame else [Location(spark, source).uri]
         for uri in uris:
             input_place, path = _resolve(uri)
             if input_place == place and path.is_relative_to(folder):

@@ -61,9 +61,12 @@ class Store:
         return reader.parquet(*(f"{self._root}/{entry['folder']}" for entry in entries))
 
     def commit(
-        self, tables: Mapping[str, DataFrame], change: Change | None = None, drop: Iterable[str] = ()
+        self,
+        tables: Mapping[str, DataFrame],
+        change: Change | None = None,
+        drop: Iterable[str] = (),
     ) -> None:
-        """Add or replace ``tables``, forget those in ``drop`` and record ``change``, in one step."""
+        """In one step, add or replace ``tables``, forget those in ``drop`` and note ``change``."""
         entries = {}
         for name, df in tables.items():
             folder = self._new_folder()
@@ -76,7 +79,7 @@ class Store:
         folder = self._new_folder()
         keyed = df.withColumn("part", F.col(column))
         write_table(keyed, f"{self._root}/{folder}", ["part"], [order])
-        names = (str(part).rpartition("=")[2] for part in (self._root / folder).glob("part=*"))
+        names = (part.name.removeprefix("part=") for part in (self._root / folder).glob("part=*"))
         schema = df.schema.jsonValue()
         entries = {name: {"folder": f"{folder}/part={name}", "schema": schema} for name in names}
         self._publish(entries, change, ())
@@ -101,8 +104,10 @@ class Store:
         A store removes nothing itself, since a reader may still be on an older version.
         """
         used = {entry["folder"].split("/")[1] for entry in self._state["tables"].values()}
-        folders = map(str, (self._root / "data").glob("*")) if self.version else ()
-        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+        folders = (self._root / "data").glob("*") if self.version else []
+        # A folder of the next version may belong to an update that is still running.
+        settled = [folder for folder in folders if int(folder.name.split("-")[0]) <= self.version]
+        return [str(folder) for folder in settled if folder.name not in used]
 
     def _publish(self, entries: dict, change: Change | None, drop: Iterable[str]) -> None:
         dropped = set(drop)

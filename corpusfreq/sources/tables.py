@@ -31,7 +31,7 @@ SCHEMAS = {
     "token_sequences": "sequence_id bigint, pos bigint, word string",
 }
 
-SMALL_INPUT_BYTES = 256 << 20
+TINY_TABLE_BYTES = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,14 +45,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores. A large one is returned as it is.
+    """Deal a table out to all cores if its scan would leave most of them idle.
 
-    Parquet splits only between row groups, so one task would tokenize a small file alone.
+    Parquet splits only between row groups, so one task would tokenize a small file alone. Any
+    table with enough row groups is returned as it is and never shuffled.
     """
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) < cores and sum(Location.of_uri(spark, f).size() for f in files) < SMALL_INPUT_BYTES:
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if len(files) >= cores:
+        return scan
+    is_tiny = sum(Location.of_uri(spark, uri).size() for uri in files) < TINY_TABLE_BYTES
+    if is_tiny or scan.select(F.spark_partition_id()).distinct().count() <= cores / 2:
         return scan.repartition(cores)
     return scan
 
@@ -84,12 +87,15 @@ def write_table(
     spark = df.sparkSession
     refuse_overlap(spark, path, df)
     rows = sort_for_folders(df, [*partition_by, *order]) if order else df
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def sort_for_folders(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_for_folders(
+    df: DataFrame, order: Sequence[Column | str], tasks_per_core: int = 1
+) -> DataFrame:
     """Sort over a fixed number of tasks, as writing many folders is slow even for few rows."""
-    tasks = shuffle_partitions(df.sparkSession)
+    spark = df.sparkSession
+    tasks = max(shuffle_partitions(spark), tasks_per_core * spark.sparkContext.defaultParallelism)
     return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

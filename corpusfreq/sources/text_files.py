@@ -8,6 +8,7 @@ with ``_`` or ``.`` are skipped. A large file is read by many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from corpusfreq.sources.storage import Location, refuse_overlap
 from corpusfreq.sources.tables import sort_for_folders
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+GLOB_CHARACTERS = frozenset("*?[{")
 SINGLE_FILE_NAME = "result.txt"
 
 
@@ -30,6 +32,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 within the file, and ``text`` of every line.
 
+    A file is named by its path below the input folder, or below the fixed part of a glob.
+
     Each split of a file numbers its own lines and is then shifted by the lines of the splits
     before it, so the text is not sorted. The scan is checkpointed because Spark cuts the splits
     anew for every action, by the cores the cluster has at that moment.
@@ -38,11 +42,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_path", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     so_far = F.sum("_rows").over(Window.partitionBy("file_path").orderBy("_start"))
-    encoded_name = F.substring_index("file_path", "/", -1)
     splits = sizes.select(
         *split,
         (so_far - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _name_below(Location(spark, path)).alias("file_name"),
     )
     return attach_even(lines, materialize(splits), split).select(
         "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "text"
@@ -102,7 +105,7 @@ def write_grouped_lines(
     refuse_overlap(df.sparkSession, path, df)
     lines = df.select(*by, place.alias("_place"), text.alias("_text"))
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
-    ordered = sort_for_folders(lines, [*by, "_place"])
+    ordered = sort_for_folders(lines, [*by, "_place"], tasks_per_core=4)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
     _text_writer(rows).partitionBy(*by).text(path)
 
@@ -122,11 +125,23 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _name_below(source: Location) -> Column:
+    """What ``file_path``, a URI, adds to the fixed part of ``source``; at least its last step."""
+    steps = F.split("file_path", "/")
+    fixed = list(takewhile(GLOB_CHARACTERS.isdisjoint, str(source).split("/")))
+    start = F.least(F.lit(len(fixed) + 1), F.array_size(steps))
+    encoded = F.array_join(F.slice(steps, start, F.array_size(steps)), "/")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def _keep_mark(text: Column, opens_file: Column) -> Column:
     """Readers drop a U+FEFF that opens a file, so text that starts with one gets a spare."""
     needs_spare = opens_file & text.startswith(BYTE_ORDER_MARK)
-    return F.when(needs_spare, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text).alias("value")
+    spare = F.when(needs_spare, BYTE_ORDER_MARK).otherwise("")
+    return F.concat(spare, text).alias("value")
 
 
 def _text_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    """Replace the whole folder and write one file per task, whatever the session's defaults."""
+    writer = rows.write.mode("overwrite")
+    return writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=0)

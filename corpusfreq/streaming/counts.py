@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,14 +49,30 @@ def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
         # A line lists its words twice: every occurrence, and then each distinct word once.
         lists = words.select(F.posexplode(F.array("words", F.array_distinct("words"))))
         marks = lists.select(
-            F.explode("col").alias("word"), (1 - F.col("pos")).alias("cnt"), F.col("pos").alias("n_lines")
+            F.explode("col").alias("word"),
+            (1 - F.col("pos")).alias("cnt"),
+            F.col("pos").alias("n_lines"),
         )
         LINE_COUNTS.add(marks, store, change)
 
-    unseen = lines.dropDuplicates(["file_id", "line_no"])
+    unseen = _thin_copies(lines).dropDuplicates(["file_id", "line_no"])
     return feed.start(unseen.select("text"), update, stateful=True)
 
 
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Merge equal rows within each Arrow batch.
+
+    Deduplicating a stream has no partial step, so all copies of a line would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from rows.to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def read_count_lines_once(spark: SparkSession, path: str) -> DataFrame:
     """``word``, ``cnt`` and the ``n_lines`` holding it so far."""
     return LINE_COUNTS.read(Store(spark, path))
@@ -67,7 +86,8 @@ def start_merge_count_files(spark: SparkSession, feed: Feed) -> StreamingQuery:
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
         store.set_aside("quarantine", malformed_lines(batch), change)
-        pairs = parse_pairs(batch).withColumns({"cnt": F.col("cnt").cast(WIDE), "n_pairs": F.lit(1)})
+        measures = {"cnt": F.col("cnt").cast(WIDE), "n_pairs": F.lit(1)}
+        pairs = parse_pairs(batch).withColumns(measures)
         MERGED_COUNTS.add(pairs, store, change)
 
     return feed.start(feed.read_table(spark, "count_lines"), update)

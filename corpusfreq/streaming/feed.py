@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpusfreq.scratch import materialize
 from corpusfreq.sources.storage import Location
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS
@@ -59,15 +58,13 @@ class Feed:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if stateful:
-                # The state advances by computing the batch: exactly once, even on a replay.
-                batch = materialize(batch)
             spark = batch.sparkSession
             store, change = Store(spark, self.output_path), Change(self._stream_id(spark), batch_id)
             if store.sources - {change.source}:
                 raise ValueError(f"{self.output_path} was not written with {self.progress_path}")
-            if not store.has_applied(change):
-                update(batch, store, change)
+            with _computed(batch) if stateful else nullcontext():
+                if not store.has_applied(change):
+                    update(batch, store, change)
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**pace)
@@ -79,6 +76,16 @@ class Feed:
         return json.loads((Location(spark, self.progress_path) / "metadata").read_text())["id"]
 
 
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch whole and once. That is what advances the state, even on a skipped replay."""
+    try:
+        batch.persist().write.format("noop").mode("append").save()
+        yield
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings while a stream starts and takes its copy of the session."""

@@ -22,7 +22,7 @@ HOURLY_VOLUME = RunningTable(
 def start_window_counts(
     spark: SparkSession, feed: Feed, length: str = "12 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
-    """Count normalized words in sliding windows. However late a line is, it corrects its windows."""
+    """Count normalized words in sliding windows. A line, however late, corrects its windows."""
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
         words = tokenize(_dated(batch, store, change), Tokenizer.NORMALIZED)
