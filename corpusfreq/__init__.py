@@ -4,7 +4,15 @@ from corpusfreq.functions.text import Tokenizer, lowercase, normalize, strip_non
 from corpusfreq.jobs.generation import generate_corpus
 from corpusfreq.jobs.word_count import count_files
 from corpusfreq.operators.buckets import flatten_buckets, frequency_buckets
-from corpusfreq.operators.counting import corpus_totals, count_text, count_words, merge_counts
+from corpusfreq.operators.counting import (
+    corpus_totals,
+    count_text,
+    count_words,
+    merge_counts,
+    word_count,
+    word_count_normalized,
+    word_count_space,
+)
 from corpusfreq.operators.ordering import rank_counts, ranking, secondary_sort
 from corpusfreq.operators.tokens import normalize_tokens, tokenize_space, tokenize_whitespace
 from corpusfreq.session import get_session
@@ -35,6 +43,9 @@ __all__ = [
     "strip_non_alnum",
     "tokenize_space",
     "tokenize_whitespace",
+    "word_count",
+    "word_count_normalized",
+    "word_count_space",
     "write_corpus",
     "write_counts",
 ]

@@ -6,14 +6,24 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusfreq.functions.text import Tokenizer
-from corpusfreq.jobs import generation, saved_counts, text_tables, upsert, word_count
+from corpusfreq.jobs import (
+    daily_counts,
+    generation,
+    inverted_index,
+    recount,
+    saved_counts,
+    text_tables,
+    upsert,
+    word_count,
+)
 from corpusfreq.jobs.staged_count import StagedCount
 from corpusfreq.operators import synthesis
 from corpusfreq.operators.count_files import compare_counts
@@ -21,7 +31,7 @@ from corpusfreq.session import get_session
 from corpusfreq.sources.count_files import read_counts
 from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import SCHEMAS, table_path, write_table
-from corpusfreq.streaming.counts import start_word_count
+from corpusfreq.streaming import counts, vocabulary, windows
 from corpusfreq.streaming.feed import Feed
 
 QUERY_MODULES = (
@@ -29,6 +39,23 @@ QUERY_MODULES = (
     "estimates models"
 ).split()
 
+STREAMS = {
+    "text-count": (partial(counts.start_word_count, plain_text=True), counts.read_word_count),
+    "word-count": (counts.start_word_count, counts.read_word_count),
+    "lines-once": (counts.start_count_lines_once, counts.read_count_lines_once),
+    "merge-counts": (counts.start_merge_count_files, counts.read_merge_count_files),
+    "windows": (windows.start_window_counts, windows.read_window_counts),
+    "late-lines": (windows.start_late_lines, windows.read_late_lines),
+    "top-words": (vocabulary.start_top_words, vocabulary.read_top_words),
+    "new-words": (vocabulary.start_new_words, vocabulary.read_new_words),
+}
+STORE_READERS = {
+    "upsert": upsert.read_totals,
+    "recount": recount.read_current_counts,
+    "load-days": daily_counts.read_daily_counts,
+    **{name: read for name, (_, read) in STREAMS.items()},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 only if it succeeded."""
@@ -101,8 +128,30 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of shard counts into a stored table, unless it is in already."""
-    applied = upsert.upsert_load(spark.read.parquet(args.load), args.load_id, args.store)
-    print("applied" if applied else "already applied")
+    _show_outcome(upsert.upsert_load(spark.read.parquet(args.load), args.load_id, args.store))
+
+
+def _recount(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored counts of a table of lines up to date with a table of file revisions."""
+    lines = spark.read.parquet(args.lines)
+    recount.store_first_counts(lines, args.store)
+    _show_outcome(recount.apply_revisions(lines, spark.read.parquet(args.revisions), args.store))
+
+
+def _load_days(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table of lines, punctual or late, into the stored counts of their days."""
+    lines = spark.read.parquet(args.lines)
+    _show_outcome(daily_counts.merge_lines(lines, args.store, args.load_id))
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Store where each word of a table of lines occurs."""
+    inverted_index.build_index(spark.read.parquet(args.lines), args.index)
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> None:
+    """Find a normalized word in an index; show the first places or store all of them."""
+    _deliver(inverted_index.look_up(spark, args.index, args.word), args.output)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -112,19 +161,38 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Keep stored counts current as text files arrive in a folder."""
-    feed = Feed(args.folder, args.store, args.progress, interval=args.interval)
-    start_word_count(spark, feed, plain_text=True).awaitTermination()
+    """Keep a stored result current as files arrive: text for text-count, otherwise Parquet."""
+    start, _ = STREAMS[args.job]
+    tables = [args.catalog, args.dictionary] if args.job == "top-words" else []
+    if not all(tables):
+        raise ValueError("top-words needs --catalog and --dictionary")
+    feed = Feed(args.folder, args.store, args.progress, args.files_per_batch, args.interval)
+    start(spark, feed, *map(spark.read.parquet, tables)).awaitTermination()
+
+
+def _dump(spark: SparkSession, args: Namespace) -> None:
+    """Read the table that a job keeps in a store; show its first rows or copy all of them."""
+    if args.output:
+        refuse_overlap(spark, args.output, args.store)
+    _deliver(STORE_READERS[args.job](spark, args.store), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables; show its first rows or store all of them."""
-    query = known_queries()[args.name]
     if args.output:
         refuse_overlap(spark, args.output, *(table_path(args.data_dir, name) for name in SCHEMAS))
-        write_table(query(spark, args.data_dir), args.output)
+    _deliver(known_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(result, output)
     else:
-        query(spark, args.data_dir).show()
+        result.show()
+
+
+def _show_outcome(applied: bool) -> None:
+    print("applied" if applied else "already applied")
 
 
 def _show_findings(findings: DataFrame) -> int:
@@ -140,9 +208,11 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *positionals: str) -> ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(word: str, run: Callable, *positionals: str, **menus: Mapping) -> ArgumentParser:
+        sub = commands.add_parser(word, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        for name, menu in menus.items():
+            sub.add_argument(name, choices=menu, metavar=name, help=", ".join(menu))
         for positional in positionals:
             sub.add_argument(positional)
         return sub
@@ -161,16 +231,20 @@ def _parser() -> ArgumentParser:
     command("compare", _compare, "baseline", "candidate")
     command("merge", _merge, "output").add_argument("tables", nargs="+")
     command("upsert", _upsert, "load", "load_id", "store")
+    command("recount", _recount, "lines", "revisions", "store")
+    command("load-days", _load_days, "lines", "load_id", "store")
+    command("index", _index, "lines", "index")
+    command("look-up", _look_up, "index", "word").add_argument("output", nargs="?")
     sub = command("generate", _generate, "output")
     sub.add_argument("--stems", nargs="+", default=synthesis.STANDARD_STEMS)
     sub.add_argument("--seed", type=int, default=synthesis.SEED)
     sub.add_argument("--min-total", type=int, default=synthesis.MIN_TOTAL)
     sub.add_argument("--line-width", type=int, default=synthesis.LINE_WIDTH)
-    sub = command("watch", _watch, "folder", "store", "progress")
+    sub = command("watch", _watch, "folder", "store", "progress", job=STREAMS)
     sub.add_argument("--interval", help="such as '1 minute'; without it, stop when up to date")
-    sub = command("query", _query)
-    names = sorted(known_queries())
-    sub.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    sub.add_argument("data_dir")
-    sub.add_argument("output", nargs="?")
+    sub.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    sub.add_argument("--catalog", help="table of file_id and folder, for top-words")
+    sub.add_argument("--dictionary", help="table of word and is_stop, for top-words")
+    command("dump", _dump, "store", job=STORE_READERS).add_argument("output", nargs="?")
+    command("query", _query, "data_dir", name=known_queries()).add_argument("output", nargs="?")
     return parser

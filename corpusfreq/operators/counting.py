@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import exact_sum, sum_or_zero
 from corpusfreq.functions.text import Tokenizer, has_word, normalize
+from corpusfreq.operators.ordering import ranking
 from corpusfreq.operators.tokens import tokenize
 
 
@@ -32,6 +33,21 @@ def count_text(
     return count_words(tokenize(df.select(*by, column), tokenizer, column), by)
 
 
+def word_count(df: DataFrame, column: str = "text") -> DataFrame:
+    """The counts of raw whitespace tokens, in ranked order."""
+    return count_text(df, Tokenizer.WHITESPACE, column=column).orderBy(*ranking())
+
+
+def word_count_normalized(df: DataFrame, column: str = "text") -> DataFrame:
+    """The counts of words without case and punctuation, in ranked order."""
+    return count_text(df, Tokenizer.NORMALIZED, column=column).orderBy(*ranking())
+
+
+def word_count_space(df: DataFrame, column: str = "text") -> DataFrame:
+    """The counts of tokens separated by spaces alone, in ranked order."""
+    return count_text(df, Tokenizer.SPACE, column=column).orderBy(*ranking())
+
+
 def is_countable() -> Column:
     """Whether a row of a saved frequency table has both its word and its count."""
     return F.col("word").isNotNull() & F.col("cnt").isNotNull()

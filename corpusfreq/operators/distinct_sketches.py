@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from corpusfreq.operators.expansion import repeat_rows
-from corpusfreq.operators.joins import attach_even
+from corpusfreq.operators.joins import attach
 from corpusfreq.operators.ordering import with_position
 
 # 2^14 registers or samples: a standard error of 0.8% for sizes and 0.004 for overlaps.
@@ -65,7 +65,7 @@ def vocabulary_overlap(sketches: DataFrame, by: str) -> DataFrame:
     pairs = repeat_rows(later, F.col("index_b") - 1, "index_a")
     for side in "ab":
         renamed = numbered.toDF(*(f"{name}_{side}" for name in numbered.columns))
-        pairs = attach_even(pairs, renamed, [f"index_{side}"])
+        pairs = attach(pairs, renamed, [f"index_{side}"])
     # The union gets room for both samples, so it is thinned exactly like the intersection.
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG_SIZE + 1))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.numbers import seeded_hash, sum_or_zero
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.counting import count_text, count_words
-from corpusfreq.operators.joins import attach_even
+from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
 
 # An estimate is off by over 1/10,000 of all tokens with probability below (10,000/WIDTH)^DEPTH.
@@ -31,7 +31,7 @@ def frequency_sketch(words: DataFrame) -> DataFrame:
 def estimate_frequencies(sketch: DataFrame, wanted: DataFrame) -> DataFrame:
     """``est_cnt``, never too low, for each wanted ``word``, and the exact ``n_tokens`` in all."""
     probes = wanted.select("word", F.explode(F.array(*_cells("word"))).alias("cell"))
-    found = attach_even(probes, sketch, ["cell"], "left")
+    found = attach(probes, sketch, ["cell"], "left")
     n_tokens = sketch.where(F.col("cell") < SKETCH_WIDTH).agg(sum_or_zero("cnt")).scalar()
     estimates = found.groupBy("word").agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est_cnt"))
     return estimates.withColumn("n_tokens", n_tokens)

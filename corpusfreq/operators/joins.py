@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusfreq.functions.numbers import sum_or_zero
+from corpusfreq.functions.numbers import quotient, sum_or_zero
 from corpusfreq.scratch import materialize
 from corpusfreq.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 STREAM_SALTS = 16
+PIECE_ROWS = 1024
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,11 +44,17 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     return _join(rows, lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def attach_even(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Like :func:`attach`, for keys that by construction hold at most one task's worth of rows."""
-    return _join(rows, lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), on, how)
+def attach_runs(rows: DataFrame, runs: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows to facts about their run, the stretch of row numbers that shares a key.
+
+    ``rows`` has ``_row``, and materialized ``runs`` have the ``_first`` and ``_last`` of theirs.
+    Too many runs to broadcast are joined in short pieces, so a long run is spread evenly.
+    """
+    if fits_broadcast(runs):
+        return _join(rows, F.broadcast(runs), on, "inner")
+    row, first, last = (quotient(F.col(name), PIECE_ROWS) for name in ("_row", "_first", "_last"))
+    pieces = runs.withColumn("_piece", F.explode(F.sequence(first, last))).hint("merge")
+    return _join(rows.withColumn("_piece", row), pieces, [*on, "_piece"], "inner").drop("_piece")
 
 
 def fits_broadcast(df: DataFrame) -> bool:

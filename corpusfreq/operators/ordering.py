@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import quotient, sum_or_zero
-from corpusfreq.operators.joins import attach_even
+from corpusfreq.operators.joins import attach_runs
 from corpusfreq.scratch import materialize
+from corpusfreq.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
-LAG_BLOCK_ROWS = 4096
+LAG_BLOCK_ROWS = 128
 
 
 def ranking(word: str = "word") -> list[Column]:
@@ -78,7 +79,9 @@ def with_running_totals(
         for name, value in totals.items()
     ]
     ends = [F.col(f"_all_{name}").alias(final) for name, final in (finals or {}).items()]
-    return sliced.select(*df.columns, *running, *ends)
+    # Hashing the slice numbers would put several slices into one task and leave others idle.
+    slice_per_task = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    return slice_per_task.select(*df.columns, *running, *ends)
 
 
 def with_previous(
@@ -127,7 +130,9 @@ def _with_offsets(sliced: DataFrame, by: Sequence[str], values: Mapping[str, Col
     slice, so without groups the runs are fetched and go into the plan as constants.
     """
     sums = (sum_or_zero(value).alias(name) for name, value in values.items())
-    runs = sliced.groupBy("_slice", *by).agg(F.min("_row").alias("_first"), *sums)
+    runs = sliced.groupBy("_slice", *by).agg(
+        F.min("_row").alias("_first"), F.max("_row").alias("_last"), *sums
+    )
     offsets = {}
     if by:
         group = Window.partitionBy(*by)
@@ -135,7 +140,7 @@ def _with_offsets(sliced: DataFrame, by: Sequence[str], values: Mapping[str, Col
             offsets[f"_before_{name}"] = F.sum(name).over(group.orderBy("_slice")) - F.col(name)
             offsets[f"_all_{name}"] = F.sum(name).over(group)
         placed = materialize(runs.withColumns(offsets).drop(*values))
-        return attach_even(sliced, placed, ["_slice", *by])
+        return attach_runs(sliced, placed, ["_slice", *by])
 
     fetched = {run["_slice"]: run for run in runs.collect()}
     n_slices = max(fetched, default=0) + 1

@@ -13,7 +13,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusfreq.operators.joins import attach_even
+from corpusfreq.operators.joins import attach_runs
 from corpusfreq.operators.ordering import Order, row_in_partition, with_position
 from corpusfreq.scratch import materialize
 from corpusfreq.sources.storage import Location, refuse_overlap
@@ -23,6 +23,12 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 GLOB_CHARACTERS = frozenset("*?[{")
 SINGLE_FILE_NAME = "result.txt"
 
+# On a local disk Hadoop gives each file a hidden twin, which doubles the cost of many small ones.
+NO_LOCAL_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``text`` per line, in no order. This is all that counting needs."""
@@ -40,14 +46,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = materialize(_placed_lines(spark, path))
     split = ["file_path", "_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    so_far = F.sum("_rows").over(Window.partitionBy("file_path").orderBy("_start"))
-    splits = sizes.select(
-        *split,
-        (so_far - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
-        _name_below(Location(spark, path)).alias("file_name"),
+    runs = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    n_lines = F.col("_last") - F.col("_first") + 1
+    last_line_no = F.sum(n_lines).over(Window.partitionBy("file_path").orderBy("_start"))
+    splits = runs.withColumns(
+        {"_shift": last_line_no - F.col("_last"), "file_name": _name_below(Location(spark, path))}
     )
-    return attach_even(lines, materialize(splits), split).select(
+    return attach_runs(lines, materialize(splits), split).select(
         "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "text"
     )
 
@@ -107,7 +112,7 @@ def write_grouped_lines(
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
     ordered = sort_for_folders(lines, [*by, "_place"], tasks_per_core=4)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
-    _text_writer(rows).partitionBy(*by).text(path)
+    _text_writer(rows).options(**NO_LOCAL_CHECKSUM_FILES).partitionBy(*by).text(path)
 
 
 def write_corpus(lines: DataFrame, path: str, order: Order = ("line_no",)) -> None:

@@ -1,7 +1,6 @@
 import pytest
 
 from corpusfreq.cli import known_queries, main
-from corpusfreq.streaming.counts import read_word_count
 from tests.helpers import rows, written
 
 
@@ -40,8 +39,9 @@ def test_commands_on_text(run, spark, tmp_path):
     assert run("count-table @lines text file_name @lists") == 0
     stored = spark.read.parquet(str(tmp_path / "lists" / "list=a.txt"))
     assert rows(stored) == [("a.txt", "a", 1, 2), ("a.txt", "b", 2, 1)]
-    assert run("watch @in @store @progress") == 0
-    assert rows(read_word_count(spark, str(tmp_path / "store"))) == [("a", 1), ("b", 2)]
+    assert run("watch top-words @in @store @progress") == 1
+    assert run("watch text-count @in @store @progress") == run("dump text-count @store @live") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "live"))) == [("a", 1), ("b", 2)]
 
 
 def test_commands_on_tables(run, spark, odd_dir, tmp_path, capsys):
@@ -53,3 +53,12 @@ def test_commands_on_tables(run, spark, odd_dir, tmp_path, capsys):
     assert run(f"query corpus_totals {odd_dir} @totals") == 0
     expected = known_queries()["corpus_totals"](spark, odd_dir)
     assert rows(spark.read.parquet(str(tmp_path / "totals"))) == rows(expected)
+
+
+def test_commands_that_keep_things(run, odd_dir, capsys):
+    lines = f"{odd_dir}/corpus_lines.parquet"
+    assert run(f"recount {lines} {odd_dir}/file_revisions.parquet @counts") == 0
+    assert run(f"load-days {lines} all @days") == run("dump load-days @days") == 0
+    assert "late_cnt" in capsys.readouterr().out
+    assert run(f"index {lines} @index") == run("look-up @index shares") == 0
+    assert "|shares|7|0|1|[1]|" in capsys.readouterr().out.replace(" ", "")

@@ -3,7 +3,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from corpusfreq.plans import frequencies, keywords
 from corpusfreq.scratch import materialize, scratch_folder, shared_root
+from tests.helpers import rows
 
 
 def unconfigured_session(master, setting=None):
@@ -31,3 +33,12 @@ def test_a_setting_made_after_the_start_is_adopted():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(unconfigured_session("yarn"))
+
+
+@pytest.mark.parametrize("query", [frequencies.secondary_sort, keywords.file_keywords])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, odd_dir, as_if_large, query):
+    result = query(spark, odd_dir)
+    expected = rows(result)
+    services = spark._jvm.org.apache.spark.SparkEnv.get()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    assert rows(result) == expected

@@ -105,10 +105,11 @@ def test_text_that_starts_with_a_byte_order_mark_survives(spark, tmp_path, as_if
     assert rows(text_files.read_grouped_lines(spark, parts, "part")) == rows(lines.drop("line_no"))
 
 
-def test_each_group_is_written_in_order(spark, tmp_path):
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_each_group_is_written_in_order(spark, tmp_path, key_type):
     data = [(group, n + 1) for group, size in enumerate([2000, 3, 40]) for n in range(size)]
     lines = frame(spark, "g int, place int", random.Random(1).sample(data, len(data)))
-    place = F.col("place")
+    lines, place = lines.withColumn("g", F.col("g").cast(key_type)), F.col("place")
     text_files.write_grouped_lines(lines, place.cast("string"), ["g"], place, str(tmp_path))
     for group in range(3):
         assert written(tmp_path / f"g={group}") == "".join(f"{p}\n" for g, p in data if g == group)
