@@ -11,6 +11,7 @@ from corpusfreq.scratch import materialize
 from corpusfreq.session import shuffle_partitions
 
 CHECKPOINT_EVERY = 5
+LINKS_PER_TASK = 1_000_000
 
 
 def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,22 +21,24 @@ def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.8
     partitioned once and stay where they are; an iteration shuffles only scores. A word with more
     than half a task's share of the edges has them cut into parts, each of which gets its score.
     """
-    tasks = shuffle_partitions(links.sparkSession)
-    links = materialize(links)
-    arcs = _both_ways(links)
-    arcs_per_part = max(links.count() // tasks, 1)
+    spark, links = links.sparkSession, materialize(links)
+    arcs, n_links = _both_ways(links), links.count()
+    wanted = max(n_links // LINKS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = min(wanted, shuffle_partitions(spark))
+    arcs_per_part = max(n_links // tasks, 1)
     sized = arcs.groupBy("word").agg(
         F.sum("cnt").alias("strength"),
         ceil_quotient(F.count("*"), arcs_per_part).cast("int").alias("parts"),
     )
     words = materialize(sized.withColumn("id", F.monotonically_increasing_id()))
-    has_hubs = not words.where(F.col("parts") > 1).isEmpty()
-    keys = ["id", "part"] if has_hubs else ["id"]
+    # In the best case the scores are summed where their edges lie, and need no second shuffle.
+    in_place = tasks == shuffle_partitions(spark) and words.where(F.col("parts") > 1).isEmpty()
+    keys = ["id"] if in_place else ["id", "part"]
     edges = _numbered_edges(arcs, words).repartition(tasks, *keys).persist()
     try:
         scores = words.select("id", "parts", F.lit(1.0).alias("score"))
         for done in range(1, iterations + 1):
-            if has_hubs:
+            if not in_place:
                 every_part = F.sequence(F.lit(0), F.col("parts") - 1)
                 scores = scores.withColumn("part", F.explode(every_part))
             flows = edges.join(scores.hint("shuffle_hash"), keys)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusfreq.errors import SchemaError
-from corpusfreq.session import shuffle_partitions
 from corpusfreq.sources.storage import Location, refuse_overlap
 
 SCHEMAS = {
@@ -86,16 +85,7 @@ def write_table(
     """
     spark = df.sparkSession
     refuse_overlap(spark, path, df)
-    rows = sort_for_folders(df, [*partition_by, *order]) if order else df
+    rows = df.orderBy(*partition_by, *order) if order else df
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def sort_for_folders(
-    df: DataFrame, order: Sequence[Column | str], tasks_per_core: int = 1
-) -> DataFrame:
-    """Sort over a fixed number of tasks, as writing many folders is slow even for few rows."""
-    spark = df.sparkSession
-    tasks = max(shuffle_partitions(spark), tasks_per_core * spark.sparkContext.defaultParallelism)
-    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from corpusfreq.operators.joins import attach_runs
 from corpusfreq.operators.ordering import Order, row_in_partition, with_position
 from corpusfreq.scratch import materialize
+from corpusfreq.session import shuffle_partitions
 from corpusfreq.sources.storage import Location, refuse_overlap
-from corpusfreq.sources.tables import sort_for_folders
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 GLOB_CHARACTERS = frozenset("*?[{")
@@ -107,10 +107,13 @@ def write_grouped_lines(
 
     ``place`` numbers the lines of a group from 1.
     """
-    refuse_overlap(df.sparkSession, path, df)
+    spark = df.sparkSession
+    refuse_overlap(spark, path, df)
     lines = df.select(*by, place.alias("_place"), text.alias("_text"))
+    # Many folders are slow to write even for few rows, so the tasks are many and never coalesced.
+    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    ordered = lines.repartitionByRange(tasks, *by, "_place").sortWithinPartitions(*by, "_place")
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
-    ordered = sort_for_folders(lines, [*by, "_place"], tasks_per_core=4)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
     _text_writer(rows).options(**NO_LOCAL_CHECKSUM_FILES).partitionBy(*by).text(path)
 

@@ -16,7 +16,7 @@ from corpusfreq.sources.tables import SCHEMAS
 from corpusfreq.sources.text_files import decode_lines
 
 # State grows with the vocabulary or the lines, so it belongs on disk rather than on the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,7 +31,8 @@ class Feed:
     """Where a streaming job reads, writes and keeps its progress, and at what pace.
 
     Without an ``interval`` such as ``"1 minute"`` the job works off the files that are there and
-    then ends. Either way, starting it again with the same paths resumes it.
+    then ends. Either way, starting it again with the same paths resumes it. A job with state
+    keeps the ``state_partitions`` of its first start, by default the session's shuffle partitions.
     """
 
     watched_folder: str
@@ -39,6 +40,7 @@ class Feed:
     progress_path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """Arriving Parquet files, with the declared schema of the table ``name``."""
@@ -68,9 +70,16 @@ class Feed:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**pace)
-        with _state_on_disk(stream.sparkSession):
+        settings = self._state_settings(stream.sparkSession) if stateful else {}
+        with _while_starting(stream.sparkSession, settings):
             return writer.option("checkpointLocation", self.progress_path).start()
 
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
     def _stream_id(self, spark: SparkSession) -> str:
         """The id that Spark gave the stream when its progress folder was new."""
         return json.loads((Location(spark, self.progress_path) / "metadata").read_text())["id"]
@@ -87,13 +96,16 @@ def _computed(batch: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a stream starts and takes its copy of the session."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a stream to take its copy of the session."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,6 +2,7 @@ from datetime import date
 from itertools import permutations
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from corpusfreq.errors import SchemaError
@@ -109,3 +110,6 @@ def test_a_word_is_looked_up_in_its_bucket_alone(spark, odd_dir, tmp_path):
     assert rows(found) == rows(index.where("word = 'cat'")) != []
     assert "PartitionFilters: [isnotnull(bucket" in plan_of(found)
     assert "EqualTo(word,cat)" in plan_of(found)
+    for file in tmp_path.glob("bucket=*/*.parquet"):
+        stored = pq.read_table(file)["word"].to_pylist()
+        assert stored == sorted(stored)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS
 from corpusfreq.streaming import counts, vocabulary, windows
-from corpusfreq.streaming.feed import STATE_SETTINGS, Feed
+from corpusfreq.streaming.feed import STATE_DEFAULTS, Feed
 from corpusfreq.streaming.running_table import RunningTable
 from tests.helpers import arrow_table, at, counts_frame, frame, raw_tokens, rows
 from tests.made_up_tables import BIG
@@ -31,10 +31,10 @@ BATCHES = [
 
 
 @pytest.fixture
-def feed(tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 2)
+def feed(tmp_path):
     (tmp_path / "in").mkdir()
-    return Feed(*(str(tmp_path / name) for name in ("in", "out", "progress")), files_per_batch=1)
+    paths = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    return Feed(*paths, files_per_batch=1, state_partitions=2)
 
 
 def run_with_stops(spark, feed, start, batches=BATCHES, table="corpus_lines"):
@@ -72,7 +72,9 @@ def test_each_line_counts_once(spark, feed):
     run_with_stops(spark, feed, counts.start_count_lines_once)
     found = rows(counts.read_count_lines_once(spark, feed.output_path))
     assert found == [("bird", 1, 1), ("cat", 2, 2), ("dog", 3, 2), ("the", 2, 1)]
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert len(list(Path(feed.progress_path).glob("state/0/*/3.changelog"))) == 2
+    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_saved_counts_merge_past_malformed_lines(spark, feed):
