@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.counting import count_text
 from corpusfreq.operators.joins import attach
-from corpusfreq.operators.ordering import rank_counts, ranking, top_per_group
+from corpusfreq.operators.ordering import rank_counts, ranking
 from corpusfreq.operators.tokens import tokenize
 
 
@@ -26,7 +26,8 @@ def top_words(counts: DataFrame, dictionary: DataFrame, k: int = 1000) -> DataFr
     marked = counts.join(dictionary.select("word", "is_stop").where("is_stop"), "word", "left")
     kept = marked.where(F.col("is_stop").isNull()).drop("is_stop").orderBy(*ranking()).limit(k)
     n_tokens = counts.agg(F.sum("cnt")).scalar()
-    return top_per_group(kept, ranking(), (), k).withColumn("token_share", F.col("cnt") / n_tokens)
+    shares = kept.withColumn("token_share", F.col("cnt") / n_tokens)
+    return rank_counts(shares).select("word", "cnt", "rnk", "token_share")
 
 
 def vocabulary_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 GLOB_CHARACTERS = frozenset("*?[{")
 SINGLE_FILE_NAME = "result.txt"
 
-# On a local disk Hadoop gives each file a hidden twin, which doubles the cost of many small ones.
+# On a local disk Hadoop gives each file a hidden twin. That doubles the cost of small files, and
+# fails for a name with a colon.
 NO_LOCAL_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -32,7 +33,7 @@ NO_LOCAL_CHECKSUM_FILES = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``text`` per line, in no order. This is all that counting needs."""
-    return decode_lines(spark.read.text(path)).select("text")
+    return _scan(spark, path).select("text")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +68,7 @@ def read_in_name_order(spark: SparkSession, path: str) -> DataFrame:
 
 def read_grouped_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The integer ``key`` and ``text`` of the lines that :func:`write_grouped_lines` wrote."""
-    lines = decode_lines(spark.read.text(path, recursiveFileLookup=True))
+    lines = _scan(spark, path, recursiveFileLookup=True)
     folder_value = F.regexp_extract("file_path", rf"/{key}=(-?\d+)/[^/]+$", 1)
     return lines.select(folder_value.cast("bigint").alias(key), "text")
 
@@ -115,7 +116,7 @@ def write_grouped_lines(
     ordered = lines.repartitionByRange(tasks, *by, "_place").sortWithinPartitions(*by, "_place")
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
-    _text_writer(rows).options(**NO_LOCAL_CHECKSUM_FILES).partitionBy(*by).text(path)
+    _text_writer(rows).partitionBy(*by).text(path)
 
 
 def write_corpus(lines: DataFrame, path: str, order: Order = ("line_no",)) -> None:
@@ -124,8 +125,12 @@ def write_corpus(lines: DataFrame, path: str, order: Order = ("line_no",)) -> No
     write_lines(lines, text, order, path)
 
 
+def _scan(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    return decode_lines(spark.read.options(**NO_LOCAL_CHECKSUM_FILES, **options).text(path))
+
+
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return decode_lines(spark.read.text(path)).select(
+    return _scan(spark, path).select(
         "file_path",
         F.col("_metadata.file_block_start").alias("_start"),
         row_in_partition().alias("_row"),
@@ -151,5 +156,5 @@ def _keep_mark(text: Column, opens_file: Column) -> Column:
 
 def _text_writer(rows: DataFrame) -> DataFrameWriter:
     """Replace the whole folder and write one file per task, whatever the session's defaults."""
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").options(**NO_LOCAL_CHECKSUM_FILES)
     return writer.options(partitionOverwriteMode="STATIC", maxRecordsPerFile=0)

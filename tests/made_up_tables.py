@@ -58,7 +58,7 @@ RAW_FILES = [
     ("two marks.txt", b"\xef\xbb\xbf\xef\xbb\xbfa\n\xef\xbb\xbfb\n"),
     ("only mark", b"\xef\xbb\xbf"),
     ("empty", b""),
-    ("blank", b"\n\r\r\n"),
+    ("blank at 10:30", b"\n\r\r\n"),
     ("100% [é+]*.txt", b"cut \xe2\x82\nhalf \xed\xa0\x80 \xf0\x9f\x98 \xc0\xaf \xff\xfe end\xc3"),
     ("copy=1", b"a b\ta\r"),
     ("copy=2", b"a b\ta\r"),
