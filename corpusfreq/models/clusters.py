@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corpusfreq.models.features import file_features, in_fixed_layout, sparse_vector
 from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
+from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import write_table
 
 MAX_ITERATIONS = 30
@@ -29,7 +30,15 @@ def cluster_files(
     Returns each file's ``cluster_no`` and squared ``distance`` to the mean of its cluster, and
     the means as ``cluster_no``, ``word`` and ``mean``. The best of ``tries`` starts is kept.
     """
+    refuse_overlap(file_counts.sparkSession, means_path, file_counts)
     counts = materialize(file_counts)
+    assigned = _assign(_unit_vectors(counts), k, tries, seed)
+    members = fill_empty_clusters(materialize(assigned.drop("features")), k)
+    return _measure(counts, members, means_path)
+
+
+def _unit_vectors(counts: DataFrame) -> DataFrame:
+    """Each file's ``features``, their ``length`` before scaling, and their hash as ``shape``."""
     features = file_features(counts)
     squares = F.transform("counts", lambda cnt: F.pow(cnt, 2))
     sized = features.files.withColumn(
@@ -37,7 +46,7 @@ def cluster_files(
     )
     # Dividing before the root gives proportional counts exactly the same vector.
     values = F.transform(squares, lambda square: F.sqrt(square / F.col("squared_length")))
-    points = materialize(
+    return materialize(
         sized.withColumn("values", values).select(
             "file_id",
             F.sqrt("squared_length").alias("length"),
@@ -45,8 +54,6 @@ def cluster_files(
             sparse_vector(features.dimensions, F.col("indices"), F.col("values")).alias("features"),
         )
     )
-    members = fill_empty_clusters(materialize(_assign(points, k, tries, seed).drop("features")), k)
-    return _measure(counts, members, means_path)
 
 
 def _assign(points: DataFrame, k: int, tries: int, seed: int) -> DataFrame:
@@ -79,7 +86,10 @@ def fill_empty_clusters(members: DataFrame, k: int) -> DataFrame:
 
 
 def _measure(counts: DataFrame, members: DataFrame, means_path: str) -> Clusters:
-    """Work out the means and distances word by word, from the final membership."""
+    """Work out the means and distances word by word, from the final membership.
+
+    The two tables that are broadcast have one row per cluster.
+    """
     sizes = F.broadcast(members.groupBy("cluster_no").agg(F.count("*").alias("n_files")))
     unit = attach(counts, members, ["file_id"]).withColumn("value", F.col("cnt") / F.col("length"))
     sums = unit.groupBy("cluster_no", "word").agg(F.sum("value").alias("total"))

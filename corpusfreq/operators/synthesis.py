@@ -35,6 +35,7 @@ LINE_WIDTH = 100_000
 SEED = 42
 
 ROTATIONS = 8
+STRETCH = 256
 
 
 def gen_vocabulary(
@@ -182,10 +183,20 @@ def pack_lines(
     if isinstance(width, int) and width < 2:
         raise ValueError(f"width must be at least 2, not {width}")
     tokens = sequence.where(F.col("word").isNotNull() & (F.col("pos") >= 0))
-    words = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    return tokens.groupBy(*by, ceil_quotient(F.col("pos"), width).alias("line_no")).agg(
-        F.count("*").alias("n_tokens"), F.concat(F.array_join(words, " "), F.lit(" ")).alias("text")
+    line = [*by, "line_no"]
+    placed = tokens.withColumn("line_no", ceil_quotient(F.col("pos"), width)).repartition(*line)
+    # Loose tokens take far more memory than their text, so short stretches are joined first.
+    stretches = placed.groupBy(quotient(F.col("pos"), STRETCH).alias("stretch"), *line).agg(
+        F.count("*").alias("n_tokens"), _joined("word", order="pos").alias("text")
     )
+    return stretches.groupBy(*line).agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.concat(_joined("text", order="stretch"), F.lit(" ")).alias("text"),
+    )
+
+
+def _joined(column: str, order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, column)))[column], " ")
 
 
 def compose_corpus(

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from corpusfreq.operators.joins import attach_runs
 from corpusfreq.operators.ordering import Order, row_in_partition, with_position
@@ -33,7 +34,7 @@ NO_LOCAL_CHECKSUM_FILES = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``text`` per line, in no order. This is all that counting needs."""
-    return _scan(spark, path).select("text")
+    return scan_lines(spark.read, path).select("text")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,13 +69,14 @@ def read_in_name_order(spark: SparkSession, path: str) -> DataFrame:
 
 def read_grouped_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The integer ``key`` and ``text`` of the lines that :func:`write_grouped_lines` wrote."""
-    lines = _scan(spark, path, recursiveFileLookup=True)
+    lines = scan_lines(spark.read.option("recursiveFileLookup", True), path)
     folder_value = F.regexp_extract("file_path", rf"/{key}=(-?\d+)/[^/]+$", 1)
     return lines.select(folder_value.cast("bigint").alias(key), "text")
 
 
-def decode_lines(scan: DataFrame) -> DataFrame:
-    """Give a batch or streaming text scan valid ``text`` and the ``file_path`` it came from."""
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """A batch or streaming scan with each line's valid ``text`` and its ``file_path``."""
+    scan = reader.options(**NO_LOCAL_CHECKSUM_FILES).text(path)
     # Spark hides most such files itself, but lets a name like _a=b through.
     return scan.where(~F.col("_metadata.file_name").rlike(r"\A[_.]")).withColumns(
         {"text": F.make_valid_utf8("value"), "file_path": F.col("_metadata.file_path")}
@@ -125,12 +127,8 @@ def write_corpus(lines: DataFrame, path: str, order: Order = ("line_no",)) -> No
     write_lines(lines, text, order, path)
 
 
-def _scan(spark: SparkSession, path: str, **options: bool) -> DataFrame:
-    return decode_lines(spark.read.options(**NO_LOCAL_CHECKSUM_FILES, **options).text(path))
-
-
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return _scan(spark, path).select(
+    return scan_lines(spark.read, path).select(
         "file_path",
         F.col("_metadata.file_block_start").alias("_start"),
         row_in_partition().alias("_row"),

@@ -8,12 +8,12 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from corpusfreq.sources.storage import Location
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS
-from corpusfreq.sources.text_files import decode_lines
+from corpusfreq.sources.text_files import scan_lines
 
 # State grows with the vocabulary or the lines, so it belongs on disk rather than on the heap.
 STATE_DEFAULTS = {
@@ -22,6 +22,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FOREVER = "36500d"
 
 Update = Callable[[DataFrame, Store, Change], None]
 
@@ -44,13 +45,11 @@ class Feed:
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """Arriving Parquet files, with the declared schema of the table ``name``."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(SCHEMAS[name]).parquet(self.watched_folder)
+        return self._reader(spark).schema(SCHEMAS[name]).parquet(self.watched_folder)
 
     def read_text(self, spark: SparkSession) -> DataFrame:
         """Arriving text files, one row of ``text`` per line."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return decode_lines(reader.text(self.watched_folder)).select("text")
+        return scan_lines(self._reader(spark), self.watched_folder).select("text")
 
     def start(self, stream: DataFrame, update: Update, stateful: bool = False) -> StreamingQuery:
         """Call ``update`` for each batch that the store does not have yet.
@@ -62,7 +61,8 @@ class Feed:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             store, change = Store(spark, self.output_path), Change(self._stream_id(spark), batch_id)
-            if store.sources - {change.source}:
+            has_gap = batch_id > 0 and not store.has_applied(Change(change.source, batch_id - 1))
+            if has_gap or store.sources - {change.source}:
                 raise ValueError(f"{self.output_path} was not written with {self.progress_path}")
             with _computed(batch) if stateful else nullcontext():
                 if not store.has_applied(change):
@@ -74,6 +74,10 @@ class Feed:
         with _while_starting(stream.sparkSession, settings):
             return writer.option("checkpointLocation", self.progress_path).start()
 
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark silently skips a file that is a week older than the newest one.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=FOREVER)
+
     def _state_settings(self, spark: SparkSession) -> dict[str, str]:
         settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
         if self.state_partitions:

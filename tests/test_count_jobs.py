@@ -45,7 +45,8 @@ def test_a_count_replaces_the_earlier_output(spark, source, output, tokenizer, e
     before = {*scratch.glob("*"), *scratch.glob("*/*")}
     count_files(spark, str(source), str(output), tokenizer)
     assert written(output) == expected
-    assert {*scratch.glob("*"), *scratch.glob("*/*")} == before
+    left_behind = {*scratch.glob("*"), *scratch.glob("*/*")} - before
+    assert not left_behind
 
 
 def test_an_empty_folder_gives_one_empty_file(spark, tmp_path, output):

@@ -139,19 +139,27 @@ def test_each_new_word_is_announced_once_and_its_entry_corrected(spark, feed):
     assert announced == ["bird", "cat", "dog", "the"]
 
 
-def test_a_live_stream_of_text_files_and_a_lost_progress_folder(spark, feed, tmp_path):
+def test_a_live_stream_takes_text_files_of_any_age(spark, feed, tmp_path):
     live = replace(feed, interval="100 milliseconds")
     query = counts.start_word_count(spark, live, plain_text=True)
     try:
-        for number in (1, 2):
+        for number, modified in [(1, at()), (2, at(days=-400))]:
             (tmp_path / "draft").write_text("a\r\nb a")
+            os.utime(tmp_path / "draft", (modified.timestamp(), modified.timestamp()))
             (tmp_path / "draft").rename(Path(feed.watched_folder, f"{number}.txt"))
             query.processAllAvailable()
             found = rows(counts.read_word_count(spark, feed.output_path))
             assert found == [("a", 2 * number), ("b", number)]
     finally:
         query.stop()
-    anew = replace(feed, progress_path=str(tmp_path / "other"))
+
+
+@pytest.mark.parametrize("lost", ["progress_path", "output_path"])
+def test_progress_and_output_must_belong_together(spark, feed, tmp_path, lost):
+    Path(feed.watched_folder, "first.txt").write_text("a")
+    counts.start_word_count(spark, feed, plain_text=True).awaitTermination()
+    Path(feed.watched_folder, "second.txt").write_text("b")
+    anew = replace(feed, **{lost: str(tmp_path / "other")})
     with pytest.raises(StreamingQueryException, match="was not written with"):
         counts.start_word_count(spark, anew, plain_text=True).awaitTermination()
 

@@ -49,6 +49,11 @@ def test_a_file_or_a_glob_will_do(spark, raw_folder):
     assert rows(read_lines(spark, str(raw_folder / "copy*"))) == [("a b\ta",)] * 2
 
 
+def test_a_folder_may_hold_a_name_with_a_colon(spark, tmp_path):
+    (tmp_path / "log 10:30").write_text("line")
+    assert rows(read_text_lines(spark, str(tmp_path))) == [("log 10:30", 1, "line")]
+
+
 def test_a_glob_keeps_files_of_the_same_name_apart(spark, tmp_path):
     for run in ("one", "two"):
         (tmp_path / run).mkdir()
