@@ -68,7 +68,8 @@ def train(counts: DataFrame) -> GenreModel:
     files = materialize(
         weighted.groupBy("file_id", "genre").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     )
-    unit = attach(weighted.dropna(subset="weight"), files.drop("genre"), ["file_id"])
+    telling = weighted.dropna(subset="weight")
+    unit = attach(telling, files.drop("genre"), ["file_id"], keys_like=labelled)
     sums = materialize(
         unit.groupBy("word", "genre").agg(F.sum(F.col("weight") / F.col("length")).alias("weight"))
     )
@@ -93,7 +94,8 @@ def predict(counts: DataFrame, model: GenreModel) -> DataFrame:
     # For a unit vector x within a sum s: x.(s - x) = x.s - 1 and |s - x|^2 = |s|^2 - 2 x.s + 1.
     dot = F.col("dot") - own
     squared_length = F.col("squared_length") - own * (2 * F.col("dot") - 1)
-    cosine = F.round(dot / F.sqrt(squared_length), DECIMALS)
+    # A genre with any file left is at least 1 long; anything less is rounding error.
+    cosine = F.round(dot / F.sqrt(F.greatest(squared_length, F.lit(1.0))), DECIMALS)
     resembles = F.col("candidate").isNotNull() & (F.round(dot, DECIMALS) > 0)
     choice = F.when(resembles, F.struct((-cosine).alias("distance"), "candidate"))
     nearest = scored.groupBy("file_id", "genre").agg(F.min(choice)["candidate"].alias("predicted"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import ceil_quotient
 from corpusfreq.operators.joins import attach
-from corpusfreq.scratch import materialize
+from corpusfreq.scratch import materialize, partitioned_cache
 from corpusfreq.session import shuffle_partitions
 
 CHECKPOINT_EVERY = 5
@@ -34,8 +34,7 @@ def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.8
     # In the best case the scores are summed where their edges lie, and need no second shuffle.
     in_place = tasks == shuffle_partitions(spark) and words.where(F.col("parts") > 1).isEmpty()
     keys = ["id"] if in_place else ["id", "part"]
-    edges = _numbered_edges(arcs, words).repartition(tasks, *keys).persist()
-    try:
+    with partitioned_cache(_numbered_edges(arcs, words), tasks, keys) as edges:
         scores = words.select("id", "parts", F.lit(1.0).alias("score"))
         for done in range(1, iterations + 1):
             if not in_place:
@@ -49,8 +48,6 @@ def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.8
             )
             if done % CHECKPOINT_EVERY == 0 or done == iterations:
                 scores = materialize(scores)
-    finally:
-        edges.unpersist()
     return words.join(scores, "id").select("word", "strength", "score")
 
 
@@ -65,7 +62,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _numbered_edges(arcs: DataFrame, words: DataFrame) -> DataFrame:
     """Arcs between integer ids, each with the ``share`` of its word's score that it carries."""
     targets = words.select("word", "id", "parts").toDF("other", "target", "target_parts")
-    return attach(attach(arcs, words, ["word"]), targets, ["other"]).select(
+    return attach(attach(arcs, words, ["word"]), targets, ["other"], keys_like=arcs).select(
         "id",
         F.pmod(F.hash("target"), F.col("parts")).alias("part"),
         "target",

@@ -47,7 +47,8 @@ def vocabulary_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
 def listed_file_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each file's counts of the words that the dictionary lists."""
     counts = count_text(lines, Tokenizer.NORMALIZED, ["file_id"])
-    return attach(counts, dictionary.select("word"), ["word"], "semi")
+    words = tokenize(lines, Tokenizer.NORMALIZED)
+    return attach(counts, dictionary.select("word"), ["word"], "semi", keys_like=words)
 
 
 def unknown_words(lines: DataFrame, dictionary: DataFrame) -> DataFrame:

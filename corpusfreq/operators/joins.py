@@ -22,12 +22,19 @@ STREAM_SALTS = 16
 PIECE_ROWS = 1024
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with one row per key.
 
     A lookup too large to broadcast is shuffled, with each hot key salted over as many tasks as
     its share of the rows calls for. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
-    Either side may be evaluated twice, so pass table scans or materialized frames.
+    Either side may be evaluated twice, so pass table scans or materialized frames. Where ``rows``
+    is costly, ``keys_like`` gives a cheaper frame with the same keys to find the hot ones in.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how)
@@ -35,7 +42,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
         # The hot keys of batches still to come are unknown, so every key is salted.
         rows, lookup = (df.withColumn("_salts", F.lit(STREAM_SALTS)) for df in (rows, lookup))
     else:
-        hot = F.broadcast(_hot_keys(rows, on))
+        hot = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, on))
         rows, lookup = (_join(df, hot, on, "left") for df in (rows, lookup))
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task gets the same partition, so this salt is stable, and it parts equal rows too.

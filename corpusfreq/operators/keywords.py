@@ -72,7 +72,7 @@ def word_dispersion(file_counts: DataFrame) -> DataFrame:
     words = materialize(counts.groupBy("word").agg(F.sum("cnt").alias("corpus_cnt")))
     corpus_size = files.agg(F.sum("file_size")).scalar()
     excess = F.col("cnt") / F.col("corpus_cnt") - F.col("file_size") / corpus_size
-    totalled = attach(attach(counts, files, ["file_id"]), words, ["word"])
+    totalled = attach(attach(counts, files, ["file_id"]), words, ["word"], keys_like=counts)
     shares = totalled.withColumn("excess", excess)
     return shares.groupBy("word").agg(
         F.sum("cnt").alias("cnt"),

@@ -59,12 +59,13 @@ def word_cooccurrence(lines: DataFrame, reach: int = 3, min_count: int = 5) -> D
     The meetings of each word come from a second pass over the text. That costs about as much as
     a word count, and spares storing the many rare pairs.
     """
-    pairs = materialize(count_meetings(lines, reach).where(F.col("cnt") >= min_count))
+    pairs = frequent = materialize(count_meetings(lines, reach).where(F.col("cnt") >= min_count))
     totals = materialize(_meetings_per_word(lines, reach))
     twice_all = totals.agg(F.sum("meetings")).scalar()
     relevant = totals.where(F.col("meetings") >= min_count)
     for side in "ab":
-        pairs = attach(pairs, relevant.toDF(f"word_{side}", f"meetings_{side}"), [f"word_{side}"])
+        of_side = relevant.toDF(f"word_{side}", f"meetings_{side}")
+        pairs = attach(pairs, of_side, [f"word_{side}"], keys_like=frequent)
     expected = F.col("meetings_a").cast("double") * F.col("meetings_b")
     lift = F.col("cnt").cast("double") * twice_all / expected
     return pairs.select("word_a", "word_b", "cnt", lift.alias("lift"))

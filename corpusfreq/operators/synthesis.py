@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import WIDE, ceil_quotient, quotient, seeded_hash
@@ -34,8 +34,9 @@ GROWTH = 1.2
 LINE_WIDTH = 100_000
 SEED = 42
 
+# Four rotations already pass for a random permutation; small grids need a few more.
 ROTATIONS = 8
-STRETCH = 256
+STRETCH_TOKENS = 256
 
 
 def gen_vocabulary(
@@ -110,7 +111,7 @@ def _trace_growth(spectrum: DataFrame, by: Sequence[str], factor: float) -> Data
     group = Window.partitionBy(*by)
     target = F.col("_target")
 
-    def is_enough(value: str, rows: Window) -> Column:
+    def is_enough(value: str, rows: WindowSpec) -> Column:
         return F.sum(F.col(value).cast(WIDE) * F.col("n_words")).over(rows) >= target
 
     def extend(path: Column, _: Column) -> Column:
@@ -186,7 +187,7 @@ def pack_lines(
     line = [*by, "line_no"]
     placed = tokens.withColumn("line_no", ceil_quotient(F.col("pos"), width)).repartition(*line)
     # Loose tokens take far more memory than their text, so short stretches are joined first.
-    stretches = placed.groupBy(quotient(F.col("pos"), STRETCH).alias("stretch"), *line).agg(
+    stretches = placed.groupBy(quotient(F.col("pos"), STRETCH_TOKENS).alias("stretch"), *line).agg(
         F.count("*").alias("n_tokens"), _joined("word", order="pos").alias("text")
     )
     return stretches.groupBy(*line).agg(

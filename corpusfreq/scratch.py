@@ -6,10 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusfreq.sources.storage import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +41,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def partitioned_cache(df: DataFrame, tasks: int, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Keep ``df`` cached and partitioned by ``keys``, for joining to it again and again.
+
+    The cache is backed by a table in a scratch folder that goes with it. A lost partition is then
+    cheap to rebuild, and Spark recognizes a table, unlike a checkpoint, every time a plan uses it.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "cached")
+    df.write.parquet(folder)
+    cached = spark.read.schema(df.schema).parquet(folder).repartition(tasks, *keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+        Location(spark, folder).discard()
+
+
 def _local_root(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

@@ -38,6 +38,12 @@ def test_a_hot_key_is_joined_by_several_tasks(skewed, lookup, as_if_large, confi
     assert max(n for _, n in rows(per_task)) < N_ROWS / 6
 
 
+def test_a_wrong_guess_at_the_hot_keys_changes_no_row(skewed, lookup, as_if_large):
+    guess = skewed.withColumn("key", F.lit(500).cast("bigint"))
+    expected = rows(attach(skewed, lookup, ["key"], "left"))
+    assert rows(attach(skewed, lookup, ["key"], "left", keys_like=guess)) == expected
+
+
 def test_size_is_measured_in_bytes_and_not_in_rows(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "2k")
     assert broadcast_limit(spark) == 2048

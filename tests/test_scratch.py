@@ -4,8 +4,8 @@ from unittest.mock import Mock
 import pytest
 
 from corpusfreq.plans import frequencies, keywords
-from corpusfreq.scratch import materialize, scratch_folder, shared_root
-from tests.helpers import rows
+from corpusfreq.scratch import materialize, partitioned_cache, scratch_folder, shared_root
+from tests.helpers import plan_of, rows
 
 
 def unconfigured_session(master, setting=None):
@@ -24,6 +24,18 @@ def test_checkpoints_and_scratch_folders_lie_in_the_configured_folder(spark):
     assert Path(scratch_folder(spark, "trial")).parent == root
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_every_use_of_a_cache_finds_it_and_nothing_stays_behind(spark, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    source = materialize(spark.range(100).repartition("id"))
+    with partitioned_cache(source, 4, ["id"]) as cached:
+        other = cached.hint("shuffle_hash")
+        thrice = cached.join(other, "id").join(other, "id")
+        assert plan_of(thrice).count("InMemoryTableScan") == 3
+        assert thrice.count() == 100
+    assert not list(Path(shared_root(spark)).glob("cached-*"))
+
+
 def test_a_setting_made_after_the_start_is_adopted():
     session = unconfigured_session("yarn", "hdfs:///shared/")
     assert shared_root(session) == "hdfs:///shared"
