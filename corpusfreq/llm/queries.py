@@ -5,10 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusfreq.llm import jaccard, packing, repeats
-from corpusfreq.llm.tables import load
+from corpusfreq.llm import (
+    decontamination,
+    html_text,
+    jaccard,
+    packing,
+    pii,
+    pii_features,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+    url_filter,
+)
+from corpusfreq.llm.spans import span_summary
+from corpusfreq.llm.tables import is_held_out, load, training_labels
 from corpusfreq.sources.tables import spread
 
+# The curated rules of the crawl, as (host, path, verdict).
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page, by the curated rules or else by rules mined from the crawl."""
+    pages = load(spark, sf_dir, "pages").select("page_id", "url")
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    mined = url_filter.mine_rules(url_filter.seed_labels(pages))
+    return url_filter.judge_urls(pages, listed, mined).drop("url")
+
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
@@ -21,6 +50,45 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality figures, and whether enough of it survives line cleaning."""
+    return quality.clean_documents(spread(load(spark, sf_dir, "documents"))).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "lost_share",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a verbatim or edited item of the benchmark."""
+    docs, benchmark = (load(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(spread(docs), benchmark)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in each document."""
+    scanned = secret_scan.scan_secrets(spread(load(spark, sf_dir, "documents")))
+    return scanned.select("doc_id", *span_summary(secret_scan.BASE_KINDS))
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    pages = html_text.extract_main_text(spread(load(spark, sf_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    tagged = pii.find_pii(spread(load(spark, sf_dir, "documents")))
+    return tagged.select("doc_id", *span_summary(pii_features.BASE_KINDS))
+
+
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     return repeats.remove_repeats(load(spark, sf_dir, "documents")).select(
@@ -30,3 +98,16 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the ``held_out`` fifth."""
+    docs = spread(load(spark, sf_dir, "documents"))
+    return toxicity.score_toxicity(docs, training_labels(spark, sf_dir)).select(
+        "doc_id",
+        F.coalesce(is_held_out(), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
