@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from corpusfreq.llm.frames import over_texts
 from corpusfreq.llm.html_tree import HEADINGS, PARAGRAPHS, Node, PageTree
 
 MAX_LINK_SHARE = 0.6
+MIN_COLUMN_SHARE = 0.2
+MIN_ARTICLE_CHARS = 500
 
 # Tags, and words in a class, id or role, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -133,7 +136,8 @@ class _Densities:
             beside = on_path.get(node.parent)
             if beside not in (None, node) and not self.is_mostly_links(node):
                 is_lead = headline.number < node.number < densest.number
-                is_twin = _looks(node) == _looks(beside) and self._density_sum[node.number] > 0
+                is_sizable = self._prose[node.number] >= MIN_COLUMN_SHARE * self._prose[beside.number]
+                is_twin = _looks(node) == _looks(beside) and (is_sizable or "class" in node.attributes)
                 goes_on = beside is densest and node.tag in _RUNNING_TEXT
                 is_dense = self._density[node.number] >= threshold
                 is_prose = goes_on and (densest.tag in _RUNNING_TEXT or node.tag in HEADINGS)
@@ -142,11 +146,15 @@ class _Densities:
         return roots
 
     def _declared_content(self) -> Node:
-        """Where to search: the largest headlined ``article``, else ``main``, else the body."""
+        """Where to search: an ``article`` or a series of paragraphs with a headline, else ``main``."""
         filled = [node for node in self._nodes if self._prose[node.number]]
         articles = [node for node in filled if node.tag == "article" and self._headlines[node.number]]
         mains = [node for node in filled if "main" in (node.tag, node.attributes.get("role"))]
-        return max(articles or mains or self._nodes[:1], key=lambda node: self._prose[node.number])
+        paragraphs = Counter(node.parent for node in filled if node.tag == "p")
+        headed = [node.parent for node in filled if node.tag == "h1" and paragraphs[node.parent] > 2]
+        headed = [node for node in headed if self._prose[node.number] >= MIN_ARTICLE_CHARS]
+        declared = articles or headed or mains or self._nodes[:1]
+        return max(declared, key=lambda node: self._prose[node.number])
 
     def _headline_before(self, densest: Node, within: list[Node]) -> Node:
         """The nearest ``h1`` above a subtree that has none, and otherwise the subtree itself."""

@@ -76,7 +76,7 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and not self._current.is_unseen:
             self.pieces.append((None, " "))
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "hr":
             block = self.nodes[self._current.block]
             while block.tag == "p" or block.tag in _ENDS_OPEN.get(tag, ()):
                 self._close(block)
