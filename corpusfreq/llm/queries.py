@@ -50,6 +50,32 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 4, 1)),
+        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
+    FROM worded WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+SELECT doc_id,
+       (SELECT count(*) FROM shingles WHERE shingles.doc_id = documents.doc_id) AS n_shingles,
+       (SELECT min(other) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
+FROM documents"""
+
+
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality figures, and whether enough of it survives line cleaning."""
     return quality.clean_documents(spread(load(spark, sf_dir, "documents"))).select(

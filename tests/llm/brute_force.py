@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import string
 from collections import Counter
@@ -50,3 +51,10 @@ def without_repeats(docs: list[tuple], size: int) -> Counter:
         kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
         results[doc_id, len(text), spans, kept] += 1
     return results
+
+
+def span_digest(spans: list[tuple[str, int, int]], kinds: list[str]) -> tuple:
+    """The number of spans of each kind, the SHA-256 of their list, and the list."""
+    listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    counts = Counter(kind for kind, _, _ in spans)
+    return *(counts[kind] for kind in kinds), hashlib.sha256(listed.encode()).hexdigest(), listed
