@@ -84,12 +84,12 @@ def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Count text files and write the ranked frequency list."""
     tokenizer = Tokenizer(args.tokenizer)
-    word_count.count_files(spark, args.input, args.output, tokenizer, args.single_file)
+    word_count.count_files(spark, args.input, args.output, tokenizer, args.single_file, args.decompress)
 
 
 def _count_staged(spark: SparkSession, args: Namespace) -> None:
     """Do the normalized count in two stages; run it again to resume after a stop."""
-    StagedCount(spark, args.input, args.output).run()
+    StagedCount(spark, args.input, args.output, args.decompress).run()
 
 
 def _count_table(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +100,7 @@ def _count_table(spark: SparkSession, args: Namespace) -> None:
 
 def _import_lines(spark: SparkSession, args: Namespace) -> None:
     """Load text files into a table of numbered lines."""
-    text_tables.import_lines(spark, args.input, args.output)
+    text_tables.import_lines(spark, args.input, args.output, args.decompress)
 
 
 def _export_lines(spark: SparkSession, args: Namespace) -> None:
@@ -133,9 +133,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _recount(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored counts of a table of lines up to date with a table of file revisions."""
-    lines = spark.read.parquet(args.lines)
-    recount.store_first_counts(lines, args.store)
-    _show_outcome(recount.apply_revisions(lines, spark.read.parquet(args.revisions), args.store))
+    recount.store_first_counts(spark.read.parquet(args.lines), args.store)
+    _show_outcome(recount.apply_revisions(spark.read.parquet(args.revisions), args.store))
 
 
 def _load_days(spark: SparkSession, args: Namespace) -> None:
@@ -218,13 +217,17 @@ def _parser() -> ArgumentParser:
         return sub
 
     tokenizer = {"choices": [way.value for way in Tokenizer], "default": "whitespace"}
+    decompress = {"action": "store_true", "help": "unpack files such as *.gz"}
     sub = command("count", _count, "input", "output")
+    sub.add_argument("--decompress", **decompress)
     sub.add_argument("--tokenizer", **tokenizer)
     sub.add_argument("--single-file", action="store_true", help="write just result.txt")
-    command("count-staged", _count_staged, "input", "output")
+    sub = command("count-staged", _count_staged, "input", "output")
+    sub.add_argument("--decompress", **decompress)
     sub = command("count-table", _count_table, "table", "text_column", "group_column", "output")
     sub.add_argument("--tokenizer", **tokenizer)
-    command("import-lines", _import_lines, "input", "output")
+    sub = command("import-lines", _import_lines, "input", "output")
+    sub.add_argument("--decompress", **decompress)
     command("export-lines", _export_lines, "table", "output")
     sub = command("sort-counts", _sort_counts, "input", "output")
     sub.add_argument("--from-table", action="store_true", help="the input is a table of lines")

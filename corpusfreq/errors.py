@@ -11,3 +11,7 @@ class MalformedCountsError(ValueError):
 
 class SchemaError(ValueError):
     """A table lacks a column that the job needs, or has it with another type."""
+
+
+class ModelTooLargeError(ValueError):
+    """A model with a dimension for every word would not fit the memory allowed for it."""

@@ -16,8 +16,8 @@ from corpusfreq.operators.ordering import rank_counts
 from corpusfreq.operators.synthesis import LINE_WIDTH, MIN_TOTAL, SEED, STANDARD_STEMS
 from corpusfreq.scratch import materialize
 from corpusfreq.sources.count_files import write_counts
-from corpusfreq.sources.storage import refuse_overlap
-from corpusfreq.sources.tables import write_table
+from corpusfreq.sources.storage import Location, refuse_overlap
+from corpusfreq.sources.tables import empty_table, start_outputs, write_table
 from corpusfreq.sources.text_files import (
     read_grouped_lines,
     read_lines,
@@ -49,7 +49,8 @@ def generate_corpus(
 ) -> None:
     """Write a shuffled ``corpus`` of at least ``min_total`` tokens and its ranked ``answer``.
 
-    Settings that cannot work raise ``ValueError`` before anything is written.
+    Settings that cannot work raise ``ValueError`` before anything is written, so the ``problems``
+    are always none. See :func:`is_generated` for telling a finished output from a stopped one.
     """
     if line_width < 2:
         raise ValueError(TOO_NARROW)
@@ -59,9 +60,16 @@ def generate_corpus(
     if min_total > 0 and counts.where("reached").isEmpty():
         raise ValueError(OUT_OF_REACH)
     used = counts.select("word", "cnt").where(F.col("cnt") > 0)
+    _start(spark, output_path)
     write_counts(used, f"{output_path}/answer")
     lines = synthesis.compose_corpus(used, width=line_width, seed=seed)
     write_corpus(lines, f"{output_path}/corpus")
+    write_table(empty_table(spark, "recipe_id bigint, problem string"), f"{output_path}/problems")
+
+
+def is_generated(spark: SparkSession, output_path: str) -> bool:
+    """Whether a generator has finished: it empties ``problems`` first and completes it last."""
+    return Location(spark, f"{output_path}/problems").is_complete()
 
 
 def generate_corpora(recipes: DataFrame, output_path: str, seed: int = SEED) -> Generated:
@@ -77,8 +85,9 @@ def generate_corpora(recipes: DataFrame, output_path: str, seed: int = SEED) ->
     words = synthesis.gen_vocabulary(wide_enough, [*recipe, "min_total", "line_width"])
     drawn = synthesis.gen_frequencies(words, recipe, seed=seed).withColumn("drawn", F.col("cnt"))
     ranked = rank_counts(synthesis.scale_to_total(drawn, recipe, F.col("min_total")), recipe)
-    plan = materialize(ranked.withColumn("rnk", F.when(F.col("cnt") > 0, F.col("rnk"))))
+    plan = ranked.withColumn("rnk", F.when(F.col("cnt") > 0, F.col("rnk")))
 
+    _start(recipes.sparkSession, output_path)
     used = plan.where(F.col("cnt") > 0)
     write_grouped_lines(used, count_line(), recipe, F.col("rnk"), f"{output_path}/answer")
     counts = used.select(*recipe, "line_width", "word", "cnt")
@@ -129,3 +138,7 @@ def round_trip(plans: DataFrame, corpus_path: str, seed: int = SEED) -> RoundTri
         words.withColumn("agrees", F.least("planned", *found) == F.greatest("planned", *found)),
         {tokenizer: missed == 0 for tokenizer, missed in zip(Tokenizer, misses)},
     )
+
+
+def _start(spark: SparkSession, output_path: str) -> None:
+    start_outputs(spark, *(f"{output_path}/{name}" for name in ("problems", "corpus", "answer")))

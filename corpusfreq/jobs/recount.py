@@ -1,77 +1,106 @@
 """Stored raw counts that follow a corpus as its files are replaced, added and deleted.
 
-The store keeps the ``counts`` and the ``revisions`` in force, one per revised file, and changes
-them together. So revisions may come in any order and any number of times.
+The store keeps the totals and the latest revision of each revised file, and changes them together.
+So revisions may come in any order and any number of times. It also keeps each file's first counts,
+in buckets of ``file_id``. An update never reads the corpus: it reads the buckets of the files that
+it touches, and writes only what has changed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusfreq.operators.counting import count_text
 from corpusfreq.operators.joins import attach
 from corpusfreq.operators.tokens import tokenize
 from corpusfreq.scratch import materialize
-from corpusfreq.sources.store import Store
+from corpusfreq.session import shuffle_partitions
+from corpusfreq.sources.running_table import RunningTable, add_together
+from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import empty_table
 
-REVISIONS_IN_FORCE = (
-    "file_id bigint, stamp struct<revised_at: timestamp, revision_id: bigint>, text string"
-)
+TOTALS = RunningTable(["word"], {"cnt": F.sum}, "totals", keep="cnt != 0")
+REVISIONS = RunningTable(["bucket", "file_id"], {"latest": F.max}, "revisions")
 
+_FIRST_COUNTS = "bucket int, file_id bigint, word string, cnt bigint"
+_FIRST_COUNT = Change("first count")
 
-def store_first_counts(lines: DataFrame, path: str) -> None:
-    """Count the corpus as it was before any revision, unless that has been done."""
-    store = Store(lines.sparkSession, path)
+
+def store_first_counts(lines: DataFrame, path: str, n_buckets: int | None = None) -> None:
+    """Count the corpus as it was before any revision, unless that has been done.
+
+    By default there is a bucket per shuffle partition, as those are set for the size of the corpus.
+    """
+    spark = lines.sparkSession
+    store = Store(spark, path)
     if not store.tables:
-        no_revisions = empty_table(lines.sparkSession, REVISIONS_IN_FORCE)
-        store.commit({"counts": count_text(lines), "revisions": no_revisions})
+        chosen = F.lit(n_buckets or shuffle_partitions(spark)).alias("n_buckets")
+        store.commit({"layout": spark.range(1).select(chosen)})
+    if not store.has_applied(_FIRST_COUNT):
+        per_file = count_text(lines, by=["file_id"]).withColumn("bucket", _bucket(store))
+        store.commit_split(per_file, "bucket", "file_id", _FIRST_COUNT)
+    if not TOTALS.levels(store):
+        TOTALS.add(_first_counts(spark, store, store.tables), store)
 
 
-def apply_revisions(lines: DataFrame, revisions: DataFrame, path: str) -> bool:
+def apply_revisions(revisions: DataFrame, path: str) -> bool:
     """Take the old text of revised files out of the counts and put the new text in.
 
-    ``lines`` is the corpus that was counted first; only the lines of newly revised files are
-    tokenized. Returns false if no revision is later than the one in force for its file.
+    Returns false if no revision is later than the one in force for its file.
     """
-    store = Store(lines.sparkSession, path)
-    in_force = store.read("revisions")
-    previous = in_force.toDF("file_id", "old_stamp", "old_text")
-    is_first = F.col("old_stamp").isNull()
-    offered = _latest_per_file(revisions).join(previous, "file_id", "left")
-    fresh = materialize(offered.where(is_first | (F.col("stamp") > F.col("old_stamp"))))
+    spark = revisions.sparkSession
+    store = Store(spark, path)
+    stamp = F.struct("revised_at", "revision_id").alias("stamp")
+    content = F.when(~F.col("deleted"), F.col("text")).alias("text")
+    stamped = revisions.withColumns({"bucket": _bucket(store), "latest": F.struct(stamp, content)})
+    offered = materialize(REVISIONS.merge(stamped))
+
+    known = REVISIONS.unmerged(store) if REVISIONS.levels(store) else offered.limit(0)
+    nearby = known.where(F.col("bucket").isin(_buckets_of(offered)))
+    in_force = REVISIONS.merge(attach(nearby, offered.select("file_id"), ["file_id"], "semi"))
+    paired = offered.join(in_force.withColumnRenamed("latest", "old"), REVISIONS.keys, "left")
+    is_first = F.isnull("old")
+    fresh = materialize(paired.where(is_first | (F.col("latest.stamp") > F.col("old.stamp"))))
     if fresh.isEmpty():
         return False
 
-    first_revised = fresh.where(is_first).select("file_id")
-    original = attach(lines.select("file_id", "text"), first_revised, ["file_id"], "semi")
+    first_revised = fresh.where(is_first)
+    originals = _first_counts(spark, store, list(map(str, _buckets_of(first_revised))))
+    originals = attach(originals, first_revised.select("file_id"), ["file_id"], "semi")
     signed = [
-        _signed(original, "text", -1),
-        _signed(fresh, "old_text", -1),
-        _signed(fresh, "text", 1),
+        originals.select("word", (-F.col("cnt")).alias("cnt")),
+        _signed(fresh, "old.text", -1),
+        _signed(fresh, "latest.text", 1),
     ]
-    rows = reduce(DataFrame.unionByName, signed, store.read("counts"))
-    counts = rows.groupBy("word").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
-    untouched = in_force.join(fresh.select("file_id"), "file_id", "anti")
-    now_in_force = untouched.unionByName(fresh.select(in_force.columns))
-    store.commit({"counts": counts, "revisions": now_in_force})
+    add_together(store, [(TOTALS, reduce(DataFrame.unionByName, signed)), (REVISIONS, fresh)])
     return True
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
     """The counts as they are now. The frame stays on this version through later updates."""
-    return Store(spark, path).read("counts")
+    store = Store(spark, path)
+    if not TOTALS.levels(store):
+        raise FileNotFoundError(f"no counts are stored at {path} yet")
+    return TOTALS.read(store)
 
 
-def _latest_per_file(revisions: DataFrame) -> DataFrame:
-    stamp = F.struct("revised_at", "revision_id").alias("stamp")
-    content = F.when(~F.col("deleted"), F.col("text")).alias("text")
-    latest = revisions.groupBy("file_id").agg(F.max(F.struct(stamp, content)).alias("latest"))
-    return latest.select("file_id", "latest.*")
+def _bucket(store: Store) -> Column:
+    n_buckets = store.read("layout").first()[0]
+    return F.pmod(F.hash(F.col("file_id").cast("bigint")), n_buckets)
+
+
+def _buckets_of(files: DataFrame) -> list[int]:
+    return [bucket for (bucket,) in files.select("bucket").distinct().collect()]
+
+
+def _first_counts(spark: SparkSession, store: Store, names: list[str]) -> DataFrame:
+    """The first counts in those of the named tables that are buckets."""
+    buckets = sorted(filter(str.isdigit, set(names) & set(store.tables)))
+    return store.read(*buckets) if buckets else empty_table(spark, _FIRST_COUNTS)
 
 
-def _signed(df: DataFrame, column: str, sign: int) -> DataFrame:
-    return tokenize(df.select(column, F.lit(sign).alias("cnt")), column=column)
+def _signed(df: DataFrame, text: str, sign: int) -> DataFrame:
+    return tokenize(df.select(F.col(text).alias("text"), F.lit(sign).alias("cnt")))

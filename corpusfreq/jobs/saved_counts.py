@@ -20,7 +20,7 @@ from corpusfreq.operators.counting import is_countable
 from corpusfreq.operators.joins import attach
 from corpusfreq.operators.ordering import rank_counts, ranking, with_position
 from corpusfreq.sources.storage import refuse_overlap
-from corpusfreq.sources.tables import SCHEMAS, require_columns, spread, write_table
+from corpusfreq.sources.tables import SCHEMAS, require_columns, spread, start_outputs, write_table
 from corpusfreq.sources.text_files import read_lines, read_text_lines, write_grouped_lines
 
 FILE_KEY = ("run_id", "side")
@@ -67,7 +67,8 @@ def sort_count_files(
     """Rewrite each sound file in ranked order under ``sorted``; list the others in ``failed``.
 
     The input is a Parquet table of lines or, with ``plain_text``, the text files themselves. One
-    malformed line fails its whole file, and the first such line is reported.
+    malformed line fails its whole file, and the first such line is reported. ``sorted`` is emptied
+    first and completed last, so its mark stands for the whole output.
     """
     if plain_text:
         refuse_overlap(spark, output_path, read_lines(spark, input_path))
@@ -78,6 +79,7 @@ def sort_count_files(
         lines, file = spread(table), list(FILE_KEY)
     first_fault = F.min(F.struct("line_no", "text", "reason")).alias("first")
     faults = malformed_lines(lines).groupBy(*file).agg(first_fault).select(*file, "first.*")
+    start_outputs(spark, f"{output_path}/sorted")
     failed = write_table(faults, f"{output_path}/failed")
     pairs = parse_pairs(attach(lines, failed.select(*file), file, "anti"))
     ranked = with_position(pairs, [*ranking(), "line_no", "pair_no"], file, "rnk")

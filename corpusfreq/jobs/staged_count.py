@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.count_lines import count_line
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.counting import count_text
-from corpusfreq.scratch import shared_root
 from corpusfreq.sources.count_files import read_counts, write_counts
+from corpusfreq.sources.file_scans import scan_files
 from corpusfreq.sources.storage import Location, refuse_overlap
 from corpusfreq.sources.text_files import read_lines, write_lines
 
@@ -20,19 +20,23 @@ from corpusfreq.sources.text_files import read_lines, write_lines
 class StagedCount:
     """One run of the count, which lasts through any restarts until its result is written.
 
-    The run saves its counts in a folder of its own under ``spark.checkpoint.dir``. The folder is
-    named after the output path and the names, sizes and times of the input files, so a restart
-    finds it again and a run over changed input does not.
+    The run saves its counts in a hidden folder of its own beside the output, where any later process
+    finds them. The folder is named after the output path and the names, sizes and times of the input
+    files, so a run over changed input does not take them.
     """
 
-    def __init__(self, spark: SparkSession, input_path: str, output_path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, input_path: str, output_path: str, decompress: bool = False
+    ) -> None:
         self._spark = spark
         self._output_path = output_path
-        self._lines = read_lines(spark, input_path)
+        self._lines = read_lines(spark, input_path, decompress)
         refuse_overlap(spark, output_path, input_path, self._lines)
-        identity = json.dumps([str(Location(spark, output_path)), _fingerprint(spark, input_path)])
+        output = Location(spark, output_path)
+        identity = json.dumps([str(output), decompress, _fingerprint(spark, input_path)])
         run_id = uuid.uuid5(uuid.NAMESPACE_URL, identity).hex
-        self.saved_counts = Location(spark, f"{shared_root(spark)}/staged-count-{run_id}")
+        self._own_folder = output / f"../.staged-count-{run_id}"
+        self.saved_counts = self._own_folder / "counts"
 
     def run(self) -> None:
         """Do whatever is left to do."""
@@ -53,11 +57,11 @@ class StagedCount:
         if not self.saved_counts.is_complete():
             raise RuntimeError("the counts have not been saved yet")
         write_counts(read_counts(self._spark, str(self.saved_counts)), self._output_path)
-        self.saved_counts.discard()
+        self._own_folder.discard()
 
 
 def _fingerprint(spark: SparkSession, path: str) -> list[int | None]:
     """Sum up a listing. The content column is not asked for, so no file is opened."""
-    files = spark.read.format("binaryFile").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    files = scan_files(spark, "binaryFile", path, [F.col("length"), F.col("modificationTime")])
+    digest = F.bit_xor(F.xxhash64(*files.columns))
     return list(files.agg(F.count("*"), digest).first())

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusfreq.operators.tokens import distinct_lines
+from corpusfreq.operators.joins import attach, hot_keys
 from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import write_table
-from corpusfreq.sources.text_files import read_lines, read_text_lines, write_corpus
+from corpusfreq.sources.text_files import read_text_lines, write_corpus
 
+HOT_LINE_SAMPLES = 10
 
-def import_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+
+def import_lines(
+    spark: SparkSession, input_path: str, output_path: str, decompress: bool = False
+) -> DataFrame:
     """Replace the table at ``output_path`` by the numbered lines of a file, folder or glob."""
-    refuse_overlap(spark, output_path, input_path, read_lines(spark, input_path))
-    return write_table(read_text_lines(spark, input_path), output_path)
+    refuse_overlap(spark, output_path, input_path)
+    return write_table(read_text_lines(spark, input_path, decompress), output_path)
 
 
 def export_lines(lines: DataFrame, output_path: str) -> None:
-    """Write each line of a table once, by ``file_id`` and ``line_no``, as one plain-text corpus."""
-    write_corpus(distinct_lines(lines), output_path, ["file_id", "line_no"])
+    """Write each line of a table once, by ``file_id`` and ``line_no``, as one plain-text corpus.
+
+    Copies are dropped inside the sort. Only a line with enough copies to overload a task is merged
+    before that.
+    """
+    key = ["file_id", "line_no"]
+    rows = lines.select(*key, "text")
+    hot = hot_keys(rows, key, min_sampled=HOT_LINE_SAMPLES).select(*key)
+    if not hot.isEmpty():
+        rows = attach(rows, hot, key, "anti").union(attach(rows, hot, key, "semi").distinct())
+    write_corpus(rows, output_path, key, drop_copies=True)

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusfreq.functions.numbers import exact_sum
+from corpusfreq.functions.numbers import WIDE, narrow
 from corpusfreq.operators.counting import is_countable
+from corpusfreq.sources.running_table import RunningTable
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS, require_columns
 
+TOTALS = RunningTable(["word"], {"cnt": F.sum, "first_counted_at": F.min, "last_counted_at": F.max})
+
 
 def upsert_load(load: DataFrame, load_id: str, path: str) -> bool:
     """Merge a load into the table at ``path``. Returns false if ``load_id`` is already in.
 
-    Only the load and the current totals are read. Rows without a word or a count go to the side
-    output ``quarantine``. After a stop, simply offer all loads again.
+    A load costs what it holds, not what the table does. Rows without a word or a count go to the
+    side output ``quarantine``. After a stop, simply offer all loads again.
     """
     load = require_columns(load, SCHEMAS["shard_counts"])
     store, change = Store(load.sparkSession, path), Change(load_id)
@@ -24,21 +27,14 @@ def upsert_load(load: DataFrame, load_id: str, path: str) -> bool:
     store.set_aside("quarantine", load.where(~is_countable()), change)
     rows = load.where(is_countable()).select(
         "word",
-        "cnt",
+        F.col("cnt").cast(WIDE),
         F.col("counted_at").alias("first_counted_at"),
         F.col("counted_at").alias("last_counted_at"),
     )
-    if store.tables:
-        rows = rows.unionByName(store.read("counts"))
-    totals = rows.groupBy("word").agg(
-        exact_sum("cnt").alias("cnt"),
-        F.min("first_counted_at").alias("first_counted_at"),
-        F.max("last_counted_at").alias("last_counted_at"),
-    )
-    store.commit({"counts": totals}, change)
+    TOTALS.add(rows, store, change)
     return True
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """Each word's total and when it was first and last counted."""
-    return Store(spark, path).read("counts")
+    return TOTALS.read(Store(spark, path)).withColumn("cnt", narrow(F.col("cnt")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusfreq.errors import SchemaError
@@ -14,7 +14,7 @@ from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import require_columns, write_table
 from corpusfreq.sources.text_files import read_lines
 
-FOLDER_NAME_CHARS = 60
+RESERVED_COLUMNS = ("word", "cnt", "rnk", "list")
 
 
 def count_files(
@@ -23,13 +23,15 @@ def count_files(
     output_path: str,
     tokenizer: Tokenizer = Tokenizer.WHITESPACE,
     single_file: bool = False,
+    decompress: bool = False,
 ) -> None:
     """Count the text in a file, folder or glob and replace ``output_path`` by the ranked list.
 
-    This is one Spark plan with two shuffles, both of distinct words only, and no scratch data.
+    This is one Spark plan with two shuffles, both of distinct words only.
     """
     refuse_overlap(spark, output_path, input_path)
-    write_counts(count_text(read_lines(spark, input_path), tokenizer), output_path, single_file)
+    lines = read_lines(spark, input_path, decompress)
+    write_counts(count_text(lines, tokenizer), output_path, single_file)
 
 
 def count_column(
@@ -39,19 +41,27 @@ def count_column(
     output_path: str,
     tokenizer: Tokenizer = Tokenizer.WHITESPACE,
 ) -> DataFrame:
-    """Store one ranked list per value of ``group_column``, each in a folder ``list=<value>``.
+    """Store one ranked list per value of ``group_column``, each in a folder of its own.
 
-    A folder name cannot tell null from empty and is limited in length, so the group column is
-    kept in the files as well.
+    The group column is kept in the files, and :func:`read_group` finds a value's folder. Its name
+    must differ from ``text_column`` and the ``RESERVED_COLUMNS``.
     """
     require_columns(table, f"`{text_column}` string")
     if group_column not in table.columns:
         raise SchemaError(f"column {group_column} is absent")
+    if group_column.lower() in (*RESERVED_COLUMNS, text_column.lower()):
+        raise SchemaError(f"the group column cannot be named {group_column}")
     refuse_overlap(table.sparkSession, output_path, table)
-    ranked = rank_counts(count_text(table, tokenizer, [group_column], text_column), [group_column])
-    folder = F.left(F.col(group_column).cast("string"), F.lit(FOLDER_NAME_CHARS))
-    stored = write_table(ranked.withColumn("list", folder), output_path, ["list"], ["rnk"])
-    return stored.drop("list")
+    texts = table.select(f"`{group_column}`", f"`{text_column}`").toDF("group", "text")
+    ranked = rank_counts(count_text(texts, tokenizer, ["group"]), ["group"])
+    filed = ranked.withColumn("list", _folder_of(F.col("group"))).withColumnRenamed("group", group_column)
+    return write_table(filed, output_path, ["list"], ["rnk"]).drop("list")
+
+
+def read_group(spark: SparkSession, path: str, value: object) -> DataFrame:
+    """The list that :func:`count_column` stored for one value, which may be ``None``."""
+    folder = spark.range(1).select(_folder_of(F.lit(value))).first()[0]
+    return spark.read.parquet(f"{path}/list={folder}")
 
 
 def store_file_counts(lines: DataFrame, output_path: str) -> DataFrame:
@@ -59,3 +69,12 @@ def store_file_counts(lines: DataFrame, output_path: str) -> DataFrame:
     refuse_overlap(lines.sparkSession, output_path, lines)
     counts = count_text(lines, Tokenizer.NORMALIZED, ["file_id"])
     return write_table(rank_counts(counts, ["file_id"]), output_path)
+
+
+def _folder_of(group: Column) -> Column:
+    """A short, plain value as it is. Any other gets its hash, after an underscore that those lack."""
+    value = group.cast("string")
+    hint = F.left(F.regexp_replace(value, "[^A-Za-z0-9]+", "-"), F.lit(20))
+    hashed = F.concat(hint, F.lit("_"), F.sha2(value, 256))
+    plain = F.when(value.rlike(r"\A[a-z0-9-]{1,60}\z"), value)
+    return F.coalesce(plain, hashed, F.lit("no_value"))

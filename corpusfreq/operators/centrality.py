@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import ceil_quotient
-from corpusfreq.operators.joins import attach
+from corpusfreq.operators.joins import attach_salted, fits_broadcast, hot_keys
 from corpusfreq.scratch import materialize, partitioned_cache
 from corpusfreq.session import shuffle_partitions
 
@@ -62,7 +62,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _numbered_edges(arcs: DataFrame, words: DataFrame) -> DataFrame:
     """Arcs between integer ids, each with the ``share`` of its word's score that it carries."""
     targets = words.select("word", "id", "parts").toDF("other", "target", "target_parts")
-    return attach(attach(arcs, words, ["word"]), targets, ["other"], keys_like=arcs).select(
+    if fits_broadcast(words):
+        numbered = arcs.join(F.broadcast(words), "word").join(F.broadcast(targets), "other")
+    else:
+        # Arcs run both ways, so the same words are hot at either end.
+        hot = hot_keys(arcs, ["word"])
+        sourced = attach_salted(arcs, words, ["word"], hot)
+        numbered = attach_salted(sourced, targets, ["other"], hot.withColumnRenamed("word", "other"))
+    return numbered.select(
         "id",
         F.pmod(F.hash("target"), F.col("parts")).alias("part"),
         "target",

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from corpusfreq.session import shuffle_partitions
 
 BLOCK = 1 << 12
-RUN_OF_BLOCKS = 1 << 30
+RUN_OF_BLOCKS = 1 << 26
 
 
 def repeat_rows(df: DataFrame, times: Column, name: str) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 1 in column ``name``.
 
-    Only the first number of each block of copies is shuffled; the copies themselves are made
-    after the blocks have been dealt out. Rows with a null, zero or negative count give nothing.
+    Runs of blocks are dealt out, and then the blocks, each as its first number alone. The copies
+    themselves are made last. Rows with a null, zero or negative count give nothing.
     """
 
     def subdivide(rows: DataFrame, span: Column | int, step: int) -> DataFrame:
@@ -25,6 +25,6 @@ def repeat_rows(df: DataFrame, times: Column, name: str) -> DataFrame:
 
     wanted = df.withColumns({"_times": times.cast("bigint"), name: F.lit(1).cast("bigint")})
     runs = subdivide(wanted.where(F.col("_times") > 0), F.col("_times"), RUN_OF_BLOCKS)
-    blocks = subdivide(runs, RUN_OF_BLOCKS, BLOCK)
-    dealt = blocks.repartition(shuffle_partitions(df.sparkSession))
-    return subdivide(dealt, BLOCK, 1).drop("_times")
+    tasks = shuffle_partitions(df.sparkSession)
+    blocks = subdivide(runs.repartition(tasks), RUN_OF_BLOCKS, BLOCK)
+    return subdivide(blocks.repartition(tasks), BLOCK, 1).drop("_times")

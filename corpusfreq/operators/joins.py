@@ -18,7 +18,6 @@ from corpusfreq.scratch import materialize
 from corpusfreq.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
-STREAM_SALTS = 16
 PIECE_ROWS = 1024
 
 
@@ -38,12 +37,15 @@ def attach(
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how)
-    if rows.isStreaming:
-        # The hot keys of batches still to come are unknown, so every key is salted.
-        rows, lookup = (df.withColumn("_salts", F.lit(STREAM_SALTS)) for df in (rows, lookup))
-    else:
-        hot = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, on))
-        rows, lookup = (_join(df, hot, on, "left") for df in (rows, lookup))
+    hot = hot_keys(rows if keys_like is None else keys_like, on)
+    return attach_salted(rows, lookup, on, hot, how)
+
+
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """The shuffled way of :func:`attach`, for a caller that has the :func:`hot_keys` already."""
+    rows, lookup = (_join(df, F.broadcast(hot), on, "left") for df in (rows, lookup))
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task gets the same partition, so this salt is stable, and it parts equal rows too.
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
@@ -73,6 +75,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.agg(sum_or_zero(row_bytes)).first()[0] <= limit
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str], min_sampled: int = 1) -> DataFrame:
+    """Keys with over half a task's share of the rows: fewer than two per shuffle partition."""
+    shares = 2 * shuffle_partitions(rows.sparkSession)
+    sizes = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    salts = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar()).cast("int")
+    hot = sizes.where(F.col("count") >= min_sampled).select(*on, salts.alias("_salts"))
+    return materialize(hot.where(F.col("_salts") > 1))
+
+
 def _payload_bytes(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
@@ -82,14 +93,6 @@ def _payload_bytes(field: T.StructField) -> Column:
     return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys with over half a task's share of the rows: fewer than two per shuffle partition."""
-    shares = 2 * shuffle_partitions(rows.sparkSession)
-    sizes = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    salts = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar()).cast("int")
-    return materialize(sizes.select(*on, salts.alias("_salts")).where(F.col("_salts") > 1))
-
-
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

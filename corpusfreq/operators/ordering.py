@@ -87,18 +87,29 @@ def with_running_totals(
 def with_previous(
     numbered: DataFrame, by: Sequence[str], value: Column, names: Sequence[str]
 ) -> DataFrame:
-    """Add ``value`` of the row before as ``names[0]``, of the one before that as ``names[1]``, ...
+    """Add ``value`` of the row before as ``names[0]``, of the one before that as ``names[1]``, ..."""
+    wanted = {name: (value, -back) for back, name in enumerate(names, 1)}
+    return with_neighbours(numbered, by, wanted)
+
+
+def with_neighbours(
+    numbered: DataFrame, by: Sequence[str], wanted: Mapping[str, tuple[Column, int]]
+) -> DataFrame:
+    """Add under each name a value of the row so many places on, or back if that is negative.
 
     The rows need a ``position`` that runs through all groups, one group after the other. They
-    are cut into blocks by it, and the last rows of a block also visit the next, so no window is
-    larger than a block. At the start of a group the values are null.
+    are cut into blocks by it, and the rows at the ends of a block also visit its neighbours, so no
+    window is much larger than a block. Beyond the ends of a group the values are null.
     """
-    home = quotient(F.col("position"), LAG_BLOCK_ROWS)
-    reach = quotient(F.col("position") + len(names), LAG_BLOCK_ROWS)
+    distances = [0, *(distance for _, distance in wanted.values())]
+    first, home, last = (
+        quotient(F.col("position") - distance, LAG_BLOCK_ROWS)
+        for distance in (max(distances), 0, min(distances))
+    )
     block = Window.partitionBy("_block", *by).orderBy("position")
     return (
-        numbered.withColumn("_block", F.explode(F.sequence(home, reach)))
-        .withColumns({name: F.lag(value, back).over(block) for back, name in enumerate(names, 1)})
+        numbered.withColumn("_block", F.explode(F.sequence(first, last)))
+        .withColumns({name: F.lead(*source).over(block) for name, source in wanted.items()})
         .where(F.col("_block") == home)
         .drop("_block")
     )

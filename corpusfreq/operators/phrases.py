@@ -6,35 +6,41 @@ and no token is shuffled before it has been counted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusfreq.functions.text import Tokenizer, has_word
+from corpusfreq.functions.text import Tokenizer, has_word, normalize
 from corpusfreq.operators.joins import attach
-from corpusfreq.operators.ordering import ranking, with_position, with_previous
+from corpusfreq.operators.ordering import (
+    ranking,
+    secondary_sort,
+    with_neighbours,
+    with_position,
+    with_previous,
+)
+from corpusfreq.operators.tokens import distinct_lines
 from corpusfreq.scratch import materialize
 
+LINE_KEY = ("file_id", "line_no")
+
 
 def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int = 2) -> DataFrame:
     """Count and rank, for each size ``n``, the phrases that occur at least ``min_count`` times.
 
-    ``lines`` has each ``file_id`` and ``line_no`` once. A file's words form one sequence, so each
-    line first borrows the words that precede it and then gives the phrases that end in it.
+    Rows with the same ``file_id`` and ``line_no`` count once, and a file's words form one sequence.
+    Phrases inside a line are counted in place. For those across line ends, only the first and last
+    few words of each line are put in order.
     """
-    reach = max(sizes) - 1
-    earlier = [f"earlier_{back}" for back in range(1, reach + 1)]
-    wordy = with_position(lines.where(has_word("text")), ["file_id", "line_no"]).select(
-        "file_id", "position", Tokenizer.NORMALIZED.tokens("text").alias("words")
-    )
-    linked = with_previous(wordy, ["file_id"], _last(F.col("words"), reach), earlier)
-    borrowed = F.concat(_blanks(reach), *(F.coalesce(name, _blanks(0)) for name in earlier[::-1]))
-    padded = linked.select(F.concat(_last(borrowed, reach), "words").alias("words"))
-    places, columns = _slide(padded, reach + 1)
+    reach, words = max(sizes) - 1, Tokenizer.NORMALIZED.tokens("text")
+    inside = distinct_lines(lines).select(F.concat(_blanks(reach), words).alias("words"))
+    stretches = inside.withColumn("is_seam", F.lit(False)).union(_seams(lines, reach))
+    places, columns = _slide(stretches, reach + 1)
 
     def phrase(n: int) -> Column:
-        text = F.when(columns[-n].isNotNull(), F.concat_ws(" ", *columns[-n:]))
+        is_new = ~F.col("is_seam") | (F.col("place") < n - 1)
+        text = F.when(columns[-n].isNotNull() & is_new, F.concat_ws(" ", *columns[-n:]))
         return F.struct(F.lit(n).alias("n"), text.alias("phrase"))
 
     phrases = places.select(F.inline(F.array(*map(phrase, sizes)))).dropna()
@@ -42,6 +48,37 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
     return with_position(counts.where(F.col("cnt") >= min_count), ranking("phrase"), ["n"], "rnk")
 
 
+def concordance(lines: DataFrame, reach: int = 5) -> DataFrame:
+    """Each token that has a ``word``, with the ``reach`` tokens to its left and right in its file.
+
+    Rows with the same ``file_id`` and ``line_no`` count once. ``seq`` numbers a word's occurrences
+    by ``right_text`` and then by place, so that like uses stand together.
+    """
+    worded = distinct_lines(lines).withColumn("tokens", Tokenizer.WHITESPACE.tokens("text"))
+    numbered = with_position(worded.drop("text").where(F.size("tokens") > 0), LINE_KEY)
+    distances = range(1, reach + 1)
+    before = {f"before_{n}": (_last(F.col("tokens"), reach), -n) for n in reversed(distances)}
+    after = {f"after_{n}": (F.slice("tokens", 1, reach), n) for n in distances}
+    padded = with_neighbours(numbered, ["file_id"], before | after).select(
+        *LINE_KEY,
+        F.concat(
+            _last(F.concat(_blanks(reach), _joined(before)), reach),
+            "tokens",
+            F.slice(F.concat(_joined(after), _blanks(reach)), 1, reach),
+        ).alias("words"),
+    )
+    places, around = _slide(padded, 2 * reach + 1)
+    uses = places.where(has_word(around[reach])).select(
+        *LINE_KEY,
+        (F.col("place") + 1).cast("bigint").alias("token_no"),
+        around[reach].alias("token"),
+        normalize(around[reach]).alias("word"),
+        F.concat_ws(" ", *around[:reach]).alias("left_text"),
+        F.concat_ws(" ", *around[reach + 1 :]).alias("right_text"),
+    )
+    return secondary_sort(uses, ["word"], ["right_text", *LINE_KEY, "token_no"])
+
+
 def count_meetings(lines: DataFrame, reach: int) -> DataFrame:
     """How often two words, ``word_a`` < ``word_b``, are at most ``reach`` places apart in a row."""
     words = F.concat(Tokenizer.NORMALIZED.tokens("text"), _blanks(reach))
@@ -79,12 +116,31 @@ def _meetings_per_word(lines: DataFrame, reach: int) -> DataFrame:
     return places.groupBy(word.alias("word")).agg(F.sum(meetings).alias("meetings"))
 
 
+def _seams(lines: DataFrame, reach: int) -> DataFrame:
+    """Each line's first ``reach`` words, after as many words of the lines before it."""
+    worded = lines.where(has_word("text")).withColumn("words", Tokenizer.NORMALIZED.tokens("text"))
+    ends = worded.select(
+        *LINE_KEY, F.slice("words", 1, reach).alias("head"), _last(F.col("words"), reach).alias("tail")
+    )
+    earlier = [f"earlier_{back}" for back in range(1, reach + 1)]
+    numbered = with_position(ends.distinct(), LINE_KEY)
+    borrowed = _last(F.concat(_blanks(reach), _joined(earlier[::-1])), reach)
+    return with_previous(numbered, ["file_id"], F.col("tail"), earlier).select(
+        F.concat(borrowed, "head").alias("words"), F.lit(True).alias("is_seam")
+    )
+
+
+def _joined(lists: Iterable[str]) -> Column:
+    return F.concat(_blanks(0), *(F.coalesce(name, _blanks(0)) for name in lists))
+
+
 def _slide(df: DataFrame, width: int) -> tuple[DataFrame, list[Column]]:
-    """One row per run of ``width`` consecutive ``words``, and the columns that hold the run."""
+    """A row per ``place`` of a run of ``width`` consecutive ``words``, and the run's columns."""
     names = [f"word_{offset}" for offset in range(width)]
     n_runs = F.array_size("words") - (width - 1)
     shifted = (F.slice("words", start, n_runs).alias(name) for start, name in enumerate(names, 1))
-    return df.select(F.inline(F.arrays_zip(*shifted))), [F.col(name) for name in names]
+    runs = df.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run")).drop("words")
+    return runs, [F.col("run")[name] for name in names]
 
 
 def _blanks(n: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusfreq.operators import centrality, phrases
 from corpusfreq.plans import sql
-from corpusfreq.plans.inputs import corpus, corpus_once
+from corpusfreq.plans.inputs import corpus
 
 _NUMBERED_ROWS = "(SELECT row_number() OVER () AS row_id, text FROM corpus_lines)"
 _MEETINGS = f"""(
@@ -20,7 +20,7 @@ _MEETINGS = f"""(
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked phrases of two and three words that recur, also across line ends."""
-    return phrases.ngram_counts(corpus_once(spark, data_dir))
+    return phrases.ngram_counts(corpus(spark, data_dir))
 
 
 PHRASE_COUNTS_SQL = f"""
@@ -33,6 +33,23 @@ FROM (SELECT 2 AS n, two AS phrase FROM runs UNION ALL SELECT 3, three FROM runs
 WHERE phrase IS NOT NULL GROUP BY n, phrase HAVING count(*) >= 2"""
 
 
+def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every word with five tokens to either side, like uses together."""
+    return phrases.concordance(corpus(spark, data_dir))
+
+
+CONCORDANCE_SQL = f"""
+WITH uses AS (
+    SELECT file_id, line_no, place AS token_no, word AS token,
+           string_agg(word, ' ') OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS left_text,
+           string_agg(word, ' ') OVER (w ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS right_text
+    FROM {sql.tokens(sql.DISTINCT_LINES)} WINDOW w AS (PARTITION BY file_id ORDER BY line_no, place))
+SELECT *, row_number() OVER (PARTITION BY word ORDER BY right_text, file_id, line_no, token_no) AS seq
+FROM (SELECT file_id, line_no, token_no, token, {sql.normalized("token")} AS word,
+             coalesce(left_text, '') AS left_text, coalesce(right_text, '') AS right_text FROM uses)
+WHERE word <> ''"""
+
+
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of words that often stand within three places, and their lift over chance."""
     return phrases.word_cooccurrence(corpus(spark, data_dir))

@@ -44,7 +44,7 @@ def recount_revised_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path, lines = scratch_folder(spark, "revised-counts"), corpus(spark, data_dir)
     recount.store_first_counts(lines, path)
     before = recount.read_current_counts(spark, path)
-    recount.apply_revisions(lines, load_table(spark, data_dir, "file_revisions"), path)
+    recount.apply_revisions(load_table(spark, data_dir, "file_revisions"), path)
     return side_by_side({"old_cnt": before, "new_cnt": recount.read_current_counts(spark, path)})
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusfreq.operators import dictionary, spelling, timeline
+from corpusfreq.operators import compounds, dictionary, spelling, timeline
 from corpusfreq.plans import sql
 from corpusfreq.plans.inputs import corpus, normalized_counts, raw_counts
 from corpusfreq.sources.tables import load_table
@@ -98,3 +98,9 @@ WHERE word <> '' GROUP BY word"""
 def fold_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normalized word with the frequent word that its spelling derives from."""
     return spelling.fold_misspellings(normalized_counts(spark, data_dir))
+
+
+def split_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked counts after run-together words have been cut into dictionary words."""
+    entries = load_table(spark, data_dir, "vocabulary")
+    return compounds.split_compounds(normalized_counts(spark, data_dir), entries)

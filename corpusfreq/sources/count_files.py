@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.count_lines import count_line
 from corpusfreq.operators.count_files import parse_pairs
 from corpusfreq.operators.ordering import ranking
-from corpusfreq.sources.text_files import read_in_name_order, read_lines, write_lines
+from corpusfreq.sources.text_files import (
+    read_in_name_order,
+    read_lines,
+    write_lines,
+    write_single_file,
+)
 
 
 def write_counts(counts: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace ``path`` by the ranked list. Its files keep the ranking when taken in name order."""
-    write_lines(counts.select("word", "cnt"), count_line(), ranking(), path, single_file)
+    write = write_single_file if single_file else write_lines
+    write(counts.select("word", "cnt"), count_line(), ranking(), path)
 
 
 def read_counts(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:

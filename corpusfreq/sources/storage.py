@@ -54,17 +54,42 @@ class Location:
         self._fs.create((self / SUCCESS_MARKER)._path, True).close()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def glob(self, pattern: str) -> list[Location]:
         """The entries of this folder whose names match, in name order."""
         matches = self._fs.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
         return [self / name for name in sorted(match.getPath().getName() for match in matches)]
 
+    def parts(self) -> list[Location]:
+        """The files that Spark's tasks wrote to this folder, in the order of the tasks."""
+        return sorted(self.glob("part-*"), key=lambda part: int(part.name.split("-")[1]))
+
+    def find_files(self, pattern: str) -> list[Location]:
+        """The files at any depth below this path or glob whose names match, hidden ones apart.
+
+        Names are matched inside the JVM, and only a folder with subfolders is gone through here.
+        """
+        fs, name_filter = self._fs, self._hadoop.fs.GlobFilter
+        visible, wanted = name_filter("[!_.]*"), name_filter(f"[!_.]{pattern}")
+        pending, found = list(fs.globStatus(self._path) or []), []
+        while pending:
+            entry = pending.pop()
+            path = entry.getPath()
+            if entry.isDirectory():
+                has_subfolders = fs.getContentSummary(path).getDirectoryCount() > 1
+                pending += fs.listStatus(path, visible if has_subfolders else wanted)
+            elif wanted.accept(path):
+                found.append(path.toString())
+        return [Location(self._spark, path) for path in sorted(found)]
+
     def read_text(self) -> str:
-        buffer = self._spark._jvm.java.io.ByteArrayOutputStream()
-        self._copy_to(buffer)
-        return buffer.toString("UTF-8")
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create this file by a rename, so that it appears whole or not at all."""
@@ -77,22 +102,23 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def can_join_files(self) -> bool:
+        """Whether the file system can join files by relinking their blocks, as HDFS can."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
     def assemble(self, parts: list[Location]) -> None:
         """Create this file out of ``parts`` that the caller has just written, using them up.
 
-        HDFS does this by relinking blocks. Other file systems have the bytes streamed.
+        No byte is copied, so more than one filled part takes :meth:`can_join_files`.
         """
-        filled = [part for part in parts if part.size() > 0]
-        relink = filled and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-        target = self._fs.create(self._path, False)
-        try:
-            for part in [] if relink else filled:
-                part._copy_to(target)
-        finally:
-            target.close()
-        if relink:
+        filled = [part._path for part in parts if part.size() > 0]
+        if len(filled) != 1:
+            self._fs.create(self._path, False).close()
+        elif not self._fs.rename(filled[0], self._path):
+            raise OSError(f"cannot rename a part to {self}")
+        if len(filled) > 1:
             sources = self._spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(filled))
-            sources[:] = [part._path for part in filled]
+            sources[:] = filled
             self._fs.concat(self._path, sources)
         for part in parts:
             part.discard()
@@ -101,13 +127,6 @@ class Location:
         """Remove something that the running job has made itself."""
         self._fs.delete(self._path, True)
 
-    def _copy_to(self, target) -> None:
-        source = self._fs.open(self._path)
-        try:
-            self._hadoop.io.IOUtils.copyBytes(source, target, 1 << 20, False)
-        finally:
-            source.close()
-
 
 def refuse_overlap(spark: SparkSession, output: str, *inputs: DataFrame | str) -> None:
     """Raise if replacing ``output`` would remove an input path or a file that a frame reads."""

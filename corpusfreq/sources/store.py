@@ -60,6 +60,10 @@ class Store:
         reader = self._spark.read.schema(StructType.fromJson(entries[0]["schema"]))
         return reader.parquet(*(f"{self._root}/{entry['folder']}" for entry in entries))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return (self._root / self._state["tables"][name]["folder"]).size()
+
     def commit(
         self,
         tables: Mapping[str, DataFrame],

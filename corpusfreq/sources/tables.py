@@ -31,6 +31,7 @@ SCHEMAS = {
 }
 
 TINY_TABLE_BYTES = 16 << 20
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -89,3 +90,13 @@ def write_table(
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def start_outputs(spark: SparkSession, *paths: str) -> None:
+    """Replace folders that belong together by empty ones that are not marked complete.
+
+    After a stop, none of them can then be an earlier run's result beside those of a later one.
+    """
+    for path in paths:
+        nothing = empty_table(spark, "value string").write.mode("overwrite")
+        nothing.options(**NO_SUCCESS_MARKER).text(path)

@@ -1,8 +1,9 @@
 """Plain UTF-8 text files, read and written line by line.
 
-A path is a file, a folder or a glob. LF, CR and CRLF each end a line, one byte order mark at the
-start of a file is dropped, and bytes that are not UTF-8 become U+FFFD. Files whose names start
-with ``_`` or ``.`` are skipped. A large file is read by many tasks.
+A path is a file, a folder with its subfolders, or a glob. LF, CR and CRLF each end a line, one byte
+order mark at the start of a file is dropped, and bytes that are not UTF-8 become U+FFFD. Names that
+start with ``_`` or ``.`` are skipped. Files such as ``*.gz`` are unpacked only with ``decompress``.
+A large file is read by many tasks.
 """
 
 from __future__ import annotations
@@ -10,96 +11,89 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from corpusfreq.operators.joins import attach_runs
 from corpusfreq.operators.ordering import Order, row_in_partition, with_position
 from corpusfreq.scratch import materialize
 from corpusfreq.session import shuffle_partitions
+from corpusfreq.sources.file_scans import NO_LOCAL_CHECKSUM_FILES, scan_files, scan_visible
 from corpusfreq.sources.storage import Location, refuse_overlap
+from corpusfreq.sources.tables import NO_SUCCESS_MARKER, empty_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 GLOB_CHARACTERS = frozenset("*?[{")
 SINGLE_FILE_NAME = "result.txt"
 
-# On a local disk Hadoop gives each file a hidden twin. That doubles the cost of small files, and
-# fails for a name with a colon.
-NO_LOCAL_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Spark numbers its files with five digits, so the names of more than this would sort out of order.
+MAX_PARTS = 100_000
 
+_PLACED_LINES = "file_path string, _start bigint, _row bigint, text string"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def line_text() -> Column:
+    """The ``text`` of a line in a scan of text files."""
+    return F.make_valid_utf8("value").alias("text")
+
+
+def read_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
     """One row of ``text`` per line, in no order. This is all that counting needs."""
-    return scan_lines(spark.read, path).select("text")
+    return scan_files(spark, "text", path, [line_text()], decompress).select("text")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, decompress: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` from 1 within the file, and ``text`` of every line.
 
     A file is named by its path below the input folder, or below the fixed part of a glob.
-
-    Each split of a file numbers its own lines and is then shifted by the lines of the splits
-    before it, so the text is not sorted. The scan is checkpointed because Spark cuts the splits
-    anew for every action, by the cores the cluster has at that moment.
     """
-    lines = materialize(_placed_lines(spark, path))
-    split = ["file_path", "_start"]
-    runs = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
-    n_lines = F.col("_last") - F.col("_first") + 1
-    last_line_no = F.sum(n_lines).over(Window.partitionBy("file_path").orderBy("_start"))
-    splits = runs.withColumns(
-        {"_shift": last_line_no - F.col("_last"), "file_name": _name_below(Location(spark, path))}
-    )
-    return attach_runs(lines, materialize(splits), split).select(
-        "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "text"
-    )
+    return _numbered_lines(spark, path, ["file_path"], decompress)
 
 
 def read_in_name_order(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``text``, numbered from 1 straight through the files in name order."""
-    lines = _placed_lines(spark, path)
-    return with_position(lines, ["file_path", "_start", "_row"], name="line_no").select(
-        "line_no", "text"
-    )
+    return _numbered_lines(spark, path, [], decompress=False).drop("file_name")
 
 
 def read_grouped_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The integer ``key`` and ``text`` of the lines that :func:`write_grouped_lines` wrote."""
-    lines = scan_lines(spark.read.option("recursiveFileLookup", True), path)
+    lines = scan_visible(spark.read.format("text"), path)
     folder_value = F.regexp_extract("file_path", rf"/{key}=(-?\d+)/[^/]+$", 1)
-    return lines.select(folder_value.cast("bigint").alias(key), "text")
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """A batch or streaming scan with each line's valid ``text`` and its ``file_path``."""
-    scan = reader.options(**NO_LOCAL_CHECKSUM_FILES).text(path)
-    # Spark hides most such files itself, but lets a name like _a=b through.
-    return scan.where(~F.col("_metadata.file_name").rlike(r"\A[_.]")).withColumns(
-        {"text": F.make_valid_utf8("value"), "file_path": F.col("_metadata.file_path")}
-    )
+    return lines.select(folder_value.cast("bigint").alias(key), line_text())
 
 
 def write_lines(
-    df: DataFrame, text: Column, order: Order, path: str, single_file: bool = False
+    df: DataFrame, text: Column, order: Order, path: str, drop_copies: bool = False
 ) -> None:
     """Replace the folder ``path`` by files that, taken in name order, hold ``text`` in ``order``.
 
-    With ``single_file`` the parts are still sorted and written in parallel, and then joined
-    into ``result.txt``. Either way the folder is marked complete only at the very end.
+    The rows are shuffled once. With ``drop_copies``, equal ones are merged where that brings them.
     """
     spark = df.sparkSession
     refuse_overlap(spark, path, df)
-    writer = _text_writer(df.orderBy(*order).select(_keep_mark(text, row_in_partition() == 0)))
-    if not single_file:
-        writer.text(path)
-        return
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
-    folder = Location(spark, path)
-    (folder / SINGLE_FILE_NAME).assemble(folder.glob("part-*"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    bound = [MAX_PARTS] if max(int(initial or 0), shuffle_partitions(spark)) > MAX_PARTS else []
+    parts = df.repartitionByRange(*bound, *order)
+    ordered = (parts.distinct() if drop_copies else parts).sortWithinPartitions(*order)
+    _text_writer(ordered.select(_keep_mark(text, row_in_partition() == 0))).text(path)
+
+
+def write_single_file(df: DataFrame, text: Column, order: Order, path: str) -> None:
+    """Like :func:`write_lines`, into ``result.txt`` alone. The folder is marked complete last.
+
+    The rows are sorted in parallel. A file system that can join files, such as HDFS, also has them
+    written in parallel. On any other, one task streams the sorted slices into the file.
+    """
+    spark, folder = df.sparkSession, Location(df.sparkSession, path)
+    refuse_overlap(spark, path, df)
+    lines, line_no = with_position(df, order, name="_line_no"), F.col("_line_no")
+    value = _keep_mark(text, line_no == 1)
+    if not folder.can_join_files():
+        misplaced = F.raise_error("the sorted slices were read out of order")
+        value = F.when(line_no == row_in_partition() + 1, value).otherwise(misplaced)
+        lines = lines.coalesce(1)
+    _text_writer(lines.select(value)).options(**NO_SUCCESS_MARKER).text(path)
+    (folder / SINGLE_FILE_NAME).assemble(folder.parts())
     folder.mark_complete()
 
 
@@ -114,28 +108,57 @@ def write_grouped_lines(
     refuse_overlap(spark, path, df)
     lines = df.select(*by, place.alias("_place"), text.alias("_text"))
     # Many folders are slow to write even for few rows, so the tasks are many and never coalesced.
-    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    tasks = min(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), MAX_PARTS)
     ordered = lines.repartitionByRange(tasks, *by, "_place").sortWithinPartitions(*by, "_place")
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
     _text_writer(rows).partitionBy(*by).text(path)
 
 
-def write_corpus(lines: DataFrame, path: str, order: Order = ("line_no",)) -> None:
+def write_corpus(
+    lines: DataFrame, path: str, order: Order = ("line_no",), drop_copies: bool = False
+) -> None:
     """Write one line per row of ``text``: empty for null, and with CR and LF turned to spaces."""
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\r\n]", " ")
-    write_lines(lines, text, order, path)
+    write_lines(lines, text, order, path, drop_copies)
+
 
+def _numbered_lines(
+    spark: SparkSession, path: str, restart_by: Sequence[str], decompress: bool
+) -> DataFrame:
+    """Each split numbers its own lines and is shifted by the lines of the splits before it.
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    return scan_lines(spark.read, path).select(
-        "file_path",
-        F.col("_metadata.file_block_start").alias("_start"),
-        row_in_partition().alias("_row"),
-        "text",
+    A first pass counts those, so only a row per split is stored and the text is never sorted.
+    """
+    split = ["file_path", "_start"]
+    place = [F.col("_metadata.file_block_start"), row_in_partition(), line_text()]
+    scan = scan_files(_with_fixed_splits(spark), "text", path, place, decompress)
+    # The union adds no row; it hands the scan over to the caller's session.
+    lines = empty_table(spark, _PLACED_LINES).limit(0).union(scan)
+    runs = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    n_lines = F.col("_last") - F.col("_first") + 1
+    last_line_no = F.sum(n_lines).over(Window.partitionBy(*restart_by).orderBy(*split))
+    splits = runs.withColumns(
+        {"_shift": last_line_no - F.col("_last"), "file_name": _name_below(Location(spark, path))}
+    )
+    return attach_runs(lines, materialize(splits), split).select(
+        "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "text"
     )
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A private copy of the session, whose scans cut files the same way for every action.
+
+    Otherwise the splits follow the settings and the number of cores at the time of the action.
+    """
+    fixed = spark.newSession()
+    inherited = fixed.conf.getAll
+    pinned = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (pinned | spark.conf.getAll).items() - inherited.items():
+        fixed.conf.set(key, value)
+    return fixed
+
+
 def _name_below(source: Location) -> Column:
     """What ``file_path``, a URI, adds to the fixed part of ``source``; at least its last step."""
     steps = F.split("file_path", "/")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusfreq.functions.numbers import WIDE, narrow
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.count_files import malformed_lines, parse_pairs
-from corpusfreq.operators.tokens import tokenize
+from corpusfreq.operators.joins import attach
+from corpusfreq.operators.tokens import distinct_lines, tokenize
+from corpusfreq.scratch import materialize
+from corpusfreq.sources.running_table import RunningTable, add_together
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.streaming.feed import Feed
-from corpusfreq.streaming.running_table import RunningTable
 
 WORD_COUNTS = RunningTable(["word"], {"cnt": F.sum})
 LINE_COUNTS = RunningTable(["word"], {"cnt": F.sum, "n_lines": F.sum})
+SEEN_LINES = RunningTable(["file_id", "block"], {"seen": F.bit_or}, "seen")
 MERGED_COUNTS = RunningTable(["side", "word"], {"cnt": F.sum, "n_pairs": F.sum})
 
 
@@ -40,12 +40,23 @@ def read_word_count(spark: SparkSession, path: str) -> DataFrame:
 def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
     """Count normalized words, taking each ``file_id`` and ``line_no`` once however often it comes.
 
-    A repeat may come at any distance, so the state keeps the two numbers of every line seen.
+    A repeat may come at any distance, so every line seen is ticked off in a 64-bit map, one per 64
+    line numbers of a file. The maps are committed together with the counts.
     """
-    lines = feed.read_table(spark, "corpus_lines").select("file_id", "line_no", "text")
+    slot = F.col("line_no").bitwiseAND(63).cast("int")
+    tick = {
+        "block": F.shiftright("line_no", 6),
+        "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), slot),
+    }
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
-        words = batch.select(Tokenizer.NORMALIZED.tokens("text").alias("words"))
+        batch = batch.withColumns(tick)
+        ticked = materialize(SEEN_LINES.merge(batch.withColumn("seen", F.col("bit"))))
+        if store.tables:
+            touched = attach(SEEN_LINES.unmerged(store), ticked.drop("seen"), SEEN_LINES.keys, "semi")
+            marked = attach(batch, materialize(SEEN_LINES.merge(touched)), SEEN_LINES.keys, "left")
+            batch = marked.where(F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0)
+        words = distinct_lines(batch).select(Tokenizer.NORMALIZED.tokens("text").alias("words"))
         # A line lists its words twice: every occurrence, and then each distinct word once.
         lists = words.select(F.posexplode(F.array("words", F.array_distinct("words"))))
         marks = lists.select(
@@ -53,24 +64,10 @@ def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
             (1 - F.col("pos")).alias("cnt"),
             F.col("pos").alias("n_lines"),
         )
-        LINE_COUNTS.add(marks, store, change)
-
-    unseen = _thin_copies(lines).dropDuplicates(["file_id", "line_no"])
-    return feed.start(unseen.select("text"), update, stateful=True)
-
-
-def _thin_copies(stream: DataFrame) -> DataFrame:
-    """Merge equal rows within each Arrow batch.
+        add_together(store, [(LINE_COUNTS, marks), (SEEN_LINES, ticked)], change)
 
-    Deduplicating a stream has no partial step, so all copies of a line would go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
+    lines = feed.read_table(spark, "corpus_lines").select("file_id", "line_no", "text")
+    return feed.start(lines, update)
 
 
 def read_count_lines_once(spark: SparkSession, path: str) -> DataFrame:

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from corpusfreq.sources.file_scans import scan_visible
 from corpusfreq.sources.storage import Location
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS
-from corpusfreq.sources.text_files import scan_lines
+from corpusfreq.sources.text_files import line_text
 
 # State grows with the vocabulary or the lines, so it belongs on disk rather than on the heap.
 STATE_DEFAULTS = {
@@ -48,8 +49,12 @@ class Feed:
         return self._reader(spark).schema(SCHEMAS[name]).parquet(self.watched_folder)
 
     def read_text(self, spark: SparkSession) -> DataFrame:
-        """Arriving text files, one row of ``text`` per line."""
-        return scan_lines(self._reader(spark), self.watched_folder).select("text")
+        """Arriving text files, one row of ``text`` per line.
+
+        Files such as ``*.gz`` are unpacked, and ``*._COPYING_`` is left until it has been renamed.
+        """
+        reader = self._reader(spark).format("text")
+        return scan_visible(reader, self.watched_folder).select(line_text())
 
     def start(self, stream: DataFrame, update: Update, stateful: bool = False) -> StreamingQuery:
         """Call ``update`` for each batch that the store does not have yet.

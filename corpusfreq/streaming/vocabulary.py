@@ -1,8 +1,4 @@
-"""Live views of the normalized vocabulary: the top words of each folder, and new words.
-
-Both aggregate in Spark's state store in update mode, so a batch costs what it holds and not what
-came before it.
-"""
+"""Live views of the normalized vocabulary: the top words of each folder, and new words."""
 
 from __future__ import annotations
 
@@ -10,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusfreq.functions.numbers import ceil_quotient
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.catalog import with_folder
 from corpusfreq.operators.counting import count_text
 from corpusfreq.operators.dictionary import stop_words
+from corpusfreq.operators.joins import attach
 from corpusfreq.operators.ordering import ranking, top_per_group
 from corpusfreq.operators.tokens import tokenize
+from corpusfreq.scratch import materialize
+from corpusfreq.sources.running_table import RunningTable, add_together
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.streaming.feed import Feed
-from corpusfreq.streaming.running_table import RunningTable
 
+FOLDER_COUNTS = RunningTable(["folder", "word"], {"cnt": F.sum})
 REGISTER = RunningTable(["word"], {"first": F.min, "last_written_at": F.max})
 
 
@@ -28,24 +28,40 @@ def start_top_words(
 ) -> StreamingQuery:
     """After each batch, publish each folder's ``k`` most frequent words other than stop words.
 
-    Counts only grow, so the new lists lie within the old lists and the words that just changed.
+    Only the catalog entries of a batch's own files are joined to it.
     """
-    lines = with_folder(feed.read_table(spark, "corpus_lines").select("file_id", "text"), files)
 
-    def update(changed: DataFrame, store: Store, change: Change) -> None:
-        contenders = changed.join(stop_words(dictionary), "word", "anti")
+    def update(batch: DataFrame, store: Store, change: Change) -> None:
+        own_files = materialize(batch.select("file_id").distinct())
+        catalog = materialize(attach(files.select("file_id", "folder"), own_files, ["file_id"], "semi"))
+        counted = count_text(with_folder(batch, catalog), Tokenizer.NORMALIZED, ["folder"])
+        contenders = added = materialize(counted.join(stop_words(dictionary), "word", "anti"))
         if store.tables:
-            leaders = top_per_group(contenders, ranking(), ["folder"], k).unionByName(store.read())
-            contenders = leaders.groupBy("folder", "word").agg(F.max("cnt").alias("cnt"))
+            contenders = _contenders(added, store, k)
         lists = top_per_group(contenders, ranking(), ["folder"], k)
-        store.commit({"lists": lists.select("folder", "word", "cnt", "rnk")}, change)
+        published = {"lists": lists.select("folder", "word", "cnt", "rnk")}
+        add_together(store, [(FOLDER_COUNTS, added)], change, published)
+
+    return feed.start(feed.read_table(spark, "corpus_lines").select("file_id", "text"), update)
 
-    return feed.start(count_text(lines, Tokenizer.NORMALIZED, ["folder"]), update, stateful=True)
+
+def _contenders(added: DataFrame, store: Store, k: int) -> DataFrame:
+    """The totals of the few words that can be in the new lists, without merging all the others.
+
+    Counts only grow, so a word needs at least the count that ends its folder's list now. Spread
+    over n levels, that leaves an n-th of it in one of them.
+    """
+    parts = FOLDER_COUNTS.unmerged(store).unionByName(added)
+    n_levels = len(FOLDER_COUNTS.levels(store)) + 1
+    bars = store.read("lists").where(F.col("rnk") == k).select("folder", F.col("cnt").alias("bar"))
+    is_high = F.isnull("bar") | (F.col("cnt") >= ceil_quotient(F.col("bar"), n_levels))
+    high = attach(parts, bars, ["folder"], "left").where(is_high).select(*FOLDER_COUNTS.keys)
+    return FOLDER_COUNTS.merge(attach(parts, materialize(high.distinct()), FOLDER_COUNTS.keys, "semi"))
 
 
 def read_top_words(spark: SparkSession, path: str) -> DataFrame:
     """The lists published last: ``folder``, ``word``, ``cnt`` and ``rnk``."""
-    return Store(spark, path).read()
+    return Store(spark, path).read("lists")
 
 
 def start_new_words(spark: SparkSession, feed: Feed) -> StreamingQuery:

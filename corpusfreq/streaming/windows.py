@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.functions.times import HOUR_MICROS, utc_hour
 from corpusfreq.operators.tokens import tokenize
+from corpusfreq.sources.running_table import RunningTable
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.streaming.feed import Feed
-from corpusfreq.streaming.running_table import RunningTable
 
 WINDOW_COUNTS = RunningTable(["window_start", "word"], {"cnt": F.sum})
 HOURLY_VOLUME = RunningTable(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -67,6 +68,37 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the physical plans of the queries run in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    later = executions()
+    while later.hasNext() and (execution := later.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many of the exchanges that ran in :func:`executed_plans` carried ``column``."""
+    total = 0
+    for plan in plans:
+        ran = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+        carrying = re.findall(rf"\((\d+)\) Exchange\nInput .*\b{column}#", plan)
+        total += len(set(ran) & set(carrying))
+    return total
+
+
+def is_checkpointed(column: str, plans: list[str]) -> bool:
+    """Whether one of the :func:`executed_plans` read ``column`` from a checkpoint."""
+    return any(re.search(rf"Scan ExistingRDD.*\nOutput .*\b{column}#", plan) for plan in plans)
+
+
 def at(**offset: float) -> datetime:
     """An instant relative to the start of 1 March 2025, UTC."""
     return datetime(2025, 3, 1, tzinfo=timezone.utc) + timedelta(**offset)

@@ -1,3 +1,6 @@
+import gzip
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -6,7 +9,8 @@ from pyspark.errors import AnalysisException
 from corpusfreq import Tokenizer, count_files
 from corpusfreq.errors import MalformedCountsError, OutputHoldsInputError, SchemaError
 from corpusfreq.jobs.staged_count import StagedCount
-from corpusfreq.jobs.word_count import count_column
+from corpusfreq.jobs.text_tables import import_lines
+from corpusfreq.jobs.word_count import count_column, read_group
 from tests.helpers import frame, rows, written
 
 
@@ -92,7 +96,7 @@ def test_a_restart_reuses_the_saved_counts_and_then_removes_them(spark, source,
 
 def test_an_unfinished_stage_is_done_again(spark, source, output):
     run = StagedCount(spark, str(source), str(output))
-    saved_folder(run).mkdir()
+    saved_folder(run).mkdir(parents=True)
     (saved_folder(run) / "part-0").write_text("half\t")
     with pytest.raises(RuntimeError):
         run.rank_saved_counts()
@@ -127,10 +131,56 @@ def test_each_group_of_a_table_can_be_read_alone(spark, output, configure):
 
 
 @pytest.mark.parametrize(
-    ("text_column", "group_column"), [("absent", "n"), ("n", "n"), ("body", "absent")]
+    ("text_column", "group_column"),
+    [("absent", "n"), ("n", "n"), *(("body", name) for name in "absent body list Word cnt".split())],
 )
 def test_a_wrong_column_fails_before_writing(spark, output, text_column, group_column):
-    table = frame(spark, "body string, n int", [("a", 1)])
+    table = frame(spark, "body string, n int, list int, Word int, cnt int", [("a", 1, 1, 1, 1)])
     with pytest.raises(SchemaError):
         count_column(table, text_column, group_column, str(output))
     assert written(output) == "stale\t1\n"
+
+
+def test_no_two_groups_share_a_folder(spark, output):
+    groups = [None, "", "en", "EN", "7", "007", "a/b", "no_value", "x" * 300 + "1", "x" * 300 + "2"]
+    table = frame(spark, "word string, _row string", [(f"w{n}", g) for n, g in enumerate(groups)])
+    assert count_column(table, "word", "_row", str(output)).count() == len(groups)
+    assert len({path.name.lower() for path in output.glob("list=*")}) == len(groups)
+    for n, group in enumerate(groups):
+        assert rows(read_group(spark, str(output), group)) == [(group, f"w{n}", 1, 1)]
+
+
+def test_only_a_leading_dot_or_underscore_hides_a_file(spark, tmp_path, output):
+    visible = ["a.txt", "b._COPYING_", "b.gz", "sub/c 1:2.GZIP", "year=2024/b.txt", "year=2024/d.bz2"]
+    folder = tmp_path / "raw files"
+    for number, name in enumerate([*visible, "_e.gz", ".f._COPYING_", "_old/g.txt", "_old/h.gz"]):
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(f"w{number}\nall")
+    expected = "all\t6\n" + "".join(f"w{number}\t1\n" for number in range(6))
+    count_files(spark, str(folder), str(output))
+    assert written(output) == expected
+    lines = rows(import_lines(spark, str(folder), str(tmp_path / "table")))
+    assert lines[::2] == [(name, 1, f"w{number}") for number, name in enumerate(visible)]
+    assert lines[1::2] == [(name, 2, "all") for name in visible]
+
+    StagedCount(spark, str(folder), str(output)).save_counts()
+    (folder / "b._COPYING_").write_text("w1 all x")
+    StagedCount(spark, str(folder), str(output)).run()
+    assert written(output) == f"{expected}x\t1\n"
+
+
+def test_compressed_files_are_unpacked_on_request(spark, tmp_path, output):
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"one two two"))
+    count_files(spark, str(tmp_path / "packed.gz"), str(output), decompress=True)
+    assert written(output) == "two\t2\none\t1\n"
+
+
+def test_a_stage_saved_by_another_process_without_a_checkpoint_folder_is_reused(spark, source, output):
+    script = (
+        "import sys; from corpusfreq import get_session;"
+        "from corpusfreq.jobs.staged_count import StagedCount;"
+        "assert StagedCount(get_session('local[1]'), *sys.argv[1:]).save_counts()"
+    )
+    command = [sys.executable, "-c", script, source, output]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert not StagedCount(spark, str(source), str(output)).save_counts()

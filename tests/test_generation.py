@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -137,7 +138,21 @@ def test_each_recipe_gets_its_corpus_and_answer(spark, odd_dir, tmp_path, as_if_
 
 
 def test_the_recount_of_generated_corpora_equals_their_plans(spark, data_dir):
-    assert queries.generate_corpus(spark, data_dir).where("NOT cnt <=> recounted").isEmpty()
+    found = rows(queries.generate_corpus(spark, data_dir).select("cnt", "recounted"))
+    assert bool(found) == bool(records(data_dir, "recipes"))
+    assert all(cnt == recounted for cnt, recounted in found)
+
+
+def test_a_stopped_generator_leaves_no_old_corpus_beside_a_new_answer(spark, tmp_path):
+    generation.generate_corpus(spark, str(tmp_path), ["old", "er"], min_total=0)
+    assert generation.is_generated(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "problems")).isEmpty()
+    with patch.object(synthesis, "compose_corpus", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            generation.generate_corpus(spark, str(tmp_path), ["new", "er"], min_total=0)
+    assert "new" in written(tmp_path / "answer") and written(tmp_path / "corpus") == ""
+    assert not generation.is_generated(spark, str(tmp_path))
+    assert not (tmp_path / "corpus" / "_SUCCESS").exists()
 
 
 def test_answers_are_written_per_plan(spark, tmp_path):

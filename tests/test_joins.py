@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,8 @@ def test_the_copies_of_one_row_are_made_by_all_tasks(spark):
     per_task = [n for _, n in rows(copies.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 1_000_000
     assert max(per_task) < 140_000
+
+
+def test_the_blocks_of_one_row_are_made_after_an_exchange(spark):
+    plan = plan_of(repeat_rows(spark.range(1), F.lit(10**12), "copy"))
+    assert re.findall("Generate|Exchange", plan) == ["Generate", "Exchange"] * 2 + ["Generate"]

@@ -66,6 +66,7 @@ DEFINITIONS = {
     keywords.folder_similarity: keywords.FOLDER_SIMILARITY_SQL,
     keywords.word_dispersion: keywords.WORD_DISPERSION_SQL,
     phrases.ngram_counts: phrases.PHRASE_COUNTS_SQL,
+    phrases.concordance: phrases.CONCORDANCE_SQL,
     phrases.word_cooccurrence: phrases.COOCCURRENCE_SQL,
     phrases.word_graph_rank: phrases.WORD_CENTRALITY_SQL,
     models.zipf_fit: models.ZIPF_FIT_SQL,

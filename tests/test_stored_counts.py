@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from itertools import permutations
 from unittest.mock import patch
@@ -10,7 +11,7 @@ from corpusfreq.jobs import daily_counts, inverted_index, recount, upsert
 from corpusfreq.sources.storage import Location
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS, load_table
-from tests.helpers import at, frame, plan_of, rows
+from tests.helpers import at, executed_plans, frame, plan_of, rows
 
 
 def stop_before_commit():
@@ -73,15 +74,40 @@ def test_revisions_may_arrive_in_any_order(spark, tmp_path, order):
     revisions = [frame(spark, SCHEMAS["file_revisions"], deliveries[index]) for index in order]
     recount.store_first_counts(lines, path)
     with stop_before_commit(), pytest.raises(InterruptedError):
-        recount.apply_revisions(lines, revisions[0], path)
+        recount.apply_revisions(revisions[0], path)
     assert rows(recount.read_current_counts(spark, path)) == [("gone", 1), ("kept", 2), ("old", 1)]
 
-    assert all(recount.apply_revisions(lines, delivery, path) for delivery in revisions)
+    assert all(recount.apply_revisions(delivery, path) for delivery in revisions)
     recount.store_first_counts(lines, path)
-    assert not any(recount.apply_revisions(lines, delivery, path) for delivery in revisions)
+    assert not any(recount.apply_revisions(delivery, path) for delivery in revisions)
     assert rows(recount.read_current_counts(spark, path)) == [("final", 2), ("kept", 1)]
 
 
+def test_one_revised_file_costs_one_bucket_and_no_rewrite(spark, tmp_path):
+    path = str(tmp_path)
+    lines = frame(spark, "file_id bigint, text string", [(n, f"all own{n}") for n in range(500)])
+    recount.store_first_counts(lines, path, n_buckets=10)
+    before = set(recount.read_current_counts(spark, path).inputFiles())
+    revision = frame(spark, SCHEMAS["file_revisions"], [(1, 7, at(), False, "all new")])
+    with executed_plans(spark) as plans:
+        recount.apply_revisions(revision, path)
+    assert len(set(re.findall(r"/part=\d+", " ".join(plans)))) == 1
+    after = recount.read_current_counts(spark, path)
+    assert before < set(after.inputFiles()) and after.count() == 501
+    assert rows(spark.read.parquet(*set(after.inputFiles()) - before)) == [("new", 1), ("own7", -1)]
+
+
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    path, schema = str(tmp_path), SCHEMAS["shard_counts"]
+    upsert.upsert_load(frame(spark, schema, [(0, f"w{n}", n, at()) for n in range(20_000)]), "big", path)
+    large = set(upsert.read_totals(spark, path).inputFiles())
+    for number in range(3):
+        upsert.upsert_load(frame(spark, schema, [(1, "w5", 1, at())]), f"small {number}", path)
+    totals = upsert.read_totals(spark, path)
+    assert large < set(totals.inputFiles())
+    assert rows(totals.where("word = 'w5'")) == [("w5", 8, at(), at())]
+
+
 def test_a_backfill_touches_only_late_days_and_only_once(spark, tmp_path):
     path, first, second = str(tmp_path), date(2025, 3, 1), date(2025, 3, 2)
     data = [

@@ -1,6 +1,7 @@
 """Each job gets three one-file batches and is stopped on both sides of a commit."""
 
 import os
+import re
 from collections import Counter
 from dataclasses import replace
 from functools import partial
@@ -12,12 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from corpusfreq.sources.running_table import RunningTable
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.sources.tables import SCHEMAS
 from corpusfreq.streaming import counts, vocabulary, windows
 from corpusfreq.streaming.feed import STATE_DEFAULTS, Feed
-from corpusfreq.streaming.running_table import RunningTable
-from tests.helpers import arrow_table, at, counts_frame, frame, raw_tokens, rows
+from tests.helpers import arrow_table, at, counts_frame, executed_plans, frame, raw_tokens, rows
 from tests.made_up_tables import BIG
 
 REPEATED = (1, 2, "the Cat the", at(hours=7), at(hours=8))
@@ -72,9 +73,15 @@ def test_each_line_counts_once(spark, feed):
     run_with_stops(spark, feed, counts.start_count_lines_once)
     found = rows(counts.read_count_lines_once(spark, feed.output_path))
     assert found == [("bird", 1, 1), ("cat", 2, 2), ("dog", 3, 2), ("the", 2, 1)]
-    assert len(list(Path(feed.progress_path).glob("state/0/*/3.changelog"))) == 2
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_lines_at_the_edges_of_a_bitmap_are_told_apart_in_the_jvm(spark, feed):
+    numbers = [[0, 63, -1, 2**62], [64, 63, -64, -65], [0, 1, -1, 127, -65, 2**62]]
+    batches = [[(1, line_no, "word", None, at()) for line_no in batch] for batch in numbers]
+    with executed_plans(spark) as plans:
+        run_with_stops(spark, feed, counts.start_count_lines_once, batches)
+    assert rows(counts.read_count_lines_once(spark, feed.output_path)) == [("word", 9, 9)]
+    assert not re.search("Python|Arrow|Pandas", " ".join(plans))
 
 
 def test_saved_counts_merge_past_malformed_lines(spark, feed):
@@ -137,6 +144,17 @@ def test_each_new_word_is_announced_once_and_its_entry_corrected(spark, feed):
     ]
     announced = [word for word, *_ in rows(store.read_aside("new_words"))]
     assert announced == ["bird", "cat", "dog", "the"]
+    assert len(list(Path(feed.progress_path).glob("state/0/*/3.changelog"))) == 2
+    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_subfolder_named_like_a_partition_hides_no_text(spark, feed):
+    Path(feed.watched_folder, "year=2024").mkdir()
+    Path(feed.watched_folder, "year=2024", "b.txt").write_text("sub")
+    Path(feed.watched_folder, "a.txt").write_text("top top")
+    counts.start_word_count(spark, replace(feed, files_per_batch=9), True).awaitTermination()
+    assert rows(counts.read_word_count(spark, feed.output_path)) == [("sub", 1), ("top", 2)]
 
 
 def test_a_live_stream_takes_text_files_of_any_age(spark, feed, tmp_path):
@@ -164,10 +182,10 @@ def test_progress_and_output_must_belong_together(spark, feed, tmp_path, lost):
         counts.start_word_count(spark, anew, plain_text=True).awaitTermination()
 
 
-def test_a_running_table_keeps_one_level_per_binary_digit(spark, tmp_path):
+def test_a_running_table_keeps_few_levels(spark, tmp_path):
     table, store = RunningTable(["word"], {"cnt": F.sum}), Store(spark, str(tmp_path))
     for number in range(6):
         batch = counts_frame(spark, {"always": 1, f"w{number}": 1})
         table.add(batch, store, Change("feed", number))
-    assert store.tables == ["level-1", "level-2"]
+        assert len(store.tables) <= 2
     assert rows(table.read(store)) == [("always", 6), *((f"w{n}", 1) for n in range(6))]

@@ -11,10 +11,13 @@ from tests.helpers import (
     BOM,
     counts_frame,
     decoded_lines,
+    executed_plans,
     frame,
+    is_checkpointed,
     ranked,
     ranked_text,
     rows,
+    shuffles_of,
     written,
 )
 from tests.made_up_tables import MALFORMED_TEXTS, RAW_FILES
@@ -142,3 +145,48 @@ def test_a_malformed_line_fails_a_strict_read_and_is_skipped_otherwise(spark, tm
     with pytest.raises(MalformedCountsError):
         read_counts(spark, str(tmp_path))
     assert rows(read_counts(spark, str(tmp_path), strict=False)) == [("good", 1)]
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_single_file_has_a_spare_mark_only_at_its_start(
+    spark, tmp_path, as_if_large, configure, partitions
+):
+    configure("spark.sql.shuffle.partitions", partitions)
+    counts = {f"{BOM}{n}": n % 3 + 1 for n in range(400)}
+    write_counts(counts_frame(spark, counts), str(tmp_path), single_file=True)
+    assert written(tmp_path) == BOM + ranked_text(counts)
+    assert dict(rows(read_ranking(spark, str(tmp_path)).drop("rnk"))) == counts
+
+
+def test_no_more_parts_are_written_than_sort_by_name(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_PARTS", 3)
+    counts = {f"w{n}": n for n in range(100)}
+    write_counts(counts_frame(spark, counts), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 3 and written(tmp_path) == ranked_text(counts)
+
+
+def test_line_numbers_hold_when_the_split_size_changes_before_the_action(spark, tmp_path, configure):
+    (tmp_path / "file").write_text("".join(f"{n}\n" for n in range(1, 2000)))
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    lines = read_text_lines(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    assert lines.sparkSession is spark
+    assert rows(lines) == [("file", n, str(n)) for n in range(1, 2000)]
+
+
+def test_lines_are_shuffled_once_on_the_way_out_and_never_on_the_way_in(spark, tmp_path):
+    data = [(1, n // 2, "a line") for n in range(200)]
+    lines = frame(spark, "file_id bigint, line_no bigint, text string", data)
+    with executed_plans(spark) as plans:
+        export_lines(lines, str(tmp_path / "text"))
+        assert len(rows(text_files.read_in_name_order(spark, str(tmp_path / "text")))) == 100
+        import_lines(spark, str(tmp_path / "text"), str(tmp_path / "table"))
+    assert shuffles_of("text", plans) == 1
+    assert not is_checkpointed("text", plans)
+
+
+def test_a_line_with_very_many_copies_is_exported_once(spark, tmp_path):
+    line_no = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("line_no")
+    lines = spark.range(30_000).select(F.lit(1).alias("file_id"), line_no, line_no.cast("string").alias("text"))
+    export_lines(lines, str(tmp_path))
+    assert written(tmp_path).split() == ["0", *(str(n) for n in range(30_000) if n % 3)]
