@@ -2,44 +2,59 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusfreq.models.features import file_features, in_fixed_layout, sparse_vector
+from corpusfreq.models.features import MAX_MODEL_BYTES, Features, file_features, sparse_vector
 from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
 from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import write_table
 
-MAX_ITERATIONS = 30
+log = logging.getLogger(__name__)
+
+# k-means has converged when no mean moves further than this.
+TOLERANCE = 1e-6
 
 
 class Clusters(NamedTuple):
     files: DataFrame
     means: DataFrame
+    converged: bool
 
 
 def cluster_files(
-    file_counts: DataFrame, means_path: str, k: int = 8, tries: int = 3, seed: int = 42
+    file_counts: DataFrame,
+    means_path: str,
+    k: int = 8,
+    tries: int = 3,
+    seed: int = 42,
+    max_iterations: int = 1000,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> Clusters:
     """Form ``k`` clusters, or one per distinct vector if there are fewer, and store their means.
 
     Returns each file's ``cluster_no`` and squared ``distance`` to the mean of its cluster, and
-    the means as ``cluster_no``, ``word`` and ``mean``. The best of ``tries`` starts is kept.
+    the means as ``cluster_no``, ``word`` and ``mean``. The best of ``tries`` starts is kept. Each
+    runs until it has ``converged``; if ``max_iterations`` stop it first, that is also logged.
     """
     refuse_overlap(file_counts.sparkSession, means_path, file_counts)
     counts = materialize(file_counts)
-    assigned = _assign(_unit_vectors(counts), k, tries, seed)
+    points = _unit_vectors(file_features(counts, k, max_model_bytes))
+    learner = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, predictionCol="cluster_no")
+    assigned, converged = _assign(points, learner, range(seed, seed + tries))
+    if not converged:
+        log.warning("k-means has not converged after %d iterations", max_iterations)
     members = fill_empty_clusters(materialize(assigned.drop("features")), k)
-    return _measure(counts, members, means_path)
+    return Clusters(*_measure(counts, members, means_path), converged)
 
 
-def _unit_vectors(counts: DataFrame) -> DataFrame:
+def _unit_vectors(features: Features) -> DataFrame:
     """Each file's ``features``, their ``length`` before scaling, and their hash as ``shape``."""
-    features = file_features(counts)
     squares = F.transform("counts", lambda cnt: F.pow(cnt, 2))
     sized = features.files.withColumn(
         "squared_length", F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
@@ -56,17 +71,12 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
     )
 
 
-def _assign(points: DataFrame, k: int, tries: int, seed: int) -> DataFrame:
-    n_files = points.count()
-    if n_files == 0:
-        return points.withColumn("cluster_no", F.lit(0))
-    training = in_fixed_layout(points, "file_id", n_files).persist()
-    try:
-        learner = KMeans(k=k, maxIter=MAX_ITERATIONS, predictionCol="cluster_no")
-        models = [learner.setSeed(seed + start).fit(training) for start in range(tries)]
-    finally:
-        training.unpersist()
-    return min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points)
+def _assign(points: DataFrame, learner: KMeans, seeds: range) -> tuple[DataFrame, bool]:
+    if points.isEmpty():
+        return points.withColumn("cluster_no", F.lit(0)), True
+    models = [learner.setSeed(seed).fit(points) for seed in seeds]
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return best.transform(points), best.summary.numIter < learner.getMaxIter()
 
 
 def fill_empty_clusters(members: DataFrame, k: int) -> DataFrame:
@@ -85,7 +95,7 @@ def fill_empty_clusters(members: DataFrame, k: int) -> DataFrame:
         members = members.withColumn("cluster_no", moved)
 
 
-def _measure(counts: DataFrame, members: DataFrame, means_path: str) -> Clusters:
+def _measure(counts: DataFrame, members: DataFrame, means_path: str) -> tuple[DataFrame, ...]:
     """Work out the means and distances word by word, from the final membership.
 
     The two tables that are broadcast have one row per cluster.
@@ -104,4 +114,4 @@ def _measure(counts: DataFrame, members: DataFrame, means_path: str) -> Clusters
     )
     distance = F.greatest(1 - 2 * F.col("dot") + F.col("squared_length"), F.lit(0.0))
     files = dots.join(F.broadcast(lengths), "cluster_no")
-    return Clusters(files.select("file_id", "cluster_no", distance.alias("distance")), means)
+    return files.select("file_id", "cluster_no", distance.alias("distance")), means

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpusfreq.errors import ModelTooLargeError
 from corpusfreq.operators.joins import attach
 from corpusfreq.operators.ordering import rank_counts
 
-# MLlib holds and broadcasts one dense vector per cluster or topic, so their length is bounded.
-MAX_DIMENSIONS = 1 << 18
+FILES_PER_TASK = 20_000
+
+# MLlib holds and broadcasts one dense vector per cluster or topic.
+MAX_MODEL_BYTES = 1 << 30
 
 
 class Features(NamedTuple):
@@ -24,24 +27,30 @@ class Features(NamedTuple):
     dimensions: int
 
 
-def file_features(file_counts: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> Features:
-    """Gather materialized counts into one row per file, of at most ``max_dimensions`` entries.
+def file_features(
+    file_counts: DataFrame, k: int = 1, max_model_bytes: int = MAX_MODEL_BYTES
+) -> Features:
+    """Gather materialized counts into one row per file, with a dimension for every word.
 
-    Words are numbered by rank. If there are more words than dimensions the numbers wrap around,
-    so that rare words share a dimension and none is lost.
+    Raises :class:`ModelTooLargeError` if ``k`` dense vectors would take over ``max_model_bytes``.
+    The files are laid out by their ids and their number alone: MLlib draws its random numbers per
+    partition, so a seed repeats a result only on one layout.
     """
     ranked = rank_counts(file_counts.groupBy("word").agg(F.sum("cnt").alias("cnt")))
-    index = ((F.col("rnk") - 1) % max_dimensions).cast("int")
-    terms = ranked.select("word", "cnt", index.alias("index"))
-    n_terms = terms.count()
-    cells = attach(file_counts, terms.drop("cnt"), ["word"])
-    if n_terms > max_dimensions:
-        cells = cells.groupBy("file_id", "index").agg(F.sum("cnt").alias("cnt"))
+    dimensions = ranked.count()
+    if 8 * k * dimensions > max_model_bytes:
+        raise ModelTooLargeError(
+            f"{k} vectors of {dimensions} words exceed {max_model_bytes} bytes; "
+            "use a smaller dictionary or raise max_model_bytes"
+        )
+    terms = ranked.select("word", (F.col("rnk") - 1).cast("int").alias("index"))
+    tasks = max(8, file_counts.select("file_id").distinct().count() // FILES_PER_TASK)
+    cells = attach(file_counts, terms, ["word"]).repartition(tasks, "file_id")
     entries = F.sort_array(F.collect_list(F.struct("index", "cnt")))
     files = cells.groupBy("file_id").agg(
         entries["index"].alias("indices"), entries["cnt"].alias("counts")
     )
-    return Features(files, terms, min(n_terms, max_dimensions))
+    return Features(files.sortWithinPartitions("file_id"), terms, dimensions)
 
 
 def sparse_vector(dimensions: int, indices: Column, values: Column) -> Column:
@@ -54,11 +63,3 @@ def sparse_vector(dimensions: int, indices: Column, values: Column) -> Column:
     )
     document = F.to_json(F.struct(fields.alias("vector")))
     return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
-
-
-def in_fixed_layout(df: DataFrame, key: str, n_rows: int, rows_per_task: int = 20_000) -> DataFrame:
-    """Lay rows out by ``key`` and their number alone.
-
-    MLlib draws its random numbers per partition, so a seed repeats a result only on one layout.
-    """
-    return df.repartition(max(8, n_rows // rows_per_task), key).sortWithinPartitions(key)

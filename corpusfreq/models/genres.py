@@ -62,14 +62,15 @@ def train(counts: DataFrame) -> GenreModel:
     """
     rarity = materialize(word_rarity(counts).where(F.col("rarity") > 0).select("word", "rarity"))
     labelled = counts.where(F.col("genre").isNotNull())
-    weighted = attach(labelled, rarity, ["word"], "left").withColumn(
-        "weight", F.col("cnt") * F.col("rarity")
+    weight = (F.col("cnt") * F.col("rarity")).alias("weight")
+    weighted = materialize(
+        attach(labelled, rarity, ["word"], "left").select("file_id", "genre", "word", weight)
     )
     files = materialize(
         weighted.groupBy("file_id", "genre").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     )
     telling = weighted.dropna(subset="weight")
-    unit = attach(telling, files.drop("genre"), ["file_id"], keys_like=labelled)
+    unit = attach(telling, files.drop("genre"), ["file_id"])
     sums = materialize(
         unit.groupBy("word", "genre").agg(F.sum(F.col("weight") / F.col("length")).alias("weight"))
     )

@@ -6,17 +6,16 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusfreq.models.features import file_features, in_fixed_layout, sparse_vector
+from corpusfreq.models.features import MAX_MODEL_BYTES, file_features, sparse_vector
 from corpusfreq.operators.ordering import top_per_group
 from corpusfreq.scratch import materialize
 from corpusfreq.sources.tables import empty_table
 
 TOPIC_WORDS = "topic_no int, word string, weight double, rnk bigint"
 FILE_TOPICS = "file_id bigint, topic_no int, weight double"
-MIN_FILES_PER_STEP = 200
 
 
 class Topics(NamedTuple):
@@ -25,23 +24,24 @@ class Topics(NamedTuple):
 
 
 def learn_topics(
-    file_counts: DataFrame, k: int = 8, top_words: int = 25, steps: int = 20, seed: int = 42
+    file_counts: DataFrame,
+    k: int = 8,
+    top_words: int = 25,
+    steps: int = 20,
+    seed: int = 42,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> Topics:
     """Each topic's ``top_words`` with their probability, and each file's mix of the ``k`` topics.
 
-    Each of the ``steps`` learns from a random batch of files, sized so that together they cover
-    the corpus twice on average. A file's weights sum to 1.
+    Each of the ``steps`` learns from all files. A file's weights sum to 1.
     """
     spark = file_counts.sparkSession
-    features = file_features(materialize(file_counts))
+    features = file_features(materialize(file_counts), k, max_model_bytes)
     if features.dimensions == 0:
         return Topics(empty_table(spark, TOPIC_WORDS), empty_table(spark, FILE_TOPICS))
     vector = sparse_vector(features.dimensions, F.col("indices"), F.col("counts"))
     points = materialize(features.files.select("file_id", vector.alias("features")))
-    n_files = points.count()
-    points = in_fixed_layout(points, "file_id", n_files)
-    batch_share = min(max(2 / steps, MIN_FILES_PER_STEP / n_files), 1.0)
-    learner = LDA(k=k, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    learner = LDA(k=k, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = learner.fit(points)
     mixes = model.transform(points).select(
         "file_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight")
@@ -50,13 +50,9 @@ def learn_topics(
 
 
 def _topic_words(model: LDAModel, terms: DataFrame, top_words: int) -> DataFrame:
-    """Name the heaviest dimensions. Words that share one split its weight by their counts."""
     heaviest = model.describeTopics(top_words).select(
         F.col("topic").alias("topic_no"),
         F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"),
     )
-    share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("topic_no", "index"))
-    named = terms.join(F.broadcast(heaviest), "index").select(
-        "topic_no", "word", (F.col("weight") * share).alias("weight")
-    )
+    named = terms.join(F.broadcast(heaviest), "index").select("topic_no", "word", "weight")
     return top_per_group(named, [F.desc("weight"), "word"], ["topic_no"], top_words)

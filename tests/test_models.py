@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpusfreq.errors import ModelTooLargeError
 from corpusfreq.models import clusters, genres, topics
 from corpusfreq.models.features import file_features
 from corpusfreq.plans import models
@@ -124,10 +125,42 @@ def test_empty_clusters_are_filled_without_parting_equal_vectors(spark):
     assert set(numbers) == {0, 1, 2} and numbers[::2] == numbers[1::2]
 
 
-def test_words_beyond_the_last_dimension_wrap_around(spark):
-    features = file_features(as_counts(spark, {1: "aaaabbbccd"}), max_dimensions=3)
-    assert features.dimensions == 3
-    assert rows(features.files) == [(1, [0, 1, 2], [5, 3, 2])]
+def test_every_word_has_a_dimension_or_the_model_is_refused(spark):
+    counts = spark.range(300_000).selectExpr("id % 50 AS file_id", "string(id) AS word", "1L AS cnt")
+    features = file_features(counts)
+    assert features.dimensions == 300_000
+    assert features.files.selectExpr("explode(indices)").distinct().count() == 300_000
+    with pytest.raises(ModelTooLargeError):
+        file_features(as_counts(spark, {1: "abc"}), k=8, max_model_bytes=100)
+
+
+def converged_cost(vectors, k, rng):
+    means, numbers = vectors[rng.choice(len(vectors), k, replace=False)], None
+    while True:
+        distances = ((vectors[:, None] - means) ** 2).sum(axis=2)
+        if np.array_equal(numbers, numbers := distances.argmin(axis=1)):
+            return distances.min(axis=1).sum()
+        means = np.array([vectors[numbers == number].mean(axis=0) for number in np.unique(numbers)])
+
+
+def test_clusters_of_many_files_are_nearly_the_best_or_say_that_they_stopped(spark, tmp_path, caplog):
+    rng = np.random.default_rng(5)
+    themes = rng.dirichlet(np.full(60, 0.3), 12)
+    matrix = np.array([rng.multinomial(30, themes[n % 12]) for n in range(300)])
+    cells = [(n, f"w{word}", int(cnt)) for (n, word), cnt in np.ndenumerate(matrix) if cnt]
+    counts = frame(spark, FILE_COUNTS, cells)
+    found = clusters.cluster_files(counts, str(tmp_path))
+    best = min(converged_cost(unit_rows(matrix), 8, rng) for _ in range(10))
+    assert found.converged and sum(distance for *_, distance in rows(found.files)) <= 1.15 * best
+    assert not clusters.cluster_files(counts, str(tmp_path), tries=1, max_iterations=1).converged
+    assert "has not converged" in caplog.text
+
+
+def test_topics_are_learned_from_every_one_of_many_files(spark):
+    counts = spark.range(2500).selectExpr("id AS file_id", "string(id) AS word", "50L AS cnt")
+    found = topics.learn_topics(counts, k=2, top_words=2500).words.groupBy("word").max("weight")
+    weights = [weight for _, weight in rows(found)]
+    assert len(weights) == 2500 and min(weights) > 0.05 * np.median(weights)
 
 
 def test_planted_topics_are_recovered(spark):
