@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from corpusfreq.llm.arrays import bounds_of, chunks, pack, ranges, unpack
 
 _WORDS_PER_CALL = 256
 
+# Merging by rank takes quadratic time in a word, so longer calls go to the tokenizer itself.
+_MAX_RANKED_CHARS = 1 << 13
+
+# How a byte-level BPE splits text, and the bytes that stand for themselves in its vocabulary.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 # The first UTF-8 bytes of characters that cannot be white space.
 _SOLID_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
@@ -21,35 +29,46 @@ _SOLID_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 class TokenEncoder:
     """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
 
-    A plain byte-level BPE never merges across the start of a space that leads into a word. For
-    such a tokenizer the texts are cut there, and each distinct word of a batch is encoded once.
+    A plain byte-level BPE allows two shortcuts that change no id. It never merges across the start
+    of a space that leads into a word, so texts are cut there and each distinct word of a batch is
+    encoded once. And its merges can be replayed from the ranks of its tokens, which ``tiktoken``
+    does three times as fast. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        self._is_solid = np.zeros(256, bool)
-        self._is_solid[_SOLID_LEADS] = True
-        self._is_solid[[content[0] for content in added.values()]] = False
-        self._token_bytes = None
-        if _is_plain_byte_level(settings):
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {number: len(content) for number, content in added.items()}
-            self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
-            self._token_bytes[list(sizes)] = list(sizes.values())
+        self._by_rank = None
+        settings = json.loads(self._tokenizer.to_str())
+        if _is_plain_byte_level(settings) and _merges_by_rank(self._tokenizer, settings["model"]):
+            added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+            ranks = _byte_vocabulary(settings["model"]["vocab"], added)
+            self._by_rank = tiktoken.Encoding(
+                "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._added = list(added)
+            ids = ranks | {content.encode(): number for content, number in added.items()}
+            self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+            self._token_bytes[list(ids.values())] = list(map(len, ids))
+            self._is_solid = np.zeros(256, bool)
+            self._is_solid[_SOLID_LEADS] = True
+            self._is_solid[[content.encode()[0] for content in added]] = False
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if self._token_bytes is None:
-            return (np.array(ids, "<u4") for ids in self._encode_each(texts))
+        if self._by_rank is None:
+            return (self._encode_whole(text.as_py()) for text in texts)
         return self._encode_by_word(texts)
 
-    def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
-        for text in texts:
-            yield self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids
+    def _encode_whole(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _encode_call(self, words: str) -> np.ndarray:
+        if len(words) > _MAX_RANKED_CHARS or any(token in words for token in self._added):
+            return self._encode_whole(words)
+        return self._by_rank.encode_to_numpy(words, disallowed_special=())
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         is_start = np.zeros(len(data) + 1, bool)
@@ -58,36 +77,41 @@ class TokenEncoder:
         return is_start
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words, first_words = self._distinct_words(texts)
-        ids, id_bounds = self._encode_words(words.dictionary)
-        n_ids, numbers = np.diff(id_bounds), words.indices.to_numpy()
-        for rows in chunks(texts):
-            firsts = first_words[rows.start : rows.stop + 1]
-            used = numbers[firsts[0] : firsts[-1]]
-            sizes = n_ids[used]
-            spelled = ids[ranges(id_bounds[used], sizes)]
-            for start, end in pairwise(bounds_of(sizes)[firsts - firsts[0]].tolist()):
+        """Only the dictionary spans the batch. All else goes by chunk and so reuses its memory."""
+        cut = [self._cut_into_words(texts[rows]) for rows in chunks(texts)]
+        coded = pa.chunked_array([words for words, _ in cut], pa.binary()).dictionary_encode()
+        distinct = coded.chunks[-1].dictionary if len(coded) else pa.array([], pa.binary())
+        parts = [self._encode_words(distinct[rows]) for rows in (slice(0, 0), *chunks(distinct))]
+        ids, n_ids = map(np.concatenate, zip(*parts))
+        id_bounds = bounds_of(n_ids)
+        for words, first_words in cut:
+            used = pa.chunked_array([part.indices for part in coded[: len(words)].chunks], pa.int32())
+            used, coded = used.to_numpy(), coded[len(words) :]
+            sizes = n_ids.take(used)
+            spelled = ids.take(ranges(id_bounds.take(used), sizes))
+            for start, end in pairwise(bounds_of(sizes)[first_words].tolist()):
                 yield spelled[start:end]
 
-    def _distinct_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = unpack(texts)
         is_start = self._word_starts(data)
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
-        return pack(data, starts).dictionary_encode(), np.searchsorted(starts, bounds)
+        return pack(data, starts), np.searchsorted(starts, bounds)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words many to a call, and part their ids again by the bytes of the tokens."""
+        """Encode words many to a call; the bytes of the tokens tell how many ids each word has."""
         data, bounds = unpack(words)
         starts_call = ~self._word_starts(data)[bounds]
         starts_call[::_WORDS_PER_CALL] = True
-        calls = pack(data, bounds[starts_call]).cast(pa.string())
-        ids = np.fromiter(chain.from_iterable(self._encode_each(calls)), "<u4")
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        calls = pack(data, bounds[starts_call]).cast(pa.string()).to_pylist()
+        ids = np.concatenate([np.empty(0, "<u4"), *map(self._encode_call, calls)])
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -95,9 +119,31 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, variants))
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"]
             for token in settings["added_tokens"]
         )
     )
+
+
+def _merges_by_rank(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether ids follow the order of the merges, and each token is what its own bytes merge into.
+
+    Then two neighbours that spell a token are always the pair listed for it, so merging the pair
+    that spells the lowest id is the same as following the list.
+    """
+    merged = [model["vocab"][left + right] for left, right in model["merges"]]
+    added = tokenizer.get_added_tokens_decoder()
+    return all(a < b for a, b in pairwise(merged)) and all(
+        number in added or len(tokenizer.model.tokenize(token)) == 1
+        for token, number in model["vocab"].items()
+    )
+
+
+def _byte_vocabulary(vocabulary: dict[str, int], added: dict[str, int]) -> dict[bytes, int]:
+    """Undo the spelling of the other bytes as the characters from U+0100 on."""
+    others = sorted(set(range(256)) - set(_PRINTABLE))
+    to_latin1 = dict(enumerate(others, 0x100))
+    learned = (token for token in vocabulary if token not in added)
+    return {token.translate(to_latin1).encode("latin-1"): vocabulary[token] for token in learned}
