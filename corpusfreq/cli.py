@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
-    modules = [import_module(f"corpusfreq.plans.{name}") for name in QUERY_MODULES]
+    return public_functions(*(import_module(f"corpusfreq.plans.{name}") for name in QUERY_MODULES))
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define themselves, without a leading underscore, by name."""
     return {
         name: function
         for module in modules
@@ -84,7 +89,9 @@ def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Count text files and write the ranked frequency list."""
     tokenizer = Tokenizer(args.tokenizer)
-    word_count.count_files(spark, args.input, args.output, tokenizer, args.single_file, args.decompress)
+    word_count.count_files(
+        spark, args.input, args.output, tokenizer, args.single_file, args.decompress
+    )
 
 
 def _count_staged(spark: SparkSession, args: Namespace) -> None:

@@ -20,9 +20,9 @@ from corpusfreq.sources.text_files import read_lines, write_lines
 class StagedCount:
     """One run of the count, which lasts through any restarts until its result is written.
 
-    The run saves its counts in a hidden folder of its own beside the output, where any later process
-    finds them. The folder is named after the output path and the names, sizes and times of the input
-    files, so a run over changed input does not take them.
+    The run saves its counts in a hidden folder of its own beside the output, where any later
+    process finds them. The folder is named after the output path and the names, sizes and times of
+    the input files, so a run over changed input does not take them.
     """
 
     def __init__(

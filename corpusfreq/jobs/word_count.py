@@ -54,7 +54,8 @@ def count_column(
     refuse_overlap(table.sparkSession, output_path, table)
     texts = table.select(f"`{group_column}`", f"`{text_column}`").toDF("group", "text")
     ranked = rank_counts(count_text(texts, tokenizer, ["group"]), ["group"])
-    filed = ranked.withColumn("list", _folder_of(F.col("group"))).withColumnRenamed("group", group_column)
+    filed = ranked.withColumn("list", _folder_of(F.col("group")))
+    filed = filed.withColumnRenamed("group", group_column)
     return write_table(filed, output_path, ["list"], ["rnk"]).drop("list")
 
 
@@ -72,7 +73,7 @@ def store_file_counts(lines: DataFrame, output_path: str) -> DataFrame:
 
 
 def _folder_of(group: Column) -> Column:
-    """A short, plain value as it is. Any other gets its hash, after an underscore that those lack."""
+    """A short, plain value as it is. Any other gets its hash after an underscore."""
     value = group.cast("string")
     hint = F.left(F.regexp_replace(value, "[^A-Za-z0-9]+", "-"), F.lit(20))
     hashed = F.concat(hint, F.lit("_"), F.sha2(value, 256))

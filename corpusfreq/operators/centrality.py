@@ -68,7 +68,9 @@ def _numbered_edges(arcs: DataFrame, words: DataFrame) -> DataFrame:
         # Arcs run both ways, so the same words are hot at either end.
         hot = hot_keys(arcs, ["word"])
         sourced = attach_salted(arcs, words, ["word"], hot)
-        numbered = attach_salted(sourced, targets, ["other"], hot.withColumnRenamed("word", "other"))
+        numbered = attach_salted(
+            sourced, targets, ["other"], hot.withColumnRenamed("word", "other")
+        )
     return numbered.select(
         "id",
         F.pmod(F.hash("target"), F.col("parts")).alias("part"),

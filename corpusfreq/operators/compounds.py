@@ -34,9 +34,8 @@ def _listed_pieces(words: DataFrame, entries: DataFrame) -> DataFrame:
     # There are fewer distinct lengths than the square root of twice the dictionary's characters.
     lengths = entries.where(F.col("word") != "").agg(F.collect_set(F.length("word"))).first()[0]
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.length("word") - 1, F.lit(0))))
-    tails = words.withColumn("start", start).select(
-        "word_no", "start", F.substring("word", F.col("start") + 1, max(lengths, default=0)).alias("tail")
-    )
+    tail = F.substring("word", F.col("start") + 1, max(lengths, default=0))
+    tails = words.withColumn("start", start).select("word_no", "start", tail.alias("tail"))
     fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length("tail"))
     candidates = tails.withColumn("length", F.explode(fitting)).select(
         "word_no", "start", "length", F.left("tail", "length").alias("word")

@@ -87,7 +87,7 @@ def with_running_totals(
 def with_previous(
     numbered: DataFrame, by: Sequence[str], value: Column, names: Sequence[str]
 ) -> DataFrame:
-    """Add ``value`` of the row before as ``names[0]``, of the one before that as ``names[1]``, ..."""
+    """Add ``value`` of the row before as ``names[0]``, of two rows before as ``names[1]``, ..."""
     wanted = {name: (value, -back) for back, name in enumerate(names, 1)}
     return with_neighbours(numbered, by, wanted)
 

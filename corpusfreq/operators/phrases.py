@@ -119,9 +119,8 @@ def _meetings_per_word(lines: DataFrame, reach: int) -> DataFrame:
 def _seams(lines: DataFrame, reach: int) -> DataFrame:
     """Each line's first ``reach`` words, after as many words of the lines before it."""
     worded = lines.where(has_word("text")).withColumn("words", Tokenizer.NORMALIZED.tokens("text"))
-    ends = worded.select(
-        *LINE_KEY, F.slice("words", 1, reach).alias("head"), _last(F.col("words"), reach).alias("tail")
-    )
+    head, tail = F.slice("words", 1, reach), _last(F.col("words"), reach)
+    ends = worded.select(*LINE_KEY, head.alias("head"), tail.alias("tail"))
     earlier = [f"earlier_{back}" for back in range(1, reach + 1)]
     numbered = with_position(ends.distinct(), LINE_KEY)
     borrowed = _last(F.concat(_blanks(reach), _joined(earlier[::-1])), reach)

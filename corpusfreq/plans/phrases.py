@@ -43,8 +43,10 @@ WITH uses AS (
     SELECT file_id, line_no, place AS token_no, word AS token,
            string_agg(word, ' ') OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS left_text,
            string_agg(word, ' ') OVER (w ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS right_text
-    FROM {sql.tokens(sql.DISTINCT_LINES)} WINDOW w AS (PARTITION BY file_id ORDER BY line_no, place))
-SELECT *, row_number() OVER (PARTITION BY word ORDER BY right_text, file_id, line_no, token_no) AS seq
+    FROM {sql.tokens(sql.DISTINCT_LINES)}
+    WINDOW w AS (PARTITION BY file_id ORDER BY line_no, place))
+SELECT *,
+       row_number() OVER (PARTITION BY word ORDER BY right_text, file_id, line_no, token_no) AS seq
 FROM (SELECT file_id, line_no, token_no, token, {sql.normalized("token")} AS word,
              coalesce(left_text, '') AS left_text, coalesce(right_text, '') AS right_text FROM uses)
 WHERE word <> ''"""

@@ -1,8 +1,9 @@
 """Scanning all the files that a path names, whatever they are called.
 
-Spark reads meaning into names. A ``key=value`` subfolder hides the files beside it, a name that ends
-in ``._COPYING_`` is skipped, and one that ends in ``.gz`` is unzipped. Here one rule holds instead:
-every file below the path is read, unless its name or a folder's starts with ``_`` or ``.``.
+Spark reads meaning into names. A ``key=value`` subfolder hides the files beside it, a name that
+ends in ``._COPYING_`` is skipped, and one that ends in ``.gz`` is unzipped. Here one rule holds
+instead: every file below the path is read, unless its name or a folder's starts with ``_`` or
+``.``.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def scan_files(
     misread = Location(spark, path).find_files(f"*.{{{','.join(endings)}}}")
     if not misread:
         return scan
-    log.warning("reading %d files such as %s as they are, despite their names", len(misread), misread[0])
+    log.warning(
+        "reading %d files such as %s as they are, despite their names", len(misread), misread[0]
+    )
     links = {f"fs.viewfs.mounttable.plain.link./{n}": file.uri for n, file in enumerate(misread)}
     reader = spark.read.format(kind).options(**links).option("fs.viewfs.impl.disable.cache", True)
     mounted = scan_visible(reader, [f"viewfs://plain/{n}" for n in range(len(misread))])

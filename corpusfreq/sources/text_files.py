@@ -108,7 +108,9 @@ def write_grouped_lines(
     refuse_overlap(spark, path, df)
     lines = df.select(*by, place.alias("_place"), text.alias("_text"))
     # Many folders are slow to write even for few rows, so the tasks are many and never coalesced.
-    tasks = min(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), MAX_PARTS)
+    tasks = min(
+        max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism), MAX_PARTS
+    )
     ordered = lines.repartitionByRange(tasks, *by, "_place").sortWithinPartitions(*by, "_place")
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))

@@ -53,7 +53,9 @@ def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
         batch = batch.withColumns(tick)
         ticked = materialize(SEEN_LINES.merge(batch.withColumn("seen", F.col("bit"))))
         if store.tables:
-            touched = attach(SEEN_LINES.unmerged(store), ticked.drop("seen"), SEEN_LINES.keys, "semi")
+            touched = attach(
+                SEEN_LINES.unmerged(store), ticked.drop("seen"), SEEN_LINES.keys, "semi"
+            )
             marked = attach(batch, materialize(SEEN_LINES.merge(touched)), SEEN_LINES.keys, "left")
             batch = marked.where(F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0)
         words = distinct_lines(batch).select(Tokenizer.NORMALIZED.tokens("text").alias("words"))

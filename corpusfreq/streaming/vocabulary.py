@@ -33,7 +33,9 @@ def start_top_words(
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
         own_files = materialize(batch.select("file_id").distinct())
-        catalog = materialize(attach(files.select("file_id", "folder"), own_files, ["file_id"], "semi"))
+        catalog = materialize(
+            attach(files.select("file_id", "folder"), own_files, ["file_id"], "semi")
+        )
         counted = count_text(with_folder(batch, catalog), Tokenizer.NORMALIZED, ["folder"])
         contenders = added = materialize(counted.join(stop_words(dictionary), "word", "anti"))
         if store.tables:
@@ -56,7 +58,9 @@ def _contenders(added: DataFrame, store: Store, k: int) -> DataFrame:
     bars = store.read("lists").where(F.col("rnk") == k).select("folder", F.col("cnt").alias("bar"))
     is_high = F.isnull("bar") | (F.col("cnt") >= ceil_quotient(F.col("bar"), n_levels))
     high = attach(parts, bars, ["folder"], "left").where(is_high).select(*FOLDER_COUNTS.keys)
-    return FOLDER_COUNTS.merge(attach(parts, materialize(high.distinct()), FOLDER_COUNTS.keys, "semi"))
+    return FOLDER_COUNTS.merge(
+        attach(parts, materialize(high.distinct()), FOLDER_COUNTS.keys, "semi")
+    )
 
 
 def read_top_words(spark: SparkSession, path: str) -> DataFrame:

@@ -132,7 +132,11 @@ def test_each_group_of_a_table_can_be_read_alone(spark, output, configure):
 
 @pytest.mark.parametrize(
     ("text_column", "group_column"),
-    [("absent", "n"), ("n", "n"), *(("body", name) for name in "absent body list Word cnt".split())],
+    [
+        ("absent", "n"),
+        ("n", "n"),
+        *(("body", name) for name in "absent body list Word cnt".split()),
+    ],
 )
 def test_a_wrong_column_fails_before_writing(spark, output, text_column, group_column):
     table = frame(spark, "body string, n int, list int, Word int, cnt int", [("a", 1, 1, 1, 1)])
@@ -151,7 +155,9 @@ def test_no_two_groups_share_a_folder(spark, output):
 
 
 def test_only_a_leading_dot_or_underscore_hides_a_file(spark, tmp_path, output):
-    visible = ["a.txt", "b._COPYING_", "b.gz", "sub/c 1:2.GZIP", "year=2024/b.txt", "year=2024/d.bz2"]
+    visible = [
+        "a.txt", "b._COPYING_", "b.gz", "sub/c 1:2.GZIP", "year=2024/b.txt", "year=2024/d.bz2"
+    ]
     folder = tmp_path / "raw files"
     for number, name in enumerate([*visible, "_e.gz", ".f._COPYING_", "_old/g.txt", "_old/h.gz"]):
         (folder / name).parent.mkdir(exist_ok=True)
@@ -175,7 +181,7 @@ def test_compressed_files_are_unpacked_on_request(spark, tmp_path, output):
     assert written(output) == "two\t2\none\t1\n"
 
 
-def test_a_stage_saved_by_another_process_without_a_checkpoint_folder_is_reused(spark, source, output):
+def test_a_stage_outlives_a_process_without_a_checkpoint_folder(spark, source, output):
     script = (
         "import sys; from corpusfreq import get_session;"
         "from corpusfreq.jobs.staged_count import StagedCount;"

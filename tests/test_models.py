@@ -126,7 +126,9 @@ def test_empty_clusters_are_filled_without_parting_equal_vectors(spark):
 
 
 def test_every_word_has_a_dimension_or_the_model_is_refused(spark):
-    counts = spark.range(300_000).selectExpr("id % 50 AS file_id", "string(id) AS word", "1L AS cnt")
+    counts = spark.range(300_000).selectExpr(
+        "id % 50 AS file_id", "string(id) AS word", "1L AS cnt"
+    )
     features = file_features(counts)
     assert features.dimensions == 300_000
     assert features.files.selectExpr("explode(indices)").distinct().count() == 300_000
@@ -143,7 +145,7 @@ def converged_cost(vectors, k, rng):
         means = np.array([vectors[numbers == number].mean(axis=0) for number in np.unique(numbers)])
 
 
-def test_clusters_of_many_files_are_nearly_the_best_or_say_that_they_stopped(spark, tmp_path, caplog):
+def test_many_files_cluster_nearly_at_best_or_a_stop_is_reported(spark, tmp_path, caplog):
     rng = np.random.default_rng(5)
     themes = rng.dirichlet(np.full(60, 0.3), 12)
     matrix = np.array([rng.multinomial(30, themes[n % 12]) for n in range(300)])

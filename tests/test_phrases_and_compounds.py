@@ -40,7 +40,9 @@ def test_compounds_are_cut_as_by_brute_force(spark, data_dir):
 
 
 def test_fewer_pieces_beat_a_longer_first_one(spark):
-    entries = frame(spark, "word string", [(word,) for word in ["", *"a ab abc bcde cd d e 𝔘".split()]])
+    entries = frame(
+        spark, "word string", [(word,) for word in ["", *"a ab abc bcde cd d e 𝔘".split()]]
+    )
     counts = counts_frame(spark, {"abcde": 1, "abcd": 10, "abx": 100, "ab": 1000, "𝔘" * 3000: 1})
     assert rows(compounds.split_compounds(counts, entries).drop("rnk")) == [
         ("a", 1, 1),

@@ -99,7 +99,9 @@ def test_one_revised_file_costs_one_bucket_and_no_rewrite(spark, tmp_path):
 
 def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     path, schema = str(tmp_path), SCHEMAS["shard_counts"]
-    upsert.upsert_load(frame(spark, schema, [(0, f"w{n}", n, at()) for n in range(20_000)]), "big", path)
+    upsert.upsert_load(
+        frame(spark, schema, [(0, f"w{n}", n, at()) for n in range(20_000)]), "big", path
+    )
     large = set(upsert.read_totals(spark, path).inputFiles())
     for number in range(3):
         upsert.upsert_load(frame(spark, schema, [(1, "w5", 1, at())]), f"small {number}", path)

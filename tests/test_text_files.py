@@ -165,7 +165,7 @@ def test_no_more_parts_are_written_than_sort_by_name(spark, tmp_path, as_if_larg
     assert len(list(tmp_path.glob("part-*"))) == 3 and written(tmp_path) == ranked_text(counts)
 
 
-def test_line_numbers_hold_when_the_split_size_changes_before_the_action(spark, tmp_path, configure):
+def test_line_numbers_hold_when_the_split_size_changes_later(spark, tmp_path, configure):
     (tmp_path / "file").write_text("".join(f"{n}\n" for n in range(1, 2000)))
     configure("spark.sql.files.maxPartitionBytes", 700)
     lines = read_text_lines(spark, str(tmp_path))
@@ -187,6 +187,8 @@ def test_lines_are_shuffled_once_on_the_way_out_and_never_on_the_way_in(spark, t
 
 def test_a_line_with_very_many_copies_is_exported_once(spark, tmp_path):
     line_no = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("line_no")
-    lines = spark.range(30_000).select(F.lit(1).alias("file_id"), line_no, line_no.cast("string").alias("text"))
+    lines = spark.range(30_000).select(
+        F.lit(1).alias("file_id"), line_no, line_no.cast("string").alias("text")
+    )
     export_lines(lines, str(tmp_path))
     assert written(tmp_path).split() == ["0", *(str(n) for n in range(30_000) if n % 3)]
