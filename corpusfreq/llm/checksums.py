@@ -22,7 +22,8 @@ def has_crc32_suffix(token: str) -> bool:
 def is_base58check(text: str) -> bool:
     """Whether the last four bytes start the double SHA-256 of the others."""
     number = _number(text, BASE58)
-    raw = bytes(len(text) - len(text.lstrip("1"))) + number.to_bytes(-(-number.bit_length() // 8), "big")
+    leading_zeros = bytes(len(text) - len(text.lstrip("1")))
+    raw = leading_zeros + number.to_bytes(-(-number.bit_length() // 8), "big")
     return hashlib.sha256(hashlib.sha256(raw[:-4]).digest()).digest()[:4] == raw[-4:]
 
 

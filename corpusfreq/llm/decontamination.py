@@ -75,11 +75,11 @@ def align_items(
 ) -> DataFrame:
     """Score each item of ``benchmark`` (``item_id``, ``text``) in each document that has a seed.
 
-    Case and punctuation are ignored. Null texts, and texts of fewer than ``seed_words`` words, match
-    nothing; repeated rows count once; other columns are ignored. Returns ``doc_id``, ``text_hash``,
-    ``item_id``, ``similarity`` (the best local alignment as a share of a verbatim copy's score) and
-    ``is_leak``. A leak reaches ``min_similarity``, but needs at least the score of ``FEWEST_WORDS``
-    (or the whole of a shorter item) and at most that of ``ENOUGH_WORDS``.
+    Case and punctuation are ignored. Null texts, and texts of fewer than ``seed_words`` words,
+    match nothing; repeated rows count once; other columns are ignored. Returns ``doc_id``,
+    ``text_hash``, ``item_id``, ``similarity`` (the best local alignment as a share of a verbatim
+    copy's score) and ``is_leak``. A leak reaches ``min_similarity``, but needs at least the score
+    of ``FEWEST_WORDS`` (or the whole of a shorter item) and at most that of ``ENOUGH_WORDS``.
     """
     items = materialize(_hash_items(benchmark, seed_words))
     texts = docs.select(*document_key(), valid_text().alias("text"))
@@ -123,7 +123,9 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> int:
 
 
 def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
-    pairs = ((item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages))
+    pairs = (
+        (item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages)
+    )
     return pa.array([smith_waterman(*pair) for pair in pairs], pa.int64())
 
 
@@ -183,7 +185,9 @@ def _count_words(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
                 hashes = folded_words(batch["text"][rows]).hashes().view(np.int64)
                 words, counts = np.unique(hashes[passing(wanted, hashes)], return_counts=True)
                 words = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
-                parts.append(pa.table([words, np.append(counts, len(hashes) - counts.sum())], ["word", "n"]))
+                parts.append(
+                    pa.table([words, np.append(counts, len(hashes) - counts.sum())], ["word", "n"])
+                )
             if parts:
                 totals = pa.concat_tables(parts).group_by("word", False).aggregate([("n", "sum")])
                 yield from totals.rename_columns({"n_sum": "cnt"}).to_batches()

@@ -15,7 +15,9 @@ _PROBE_SHIFTS = (0, 32)
 def build_filter(hashes: DataFrame, column: str) -> np.ndarray:
     """The filter of a column. At ``MAX_BITS`` it stops growing, and only lets more through."""
     n_bits = min(MAX_BITS, BITS_PER_HASH << hashes.count().bit_length())
-    probes = F.array(*(F.shiftright(column, shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS))
+    probes = F.array(
+        *(F.shiftright(column, shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS)
+    )
     filled = (
         hashes.select(F.explode(probes).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("place"))

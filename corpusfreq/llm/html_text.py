@@ -1,8 +1,8 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, 2011).
 
 A node's density is its characters per tag, weighted down by how much of it is links. The article is
-the subtree whose children's densities have the largest sum. The least density on the path from there
-to the body is the threshold for the text beside that path, such as a lead or a second column.
+the subtree whose children's densities have the largest sum. The least density on the path from
+there to the body is the threshold for the text beside that path, such as a lead or a second column.
 Elements that call themselves menus, adverts or comments count as links and are left out.
 
 Extraction is a projection, and shuffles nothing.
@@ -27,10 +27,12 @@ MIN_ARTICLE_CHARS = 500
 # Tags, and words in a class, id or role, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adslot advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs
+    dialog disclaimer disqus foot footer gdpr masthead menu menubar modal nav navbar navi navigation
+    newsletter notice overlay pagination paywall popup promo rail recommended related replies reply
+    responses share sharing side sidebar sidenav signup social sponsor sponsored submenu subscribe
+    toolbar topbar topnav trending widget""".split()
 )
 
 # Class names that start like this describe a state or a topic, as in "has-sidebar".
@@ -44,8 +46,8 @@ _BOXES = frozenset({"div", "ol", "section", "table", "ul"})
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace ``text``, the :func:`main_text` of each page. Other columns pass through.
 
-    Null or empty markup, and a page with nothing but furniture, give the empty string. Broken markup
-    is read as far as it makes sense. Rows are handled one by one.
+    Null or empty markup, and a page with nothing but furniture, give the empty string. Broken
+    markup is read as far as it makes sense. Rows are handled one by one.
     """
 
     def main_texts(markup: pa.Array) -> list[str]:
@@ -55,7 +57,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, references decoded, and all white space as single spaces."""
+    """The article's blocks in page order, with references decoded and white space collapsed."""
     tree = PageTree(html)
     page = _Densities(tree.nodes)
     roots = page.article_roots()
@@ -63,7 +65,9 @@ def main_text(html: str) -> str:
     for node in tree.nodes[1:]:
         is_link_box = node.tag in _BOXES and page.is_mostly_links(node)
         is_inherited = is_kept[node.parent.number] and not is_link_box
-        is_kept.append(not page.is_furniture[node.number] and (node.number in roots or is_inherited))
+        is_kept.append(
+            not page.is_furniture[node.number] and (node.number in roots or is_inherited)
+        )
     pieces = (text for node, text in tree.pieces if node is None or is_kept[node.number])
     return " ".join("".join(pieces).split())
 
@@ -71,7 +75,7 @@ def main_text(html: str) -> str:
 def composite_density(
     chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float
 ) -> float:
-    """Characters per tag, times a logarithm that is 0 for pure links and grows as they get fewer."""
+    """Characters per tag, times a logarithm that is 0 for pure links and grows with fewer."""
     if not chars:
         return 0.0
     tags = max(tags, 1)
@@ -106,7 +110,8 @@ class _Densities:
         self._links = self._subtree_sums(
             [node.chars * (in_link[node.number] > self.is_furniture[node.number]) for node in nodes]
         )
-        counts = self._chars, self._subtree_sums([node.tags for node in nodes]), link_chars, link_tags
+        tags = self._subtree_sums([node.tags for node in nodes])
+        counts = self._chars, tags, link_chars, link_tags
         page_link_share = link_chars[0] / max(self._chars[0], 1)
         self._density = [composite_density(*of_node, page_link_share) for of_node in zip(*counts)]
         self._density_sum = [0.0] * len(nodes)
@@ -119,7 +124,7 @@ class _Densities:
         return links > MAX_LINK_SHARE * (links + self._prose[node.number])
 
     def article_roots(self) -> set[int]:
-        """The subtree with the largest density sum, and those beside its path that belong with it."""
+        """The subtree with the largest density sum, and those beside its path that go with it."""
         scope = self._declared_content()
         within = self._nodes[scope.number : scope.end]
         containers = [node for node in within if self._nodes[node.block].tag not in PARAGRAPHS]
@@ -136,8 +141,9 @@ class _Densities:
             beside = on_path.get(node.parent)
             if beside not in (None, node) and not self.is_mostly_links(node):
                 is_lead = headline.number < node.number < densest.number
-                is_sizable = self._prose[node.number] >= MIN_COLUMN_SHARE * self._prose[beside.number]
-                is_twin = _looks(node) == _looks(beside) and (is_sizable or "class" in node.attributes)
+                least_column = MIN_COLUMN_SHARE * self._prose[beside.number]
+                is_column = "class" in node.attributes or self._prose[node.number] >= least_column
+                is_twin = is_column and _looks(node) == _looks(beside)
                 goes_on = beside is densest and node.tag in _RUNNING_TEXT
                 is_dense = self._density[node.number] >= threshold
                 is_prose = goes_on and (densest.tag in _RUNNING_TEXT or node.tag in HEADINGS)
@@ -146,12 +152,16 @@ class _Densities:
         return roots
 
     def _declared_content(self) -> Node:
-        """Where to search: an ``article`` or a series of paragraphs with a headline, else ``main``."""
+        """Where to search: a headlined ``article`` or series of paragraphs, else ``main``."""
         filled = [node for node in self._nodes if self._prose[node.number]]
-        articles = [node for node in filled if node.tag == "article" and self._headlines[node.number]]
+        articles = [
+            node for node in filled if node.tag == "article" and self._headlines[node.number]
+        ]
         mains = [node for node in filled if "main" in (node.tag, node.attributes.get("role"))]
         paragraphs = Counter(node.parent for node in filled if node.tag == "p")
-        headed = [node.parent for node in filled if node.tag == "h1" and paragraphs[node.parent] > 2]
+        headed = [
+            node.parent for node in filled if node.tag == "h1" and paragraphs[node.parent] > 2
+        ]
         headed = [node for node in headed if self._prose[node.number] >= MIN_ARTICLE_CHARS]
         declared = articles or headed or mains or self._nodes[:1]
         return max(declared, key=lambda node: self._prose[node.number])

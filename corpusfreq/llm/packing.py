@@ -146,7 +146,7 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[i
 
 
 def assemble_sequences(placed: DataFrame, pieces_with_ids: DataFrame) -> DataFrame:
-    """The ``ids`` of each ``sequence_id``, from :func:`pack_pieces` and ``cut_pieces(with_ids)``."""
+    """The ``ids`` of each ``sequence_id``, from :func:`pack_pieces` and :func:`cut_pieces`."""
     key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
     tokens = pieces_with_ids.select(key, "ids").dropDuplicates(["key"])
     filled = placed.select(key, "sequence_id", "offset").join(tokens, "key")

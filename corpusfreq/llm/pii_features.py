@@ -35,7 +35,12 @@ CUE_WORDS = {
 }
 
 _WORD_CLASS = {
-    **{form: kind for kind, words in CUE_WORDS.items() for word in words.split() for form in (word, word.title(), word.upper())},
+    **{
+        form: kind
+        for kind, words in CUE_WORDS.items()
+        for word in words.split()
+        for form in (word, word.title(), word.upper())
+    },
     **dict.fromkeys(GIVEN_NAMES, "given"),
     **dict.fromkeys(TITLES, "title"),
     **dict.fromkeys(STREET_TYPES, "street"),
@@ -94,7 +99,8 @@ def windows(text: str) -> Iterator[list[re.Match]]:
     start = end = 0
     for match in _POSSIBLE_TRIGGER.finditer(text):
         word = match[0]
-        if "0" <= word < "A" or word in _TRIGGER_WORDS or text.endswith(NAME_CUES, 0, match.start()):
+        is_trigger = word[0] in "0123456789@" or word in _TRIGGER_WORDS
+        if is_trigger or text.endswith(NAME_CUES, 0, match.start()):
             if match.start() - CONTEXT_CHARS > end:
                 yield from _whole_tokens(text, start, end)
                 start = match.start() - CONTEXT_CHARS
@@ -129,10 +135,11 @@ def candidates(text: str, tokens: list[re.Match]) -> Iterator[list[tuple[int, li
         found, is_triggered = [], False
         after = spaced[last + 1] if last + 1 < len(tokens) else "$"
         closing = [f"last={shapes[last]}", f"after={after}", f"edge={shapes[last]}{after}"]
-        for first in range(last, max(last - MAX_ENTITY_TOKENS, -1), -1) if token[0].isalnum() else ():
+        longest = min(MAX_ENTITY_TOKENS, last + 1) if token[0].isalnum() else 0
+        for first in range(last, last - longest, -1):
             shape = shapes[first]
             is_triggered |= "9" in shape or shape in ("@", "given", "dot")
-            is_announced = "title" in padded[first + 2 : first + 4] or "naming" in padded[first + 2 : first + 4]
+            is_announced = not {"title", "naming"}.isdisjoint(padded[first + 2 : first + 4])
             if (is_triggered or is_announced) and (shape[0].isalnum() or shape in "+("):
                 outline = shape + "".join(spaced[first + 1 : last + 1])
                 whole = _span_features(text[tokens[first].start() : token.end()], outline)

@@ -1,4 +1,4 @@
-"""Line-first cleaning: judge each line, remove those that fail, reject documents that lose too much.
+"""Line-first cleaning: remove the lines that fail a rule, reject documents that lose too much.
 
 The line rules are Spark column expressions. Only the search for repeated word windows is a NumPy
 step. Nothing is shuffled.
@@ -85,7 +85,8 @@ def clean_documents(
 
     Rows are judged one by one. These columns are added or replaced, and all others pass through:
 
-    - ``clean_text``: the lines that have a word, repeat no earlier line and fail none of the ``rules``;
+    - ``clean_text``: the lines that have a word, repeat no earlier line and fail none of the
+      ``rules``;
     - ``failed_lines``: per rule, the number of lines that it was the first to fail;
     - ``lost_share``: the removed share of the characters in lines with a word;
     - of the text as given, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and

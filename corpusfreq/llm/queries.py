@@ -57,9 +57,11 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 4, 1)),
-        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
-    FROM worded WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+                 generate_subscripts(words, 1) AS place FROM worded)
+    QUALIFY place <= greatest(n_words - 4, 1)),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id, b.doc_id AS other
@@ -68,7 +70,8 @@ links AS (
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE shingles.doc_id = documents.doc_id) AS n_shingles,
        (SELECT min(other) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id,

@@ -5,11 +5,12 @@ of the minimum length has an *anchor*: the smallest hash among its substrings of
 Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text falls into
 overlapping *passages*, one per stretch of windows with the same anchor.
 
-A passage whose anchor occurs nowhere else holds no repeat and stays where it is. Copies of a passage
-are collapsed; they are repeats from end to end. Where different passages share an anchor, they go
-to that anchor's shard, and the matching statistics of its :class:`RunIndex` mark the long matches.
-An anchor with too many passages is split by cutting those again with longer anchors. In the end an
-anchor is a whole window, so there is a bound on every shard, and no match is lost on the way.
+A passage whose anchor occurs nowhere else holds no repeat and stays where it is. Copies of a
+passage are collapsed; they are repeats from end to end. Where different passages share an anchor,
+they go to that anchor's shard, and the matching statistics of its :class:`RunIndex` mark the long
+matches. An anchor with too many passages is split by cutting those again with longer anchors. In
+the end an anchor is a whole window, so there is a bound on every shard, and no match is lost on the
+way.
 """
 
 from __future__ import annotations
@@ -49,8 +50,9 @@ _PASSAGES = (
     "doc_id bigint, text_hash bigint, start bigint, end bigint, "
     "anchor bigint, digest binary, passage binary, is_copy boolean"
 )
-_MATCHES = "digest binary, matches array<struct<start: bigint, end: bigint>>"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_MATCHES = f"digest binary, matches {_SPANS}"
+_RESULT = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
 
 
 class _Passages(NamedTuple):
@@ -87,7 +89,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     matched = _match(*_split_hot_anchors(contested, min_bytes, slack), min_bytes)
     copied = passages.where(F.isnull("passage")).select(*matched.columns)
     spans = copied.union(matched).groupBy(*DOCUMENT_KEY)
-    spans = materialize_and_release(spans.agg(F.collect_set(F.array("start", "end")).alias("spans")))
+    spans = materialize_and_release(
+        spans.agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    )
     marked = attach(docs.select(*document_key(), "text"), spans, DOCUMENT_KEY, "left")
     return map_chunks(marked, _cut_out, _RESULT)
 
@@ -234,7 +238,8 @@ def _match(passages: DataFrame, total_bytes: int, window: int) -> DataFrame:
         rows = np.searchsorted(bounds, places, side="right") - 1
         places -= bounds[rows]
         matches: dict[int, list] = {}
-        for row, start, end in np.column_stack(_merge_by_row(rows, places, places + window)).tolist():
+        merged = _merge_by_row(rows, places, places + window)
+        for row, start, end in np.column_stack(merged).tolist():
             matches.setdefault(row, []).append((start, end))
         digests = shard["digest"].take(np.fromiter(matches, np.int64))
         return pa.table({"digest": digests, "matches": list(matches.values())}, schema)
@@ -242,7 +247,8 @@ def _match(passages: DataFrame, total_bytes: int, window: int) -> DataFrame:
     tasks = shuffle_partitions(passages.sparkSession)
     shard_of_anchor = F.pmod("anchor", max(tasks, total_bytes // INDEX_BYTES + 1))
     distinct = passages.groupBy(shard_of_anchor.alias("shard"), "digest").agg(
-        F.first("passage").alias("passage"), (F.max("is_copy") | (F.count("*") > 1)).alias("is_copy")
+        F.first("passage").alias("passage"),
+        (F.max("is_copy") | (F.count("*") > 1)).alias("is_copy"),
     )
     shards = distinct.repartition(tasks, "shard").groupBy("shard")
     matches = materialize_and_release(shards.applyInArrow(mark, _MATCHES))

@@ -62,7 +62,9 @@ FORMAT_RULES = (
         has_crc32_suffix,
     ),
     SecretRule("npm_token", ("npm_",), r"npm_([A-Za-z0-9]{36})\b", has_crc32_suffix),
-    SecretRule("age_key", ("age-secret-key-1",), r"AGE-SECRET-KEY-1[02-9AC-HJ-NP-Z]{58}", is_bech32),
+    SecretRule(
+        "age_key", ("age-secret-key-1",), r"AGE-SECRET-KEY-1[02-9AC-HJ-NP-Z]{58}", is_bech32
+    ),
     SecretRule(
         "wallet_key", ("xprv", "yprv", "zprv"), r"[xyz]prv[1-9A-HJ-NP-Za-km-z]{107}", is_base58check
     ),
@@ -74,7 +76,7 @@ FORMAT_RULES = (
     SecretRule(
         "private_key",
         ("-----begin ",),
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\sA-Za-z0-9+/=\\]{64,}-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\sA-Za-z0-9+/=\\]{64,}-----END [A-Z ]+-----",
     ),
 )
 
@@ -95,7 +97,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Mask what :func:`scan_secrets` finds, as in ``<ACCESS>``. Texts without any stay as they are."""
+    """Mask what :func:`scan_secrets` finds, as in ``<ACCESS>``. Other texts stay as they are."""
     return with_spans_masked(docs, SecretScanner(rules))
 
 

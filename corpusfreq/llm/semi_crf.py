@@ -68,7 +68,9 @@ class SemiCrf:
     def fit(self, examples: Iterable[tuple[Lattice, Sequence[Segment]]], seed: int = 0) -> SemiCrf:
         """Maximize the likelihood by AdaGrad. Examples whose answer is no candidate are skipped."""
         encoded = [(self._encode(lattice, learn=True), answer) for lattice, answer in examples]
-        usable = [(lattice, path) for lattice, answer in encoded if (path := _path(lattice, answer))]
+        usable = [
+            (lattice, path) for lattice, answer in encoded if (path := _path(lattice, answer))
+        ]
         n_new = len(self._numbers) + 2 - len(self._weights)
         self._weights = np.pad(self._weights, ((0, n_new), (0, 0)))
         weight_history, transition_history = map(np.ones_like, (self._weights, self._transitions))

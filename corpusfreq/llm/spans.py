@@ -57,7 +57,7 @@ def with_spans_masked(docs: DataFrame, scan: Scanner) -> DataFrame:
 
 
 def span_summary(base_kinds: Sequence[str]) -> list[Column]:
-    """From ``spans``: the number of base spans of each kind, their digest, and all spans as text."""
+    """From ``spans``: the count of each base kind, the base spans' digest, and all as text."""
 
     def as_text(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -107,12 +107,12 @@ class TextCnn:
 
         Trained on the latter, the filters see evidence as strong as an unseen text would have it.
         """
-        counts = np.zeros((2, STATIC_SLOTS), np.int32)
+        counts = np.zeros((2, STATIC_SLOTS), np.float32)
         for features, label in zip(examples, labels):
             counts[label][_static_slots(features)] += 1
         share = (counts[1].sum() + 1) / (counts.sum() + 2)
         weights = np.log([(1 - PURITY) / (1 - share), PURITY / share]).astype(np.float32)
-        log_ratio = weights[0] * counts[0].astype(np.float32) + weights[1] * counts[1].astype(np.float32)
+        log_ratio = weights @ counts
 
         def squash(values: np.ndarray) -> np.ndarray:
             return (255 * np.tanh(np.maximum(values, 0) / EVIDENCE_SCALE)).astype(np.uint8)
@@ -133,7 +133,8 @@ class TextCnn:
         pooled = np.zeros(winners.shape, np.float32)
         for text in np.flatnonzero(np.diff(bounds)):
             own = responses[:, bounds[text] : bounds[text + 1]]
-            winners[text], pooled[text] = bounds[text] + own.argmax(axis=1), own.max(axis=1, initial=0)
+            winners[text] = bounds[text] + own.argmax(axis=1)
+            pooled[text] = own.max(axis=1, initial=0)
 
         error = self._probability(pooled) - labels
         pull = error[:, None] * self.output * (pooled > 0)
@@ -145,7 +146,7 @@ class TextCnn:
         return [filter_pull, pull.sum(axis=0), error @ pooled, error.sum(keepdims=True)]
 
     def _embed(self, evidence: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple:
-        """The vectors, trained slots and bounds of texts, with zeros after each to keep them apart."""
+        """The vectors, trained slots and window bounds of texts, with zeros between the texts."""
         sizes = np.diff(bounds)
         bounds = bounds_of(sizes + (_REACH - 1) * (sizes > 0))
         places = ranges(bounds[:-1], sizes)
@@ -171,5 +172,5 @@ class TextCnn:
 
 
 def _static_slots(features: np.ndarray) -> np.ndarray:
-    """Two slots per hash. The lesser evidence counts, so one collision cannot incriminate a word."""
+    """Two slots per hash. The lesser evidence counts, so one collision incriminates no word."""
     return (np.stack([features >> 16, features >> 40]) & (STATIC_SLOTS - 1)).view(np.int64)

@@ -85,7 +85,9 @@ class TokenEncoder:
         ids, n_ids = map(np.concatenate, zip(*parts))
         id_bounds = bounds_of(n_ids)
         for words, first_words in cut:
-            used = pa.chunked_array([part.indices for part in coded[: len(words)].chunks], pa.int32())
+            used = pa.chunked_array(
+                [part.indices for part in coded[: len(words)].chunks], pa.int32()
+            )
             used, coded = used.to_numpy(), coded[len(words) :]
             sizes = n_ids.take(used)
             spelled = ids.take(ranges(id_bounds.take(used), sizes))

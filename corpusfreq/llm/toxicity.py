@@ -121,7 +121,8 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
 
 def _label_per_id(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", "toxic").dropna()
-    return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
+    is_toxic = F.max(F.col("toxic").cast("boolean"))
+    return known.groupBy("doc_id").agg(is_toxic.cast("int").alias("toxic"))
 
 
 def _distinct_examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:

@@ -1,8 +1,8 @@
 """Judging URLs by a list of host and path rules, and the rest by mined association rules.
 
 FP-growth finds the token combinations that are frequent among blocked URLs. Those that are also
-confident, measured on all labelled URLs, become rules. Both kinds of rule are matched by an equi-join
-to an index, so no URL is compared with every rule, and the lists may have any length.
+confident, measured on all labelled URLs, become rules. Both kinds of rule are matched by an
+equi-join to an index, so no URL is compared with every rule, and the lists may have any length.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def mine_rules(
     """Blocking rules (``tokens``, ``support``, ``confidence``) from ``url`` and ``blocked``.
 
     Null labels are ignored and repeated rows count once. A rule's ``support`` is the number of
-    blocked URLs with all its tokens: at least ``MIN_URLS``, and ``min_support`` of the blocked ones.
-    A rule that only adds tokens to another is pruned. As a URL of ``n`` tokens has ``2**n``
+    blocked URLs with all its tokens: at least ``MIN_URLS``, and ``min_support`` of the blocked
+    ones. A rule that only adds tokens to another is pruned. As a URL of ``n`` tokens has ``2**n``
     combinations, each proposes those of its ``mined_tokens`` most telling ones.
     """
     known = labels.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
@@ -96,12 +96,12 @@ def mine_rules(
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
     """Judge each ``url`` by the ``listed`` rules, or else by the result of :func:`mine_rules`.
 
-    A listed rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the URL's path
-    starts with its own. The longest wins, then the longer host, then ``block``. A URL that no rule
-    of either kind fits, such as a null one, is allowed.
+    A listed rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the URL's
+    path starts with its own. The longest wins, then the longer host, then ``block``. A URL that no
+    rule of either kind fits, such as a null one, is allowed.
 
-    Every row stays. ``host``, ``path``, ``rule``, ``verdict``, and the most confident ``mined_rule``
-    with its ``confidence`` are added or replaced; other columns pass through.
+    Every row stays. ``host``, ``path``, ``rule``, ``verdict``, and the most confident
+    ``mined_rule`` with its ``confidence`` are added or replaced; other columns pass through.
     """
     url = F.col("url")
     urls = materialize(
@@ -175,7 +175,6 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     domains = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
     candidates = attach(urls.withColumn("domain", F.explode(domains)), rules, ["domain"])
     rule = F.concat("domain", "prefix")
-    precedence = F.struct(
-        F.length(rule).alias("length"), F.length("domain").alias("depth"), "verdict", rule.alias("rule")
-    )
-    return candidates.where(F.startswith("path", "prefix")).select("url", precedence.alias("listed"))
+    lengths = F.length(rule).alias("length"), F.length("domain").alias("depth")
+    precedence = F.struct(*lengths, "verdict", rule.alias("rule")).alias("listed")
+    return candidates.where(F.startswith("path", "prefix")).select("url", precedence)

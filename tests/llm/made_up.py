@@ -13,14 +13,17 @@ from tests.helpers import frame
 
 # Names that the operators use themselves, and names that need quoting.
 CLASHING_COLUMNS = (
-    "row key text_hash shard digest size score threshold spans kept lines counts piece start length "
-    "rank offset host verdict token passage words item_id component_id _salt _row a.b"
+    "row key text_hash shard digest size score threshold spans kept lines counts piece start "
+    "length rank offset host verdict token passage words item_id component_id _salt _row a.b"
 ).split()
 
 
 def vocabulary(size: int = 3000) -> list[str]:
     draw = random.Random(size)
-    return ["".join(draw.choices(string.ascii_lowercase + "éß", k=draw.randint(2, 11))) for _ in range(size)]
+    return [
+        "".join(draw.choices(string.ascii_lowercase + "éß", k=draw.randint(2, 11)))
+        for _ in range(size)
+    ]
 
 
 WORDS = vocabulary()
@@ -69,9 +72,12 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, docs: list[tuple], lang: str | None = None) -> DataFrame:
     """A table like ``documents`` from ``(doc_id, text)``."""
-    data = [(doc_id, text, lang, None, None if text is None else len(text)) for doc_id, text in docs]
+    data = [
+        (doc_id, text, lang, None, None if text is None else len(text)) for doc_id, text in docs
+    ]
     return frame(spark, SCHEMAS["documents"], data)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.select("*", *(F.lit("theirs").alias(name) for name in CLASHING_COLUMNS))
+    extra = [name for name in CLASHING_COLUMNS if name not in df.columns]
+    return df.select("*", *(F.lit("theirs").alias(name) for name in extra))

@@ -43,7 +43,9 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark, as_if_large)
         for way, disguise in enumerate(disguises)
     ]
     clean = [(-n, prose(draw, 300)) for n in range(1, 200)]
-    clean += [(-200 - n, " ".join(item[:6] + draw.sample(item, len(item)))) for n, item in enumerate(items)]
+    for number, item in enumerate(items):
+        clean.append((-200 - number, " ".join(item[:6] + some_words(draw, 50))))
+        clean.append((-300 - number, " ".join(draw.sample(item, len(item)))))
     table = benchmark(spark, enumerate(map(" ".join, items)))
     found = rows(decontamination.find_contamination(documents(spark, leaks + clean), table))
     assert [(doc_id, item_id) for doc_id, is_leak, *_, item_id in found if is_leak] == [
@@ -64,7 +66,12 @@ def test_an_item_is_found_however_often_it_leaked_and_a_template_is_no_leak(spar
 
 def test_unusual_rows(spark, unusual):
     leaked = [text for doc_id, text in unusual if doc_id == 2**62]
-    items = [(1, None), (2, ""), (3, "one"), *((item_id, text) for text in leaked for item_id in (9, 9, 4))]
+    items = [
+        (1, None),
+        (2, ""),
+        (3, "one"),
+        *((item_id, text) for text in leaked for item_id in (9, 9, 4)),
+    ]
     docs, table = map(with_clashing_columns, (documents(spark, unusual), benchmark(spark, items)))
     assert rows(decontamination.find_contamination(docs, table)) == in_order(
         (doc_id, True, 2, 1.0, 4) if text in leaked else (doc_id, False, 0, 0.0, None)

@@ -35,10 +35,13 @@ LAYOUTS = {
         f"<div class=c><h1>Title</h1>{BODY}</div><div class=d>{LINKS}<p>Imprint and more</p></div>"
     ),
     "unnamed with longer remarks": (
-        f"<div class=a>{LINKS}</div><div class=c><h1>Title</h1>{BODY}</div><div class=e>{REMARKS}</div>"
+        f"<div class=a>{LINKS}</div><div class=c><h1>Title</h1>{BODY}</div>"
+        f"<div class=e>{REMARKS}</div>"
     ),
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>{LINKS}<tr><td>Imprint</table>",
-    "loose text": f"<div>{LINKS}</div><div class=x>Title<br>{ONE}<br><br>Short.<hr>{TWO}</div><div>Bye</div>",
+    "loose text": (
+        f"<div>{LINKS}</div><div class=x>Title<br>{ONE}<br><br>Short.<hr>{TWO}</div><div>Bye</div>"
+    ),
     "inserts": (
         f"<article><h1>Title</h1><p>{ONE}</p><div class=ad>Buy now.</div><p>Short.<p hidden>No."
         f"<form>Join us<input></form><div>{LINKS}</div><p>{TWO}<button>Share</button></article>"
@@ -62,7 +65,10 @@ def test_the_article_comes_whole_and_alone(layout):
     [
         ("<p>a<b>b</b> <a href=x>c</a>,\n\t d</p><p>e<br>f", "ab c, d e f"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;&eacute; AT&T", "<b> &amp; é😀é AT&T"),
-        ("<article><h1>T</h1><h2 id=social-ads>Kept</h2><ul><li>a<li>b</ul></article>", "T Kept a b"),
+        (
+            "<article><h1>T</h1><h2 id=social-ads>Kept</h2><ul><li>a<li>b</ul></article>",
+            "T Kept a b",
+        ),
         ("plain text", "plain text"),
         (f"<nav>{LINKS}</nav><footer>Bye</footer>", ""),
         ("</div><![bogus]><p>a</span></p></p>b", "a b"),
@@ -75,7 +81,13 @@ def test_details_of_the_text(markup, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.from_regex(r"</?(p|a href=x|h1|li|td|div|body|main|article|svg|nav)/?>|[x<&]|<!", fullmatch=True)))
+@given(
+    st.lists(
+        st.from_regex(
+            r"</?(p|a href=x|h1|li|td|div|body|main|article|svg|nav)/?>|[x<&]|<!", fullmatch=True
+        )
+    )
+)
 def test_no_markup_makes_it_fail(parts):
     assert main_text("".join(parts)).count("x") <= "".join(parts).count("x")
 

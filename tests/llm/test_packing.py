@@ -81,7 +81,9 @@ def test_each_item_leaves_the_smallest_sum_of_squares(lengths):
         return sum(n * n for gap, n in Counter(after).items() if gap)
 
     gaps = {}
-    for item, (length, opener, offset) in enumerate(zip(lengths, *packing.sum_of_squares(lengths, 12))):
+    for item, (length, opener, offset) in enumerate(
+        zip(lengths, *packing.sum_of_squares(lengths, 12))
+    ):
         options = [squares_after(gaps, other, length) for other in gaps if gaps[other] >= length]
         assert squares_after(gaps, opener, length) == min(options) if options else opener == item
         assert offset == 12 - gaps.setdefault(opener, 12)
@@ -106,7 +108,9 @@ def test_only_documents_beyond_the_capacity_are_cut(spark):
 
 
 def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
-    docs = documents(spark, [(1, "a b c d e f g h i j"), (None, "twice"), (None, "twice"), (2, None)])
+    docs = documents(
+        spark, [(1, "a b c d e f g h i j"), (None, "twice"), (None, "twice"), (2, None)]
+    )
     pieces = packing.cut_pieces(docs, capacity=8, with_ids=True)
     placed = packing.pack_pieces(pieces, 8)
     sequences = dict(rows(packing.assemble_sequences(placed, pieces)))

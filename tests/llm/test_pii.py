@@ -31,7 +31,10 @@ def base_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(digits(found))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda found: 12 <= len(digits(found)) <= 19 and luhn(digits(found)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     spans = [
@@ -62,7 +65,9 @@ def test_long_runs_take_linear_time(tagger):
 
 def lattice_of(letters):
     ends = range(1, len(letters) + 1)
-    return [[(start, [letters[start:end]]) for start in range(max(end - 2, 0), end)] for end in ends]
+    return [
+        [(start, [letters[start:end]]) for start in range(max(end - 2, 0), end)] for end in ends
+    ]
 
 
 def segmentations(letters, start=0):
@@ -70,7 +75,10 @@ def segmentations(letters, start=0):
         yield []
     for size, label in [(1, 0), *product((1, 2), (1, 2))]:
         if start + size <= len(letters):
-            yield from ([(start, start + size, label), *rest] for rest in segmentations(letters, start + size))
+            yield from (
+                [(start, start + size, label), *rest]
+                for rest in segmentations(letters, start + size)
+            )
 
 
 def test_decoding_finds_the_best_of_all_segmentations():
@@ -78,7 +86,9 @@ def test_decoding_finds_the_best_of_all_segmentations():
 
     def score(letters, segments):
         labels = [0, *(label for *_, label in segments)]
-        own = (field._weights[field._numbers[letters[a:b]], label] for a, b, label in segments if label)
+        own = (
+            field._weights[field._numbers[letters[a:b]], label] for a, b, label in segments if label
+        )
         return sum(own) + field._transitions[labels[:-1], labels[1:]].sum()
 
     for letters in map("".join, product("ab", repeat=4)):
@@ -89,7 +99,9 @@ def test_decoding_finds_the_best_of_all_segmentations():
             tuple(segment for segment in segments if segment[2]): score(letters, segments)
             for segments in segmentations(letters)
         }
-        assert scores[tuple(field.decode(lattice_of(letters)))] == pytest.approx(max(scores.values()))
+        assert scores[
+            tuple(field.decode(lattice_of(letters)))
+        ] == pytest.approx(max(scores.values()))
 
 
 def test_boundaries_and_kinds_of_held_out_sentences(tagger):

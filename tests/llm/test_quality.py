@@ -50,7 +50,9 @@ def test_unusual_rows(spark, unusual):
 def test_failing_lines_go_and_the_document_stays(spark):
     draw = random.Random(2)
     first, second = prose(draw, 40), f"Was it 5% or $3? {prose(draw, 40)}"
-    junk = ["Home | About us | Contact", "© 2024. All Rights Reserved.", "click here", "WIN!!! $$$ ###"]
+    junk = [
+        "Home | About us | Contact", "© 2024. All Rights Reserved.", "click here", "WIN!!! $$$ ###"
+    ]
     text = "\n".join([junk[0], first, "", *junk[1:], second, first])
     (found,) = quality.clean_documents(documents(spark, [(1, text)])).collect()
     assert found.clean_text == f"{first}\n{second}"
@@ -62,7 +64,9 @@ def test_a_document_is_rejected_by_what_it_loses(spark):
     good = prose(random.Random(3), 30)
     docs = documents(spark, [(extra, f"{good}\n{'x' * (len(good) + extra)}") for extra in (0, 1)])
     judged = quality.clean_documents(docs)
-    assert rows(judged.select("doc_id", "base_failed", "kept")) == [(0, False, True), (1, False, False)]
+    assert rows(
+        judged.select("doc_id", "base_failed", "kept")
+    ) == [(0, False, True), (1, False, False)]
     lenient = quality.clean_documents(docs, {"short": lambda line: F.length(line) < 3})
     assert rows(lenient.select("kept")) == [(True,), (True,)]
     assert "Exchange" not in plan_of(judged)

@@ -17,7 +17,9 @@ from tests.llm.made_up import documents, prose, with_clashing_columns
 
 def removed(df, min_bytes):
     found = repeats.remove_repeats(df, min_bytes).collect()
-    return Counter((i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in found)
+    return Counter(
+        (i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in found
+    )
 
 
 @settings(deadline=None, database=None)
@@ -64,7 +66,9 @@ def test_a_passage_in_every_document_is_split_without_loss(spark, monkeypatch, a
 
 def test_a_match_needs_the_full_length_within_one_document(spark):
     shared = "".join(random.Random(3).choices("abcdefgh", k=400))
-    docs = [(1, f"<{shared}>"), (2, f"[{shared}]"), (3, shared[:399]), (4, shared[399:] + shared[1:])]
+    docs = [
+        (1, f"<{shared}>"), (2, f"[{shared}]"), (3, shared[:399]), (4, shared[399:] + shared[1:])
+    ]
     kept = {doc_id: len(text) for doc_id, _, _, text in removed(documents(spark, docs), 400)}
     assert kept == {1: 2, 2: 2, 3: 399, 4: 400}
 

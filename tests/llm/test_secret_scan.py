@@ -15,7 +15,9 @@ from tests.llm.brute_force import span_digest
 from tests.llm.made_up import documents, with_clashing_columns
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PARTS = [*"=: \"'\nİſ😀g", "token", "Secret", "API_KEY", "paſswd", "AKIA", "akia", "X" * 9, "0a9f" * 3]
+PARTS = [
+    *"=: \"'\nİſ😀g", "token", "Secret", "API_KEY", "paſswd", "AKIA", "akia", "X" * 9, "0a9f" * 3
+]
 SCAN = secret_scan.SecretScanner()
 
 
@@ -30,7 +32,9 @@ def base_spans(text):
 
 
 def in_base(number, digits, width):
-    return "".join(digits[number // len(digits) ** place % len(digits)] for place in range(width))[::-1]
+    return "".join(
+        digits[number // len(digits) ** place % len(digits)] for place in range(width)
+    )[::-1]
 
 
 def with_crc32(body):
@@ -83,7 +87,10 @@ def test_bech32_accepts_the_standards_example_only_as_it_is():
         (web_token(b'{"cut off'), []),
         ("db://admin:madeup@db.example.com", ["url_password"]),
         ("https://example.com:8080/a@b", []),
-        ("-----{0} PRIVATE KEY-----\n{1}\n-----{2} PRIVATE KEY-----".format("BEGIN", "Z" * 64, "END"), ["private_key"]),
+        (
+            f"-----BEGIN PRIVATE KEY-----\n{'Z' * 64}\n-----END PRIVATE KEY-----",
+            ["private_key"],
+        ),
         ("the secret of a good password is its length", []),
     ],
 )

@@ -23,7 +23,9 @@ quick = settings(deadline=None, database=None)
 
 
 def spelled(words):
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    found = [
+        words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)
+    ]
     return [found[start:end] for start, end in pairwise(words.bounds)]
 
 
@@ -99,7 +101,9 @@ def test_components_of_long_chains_and_hubs(spark, configure):
 def test_a_full_filter_still_passes_all_that_is_in_it(spark, monkeypatch):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 2000)
     members = frame(spark, "h bigint", [(value,) for value in hashes[:500].tolist()])
-    assert list(hash_filter.passing(hash_filter.build_filter(members, "h"), hashes)) == list(range(500))
+    assert list(
+        hash_filter.passing(hash_filter.build_filter(members, "h"), hashes)
+    ) == list(range(500))
     monkeypatch.setattr(hash_filter, "MAX_BITS", 1024)
     small = hash_filter.build_filter(members, "h")
     assert small.nbytes == 128 and set(range(500)) < set(hash_filter.passing(small, hashes))

@@ -26,7 +26,9 @@ def with_inserts(draw, inserts, n_words=60):
 def marked_corpus(n):
     draw = random.Random(n)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(100, 100 + n)]
-    return [(doc_id, with_inserts(draw, draw.sample(MARKERS, 2 * toxic))) for doc_id, toxic in labels], labels
+    return [
+        (doc_id, with_inserts(draw, draw.sample(MARKERS, 2 * toxic))) for doc_id, toxic in labels
+    ], labels
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,9 @@ def test_a_score_covers_the_whole_text_and_nothing_else(model):
 
 def test_the_sample_is_bounded_and_the_rest_is_still_judged(spark, as_if_large):
     docs, labels = marked_corpus(900)
-    df, known = documents(spark, docs), frame(spark, LABELS, labels[:700] + [(None, 1), (999, None)])
+    df, known = documents(spark, docs), frame(
+        spark, LABELS, labels[:700] + [(None, 1), (999, None)]
+    )
     small = toxicity.fit_toxicity(df, known, sample_rows=300, sample_bytes=100_000)
     sample = [dict(docs)[doc_id] for (doc_id,) in rows(small.sample_ids)]
     assert 100 < len(sample) <= 300 and sum(len(text.encode()) for text in sample) <= 100_000
@@ -80,7 +84,9 @@ def test_unusual_rows(spark, model, unusual):
 
 
 def test_wordless_examples_can_be_learned_from(spark):
-    docs, labels = documents(spark, [(1, None), (2, "?"), (3, "")]), [(1, 1), (2, 0), (3, 1), (3, 0)]
+    docs, labels = documents(
+        spark, [(1, None), (2, "?"), (3, "")]
+    ), [(1, 1), (2, 0), (3, 1), (3, 0)]
     scored = toxicity.score_toxicity(docs, frame(spark, LABELS, labels))
     assert scored.where("score BETWEEN 0 AND 1").count() == 3
 

@@ -47,13 +47,18 @@ def by_the_list(url):
 
 def judge(spark, urls, mined, listed=queries.URL_RULES):
     pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in urls]))
-    return url_filter.judge_urls(pages, frame(spark, "host string, path string, verdict string", listed), mined)
+    return url_filter.judge_urls(
+        pages, frame(spark, "host string, path string, verdict string", listed), mined
+    )
 
 
 def test_mined_rules_are_the_minimal_confident_and_frequent_ones(spark, as_if_large):
     draw = random.Random(1)
     paths = [frozenset(draw.sample("abcdefg", draw.randint(1, 5))) for _ in range(400)]
-    labelled = [(words, {"a", "b"} <= words or {"c", "d", "e"} <= words or draw.random() < 0.1) for words in paths]
+    labelled = [
+        (words, {"a", "b"} <= words or {"c", "d", "e"} <= words or draw.random() < 0.1)
+        for words in paths
+    ]
     seen, blocked = Counter(), Counter()
     for words, is_blocked in labelled:
         subsets = [frozenset(some) for size in range(1, 6) for some in combinations(words, size)]
