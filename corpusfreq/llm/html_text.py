@@ -3,7 +3,7 @@
 A node's density is its characters per tag, weighted down by how much of it is links. The article is
 the subtree whose children's densities have the largest sum. The least density on the path from
 there to the body is the threshold for the text beside that path, such as a lead or a second column.
-Elements that call themselves menus, adverts or comments count as links and are left out.
+Menus, adverts, comments and other furniture count as links and are left out.
 
 Extraction is a projection, and shuffles nothing.
 """
@@ -11,34 +11,17 @@ Extraction is a projection, and shuffles nothing.
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from corpusfreq.llm.frames import over_texts
+from corpusfreq.llm.html_furniture import find_furniture
 from corpusfreq.llm.html_tree import HEADINGS, PARAGRAPHS, Node, PageTree
 
 MAX_LINK_SHARE = 0.6
 MIN_COLUMN_SHARE = 0.2
-MIN_ARTICLE_CHARS = 500
-
-# Tags, and words in a class, id or role, by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad adbox ads adslot advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs
-    dialog disclaimer disqus foot footer gdpr masthead menu menubar modal nav navbar navi navigation
-    newsletter notice overlay pagination paywall popup promo rail recommended related replies reply
-    responses share sharing side sidebar sidenav signup social sponsor sponsored submenu subscribe
-    toolbar topbar topnav trending widget""".split()
-)
-
-# Class names that start like this describe a state or a topic, as in "has-sidebar".
-_MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
-_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 _RUNNING_TEXT = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _BOXES = frozenset({"div", "ol", "section", "table", "ul"})
 
@@ -59,7 +42,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space collapsed."""
     tree = PageTree(html)
-    page = _Densities(tree.nodes)
+    page = _Densities(tree)
     roots = page.article_roots()
     is_kept = [0 in roots]
     for node in tree.nodes[1:]:
@@ -88,32 +71,23 @@ def composite_density(
 class _Densities:
     """Per node number: what its subtree holds, its density, and the sum of its children's."""
 
-    def __init__(self, nodes: list[Node]) -> None:
-        self._nodes = nodes
-        self._chars = self._subtree_sums([node.chars for node in nodes])
-        self._headlines = self._subtree_sums([node.tag == "h1" for node in nodes])
-        mains = self._subtree_sums([node.tag == "main" for node in nodes])
-        self.is_furniture, in_link, in_article = [False], [False], [False]
-        for node in nodes[1:]:
-            number, parent = node.number, node.parent.number
-            in_link.append(in_link[parent] or node.tag == "a" and "href" in node.attributes)
-            in_article.append(in_article[parent] or node.tag in ("article", "main"))
-            holds_most = 2 * self._chars[number] > self._chars[0]
-            wraps_article = mains[number] or self._headlines[number] and holds_most
-            is_marked = not wraps_article and _is_marked_as_furniture(node, in_article[parent])
-            self.is_furniture.append(self.is_furniture[parent] or node.is_unseen or is_marked)
-
-        is_link = [link or furniture for link, furniture in zip(in_link, self.is_furniture)]
-        link_chars = self._subtree_sums([node.chars * is_link[node.number] for node in nodes])
-        link_tags = self._subtree_sums([node.tag == "a" for node in nodes])
-        self._prose = [chars - links for chars, links in zip(self._chars, link_chars)]
-        self._links = self._subtree_sums(
-            [node.chars * (in_link[node.number] > self.is_furniture[node.number]) for node in nodes]
-        )
-        tags = self._subtree_sums([node.tags for node in nodes])
-        counts = self._chars, tags, link_chars, link_tags
+    def __init__(self, tree: PageTree) -> None:
+        self._nodes = nodes = tree.nodes
+        self._chars, self._headlines = tree.chars, tree.headlines
+        self.is_furniture = find_furniture(tree)
+        in_link = tree.inherited([node.tag == "a" and "href" in node.attributes for node in nodes])
+        own = [node.chars * (not self.is_furniture[node.number]) for node in nodes]
+        self._links = tree.subtree_sums([chars * link for chars, link in zip(own, in_link)])
+        self._prose = tree.subtree_sums([chars * (not link) for chars, link in zip(own, in_link)])
+
+        link_chars = [chars - prose for chars, prose in zip(self._chars, self._prose)]
+        tags = tree.subtree_sums([node.tags for node in nodes])
+        link_tags = tree.subtree_sums([node.tag == "a" for node in nodes])
         page_link_share = link_chars[0] / max(self._chars[0], 1)
-        self._density = [composite_density(*of_node, page_link_share) for of_node in zip(*counts)]
+        self._density = [
+            composite_density(*counts, page_link_share)
+            for counts in zip(self._chars, tags, link_chars, link_tags)
+        ]
         self._density_sum = [0.0] * len(nodes)
         for node in nodes[1:]:
             if self._prose[node.number]:
@@ -126,73 +100,76 @@ class _Densities:
     def article_roots(self) -> set[int]:
         """The subtree with the largest density sum, and those beside its path that go with it."""
         scope = self._declared_content()
-        within = self._nodes[scope.number : scope.end]
-        containers = [node for node in within if self._nodes[node.block].tag not in PARAGRAPHS]
-        path = [max(containers, key=lambda node: self._density_sum[node.number])]
+        subtree = self._nodes[scope.number : scope.end]
+        within = [node for node in subtree if self._prose[node.number]]
+        if not within:
+            return set()
+        path = [self._densest(within)]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self._density[node.number] for node in path)
-        densest = next((node for node in path if node.tag == "article"), path[0])
+        articles = (node for node in path if node.tag == "article" and scope.holds(node))
+        densest = next(articles, path[0])
 
         headline = self._headline_before(densest, within)
         on_path = {node.parent: node for node in path[path.index(densest) : path.index(scope)]}
         roots = {densest.number, headline.number}
         for node in within:
             beside = on_path.get(node.parent)
-            if beside not in (None, node) and not self.is_mostly_links(node):
-                is_lead = headline.number < node.number < densest.number
-                least_column = MIN_COLUMN_SHARE * self._prose[beside.number]
-                is_column = "class" in node.attributes or self._prose[node.number] >= least_column
-                is_twin = is_column and _looks(node) == _looks(beside)
-                goes_on = beside is densest and node.tag in _RUNNING_TEXT
-                is_dense = self._density[node.number] >= threshold
-                is_prose = goes_on and (densest.tag in _RUNNING_TEXT or node.tag in HEADINGS)
-                if is_prose or is_dense and (is_lead or is_twin or goes_on):
+            if beside in (None, node) or self.is_mostly_links(node):
+                continue
+            is_lead = headline.number < node.number < densest.number
+            goes_on = beside is densest and node.tag in _RUNNING_TEXT
+            is_same_flow = goes_on and densest.tag in _RUNNING_TEXT
+            if is_same_flow or is_lead and node.tag in PARAGRAPHS:
+                roots.add(node.number)
+            elif self._density[node.number] >= threshold:
+                if is_lead or goes_on or self._is_column(node, beside):
                     roots.add(node.number)
         return roots
 
     def _declared_content(self) -> Node:
-        """Where to search: a headlined ``article`` or series of paragraphs, else ``main``."""
+        """Where to search: the largest headlined ``article``, else ``main``, else the body."""
         filled = [node for node in self._nodes if self._prose[node.number]]
-        articles = [
-            node for node in filled if node.tag == "article" and self._headlines[node.number]
-        ]
+        headlined = [node for node in filled if self._headlines[node.number]]
+        articles = [node for node in headlined if node.tag == "article"]
         mains = [node for node in filled if "main" in (node.tag, node.attributes.get("role"))]
-        paragraphs = Counter(node.parent for node in filled if node.tag == "p")
-        headed = [
-            node.parent for node in filled if node.tag == "h1" and paragraphs[node.parent] > 2
-        ]
-        headed = [node for node in headed if self._prose[node.number] >= MIN_ARTICLE_CHARS]
-        declared = articles or headed or mains or self._nodes[:1]
-        return max(declared, key=lambda node: self._prose[node.number])
+        return max(articles or mains or self._nodes[:1], key=lambda node: self._prose[node.number])
+
+    def _densest(self, within: list[Node]) -> Node:
+        """The container with the largest density sum.
+
+        Around a short article, the page's other boxes can add up to more than its paragraphs. So
+        the search narrows to any titled box in the winner that holds a good part of its text.
+        """
+        boxes = [node for node in within if self._nodes[node.block].tag not in PARAGRAPHS]
+        best = max(boxes, key=lambda node: self._density_sum[node.number])
+        inside = [node for node in within if node is not best and best.holds(node)]
+        own_text = (node for node in inside if node.parent is best and node.tag in _RUNNING_TEXT)
+        least = MIN_COLUMN_SHARE * self._prose[best.number]
+        if self._is_titled(best) or sum(self._prose[node.number] for node in own_text) >= least:
+            return best
+        sizable = (node for node in inside if self._prose[node.number] >= least)
+        titled = (node for node in sizable if node.tag == "article" or self._is_titled(node))
+        return max(titled, key=lambda node: self._density_sum[node.number], default=best)
+
+    def _is_titled(self, node: Node) -> bool:
+        return node.end > node.number + 1 and self._nodes[node.number + 1].tag in ("h1", "h2")
+
+    def _is_column(self, node: Node, beside: Node) -> bool:
+        """Whether a box goes on with the text of a sibling that looks the same."""
+        if node.looks != beside.looks:
+            return False
+        is_sizable = self._prose[node.number] >= MIN_COLUMN_SHARE * self._prose[beside.number]
+        is_plain = self._prose[node.number] == self._chars[node.number]
+        is_section = node.tag == "section" or self._is_titled(node) and self._is_titled(beside)
+        return "class" in node.attributes or is_section or is_sizable and is_plain
 
     def _headline_before(self, densest: Node, within: list[Node]) -> Node:
-        """The nearest ``h1`` above a subtree that has none, and otherwise the subtree itself."""
-        headlines = [
-            node
-            for node in within
-            if node.tag == "h1" and node.number < densest.end and self._prose[node.number]
-        ]
-        return headlines[-1] if headlines and not densest.holds(headlines[-1]) else densest
-
-    def _subtree_sums(self, values: list[int]) -> list[int]:
-        for node in self._nodes[:0:-1]:
-            values[node.parent.number] += values[node.number]
-        return values
-
-
-def _looks(node: Node) -> tuple[str, str | None]:
-    return node.tag, node.attributes.get("class")
-
-
-def _is_marked_as_furniture(node: Node, in_article: bool) -> bool:
-    if not node.attributes:
-        return node.tag in FURNITURE_TAGS or node.tag == "header" and not in_article
-    # The id of a heading is mostly a slug of its title, which may have any word.
-    keys = ("class", "role") if in_article and node.tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(node.attributes.get(key) or "" for key in keys).split()
-    names = " ".join(name for name in names if not name.startswith(_MODIFIERS))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if (node.tag == "header" or "header" in words) and not in_article:
-        return words.isdisjoint(_ARTICLE_WORDS)
-    return node.tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
+        """The ``h1`` or heading that stands above a subtree without one, else the subtree."""
+        earlier = [node for node in within if node.end <= densest.number]
+        if self._headlines[densest.number] or not earlier:
+            return densest
+        last = self._nodes[earlier[-1].block]
+        adjacent = last if last.tag in HEADINGS and last.parent.holds(densest) else densest
+        return next((node for node in reversed(earlier) if node.tag == "h1"), adjacent)

@@ -32,6 +32,7 @@ _ENDS_OPEN = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,10 +49,16 @@ class Node:
     parent: Node | None = None
     block: int = 0
     is_unseen: bool = False
+    is_implied: bool = False
+    ends_sentence: bool = False
     end: int = 0
     chars: int = 0
     tags: int = 0
 
+    @property
+    def looks(self) -> tuple[str, str | None]:
+        return self.tag, self.attributes.get("class")
+
     def holds(self, other: Node) -> bool:
         return self.number <= other.number < self.end
 
@@ -69,9 +76,23 @@ class PageTree(HTMLParser):
         self.pieces: list[tuple[Node | None, str]] = []
         self._current = self.nodes[0]
         self._open: Counter[str] = Counter()
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._close(self.nodes[0])
+        self.chars = self.subtree_sums([node.chars for node in self.nodes])
+        self.headlines = self.subtree_sums([node.tag == "h1" for node in self.nodes])
+
+    def subtree_sums(self, values: list[int]) -> list[int]:
+        """Add to each node's value those of all nodes below it."""
+        for node in self.nodes[:0:-1]:
+            values[node.parent.number] += values[node.number]
+        return values
+
+    def inherited(self, flags: list[bool]) -> list[bool]:
+        """Pass each node's flag on to all nodes below it."""
+        for node in self.nodes[1:]:
+            flags[node.number] = flags[node.number] or flags[node.parent.number]
+        return flags
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and not self._current.is_unseen:
@@ -99,11 +120,14 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._current.is_unseen:
             return
-        chars = len(data.strip())
-        if chars and self.nodes[self._current.block].tag not in PARAGRAPHS:
-            self._add("p", {})
-        self._current.chars += chars
-        self.pieces.append((self._current if chars else None, data))
+        text = data.strip()
+        if text:
+            if self.nodes[self._current.block].tag not in PARAGRAPHS:
+                self._add("p", {})
+                self._current.is_implied = True
+            self._current.chars += len(text)
+            self._current.ends_sentence = text[-1] in ".!?"
+        self.pieces.append((self._current if text else None, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take ``<![...>`` as a comment, as browsers do. The inherited method may raise on it."""

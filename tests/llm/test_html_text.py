@@ -11,6 +11,7 @@ from corpusfreq.llm.html_text import composite_density, extract_main_text, main_
 from corpusfreq.llm.tables import SCHEMAS
 from tests.helpers import frame, in_order, plan_of, records, rows
 from tests.llm.made_up import prose, with_clashing_columns
+from tests.llm.made_up_pages import STYLES, made_up_page
 
 DRAW = random.Random(1)
 ONE, TWO, THREE, REMARK = (prose(DRAW, size) for size in (50, 35, 60, 90))
@@ -47,6 +48,10 @@ LAYOUTS = {
         f"<form>Join us<input></form><div>{LINKS}</div><p>{TWO}<button>Share</button></article>"
     ),
     "all in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
+    "sections": (
+        f"<nav>{LINKS}</nav><div><section><h2>Title</h2><p>{ONE}</p></section><section>"
+        f"<h2>Short.</h2><p><a href=/>{TWO[:9]}</a>{TWO[9:]}</p></section></div>"
+    ),
     "two columns": (
         f"<nav>{LINKS}</nav><div><h1>Title</h1><div class=col><p>{ONE}</p><p>Short.</p></div>"
         f"<div class=col><p>{TWO}</p></div></div><div>{LINKS}</div>"
@@ -60,6 +65,13 @@ def test_the_article_comes_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- c -->{LAYOUTS[layout]}") == STORY
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_random_layouts(style):
+    draw = random.Random(style)
+    pages = [made_up_page(draw, style) for _ in range(200)]
+    assert sum(main_text(markup) == text for markup, text in pages) >= 0.98 * len(pages)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -73,8 +85,11 @@ def test_the_article_comes_whole_and_alone(layout):
         (f"<nav>{LINKS}</nav><footer>Bye</footer>", ""),
         ("</div><![bogus]><p>a</span></p></p>b", "a b"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"a&#{'9' * 5000};", "a\ufffd"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
+        (f"<p>{ONE}<ul>{'<li><a href=/>a</a> is what it is' * 2}", ONE + " a is what it is" * 2),
     ],
-    ids=["inline", "references", "slug", "plain", "no article", "broken", "deep"],
+    ids="inline references slug plain empty broken deep endless code glossary".split(),
 )
 def test_details_of_the_text(markup, text):
     assert main_text(markup) == text
