@@ -3,13 +3,18 @@
 As rows, the shingles of a corpus weigh many times the text, and joining counts back to them has
 the hottest keys there are. So the documents are dealt into shards of bounded size. A shard sends
 each distinct fingerprint once, packed into a binary block per bucket; the buckets add up, and
-return bare counts in the order they were asked. No id travels with a fingerprint, and one that is
-in every document costs one entry per shard. Shards and buckets both grow in number with the text.
+return bare counts in the order they were asked. No id travels with a fingerprint.
+
+There are as many buckets as shards. Beyond ``MAX_FAN_OUT`` of them, the blocks would get tiny and a
+fingerprint in every shard would swell its bucket. The questions then take several hops, each of
+which settles one digit of the bucket number and merges equal questions on the way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -24,9 +29,13 @@ from corpusfreq.session import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 ROW_BYTES = 64
+MAX_FAN_OUT = 5000
 
-_QUESTIONS = "bucket bigint, shard bigint, keys binary, counts binary"
-_ANSWERS = "bucket bigint, shard bigint, counts binary"
+_QUESTIONS = "node bigint, sender bigint, onward binary, keys binary, counts binary"
+_ANSWERS = "node bigint, sender bigint, counts binary"
+_QUESTION_SCHEMA = pa.schema(
+    {"node": "int64", "sender": "int64", "onward": "binary", "keys": "binary", "counts": "binary"}
+)
 
 
 class Fingerprints(NamedTuple):
@@ -42,6 +51,28 @@ class Fingerprints(NamedTuple):
     layout: Any
 
 
+class _Groups(NamedTuple):
+    """Equal entries brought together: group ``i`` is ``order[bounds[i]:bounds[i + 1]]``.
+
+    The groups are in the order of their values, so it does not matter how the rows have arrived.
+    """
+
+    order: np.ndarray
+    bounds: np.ndarray
+
+    def one_of_each(self, values: np.ndarray) -> np.ndarray:
+        return values[self.order[self.bounds[:-1]]]
+
+    def totals(self, counts: np.ndarray) -> np.ndarray:
+        sums = np.add.reduceat(counts[self.order], self.bounds[:-1], dtype=np.int64)
+        return np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
+
+    def hand_out(self, totals: np.ndarray) -> np.ndarray:
+        shares = np.empty(len(self.order), totals.dtype)
+        shares[self.order] = np.repeat(totals, np.diff(self.bounds))
+        return shares
+
+
 def map_with_corpus_counts(
     docs: DataFrame,
     fingerprint: Callable[[pa.Array], Fingerprints],
@@ -53,58 +84,99 @@ def map_with_corpus_counts(
     A shard has ``doc_id``, ``text_hash`` and ``text``. ``counts`` says for each of its fingerprints
     how often ``fingerprint`` gave that one over all of ``docs``, up to 2**32 - 1.
     """
-    questions, answers, output = map(arrow_schema, (_QUESTIONS, _ANSWERS, schema))
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
-    total_bytes = docs.agg(sum_or_zero(row_bytes)).first()[0]
-    tasks = shuffle_partitions(docs.sparkSession)
-    n_shards = max(tasks, total_bytes // SHARD_BYTES + 1)
+    needed = docs.agg(sum_or_zero(row_bytes)).first()[0] // SHARD_BYTES + 1
+    needed = max(needed, shuffle_partitions(docs.sparkSession))
+    hops = next(n for n in count(1) if MAX_FAN_OUT**n >= needed)
+    fan_out = math.ceil(needed ** (1 / hops))
+    n_shards, output = fan_out**hops, arrow_schema(schema)
+    top_place = n_shards // fan_out
 
     def ask(shard: pa.Table) -> pa.Table:
         found = fingerprint(contiguous(shard["text"]))
-        order, runs = _group(found.routes)
-        distinct = order[runs[:-1]]
-        buckets = (found.routes[distinct] >> 32) * n_shards >> 32
-        blocks = run_bounds(buckets)
-        columns = {
-            "bucket": buckets[blocks[:-1]],
-            "shard": pa.repeat(shard["shard"][0], len(blocks) - 1),
-            "keys": pack(found.keys[distinct], blocks),
-            "counts": pack(np.diff(runs).astype(np.uint32), blocks),
-        }
-        return pa.table(columns, questions)
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        counts, blocks = unpack(bucket["counts"], np.uint32)
-        keys, _ = unpack(bucket["keys"])
-        order, runs = _group(keys.view(f"u{len(keys) // len(counts)}"))
-        totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-        totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-        reply = pack(_hand_out(totals, order, runs), blocks)
-        return pa.table([bucket["bucket"], bucket["shard"], reply], schema=answers)
-
-    def receive(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        # The questions were in route order, which does not depend on the order of the rows.
+        groups = _group(found.routes)
+        buckets = (groups.one_of_each(found.routes) >> 32) * n_shards >> 32
+        entries = buckets, groups.one_of_each(found.keys), np.diff(groups.bounds)
+        return _questions(shard["node"][0].as_py(), top_place, fan_out, *entries)
+
+    def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
         found = fingerprint(contiguous(shard["text"]))
-        totals, _ = unpack(replies.sort_by("bucket")["counts"], np.uint32)
-        return pa.table(finish(shard, found, _hand_out(totals, *_group(found.routes))), output)
+        counts = _group(found.routes).hand_out(_answered_counts(answers))
+        return pa.table(finish(shard, found, counts), output)
 
     # A retried task gets the same partition, so this salt is stable, and it parts equal rows too.
     shard_of_row = F.pmod(F.xxhash64(*DOCUMENT_KEY, F.spark_partition_id()), n_shards)
-    keyed = docs.select(*document_key(), "text").withColumn("shard", shard_of_row)
-    shards = keyed.repartition(tasks, "shard")
-    asked = shards.toDF(*shards.columns).groupBy("shard").applyInArrow(ask, _QUESTIONS)
-    answered = asked.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, _ANSWERS)
-    paired = shards.groupBy("shard").cogroup(answered.groupBy("shard"))
-    return materialize_and_release(paired.applyInArrow(receive, schema))
+    shards = docs.select(*document_key(), "text").withColumn("node", shard_of_row)
+    return materialize_and_release(_round_trip(shards, ask, receive, schema, top_place, fan_out))
 
 
-def _group(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    return order, run_bounds(values[order])
-
+def _round_trip(
+    rows: DataFrame, ask: Callable, receive: Callable, schema: str, place: int, fan_out: int
+) -> DataFrame:
+    """Have each ``node`` of ``rows`` ask about the digit at ``place``, and receive the answers.
 
-def _hand_out(totals: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Give each of the values that :func:`_group` has grouped the total of its group."""
-    shares = np.empty(len(order), totals.dtype)
-    shares[order] = np.repeat(totals, np.diff(runs))
-    return shares
+    Both steps read the same shuffle of the rows.
+    """
+    tasks, next_place = shuffle_partitions(rows.sparkSession), place // fan_out
+
+    def pass_on(blocks: pa.Table) -> pa.Table:
+        groups, onward, keys, counts = _read_questions(blocks)
+        entries = groups.one_of_each(onward), groups.one_of_each(keys), groups.totals(counts)
+        return _questions(blocks["node"][0].as_py(), next_place, fan_out, *entries)
+
+    def pass_back(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(blocks, _read_questions(blocks)[0].hand_out(_answered_counts(answers)))
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        groups, *_, counts = _read_questions(blocks)
+        return _answers(blocks, groups.hand_out(groups.totals(counts)))
+
+    nodes = rows.repartition(tasks, "node")
+    asked = nodes.toDF(*nodes.columns).groupBy("node").applyInArrow(ask, _QUESTIONS)
+    if place > 1:
+        answered = _round_trip(asked, pass_on, pass_back, _ANSWERS, next_place, fan_out)
+    else:
+        answered = asked.repartition(tasks, "node").groupBy("node").applyInArrow(add_up, _ANSWERS)
+    return nodes.groupBy("node").cogroup(answered.groupBy("node")).applyInArrow(receive, schema)
+
+
+def _questions(
+    sender: int, place: int, fan_out: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """A block for each node that differs from ``sender`` at most in the digit at ``place``."""
+    digits, onward = np.divmod(buckets.astype(np.uint32), place)
+    bounds = run_bounds(digits)
+    columns = {
+        "node": sender + (digits[bounds[:-1]].astype(np.int64) - sender // place % fan_out) * place,
+        "sender": np.full(len(bounds) - 1, sender),
+        "onward": pack(onward, bounds) if place > 1 else pa.nulls(len(bounds) - 1, pa.binary()),
+        "keys": pack(keys, bounds),
+        "counts": pack(counts.astype(np.uint32), bounds),
+    }
+    return pa.table(columns, _QUESTION_SCHEMA)
+
+
+def _read_questions(blocks: pa.Table) -> tuple[_Groups, np.ndarray, np.ndarray, np.ndarray]:
+    """The groups of equal questions, and each one's remaining digits, key and count."""
+    onward, counts = (unpack(blocks[name], np.uint32)[0] for name in ("onward", "counts"))
+    key_bytes, _ = unpack(blocks["keys"])
+    keys = key_bytes.view(f"u{len(key_bytes) // len(counts)}")
+    if not len(onward):
+        return _group(keys), onward, keys, counts
+    order = np.lexsort([keys, onward])
+    bounds = np.union1d(run_bounds(keys[order]), run_bounds(onward[order]))
+    return _Groups(order, bounds), onward, keys, counts
+
+
+def _answers(questions: pa.Table, counts: np.ndarray) -> pa.Table:
+    blocks = pack(counts, unpack(questions["counts"], np.uint32)[1])
+    return pa.table({"node": questions["sender"], "sender": questions["node"], "counts": blocks})
+
+
+def _answered_counts(answers: pa.Table) -> np.ndarray:
+    return unpack(answers.sort_by("sender")["counts"], np.uint32)[0]
+
+
+def _group(values: np.ndarray) -> _Groups:
+    order = np.argsort(values)
+    return _Groups(order, run_bounds(values[order]))

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from corpusfreq.llm.arrays import merge_intervals
 from corpusfreq.llm.components import connected_components
 from corpusfreq.llm.frames import document_key, drop_documents, over_texts
 from corpusfreq.llm.words import folded_words, ngrams, spaced_words
-from tests.helpers import frame, rows
+from tests.helpers import executed_plans, frame, rows, shuffles_of
 from tests.llm.brute_force import WORD
 from tests.llm.made_up import documents, prose, with_clashing_columns
 
@@ -71,7 +72,9 @@ def test_intervals_merge_into_their_union(intervals):
     assert merged == [match.span() for match in re.finditer(b"x+", marks)]
 
 
-def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [3, 6, 100], ids=["three hops", "two hops", "one hop"])
+def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(corpus_counts, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(corpus_counts, "SHARD_BYTES", 1000)
     draw = random.Random(1)
     docs = [(n, prose(draw, 20)) for n in range(100)] + [(None, None), (0, "")]
@@ -83,9 +86,11 @@ def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch):
     def finish(shard, _, counts):
         return {"word": " ".join(shard["text"].drop_null().to_pylist()).split(), "cnt": counts}
 
-    found = corpus_counts.map_with_corpus_counts(
-        documents(spark, docs), fingerprint, finish, "word string, cnt bigint"
-    )
+    with executed_plans(spark) as plans:
+        found = corpus_counts.map_with_corpus_counts(
+            documents(spark, docs), fingerprint, finish, "word string, cnt bigint"
+        )
+    assert shuffles_of("text", plans) == 1
     counts = Counter(word for _, text in docs for word in (text or "").split())
     assert rows(found) == sorted((word, counts[word]) for word in counts.elements())
 
