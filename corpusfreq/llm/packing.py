@@ -97,13 +97,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     result does not depend on the partitioning.
     """
     columns = arrow_schema(_PIECES).names
-    pieces = materialize(pieces.select(*columns))
+    pieces = materialize(pieces.select(*columns, F.monotonically_increasing_id().alias("row_no")))
     is_full = F.col("length") == capacity
     n_open, longest = pieces.agg(F.count_if(~is_full), F.max("length")).first()
     if longest is not None and longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit a sequence of {capacity}")
     n_shards = n_open // SHARD_PIECES + 1
-    ranked = with_position(pieces, [F.desc("length"), *columns], name="rank")
+    ranked = with_position(pieces, [F.desc("length"), *columns, "row_no"], name="rank")
 
     def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("rank")

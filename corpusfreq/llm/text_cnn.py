@@ -24,7 +24,7 @@ TRAINED_DIMENSIONS = 6
 
 # A word must be in several more positive texts than chance explains to count as evidence.
 EVIDENCE_SCALE = 12.0
-PURITY = 0.995
+PURITY = 0.95
 
 BATCH_TEXTS = 32
 EPOCHS = 3
