@@ -33,10 +33,12 @@ def find_furniture(tree: PageTree) -> list[bool]:
     nodes = tree.nodes
     mains = tree.subtree_sums([node.tag == "main" for node in nodes])
     in_content = tree.inherited([node.tag in ("article", "main") for node in nodes])
+    start = next((node for node in nodes if node.tag in ("article", "h1", "h2")), nodes[0])
     comments, found = _unmarked_comments(tree), [False]
     for node in nodes[1:]:
         holds_most = 2 * tree.chars[node.number] > tree.chars[0]
-        wraps_article = mains[node.number] or tree.headlines[node.number] and holds_most
+        holds_start = tree.headlines[node.number] or node.holds(start)
+        wraps_article = mains[node.number] or holds_most and holds_start
         is_exempt = wraps_article or nodes[node.block].tag == "pre"
         is_marked = not is_exempt and _is_marked(node, in_content[node.number])
         found.append(node.is_unseen or is_marked or node in comments)

@@ -143,7 +143,7 @@ class _Densities:
         the search narrows to any titled box in the winner that holds a good part of its text.
         """
         boxes = [node for node in within if self._nodes[node.block].tag not in PARAGRAPHS]
-        best = max(boxes, key=lambda node: self._density_sum[node.number])
+        best = max(boxes, key=lambda node: self._density_sum[node.number], default=within[0])
         inside = [node for node in within if node is not best and best.holds(node)]
         own_text = (node for node in inside if node.parent is best and node.tag in _RUNNING_TEXT)
         least = MIN_COLUMN_SHARE * self._prose[best.number]

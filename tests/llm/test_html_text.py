@@ -48,6 +48,7 @@ LAYOUTS = {
         f"<form>Join us<input></form><div>{LINKS}</div><p>{TWO}<button>Share</button></article>"
     ),
     "all in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
+    "wrapper": f"<nav>{LINKS}</nav><div class=sidebar-left><div><h2>Title</h2>{BODY}</div></div>",
     "sections": (
         f"<nav>{LINKS}</nav><div><section><h2>Title</h2><p>{ONE}</p></section><section>"
         f"<h2>Short.</h2><p><a href=/>{TWO[:9]}</a>{TWO[9:]}</p></section></div>"
@@ -99,7 +100,8 @@ def test_details_of_the_text(markup, text):
 @given(
     st.lists(
         st.from_regex(
-            r"</?(p|a href=x|h1|li|td|div|body|main|article|svg|nav)/?>|[x<&]|<!", fullmatch=True
+            r"</?(p|p role=main|a href=x|h1|li|td|div|body|main|article|svg|nav)/?>|[x<&]|<!",
+            fullmatch=True,
         )
     )
 )
