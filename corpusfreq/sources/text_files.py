@@ -149,15 +149,16 @@ def _numbered_lines(
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A private copy of the session, whose scans cut files the same way for every action.
+    """A private session whose scans cut files the same way for every action.
 
     Otherwise the splits follow the settings and the number of cores at the time of the action.
     """
     fixed = spark.newSession()
-    inherited = fixed.conf.getAll
-    pinned = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (pinned | spark.conf.getAll).items() - inherited.items():
-        fixed.conf.set(key, value)
+    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for key, value in spark.conf.getAll.items():
+        # Settings that are not Spark's own are those of the file systems.
+        if key.startswith("spark.sql.files.") or not key.startswith("spark."):
+            fixed.conf.set(key, value)
     return fixed
 
 
