@@ -77,5 +77,5 @@ def _folder_of(group: Column) -> Column:
     value = group.cast("string")
     hint = F.left(F.regexp_replace(value, "[^A-Za-z0-9]+", "-"), F.lit(20))
     hashed = F.concat(hint, F.lit("_"), F.sha2(value, 256))
-    plain = F.when(value.rlike(r"\A[a-z0-9-]{1,60}\z"), value)
+    plain = F.when(value.rlike(r"\A[a-z0-9.-]{1,60}\z"), value)
     return F.coalesce(plain, hashed, F.lit("no_value"))
