@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,8 +15,19 @@ from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
+BATCH_BYTES = 6 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at a time, unless it has its own limit.
+
+    A batch is held several times over outside the JVM's heap, where nothing can spill.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -38,6 +49,7 @@ def over_texts(
         return pa.chunked_array(parts, kind).combine_chunks()
 
     apply.__name__ = function.__name__
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(valid_text(text))
 
 
@@ -53,6 +65,7 @@ def map_chunks(
                 yield pa.RecordBatch.from_pydict(function(batch[rows]), output)
 
     apply.__name__ = function.__name__
+    bound_batches(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 

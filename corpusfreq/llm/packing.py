@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.llm.arrays import chunks
-from corpusfreq.llm.frames import arrow_schema, valid_text
+from corpusfreq.llm.frames import arrow_schema, bound_batches, valid_text
 from corpusfreq.llm.token_ids import TokenEncoder
 from corpusfreq.operators.ordering import with_position
 from corpusfreq.scratch import materialize
@@ -84,6 +84,7 @@ def cut_pieces(
                 pieces = [row for doc_id in doc_ids for row in cut(doc_id, next(encoded))]
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(output)))
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     return texts.mapInArrow(tokenize, schema)
 

@@ -36,12 +36,13 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_rank = None
-        settings = json.loads(self._tokenizer.to_str())
-        if _is_plain_byte_level(settings) and _merges_by_rank(self._tokenizer, settings["model"]):
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._definition = tokenizer.to_str()
+        self._tokenizer = self._by_rank = None
+        settings = json.loads(self._definition)
+        if _is_plain_byte_level(settings) and _merges_by_rank(tokenizer, settings["model"]):
             added = {token["content"]: token["id"] for token in settings["added_tokens"]}
             ranks = _byte_vocabulary(settings["model"]["vocab"], added)
             self._by_rank = tiktoken.Encoding(
@@ -62,6 +63,8 @@ class TokenEncoder:
         return self._encode_by_word(texts)
 
     def _encode_whole(self, text: str) -> np.ndarray:
+        # Most tasks never get here, and are spared the memory of a second vocabulary.
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
