@@ -107,17 +107,18 @@ class TextCnn:
 
         Trained on the latter, the filters see evidence as strong as an unseen text would have it.
         """
-        counts = np.zeros((2, STATIC_SLOTS), np.float32)
-        for features, label in zip(examples, labels):
-            counts[label][_static_slots(features)] += 1
-        share = (counts[1].sum() + 1) / (counts.sum() + 2)
+        n_words = np.array([len(np.unique(features[:, 0])) for features in examples])
+        share = (n_words @ labels + 1) / (n_words.sum() + 2)
         weights = np.log([(1 - PURITY) / (1 - share), PURITY / share]).astype(np.float32)
-        log_ratio = weights @ counts
+        log_ratio = np.zeros(STATIC_SLOTS, np.float32)
+        for features, label in zip(examples, labels):
+            # A slot that a text names several times is still raised only once.
+            log_ratio[_static_slots(features)] += weights[label]
 
         def squash(values: np.ndarray) -> np.ndarray:
             return (255 * np.tanh(np.maximum(values, 0) / EVIDENCE_SCALE)).astype(np.uint8)
 
-        self.static = squash(log_ratio)
+        self.static[log_ratio > 0] = squash(log_ratio[log_ratio > 0])
         return [
             squash(np.minimum(*log_ratio[_static_slots(features)]) - weights[label])
             for features, label in zip(examples, labels)

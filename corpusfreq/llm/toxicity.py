@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import seeded_hash
-from corpusfreq.llm.arrays import chunks
+from corpusfreq.llm.arrays import CHUNK_BYTES
 from corpusfreq.llm.frames import document_key, drop_documents, over_texts, valid_text
 from corpusfreq.llm.text_cnn import TextCnn, word_features
 from corpusfreq.llm.words import ngrams
@@ -94,7 +94,7 @@ def fit_toxicity(
     if n_fitting < len(sizes):
         sample = sample.where(F.col("draw") < sizes[n_fitting][0])
 
-    examples, targets = _distinct_examples(sample.toArrow().sort_by("draw"))
+    examples, targets = _distinct_examples(sample.toArrow())
     network = TextCnn(seed).fit(examples, targets)
     if targets.any():
         # Undo the sample's preference for the rarer label.
@@ -128,10 +128,12 @@ def _label_per_id(labels: DataFrame) -> DataFrame:
 def _distinct_examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """Leave out near copies, or all the words of a much-copied text would look like its label."""
     examples, targets, seen = [], [], (set(), set())
-    for rows in chunks(sample["text"]):
-        features, bounds = word_features(sample["text"][rows])
+    order = np.argsort(sample["draw"].to_numpy())
+    for rows in np.array_split(order, sample.nbytes // CHUNK_BYTES + 1):
+        texts = pa.array([sample["text"][row].as_py() for row in rows], pa.string())
+        features, bounds = word_features(texts)
         phrases, phrase_bounds = ngrams(features[:, 0], bounds, 3, keep_short=True)
-        for row, label in enumerate(sample["toxic"][rows].to_pylist()):
+        for row, label in enumerate(sample["toxic"].take(rows).to_pylist()):
             own = np.sort(phrases[phrase_bounds[row] : phrase_bounds[row + 1]])
             sketch = set(np.unique(own[: 64 * _SKETCH_SIZE])[:_SKETCH_SIZE].tolist())
             if len(sketch & seen[label]) < _SKETCH_SIZE // 2:
