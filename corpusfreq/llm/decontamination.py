@@ -3,8 +3,10 @@
 1. The corpus is scanned for how common the benchmark's words are. An item's *seeds* are its word
    n-grams that are unlikely to turn up by chance, and that few other items have.
 2. A second scan cuts out the *passages* around anything that may be a seed. The rest of the corpus
-   is never shuffled.
-3. Distinct passages are joined to items on their seeds, and each pair gets a Smith-Waterman score.
+   is never shuffled. A text full of seeds, such as a dump of the benchmark, gives many overlapping
+   passages of bounded length.
+3. Distinct passages are joined to items on their seeds. Each item gets a Smith-Waterman score
+   against the words that an alignment through one of its seeds can reach.
 
 The benchmark may have any size: only Bloom filters of bounded size go to every task.
 """
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusfreq.llm.arrays import bounds_of, chunks, merge_intervals, ranges
+from corpusfreq.llm.arrays import bounds_of, chunks, owners, ranges
 from corpusfreq.llm.frames import DOCUMENT_KEY, document_key, drop_documents, map_chunks, valid_text
 from corpusfreq.llm.hash_filter import build_filter, passing
 from corpusfreq.llm.words import folded_words, ngrams
@@ -28,6 +30,9 @@ from corpusfreq.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# The most words of a text that one word of an item accounts for: its match and the gaps it pays for.
+REACH_PER_WORD = 1 + MATCH // -GAP
+
 SEED_WORDS = 3
 RARE_CHANCE = 1e-9
 MIN_SIMILARITY = 0.45
@@ -36,7 +41,10 @@ MIN_SIMILARITY = 0.45
 FEWEST_WORDS, ENOUGH_WORDS = 8, 13
 
 _ITEMS = "item_id bigint, item bigint, item_words array<bigint>, grams array<bigint>"
-_PASSAGES = "doc_id bigint, text_hash bigint, words array<bigint>, grams array<bigint>"
+_PASSAGES = (
+    "doc_id bigint, text_hash bigint, "
+    "words array<bigint>, grams array<bigint>, places array<bigint>"
+)
 
 
 def find_contamination(
@@ -84,14 +92,12 @@ def align_items(
     items = materialize(_hash_items(benchmark, seed_words))
     texts = docs.select(*document_key(), valid_text().alias("text"))
     seeds = materialize(_rare_seeds(items, texts, seed_words))
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    found = _seeded_passages(texts, build_filter(seeds, "gram"), seed_words, reach=2 * longest)
-    found = materialize(found.withColumn("passage", F.xxhash64("words")))
-
-    passages = materialize(found.select("passage", "words", "grams").dropDuplicates(["passage"]))
-    hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))
-    pairs = attach(hits, seeds, ["gram"]).select("passage", "item").distinct()
-    pairs = materialize(pairs.join(passages.drop("grams"), "passage"))
+    reach = seeds.agg(F.max("reach")).first()[0] or 0
+    found = _seeded_passages(texts, build_filter(seeds, "gram"), seed_words, reach)
+    found = materialize(found.withColumn("passage", F.xxhash64("words", "places")))
+
+    passages = materialize(found.drop(*DOCUMENT_KEY).dropDuplicates(["passage"]))
+    pairs = materialize(_seeded_pairs(passages, seeds))
     aligned = attach(pairs, items.drop("grams"), ["item"]).select(
         "passage",
         "item",
@@ -149,7 +155,7 @@ def _hash_items(benchmark: DataFrame, n: int) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """``(gram, item)`` for all rare n-grams, and for the rarer half of each item's in any case.
+    """``(gram, item, reach)`` for all rare n-grams, and in any case each item's rarer half.
 
     Rarity comes from the counts of single words. The n-gram's own count would not do: the more
     often an item had leaked, the less it would be looked for.
@@ -159,20 +165,23 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     n_words = counts.agg(F.sum("cnt")).first()[0] or 0
 
     grams = items.select("item", "item_words", F.posexplode("grams").alias("place", "gram")).select(
-        "item", "gram", F.slice("item_words", F.col("place") + 1, n).alias("words")
+        "item",
+        "gram",
+        (REACH_PER_WORD * F.size("item_words")).alias("reach"),
+        F.slice("item_words", F.col("place") + 1, n).alias("words"),
     )
     grams = materialize(grams.distinct())
     shared = attach(grams, grams.groupBy("gram").agg(F.count("*").alias("n_items")), ["gram"])
-    by_word = shared.select("item", "gram", "n_items", F.explode("words").alias("word"))
+    by_word = shared.select("item", "gram", "reach", "n_items", F.explode("words").alias("word"))
     log_frequency = F.log((F.coalesce("cnt", F.lit(0)) + 1) / (n_words + 1))
     chances = (
         attach(by_word, counts, ["word"], "left")
-        .groupBy("item", "gram", "n_items")
+        .groupBy("item", "gram", "reach", "n_items")
         .agg(F.round(F.sum(log_frequency) + n * F.log("n_items"), 6).alias("log_chance"))
     )
     place = F.percent_rank().over(Window.partitionBy("item").orderBy("n_items", "log_chance"))
     is_rare = (F.col("log_chance") <= math.log(RARE_CHANCE)) | (F.col("place") <= 0.5)
-    return chances.withColumn("place", place).where(is_rare).select("gram", "item")
+    return chances.withColumn("place", place).where(is_rare).select("gram", "item", "reach")
 
 
 def _count_words(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -197,7 +206,10 @@ def _count_words(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 
 def _seeded_passages(texts: DataFrame, seeds: np.ndarray, n: int, reach: int) -> DataFrame:
-    """The stretches within ``reach`` words of n-grams that pass the filter, with those n-grams."""
+    """The n-grams that pass the filter, with their ``places`` among the ``words`` within reach.
+
+    Those of one passage are at most ``reach`` apart, so it has at most three times that many words.
+    """
 
     def cut_passages(batch: pa.RecordBatch) -> dict:
         words = folded_words(batch["text"])
@@ -206,17 +218,37 @@ def _seeded_passages(texts: DataFrame, seeds: np.ndarray, n: int, reach: int) ->
         hits = passing(seeds, grams)
         rows = np.searchsorted(gram_bounds, hits, side="right") - 1
         places = hits - gram_bounds[rows] + bounds[rows]
-        # Adding the row number keeps the passages of neighbouring documents from touching.
-        starts, ends = merge_intervals(
-            np.maximum(places - reach, bounds[rows]) + rows,
-            np.minimum(places + n + reach, bounds[rows + 1]) + rows,
-        )
-        first_hits = np.searchsorted(places + rows, starts)
-        rows, sizes = rows[first_hits], ends - starts
+        # Moving the documents out of each other's reach keeps a passage within one of them.
+        hit_bounds = _stretches(places + rows * reach, reach)
+        firsts, lasts = hit_bounds[:-1], hit_bounds[1:] - 1
+        rows = rows[firsts]
+        starts = np.maximum(places[firsts] - reach, bounds[rows])
+        sizes = np.minimum(places[lasts] + reach, bounds[rows + 1]) - starts
         return {
             **{name: batch[name].take(rows) for name in DOCUMENT_KEY},
-            "words": _lists(hashes[ranges(starts - rows, sizes)], bounds_of(sizes)),
-            "grams": _lists(grams[hits], np.append(first_hits, len(hits))),
+            "words": _lists(hashes[ranges(starts, sizes)], bounds_of(sizes)),
+            "grams": _lists(grams[hits], hit_bounds),
+            "places": _lists(places - starts[owners(hit_bounds)], hit_bounds),
         }
 
     return map_chunks(texts, cut_passages, _PASSAGES)
+
+
+def _stretches(places: np.ndarray, width: int) -> np.ndarray:
+    """The bounds of groups of sorted ``places``, each within ``width`` of the group's first."""
+    bounds = [0]
+    while bounds[-1] < len(places):
+        bounds.append(places.searchsorted(places[bounds[-1]] + width, side="right"))
+    return np.array(bounds)
+
+
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``passage`` with each ``item`` seeded in it, and the ``words`` in the item's reach."""
+    hits = passages.select("passage", F.inline(F.arrays_zip("grams", "places")))
+    seeded = attach(hits.toDF("passage", "gram", "place"), seeds, ["gram"])
+    place, reach = F.col("place").cast("int"), F.col("reach")
+    pairs = seeded.groupBy("passage", "item").agg(
+        F.greatest(F.min(place - reach), F.lit(0)).alias("start"), F.max(place + reach).alias("end")
+    )
+    in_reach = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start"))
+    return pairs.join(passages, "passage").select("passage", "item", in_reach.alias("words"))

@@ -64,6 +64,31 @@ def test_an_item_is_found_however_often_it_leaked_and_a_template_is_no_leak(spar
     assert rows(kept.select("doc_id")) == [(n,) for n in range(0, 200, 2)]
 
 
+def test_a_dump_of_the_benchmark_is_aligned_in_short_stretches(spark, monkeypatch):
+    draw, align = random.Random(3), decontamination._align
+    items = [(n, prose(draw, 20)) for n in range(400)]
+
+    def align_short(item_words, words):
+        assert all(len(passage) <= 180 for passage in words)
+        return align(item_words, words)
+
+    monkeypatch.setattr(decontamination, "_align", align_short)
+    dump = documents(spark, [(1, " ".join(text for _, text in items))])
+    aligned = decontamination.align_items(dump, benchmark(spark, items))
+    assert rows(aligned.select("item_id", "similarity")) == [(n, 1.0) for n, _ in items]
+
+
+def test_a_padded_copy_is_aligned_to_its_end_from_a_seed_at_either_end(spark):
+    item = [f"w{n}" for n in range(60)]
+    padded = [f"{word} and" + " so" * (n % 2) for n, word in enumerate(item)]
+    texts = [" ".join(item[:3] + padded[3:]), " ".join(padded[:-3] + item[-3:])]
+    docs, table = documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))])
+    assert rows(decontamination.align_items(docs, table).select("doc_id", "similarity")) == [
+        (n, decontamination.smith_waterman(np.array(item), np.array(text.split())) / 120)
+        for n, text in enumerate(texts)
+    ]
+
+
 def test_unusual_rows(spark, unusual):
     leaked = [text for doc_id, text in unusual if doc_id == 2**62]
     items = [
