@@ -128,6 +128,16 @@ def test_the_field_adds_what_the_patterns_miss(tagger):
     assert base_spans(text) == []
 
 
+def test_examples_come_from_a_bounded_draw_and_all_documents_are_tagged(spark):
+    docs = documents(spark, [(n, f"write to user{n}@example.org") for n in range(2000)])
+    examples = pii.pattern_examples(docs, sample_documents=100)
+    drawn = rows(examples.select("text"))
+    assert 60 < len(drawn) < 140
+    assert rows(pii.pattern_examples(docs.repartition(3), 100).select("text")) == drawn
+    masked = pii.redact_pii(docs, pii.fit_tagger(examples))
+    assert rows(masked.select("text")) == [("write to <EMAIL>",)] * 2000
+
+
 def test_unusual_rows(spark, unusual):
     docs = [(doc_id, text and f"{text} me@example.org") for doc_id, text in unusual]
     given_docs = with_clashing_columns(documents(spark, docs))
