@@ -165,7 +165,11 @@ def _matches(urls: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each ``url`` with each ``listed`` rule that fits, as a struct that orders by precedence."""
+    """Each ``url`` with each ``listed`` rule that fits, as a struct that orders by precedence.
+
+    A path is cut at each length that its domain's rules have, and those prefixes are looked up. So
+    the URLs of a large host never meet the rules for other paths of that host.
+    """
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
     rules = listed.dropna(subset=["host", "verdict"]).select(
         domain.alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
@@ -173,8 +177,14 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     rules = materialize(rules)
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
-    candidates = attach(urls.withColumn("domain", F.explode(domains)), rules, ["domain"])
+    by_domain = urls.withColumn("domain", F.explode(F.array_distinct(domains)))
+    cuts = rules.select("domain", F.length("prefix").alias("cut")).distinct()
+    prefixes = (
+        attach(by_domain, cuts, ["domain"])
+        .where(F.col("cut") <= F.length("path"))
+        .select("url", "domain", F.left("path", "cut").alias("prefix"))
+    )
     rule = F.concat("domain", "prefix")
     lengths = F.length(rule).alias("length"), F.length("domain").alias("depth")
     precedence = F.struct(*lengths, "verdict", rule.alias("rule")).alias("listed")
-    return candidates.where(F.startswith("path", "prefix")).select("url", precedence)
+    return attach(prefixes, rules, ["domain", "prefix"]).select("url", precedence)

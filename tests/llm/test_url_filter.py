@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from corpusfreq.llm import queries, url_filter
-from tests.helpers import frame, in_order, records, rows
+from tests.helpers import executed_plans, frame, in_order, records, rows
 from tests.llm.brute_force import ASCII_LOWER
 from tests.llm.made_up import with_clashing_columns
 
@@ -109,3 +109,16 @@ def test_the_query_follows_the_list_and_then_the_mined_rules(spark, medium_dir):
         assert verdict == (listed or ("block" if mined_rule else "allow"))
         assert not mined_rule or any(word in host for word in url_filter.ABUSE_WORDS)
     assert any(row[5] for row in found)
+
+
+def test_many_rules_of_one_host_are_looked_up_by_their_path(spark, as_if_large):
+    listed = [("big.example", f"/é{n}/", "block") for n in range(0, 600, 2)]
+    listed += [("big.example", f"/é{n}/open", "allow") for n in range(0, 600, 6)]
+    listed += [("example", None, "allow")]
+    urls = [f"http://www.big.example/é{n}/open" for n in range(600)]
+    mined = url_filter.mine_rules(frame(spark, LABELS, []))
+    with executed_plans(spark) as plans:
+        found = dict(rows(judge(spark, urls, mined, listed).select("url", "rule")))
+    rules = [host + (path or "") for host, path, _ in listed]
+    assert found == {url: max((rule for rule in rules if rule in url), key=len) for url in urls}
+    assert any(re.search(r"Left keys .*\bprefix#", plan) for plan in plans)
