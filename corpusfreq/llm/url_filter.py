@@ -3,16 +3,20 @@
 FP-growth finds the token combinations that are frequent among blocked URLs. Those that are also
 confident, measured on all labelled URLs, become rules. Both kinds of rule are matched by an
 equi-join to an index, so no URL is compared with every rule, and the lists may have any length.
+
+FP-growth would list all ``2**n`` combinations of a much-used template with ``n`` tokens. The rules
+in such long URLs are grown a token at a time instead, skipping the steps that cannot lead to one.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corpusfreq.operators.joins import attach
@@ -68,25 +72,27 @@ def mine_rules(
 
     Null labels are ignored and repeated rows count once. A rule's ``support`` is the number of
     blocked URLs with all its tokens: at least ``MIN_URLS``, and ``min_support`` of the blocked
-    ones. A rule that only adds tokens to another is pruned. As a URL of ``n`` tokens has ``2**n``
-    combinations, each proposes those of its ``mined_tokens`` most telling ones.
+    ones. A rule that only adds tokens to another is pruned. A URL with over ``mined_tokens``
+    frequent tokens counts as long; that changes the work, but not the rules.
     """
     known = labels.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     urls = materialize(known.select(url_tokens(F.col("url")).alias("url_tokens"), "blocked"))
     n_blocked = urls.where("blocked").count()
     least = max(MIN_URLS, math.ceil(min_support * n_blocked))
-    blocked_and_share = (
-        F.count_if("blocked").alias("support"),
-        F.avg(F.col("blocked").cast("int")).alias("confidence"),
-    )
 
     by_token = urls.select(F.explode("url_tokens").alias("token"), "blocked").groupBy("token")
-    tokens = by_token.agg(F.count("*").alias("n_urls"), *blocked_and_share)
-    tokens = materialize(tokens.where(F.col("support") >= least))
-    proposed = _frequent_combinations(urls.where("blocked"), tokens, least, mined_tokens)
+    tokens = materialize(_measure(by_token).where(F.col("support") >= least))
+    baskets = _baskets(urls.where("blocked"), tokens)
+    is_long = F.size("items") > mined_tokens
+    in_long = baskets.where(is_long).select(F.explode("items").alias("token")).distinct()
+    proposed = reduce(
+        DataFrame.union,
+        _grown_combinations(urls, tokens.join(in_long, "token"), least, min_confidence),
+        _frequent_combinations(baskets.where(~is_long), least),
+    )
     proposed = materialize(_index(proposed, tokens))
 
-    measured = _matches(urls, proposed).groupBy("tokens", "token").agg(*blocked_and_share)
+    measured = _measure(_matches(urls, proposed).groupBy("tokens", "token")).drop("n_urls")
     rules = materialize(measured.where(F.col("confidence") >= min_confidence))
     extending = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules)
     redundant = extending.where(F.size("url_tokens") > F.size("tokens")).select("url_tokens")
@@ -135,23 +141,51 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _frequent_combinations(
-    blocked: DataFrame, tokens: DataFrame, least: int, mined_tokens: int
-) -> DataFrame:
+def _measure(urls: GroupedData) -> DataFrame:
+    return urls.agg(
+        F.count("*").alias("n_urls"),
+        F.count_if("blocked").alias("support"),
+        F.avg(F.col("blocked").cast("int")).alias("confidence"),
+    )
+
+
+def _baskets(blocked: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per URL, as ``items``, all the frequent ``tokens`` that it has."""
     numbered = materialize(blocked.withColumn("url_no", F.monotonically_increasing_id()))
     by_token = numbered.select("url_no", F.explode("url_tokens").alias("token"))
-    telling_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    baskets = materialize(
-        attach(by_token, tokens, ["token"])
-        .groupBy("url_no")
-        .agg(F.slice(telling_first["token"], 1, mined_tokens).alias("items"))
-    )
+    by_url = attach(by_token, tokens, ["token"], "semi").groupBy("url_no")
+    return materialize(by_url.agg(F.collect_list("token").alias("items")))
+
+
+def _frequent_combinations(baskets: DataFrame, least: int) -> DataFrame:
     # Half a URL of leeway keeps rounding from raising the count that FP-growth asks for.
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
     frequent = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     return materialize(frequent.select(F.sort_array("items").alias("tokens")))
 
 
+def _grown_combinations(
+    urls: DataFrame, tokens: DataFrame, least: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Per length, confident combinations; among them is every rule made of the given ``tokens``.
+
+    A confident combination grows no further. Nor does one whose last token shut out no allowed
+    URL, since whatever followed from it would be as confident without that token.
+    """
+    n_allowed = F.col("n_urls") - F.col("support")
+    is_confident = F.col("confidence") >= min_confidence
+    level = materialize(tokens.withColumn("tokens", F.array("token")))
+    while level.count():
+        yield level.where(is_confident).select("tokens")
+        stems = level.where(~is_confident).select("tokens", "token", n_allowed.alias("before"))
+        steps = _matches(urls, stems).withColumn("next", F.explode("url_tokens"))
+        longer = steps.where(F.col("next") > F.array_max("tokens")).groupBy(
+            F.array_append("tokens", F.col("next")).alias("tokens"), "token", "before"
+        )
+        is_promising = (F.col("support") >= least) & (n_allowed < F.col("before"))
+        level = materialize(_measure(longer).where(is_promising))
+
+
 def _index(combinations: DataFrame, tokens: DataFrame) -> DataFrame:
     """File each combination under its rarest ``token``, which is the inverted index."""
     each = attach(combinations.withColumn("token", F.explode("tokens")), tokens, ["token"])

@@ -11,6 +11,7 @@ from tests.llm.brute_force import ASCII_LOWER
 from tests.llm.made_up import with_clashing_columns
 
 LABELS = "url string, blocked boolean"
+LONG_PATH = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
 
 ODD_URLS = [
     None,
@@ -52,7 +53,8 @@ def judge(spark, urls, mined, listed=queries.URL_RULES):
     )
 
 
-def test_mined_rules_are_the_minimal_confident_and_frequent_ones(spark, as_if_large):
+@pytest.mark.parametrize("mined_tokens", [8, 3], ids=["short_urls", "also_long_urls"])
+def test_mined_rules_are_the_minimal_confident_and_frequent_ones(spark, as_if_large, mined_tokens):
     draw = random.Random(1)
     paths = [frozenset(draw.sample("abcdefg", draw.randint(1, 5))) for _ in range(400)]
     labelled = [
@@ -73,7 +75,8 @@ def test_mined_rules_are_the_minimal_confident_and_frequent_ones(spark, as_if_la
     ]
     labels = [(f"http://{n}/{'-'.join(words)}", label) for n, (words, label) in enumerate(labelled)]
     odd_labels = [*labels[:50], (None, True), ("http://0/f", None)]
-    mined = url_filter.mine_rules(frame(spark, LABELS, labels + odd_labels), 0.05, 0.9)
+    known = frame(spark, LABELS, labels + odd_labels)
+    mined = url_filter.mine_rules(known, 0.05, 0.9, mined_tokens)
     assert rows(mined.select("tokens", "support", "confidence")) == sorted(expected)
     assert len(expected) >= 2
 
@@ -87,9 +90,16 @@ def test_mined_rules_are_the_minimal_confident_and_frequent_ones(spark, as_if_la
 
 
 def test_a_long_blocked_url_does_not_blow_up_the_mining(spark):
-    path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    labels = frame(spark, LABELS, [(f"http://{n}/{path}", True) for n in range(5)])
-    assert url_filter.mine_rules(labels).count() == url_filter.MINED_TOKENS
+    labels = frame(spark, LABELS, [(f"http://{n}/{LONG_PATH}", True) for n in range(5)])
+    assert url_filter.mine_rules(labels).count() == 64
+
+
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
+    labelled = [(f"{LONG_PATH}/x/y", True), (f"{LONG_PATH}/x", False), (f"{LONG_PATH}/y", False)]
+    labelled += [("x", False), ("y", False)] * 4
+    labels = [(f"http://{n}/{path}", label) for n, (path, label) in enumerate(labelled * 5)]
+    mined = url_filter.mine_rules(frame(spark, LABELS, labels))
+    assert rows(mined.select("tokens", "support")) == [(["path:x", "path:y"], 5)]
 
 
 @pytest.mark.parametrize("urls", [ODD_URLS, []], ids=["odd", "empty"])
