@@ -3,11 +3,15 @@
 Both channels are hashed word embeddings. Max pooling lets the gradient reach one window per filter,
 so a rare telling word in a long text would hardly ever be found from a random start. The static
 channel therefore gives each word, and its stem, the evidence of the labelled texts that hold it.
+
+Each filter keeps its ``PEAKS`` highest responses (k-max pooling; Kalchbrenner et al., 2014). From
+the highest alone, a text with one ambiguous word could not be told from a text with several.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from corpusfreq.llm.words import folded_words
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
+PEAKS = 3
 STEM_BYTES = 6
 STATIC_SLOTS = 1 << 22
 TRAINED_SLOTS = 1 << 16
@@ -56,11 +61,11 @@ class TextCnn:
         self.trained = self._noise(0.05, TRAINED_SLOTS, TRAINED_DIMENSIONS)
         self.filters = self._noise(0.2, _REACH, dimensions, len(widths)) * self._mask
         self.filter_bias = np.zeros(len(widths), np.float32)
-        self.output = self._noise(0.2, len(widths))
+        self.output = self._noise(0.2, len(widths), PEAKS) / PEAKS
         self.output_bias = np.full(1, -4, np.float32)
         # The first filter starts as a plain detector of evidence.
         self.filters[0, :, 0] = [1.5] * _STATIC_DIMENSIONS + [0] * TRAINED_DIMENSIONS
-        self.output[0] = 2.5
+        self.output[0] = [2.5] + [0] * (PEAKS - 1)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. One without words gets the output bias."""
@@ -68,14 +73,14 @@ class TextCnn:
         evidence = np.minimum(*self.static[_static_slots(features)]) / np.float32(255)
         inputs, _, bounds = self._embed(evidence, features[:, 0], bounds)
         text_of_window = owners(bounds)
-        pooled = np.zeros((len(texts), len(self.output)), np.float32)
+        pooled = np.zeros((len(texts), *self.output.shape), np.float32)
         for start in range(0, bounds[-1], _WINDOWS_AT_ONCE):
             rows = text_of_window[start : start + _WINDOWS_AT_ONCE]
-            firsts = run_bounds(rows)[:-1]
             responses = self._convolve(inputs[start : start + len(rows) + _REACH - 1])
-            peaks = np.maximum.reduceat(responses, firsts, axis=1).T
-            pooled[rows[firsts]] = np.maximum(pooled[rows[firsts]], peaks)
-        return self._probability(pooled).astype(np.float64)
+            for first, end in pairwise(run_bounds(rows).tolist()):
+                so_far = np.hstack([pooled[rows[first]], responses[:, first:end]])
+                pooled[rows[first]] = np.partition(so_far, -PEAKS)[:, -PEAKS:]
+        return self._probability(np.sort(pooled)[..., ::-1]).astype(np.float64)
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> TextCnn:
         """Train on the :func:`word_features` of texts: Adam for the filters, SGD for the words."""
@@ -112,15 +117,15 @@ class TextCnn:
         weights = np.log([(1 - PURITY) / (1 - share), PURITY / share]).astype(np.float32)
         log_ratio = np.zeros(STATIC_SLOTS, np.float32)
         for features, label in zip(examples, labels):
-            # A slot that a text names several times is still raised only once.
-            log_ratio[_static_slots(features)] += weights[label]
+            # A slot that a text names several times gets that text's votes only once.
+            log_ratio[_static_slots(features)] += weights[label] * _votes(features)
 
         def squash(values: np.ndarray) -> np.ndarray:
             return (255 * np.tanh(np.maximum(values, 0) / EVIDENCE_SCALE)).astype(np.uint8)
 
         self.static[log_ratio > 0] = squash(log_ratio[log_ratio > 0])
         return [
-            squash(np.minimum(*log_ratio[_static_slots(features)]) - weights[label])
+            squash(np.minimum(*log_ratio[_static_slots(features)]) - weights[label] * _votes(features))
             for features, label in zip(examples, labels)
         ]
 
@@ -129,22 +134,26 @@ class TextCnn:
     ) -> list[np.ndarray]:
         """Update the embeddings on a batch, and give the log-loss gradients of the other layers."""
         inputs, slots, bounds = self._embed(evidence, words, bounds)
-        responses = self._convolve(inputs)
-        winners = np.zeros((len(labels), len(self.output)), np.int64)
+        responses, each_filter = self._convolve(inputs), np.arange(len(self.output))
+        winners = np.zeros((len(labels), *self.output.shape), np.int64)
         pooled = np.zeros(winners.shape, np.float32)
         for text in np.flatnonzero(np.diff(bounds)):
             own = responses[:, bounds[text] : bounds[text + 1]]
-            winners[text] = bounds[text] + own.argmax(axis=1)
-            pooled[text] = own.max(axis=1, initial=0)
+            for peak in range(PEAKS):
+                best = own.argmax(axis=1)
+                winners[text, :, peak] = bounds[text] + best
+                pooled[text, :, peak] = np.maximum(own[each_filter, best], 0)
+                own[each_filter, best] = 0
 
         error = self._probability(pooled) - labels
-        pull = error[:, None] * self.output * (pooled > 0)
-        windows = np.minimum(winners + np.arange(_REACH)[:, None, None], len(inputs) - 1)
-        word_pull = np.einsum("tf,pdf->ptfd", pull, self.filters[:, _STATIC_DIMENSIONS:])
+        pull = error[:, None, None] * self.output * (pooled > 0)
+        windows = np.minimum(np.add.outer(np.arange(_REACH), winners), len(inputs) - 1)
+        word_pull = np.einsum("tfk,pdf->ptfkd", pull, self.filters[:, _STATIC_DIMENSIONS:])
         is_word = slots[windows] >= 0
         np.subtract.at(self.trained, slots[windows][is_word], EMBEDDING_RATE * word_pull[is_word])
-        filter_pull = np.einsum("tf,ptfd->pdf", pull, inputs[windows]) * self._mask
-        return [filter_pull, pull.sum(axis=0), error @ pooled, error.sum(keepdims=True)]
+        filter_pull = np.einsum("tfk,ptfkd->pdf", pull, inputs[windows]) * self._mask
+        output_pull = np.tensordot(error, pooled, 1)
+        return [filter_pull, pull.sum(axis=(0, 2)), output_pull, error.sum(keepdims=True)]
 
     def _embed(self, evidence: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple:
         """The vectors, trained slots and window bounds of texts, with zeros between the texts."""
@@ -166,12 +175,21 @@ class TextCnn:
         return sum(shifted, self.filter_bias[:, None])
 
     def _probability(self, pooled: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh((pooled @ self.output + self.output_bias) / 2)
+        return 0.5 + 0.5 * np.tanh((np.tensordot(pooled, self.output) + self.output_bias) / 2)
 
     def _noise(self, scale: float, *shape: int) -> np.ndarray:
         return self._random.normal(0, scale, shape).astype(np.float32)
 
 
+def _votes(features: np.ndarray) -> np.ndarray:
+    """How often a text counts for each feature: once for a word, and for a stem once per form."""
+    _, forms = np.unique(features[:, 0], return_index=True)
+    _, stems = np.unique(features[:, 1], return_inverse=True)
+    votes = np.ones(features.shape, np.float32)
+    votes[:, 1] = np.bincount(stems[forms])[stems]
+    return votes
+
+
 def _static_slots(features: np.ndarray) -> np.ndarray:
     """Two slots per hash. The lesser evidence counts, so one collision incriminates no word."""
     return (np.stack([features >> 16, features >> 40]) & (STATIC_SLOTS - 1)).view(np.int64)

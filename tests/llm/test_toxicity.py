@@ -45,6 +45,17 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless():
     assert np.mean((network.score(pa.array(texts[1000:])) >= 0.5) == labels[1000:]) > 0.95
 
 
+def test_several_ambiguous_words_weigh_more_than_one_however_far_apart():
+    draw, labels = random.Random(4), np.arange(600) % 2
+    counts = [3 if label else n % 3 == 0 for n, label in enumerate(labels)]
+    texts = [with_inserts(draw, draw.sample(MARKERS, count)) for count in counts]
+    features, bounds = word_features(pa.array(texts[:400]))
+    network = TextCnn().fit(np.split(features, bounds[1:-1]), labels[:400])
+    assert np.mean((network.score(pa.array(texts[400:])) >= 0.5) == labels[400:]) > 0.97
+    far_apart = " ".join(with_inserts(draw, [marker], 20_000) for marker in MARKERS[:3])
+    assert network.score(pa.array([far_apart]))[0] >= 0.5
+
+
 def test_a_score_covers_the_whole_text_and_nothing_else(model):
     long = prose(random.Random(2), 50_000)
     texts = [long, "", f"{long} {MARKERS[0].upper()}!", "---", "tiny", MARKERS[1]]
