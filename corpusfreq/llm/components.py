@@ -1,29 +1,83 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Each of these steps shuffles all edges. So tasks first replace bounded lots of neighbouring edges by
+stars (Lattanzi et al., 2011), which leaves the steps only what reaches across lots.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
 
+NEIGHBOURHOOD_BITS = 14
+LOT_EDGES = 1 << 19
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``(node, other)`` to ``(node, root)``, the smallest node reachable.
 
     Roots themselves are left out. The steps repeat until the graph is a forest of stars; they never
-    add to the number of edges, and each is a partial aggregate and a join with salted hubs.
+    add to the number of edges, and each is a partial aggregate and a join with salted hubs. It
+    takes the fewest steps if linked nodes tend to have close numbers.
     """
     downward = edges.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    edges = materialize(downward.distinct())
+    edges = _contract_neighbourhoods(downward, LOT_EDGES)
     while not _is_star_forest(edges):
         edges = _small_star(_large_star(edges))
     return edges.withColumnRenamed("other", "root")
 
 
+def _contract_neighbourhoods(edges: DataFrame, lot_edges: int) -> DataFrame:
+    """Bring together the edges between two ranges of nodes, and turn each lot of them into stars.
+
+    A hub's edges are parted by their other ends. Any cut into lots keeps the components.
+    """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _lots(batches, lot_edges):
+            nodes, ends = np.unique(lot, return_inverse=True)
+            roots = nodes[smallest_reachable(len(nodes), ends.reshape(lot.shape))]
+            yield pa.record_batch({"node": nodes, "other": roots}).filter(nodes != roots)
+
+    ranges = [F.shiftright(end, NEIGHBOURHOOD_BITS) for end in edges.columns]
+    together = edges.repartition(*ranges).sortWithinPartitions(*ranges)
+    return materialize(together.mapInArrow(contract, "node bigint, other bigint"))
+
+
+def _lots(batches: Iterable[pa.RecordBatch], lot_edges: int) -> Iterator[np.ndarray]:
+    """The two ends of the edges, in arrays that close once they have ``lot_edges`` columns."""
+    parts, n_edges = [], 0
+    for batch in batches:
+        parts.append([end.to_numpy() for end in batch.columns])
+        n_edges += len(batch)
+        if n_edges >= lot_edges:
+            yield np.hstack(parts)
+            parts, n_edges = [], 0
+    if n_edges:
+        yield np.hstack(parts)
+
+
+def smallest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The root of each node below ``n_nodes``, given a column of ``ends`` per edge."""
+    roots = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's smallest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))

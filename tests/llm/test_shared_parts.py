@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corpusfreq.llm import corpus_counts, hash_filter
+from corpusfreq.llm import components, corpus_counts, hash_filter
 from corpusfreq.llm.arrays import merge_intervals
 from corpusfreq.llm.components import connected_components
 from corpusfreq.llm.frames import document_key, drop_documents, over_texts
@@ -95,8 +95,21 @@ def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, f
     assert rows(found) == sorted((word, counts[word]) for word in counts.elements())
 
 
-def test_components_of_long_chains_and_hubs(spark, configure):
+@quick
+@given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
+def test_a_lot_of_edges_leads_each_node_to_its_smallest(edges):
+    roots = list(range(20))
+    for edge in edges:
+        low, high = sorted(roots[end] for end in edge)
+        roots = [low if root == high else root for root in roots]
+    assert list(components.smallest_reachable(20, np.array(edges, int).T)) == roots
+
+
+@pytest.mark.parametrize("lot_edges", [1, 7, 1000])
+def test_components_of_long_chains_and_hubs(spark, configure, monkeypatch, lot_edges):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    monkeypatch.setattr(components, "LOT_EDGES", lot_edges)
     chain = random.Random(2).sample(range(24), 24)
     edges = [*pairwise(chain), *((400, leaf) for leaf in range(100, 400)), (999, 999), (150, 400)]
     found = rows(connected_components(frame(spark, "node bigint, other bigint", edges)))
