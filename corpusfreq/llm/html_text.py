@@ -3,7 +3,9 @@
 A node's density is its characters per tag, weighted down by how much of it is links. The article is
 the subtree whose children's densities have the largest sum. The least density on the path from
 there to the body is the threshold for the text beside that path, such as a lead or a second column.
-Menus, adverts, comments and other furniture count as links and are left out.
+The box that the headline opens is kept whole, short lines included. Menus, adverts, comments and
+other furniture count as links and are left out. The search covers the whole body, since pages put
+``article`` and ``main`` around teasers and single parts too.
 
 Extraction is a projection, and shuffles nothing.
 """
@@ -79,6 +81,9 @@ class _Densities:
         own = [node.chars * (not self.is_furniture[node.number]) for node in nodes]
         self._links = tree.subtree_sums([chars * link for chars, link in zip(own, in_link)])
         self._prose = tree.subtree_sums([chars * (not link) for chars, link in zip(own, in_link)])
+        self._link_lines = tree.subtree_sums(
+            [node.tag in PARAGRAPHS and self.is_mostly_links(node) for node in nodes]
+        )
 
         link_chars = [chars - prose for chars, prose in zip(self._chars, self._prose)]
         tags = tree.subtree_sums([node.tags for node in nodes])
@@ -99,48 +104,39 @@ class _Densities:
 
     def article_roots(self) -> set[int]:
         """The subtree with the largest density sum, and those beside its path that go with it."""
-        scope = self._declared_content()
-        subtree = self._nodes[scope.number : scope.end]
-        within = [node for node in subtree if self._prose[node.number]]
+        within = [node for node in self._nodes if self._prose[node.number]]
         if not within:
             return set()
-        path = [self._densest(within)]
+        densest = self._densest(within)
+        path = [densest]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self._density[node.number] for node in path)
-        articles = (node for node in path if node.tag == "article" and scope.holds(node))
-        densest = next(articles, path[0])
 
         headline = self._headline_before(densest, within)
-        on_path = {node.parent: node for node in path[path.index(densest) : path.index(scope)]}
+        on_path = {node.parent: node for node in path[:-1]}
         roots = {densest.number, headline.number}
         for node in within:
             beside = on_path.get(node.parent)
             if beside in (None, node) or self.is_mostly_links(node):
                 continue
-            is_lead = headline.number < node.number < densest.number
+            is_lead = headline.number < node.end <= densest.number
             goes_on = beside is densest and node.tag in _RUNNING_TEXT
             is_same_flow = goes_on and densest.tag in _RUNNING_TEXT
-            if is_same_flow or is_lead and node.tag in PARAGRAPHS:
+            is_under_headline = node.parent.parent and self._is_headed(node.parent, headline)
+            if is_same_flow or is_under_headline or is_lead and node.tag in PARAGRAPHS:
                 roots.add(node.number)
             elif self._density[node.number] >= threshold:
-                if is_lead or goes_on or self._is_column(node, beside):
+                if is_lead or goes_on or self._is_further_part(node, beside):
                     roots.add(node.number)
         return roots
 
-    def _declared_content(self) -> Node:
-        """Where to search: the largest headlined ``article``, else ``main``, else the body."""
-        filled = [node for node in self._nodes if self._prose[node.number]]
-        headlined = [node for node in filled if self._headlines[node.number]]
-        articles = [node for node in headlined if node.tag == "article"]
-        mains = [node for node in filled if "main" in (node.tag, node.attributes.get("role"))]
-        return max(articles or mains or self._nodes[:1], key=lambda node: self._prose[node.number])
-
     def _densest(self, within: list[Node]) -> Node:
-        """The container with the largest density sum.
+        """The container with the largest density sum in the whole body.
 
-        Around a short article, the page's other boxes can add up to more than its paragraphs. So
-        the search narrows to any titled box in the winner that holds a good part of its text.
+        Around a short article, the page's other boxes can add up to more than its paragraphs. So a
+        winner that only holds boxes gives way to the titled one with the next largest sum in it,
+        and the others are judged by the threshold.
         """
         boxes = [node for node in within if self._nodes[node.block].tag not in PARAGRAPHS]
         best = max(boxes, key=lambda node: self._density_sum[node.number], default=within[0])
@@ -149,21 +145,30 @@ class _Densities:
         least = MIN_COLUMN_SHARE * self._prose[best.number]
         if self._is_titled(best) or sum(self._prose[node.number] for node in own_text) >= least:
             return best
-        sizable = (node for node in inside if self._prose[node.number] >= least)
-        titled = (node for node in sizable if node.tag == "article" or self._is_titled(node))
+        sizable = [node for node in inside if self._prose[node.number] >= least]
+        core = max(sizable, key=lambda node: self._density_sum[node.number], default=best)
+        titled = (node for node in sizable if node.holds(core) and self._is_titled(node))
         return max(titled, key=lambda node: self._density_sum[node.number], default=best)
 
     def _is_titled(self, node: Node) -> bool:
-        return node.end > node.number + 1 and self._nodes[node.number + 1].tag in ("h1", "h2")
+        title = self._opening(node)
+        return title is not node and title.tag in ("h1", "h2")
+
+    def _is_headed(self, node: Node, headline: Node) -> bool:
+        return headline.tag in HEADINGS and self._opening(node) is headline
+
+    def _opening(self, node: Node) -> Node:
+        """The first element in a box, looking into a header. An empty box stands for itself."""
+        inside = (self._nodes[number] for number in range(node.number + 1, node.end))
+        return next((first for first in inside if first.tag not in ("header", "hgroup")), node)
 
-    def _is_column(self, node: Node, beside: Node) -> bool:
-        """Whether a box goes on with the text of a sibling that looks the same."""
-        if node.looks != beside.looks:
-            return False
+    def _is_further_part(self, node: Node, beside: Node) -> bool:
+        """Whether a box is a fair amount of running text, or looks like the sibling it follows."""
         is_sizable = self._prose[node.number] >= MIN_COLUMN_SHARE * self._prose[beside.number]
-        is_plain = self._prose[node.number] == self._chars[node.number]
+        if is_sizable and not self._link_lines[node.number]:
+            return True
         is_section = node.tag == "section" or self._is_titled(node) and self._is_titled(beside)
-        return "class" in node.attributes or is_section or is_sizable and is_plain
+        return node.looks == beside.looks and ("class" in node.attributes or is_section)
 
     def _headline_before(self, densest: Node, within: list[Node]) -> Node:
         """The ``h1`` or heading that stands above a subtree without one, else the subtree."""
@@ -172,4 +177,11 @@ class _Densities:
             return densest
         last = self._nodes[earlier[-1].block]
         adjacent = last if last.tag in HEADINGS and last.parent.holds(densest) else densest
-        return next((node for node in reversed(earlier) if node.tag == "h1"), adjacent)
+        headlines = (node for node in reversed(earlier) if node.tag == "h1")
+        return next((node for node in headlines if not self._is_teaser(node, densest)), adjacent)
+
+    def _is_teaser(self, headline: Node, densest: Node) -> bool:
+        """Whether a headline's box links onward, beside a story that has a title of its own."""
+        box = headline.parent
+        is_beside = self._is_titled(densest) and not box.holds(densest)
+        return is_beside and box.tag != "header" and self._link_lines[box.number] > 0

@@ -66,6 +66,42 @@ def test_the_article_comes_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- c -->{LAYOUTS[layout]}") == STORY
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("body", [BODY, f"<p>{ONE} Short. {TWO}</p>"], ids=["blocks", "one block"])
+@pytest.mark.parametrize("title", ["h1", "h2"])
+def test_a_teaser_does_not_displace_the_story(tag, body, title):
+    teaser = f"<{tag}><h1>Next</h1><p>{THREE[:150]}</p><a href=/next>Read on</a></{tag}>"
+    story = f"<div><{title}>Title</{title}>{body}</div>"
+    assert main_text(f"<nav>{LINKS}</nav>{teaser}{story}") == STORY
+    assert main_text(f"<nav>{LINKS}</nav>{story}{teaser}") == STORY
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<article><h1>More</h1>{}</article>",
+        "<article><h2>More</h2>{}</article>",
+        "<div class=rest><p>More</p>{}</div>",
+    ],
+)
+@pytest.mark.parametrize("blocks", [[THREE], [THREE, REMARK, THREE]], ids=["shorter", "longer"])
+def test_a_story_in_several_parts_comes_whole(rest, blocks):
+    second = rest.format("".join(f"<p>{block}</p>" for block in blocks))
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1>{BODY}</article>{second}"
+    assert main_text(page) == " ".join([STORY, "More", *blocks])
+
+
+def test_the_threshold_decides_between_parts_that_look_alike():
+    parts = [f"<h1>Title</h1>{BODY}", f"<p>{THREE}</p>", "<p><b><i>x</i></b></p>" * 9]
+    page = "".join(f"<article class=part>{part}</article>" for part in parts)
+    assert main_text(f"<nav>{LINKS}</nav>{page}") == f"{STORY} {THREE}"
+
+
+def test_short_lines_beside_the_densest_box_of_a_story_stay():
+    story = f"<header><h1>Title</h1></header><div>{BODY}</div><div><p>The end.</p></div>"
+    assert main_text(f"<nav>{LINKS}</nav><article>{story}</article>") == f"{STORY} The end."
+
+
 @pytest.mark.parametrize("style", STYLES)
 def test_random_layouts(style):
     draw = random.Random(style)
