@@ -13,9 +13,13 @@ from collections.abc import Iterator
 from corpusfreq.llm.checksums import is_iban, passes_luhn
 from corpusfreq.llm.pii_features import (
     GIVEN_NAMES,
+    GREETINGS,
     NAME_CUES,
+    ORDINARY_WORDS,
+    PARTICLES,
     STREET_ENDINGS,
     STREET_TYPES,
+    THINGS,
     TITLES,
 )
 from corpusfreq.llm.spans import Span
@@ -30,6 +34,10 @@ TEMPLATES = {
         "«{word}_{word}#@{word}-{word}.net»",
         "«{word} [at] {word} [dot] com»",
         "«{word}.{word}(at){word}(dot)org»",
+        "«{word} at {word} dot com»",
+        "«{word} dot {word} at {word} dot org»",
+        "«{word}.{word} at {word} dot co dot uk»",
+        "«{word} [at] {word}.com»",
     ],
     "ip": ["«{byte}.{byte}.{byte}.{byte}»"],
     "card": ["«4###############»", "«5### #### #### ####»", "«4###-####-####-####»"],
@@ -51,6 +59,30 @@ TEMPLATES = {
         "{title}. «{given} {Word}»",
         "{cue}«{Word} {Word}»",
         "{cue}«{given} {Word}»",
+        "«{Word} {Word}»",
+        "{word} «{Word} {Word}» {word}",
+        "{word}. «{Word} {Word}» {word}",
+        "{word}. {Opener} «{Word} {Word}»",
+        "{lead}«{Word} {Word} {Word}»",
+        "{lead}«{Word} {initial}. {Word}»",
+        "{word} «{initial}. {Word}»",
+        "{lead}«{Word} {particle} {Word}»",
+        "{lead}«{Word} {compound}»",
+        "{lead}«{compound} {Word}»",
+        "{lead}«{given} {Ordinary}»",
+        "{lead}«{Word} {Ordinary}»",
+        "{word} «{Ordinary} {Word}»",
+        "{word} {Ordinary} «{Word} {Word}»",
+        "{lead}«{given} {Word}» {Ordinary} {Ordinary}",
+        "{lead}«{given} {given} {Word}»",
+        "{lead}«{Word} {given}»",
+        "{word} «{WORD} {WORD}» {word}",
+        "{lead}«{Word} {WORD}»",
+        "{title}. «{Ordinary}»",
+        "{title}. «{Word} {Word}»",
+        "{cue}«{Ordinary} {Ordinary}»",
+        "{word}. {greeting} «{Word}»",
+        "{word}. {greeting} «{Word} {Word}»",
     ],
     "address": [
         "«{byte} {Word} {street}»",
@@ -84,7 +116,7 @@ TEMPLATES = {
         "##%",
         "Version #.#.",
         "{WORD} {WORD}-{WORD} #.#.",
-        "{Word} {Word}, version #.",
+        "{Word} {thing}, version #.",
         "#.##.#",
         "9##.###.#.###",
         "order ##########",
@@ -100,9 +132,28 @@ TEMPLATES = {
         "{given}. {Word} {word}",
         "{title} {word}",
         "{cue}{word} #",
+        "{word} {Word} {word}",
+        "{word}. {Word}.",
+        "{word}. {initial}. {Word} {word}",
+        "{word}. {Opener} {Word}",
+        "{word}. {Ordinary} {Ordinary}",
+        "{word}. {Ordinary} {particle} {Any}",
+        "{Ordinary} {Ordinary} {Ordinary}",
+        "{word} {Ordinary} {Ordinary}",
+        "{Any} {thing}",
+        "{word} {Word} {thing}",
+        "{Any} {Word} {Any} {thing}",
+        "{WORD} {Any} {Any} {thing}",
+        "{WORD} {thing}",
+        "{ANY} {ANY} {ANY} {ANY} {ANY}. {ANY} {ANY}. {ANY}",
+        "{Any} {Word} {Word} {Word} {Word} {Word} {Any}",
+        "{word} at {word} {word}",
+        "{word} at {word}.com",
+        "{word} dot {word}",
     ],
 }
 
+_CONTACT_KINDS = ("email", "phone", "address")
 _CHECKS = {
     "card": lambda text: passes_luhn(re.sub(r"\D", "", text)),
     "iban": lambda text: is_iban(re.sub(r"\W", "", text)),
@@ -110,7 +161,10 @@ _CHECKS = {
 
 
 def made_up_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """``n`` sentences of nonsense words, each around one filled template, with their spans."""
+    """``n`` sentences of nonsense words, each around one filled template, with their spans.
+
+    Some contact details follow their owner's name, to show where one entity gives way to the next.
+    """
     draw = random.Random(seed)
     templates = [(kind, template) for kind, some in TEMPLATES.items() for template in some]
     for number in range(n):
@@ -118,8 +172,16 @@ def made_up_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
         filled = _fill(template, draw)
         while not _CHECKS.get(kind, bool)(filled):
             filled = _fill(template, draw)
+        kinds = [kind]
+        if kind in _CONTACT_KINDS and draw.random() < 0.3:
+            owner = _fill(draw.choice(["«{Word} {Word}»", "«{given} {Word}»"]), draw)
+            link = _fill(draw.choice([", ", " ", ": ", " at ", " {word} "]), draw)
+            filled, kinds = owner + link + filled, ["person", kind]
         marked = f"{_filler(draw)} {filled}{draw.choice(['', '', '.', ',', '!'])} {_filler(draw)}"
-        spans = [Span(kind, marked.index("«"), marked.index("»") - 1, False)] if kind else []
+        spans = [
+            Span(kinds[n], entity.start() - 2 * n, entity.end() - 2 * n - 2, False)
+            for n, entity in enumerate(re.finditer("«.*?»", marked))
+        ]
         yield re.sub("[«»]", "", marked), spans
 
 
@@ -133,10 +195,22 @@ def _fill(template: str, draw: random.Random) -> str:
         if match[0] == "#":
             return draw.choice(string.digits)
         word = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
+        ordinary = draw.choice(ORDINARY_WORDS)
+        head, tail = word[:2].title(), word[1:]
         options = {
             "word": [word],
             "Word": [word.title()],
             "WORD": [word.upper()],
+            "Ordinary": [ordinary.title()],
+            "Opener": [ordinary.title(), ordinary.title(), "Call"],
+            "lead": ["", f"{word} ", f"{word}. ", f"{word}. {ordinary.title()} "],
+            "Any": [word.title(), ordinary.title()],
+            "ANY": [word.upper(), ordinary.upper()],
+            "initial": string.ascii_uppercase,
+            "compound": [f"{head}-{tail}", *(p + tail.title() for p in (f"{head}-", "O'", "Mc"))],
+            "particle": [*PARTICLES, "van der", "de la"],
+            "greeting": GREETINGS,
+            "thing": THINGS,
             "byte": [str(draw.randrange(1, limit)) for limit in (10, 100, 256)],
             "given": GIVEN_NAMES,
             "title": TITLES,

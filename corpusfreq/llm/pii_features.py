@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
+from functools import cached_property
+from itertools import accumulate
+from typing import NamedTuple
 
 from corpusfreq.llm.checksums import is_iban, passes_luhn
 from corpusfreq.llm.spans import Span
 
 MAX_ENTITY_TOKENS = 14
 CONTEXT_CHARS = 32
+CONTEXT_TOKENS = 4
 
 # Common given names, and the words that announce or make up an entity, in four languages.
 GIVEN_NAMES = """
@@ -33,6 +37,25 @@ CUE_WORDS = {
     "at": "at",
     "dot": "dot",
 }
+# Evidence on a run of capitalized words: what stands before a name or joins its parts, words that
+# have a capital only to open a sentence, and words that end the name of something else.
+GREETINGS = "Dear Hello Hi Hallo Liebe Lieber Bonjour Cher Chère Hola Estimado Estimada".split()
+PARTICLES = "al bin da de del di dos du el ibn van von".split()
+ARTICLES = "den der la los".split()
+ORDINARY_WORDS = """
+    about after all also and as ask before but by contact email for from he her his how if in it
+    its mail meet my new not of on or our please see she so tell thank thanks that the their then
+    there these they this to today we what when where while who why with write yes yesterday you
+    your aber auch das dem den der die ein eine für ich im mit sie und wir avec dans elle et il je
+    la le les mais nous pour un une vous con el en las los para pero por una
+""".split()
+THINGS = """
+    Act Agency Agreement Airport Association Bank Bridge Center Centre City College Committee
+    Company Corp Corporation Council County Court Department Foundation GmbH Group Hospital Hotel
+    Inc Institute Island Kingdom Lake Library Licence License Ltd Ministry Mountain Museum Ocean
+    Office Policy Project Republic River School Sea Service Society Software States Station System
+    Union University Valley
+""".split()
 
 _WORD_CLASS = {
     **{
@@ -46,9 +69,24 @@ _WORD_CLASS = {
     **dict.fromkeys(STREET_TYPES, "street"),
     **dict.fromkeys(STREET_PREFIXES, "rue"),
 }
-_TRIGGER_WORDS = frozenset([*GIVEN_NAMES, *TITLES, "[at", "(at"])
-_POSSIBLE_TRIGGER = re.compile(r"[0-9@A-ZÀ-Þ\[(][^\W\dA-Z]*")
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_NAME_CLASS = {
+    **dict.fromkeys(map(str.title, ORDINARY_WORDS), "ordinary"),
+    **dict.fromkeys(map(str.upper, ORDINARY_WORDS), "ORDINARY"),
+    **dict.fromkeys([*THINGS, *map(str.upper, THINGS)], "thing"),
+    **dict.fromkeys(GIVEN_NAMES, "proper"),
+    **dict.fromkeys(GREETINGS, "greeting"),
+    **dict.fromkeys(PARTICLES, "particle"),
+}
+
+# A text is searched as a string of one role per token: x a number, at-sign or spelled-out dot, t a
+# title or naming word, C a capitalized word, I an initial, p a particle, d an article, a the word
+# "at", w another word with no space before it, - . ] such punctuation, and _ anything else.
+_ROLES = {**dict.fromkeys(PARTICLES, "p"), **dict.fromkeys(ARTICLES, "d"), "at": "a", "AT": "a"}
+_JOINED_ROLES = {**dict.fromkeys("-'’", "-"), **dict.fromkeys("])}>", "]"), ".": "."}
+_SPELLED_AT = re.compile(r"a(?=\]|[_C](?:-w)*\.[wp])")
+_RUN = re.compile(r"[CI](?:(?:-|(?<=I)\.|p[-d]?)?[CI]|-w)*")
+_ANCHOR = re.compile(rf"([xt]+)|{_RUN.pattern}")
+_PIECE = re.compile(r"\s*(?:[^\W_]+|\S)")
 _DIGIT = re.compile("[0-9]")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
@@ -91,64 +129,165 @@ def base_spans(text: str) -> Iterator[Span]:
                     yield Span(kind, *match.span(), True)
 
 
-def windows(text: str) -> Iterator[list[re.Match]]:
-    """The tokens around each stretch of digits, at-signs, names and titles.
+class Form(NamedTuple):
+    """All that the tagger sees of a token. ``usage`` refines ``shape`` for the parts of names."""
+
+    gap: str
+    shape: str
+    usage: str
+    role: str
+
 
-    Every entity has or follows one of these, so the tagger has nothing to decide elsewhere.
+_START, _END = Form("", "^", "^", "_"), Form("", "$", "$", "_")
+_PLAIN_WORD = Form(" ", "a", "a", "_")
+_LISTED = frozenset([*_WORD_CLASS, *_NAME_CLASS, *_ROLES])
+
+
+def form_of(piece: str, ordinary: Container[str] = ()) -> Form:
+    """The form of a token after its white space, given the words usually in lower case."""
+    token = piece.lstrip()
+    gap = "\n" if "\n" in piece else " " * (token != piece)
+    if gap == " " and token.islower() and token.isalpha() and token not in _LISTED:
+        return _PLAIN_WORD
+    shape = usage = _shape(token)
+    if "9" in shape or shape in ("@", "dot"):
+        role = "x"
+    elif shape in ("title", "naming"):
+        role = "t"
+    elif token in _ROLES:
+        role = _ROLES[token]
+    elif token[0].istitle() and token.isalpha():
+        role, is_ordinary = "C", token.lower() in ordinary or shape in CUE_WORDS
+        if len(token) == 1:
+            role = usage = "I"
+        elif token.isupper():
+            usage = "ORDINARY" if is_ordinary else "PROPER"
+        elif shape != "street":
+            usage = "ordinary" if is_ordinary else "proper"
+    else:
+        role = "_" if gap else "w" if token.isalpha() else _JOINED_ROLES.get(token, "_")
+    return Form(gap, shape, _NAME_CLASS.get(token, usage), role)
+
+
+class Tokens:
+    """A text as tokens, and its candidates: the segments of one line that could be an entity.
+
+    These are all runs of one or more capitalized words and all their parts, whatever holds a digit,
+    an at-sign or a spelled-out at or dot, and whatever follows a title or a naming word.
     """
-    start = end = 0
-    for match in _POSSIBLE_TRIGGER.finditer(text):
-        word = match[0]
-        is_trigger = word[0] in "0123456789@" or word in _TRIGGER_WORDS
-        if is_trigger or text.endswith(NAME_CUES, 0, match.start()):
-            if match.start() - CONTEXT_CHARS > end:
-                yield from _whole_tokens(text, start, end)
-                start = match.start() - CONTEXT_CHARS
-            end = match.end() + CONTEXT_CHARS
-    yield from _whole_tokens(text, start, end)
-
-
-def _whole_tokens(text: str, start: int, end: int) -> Iterator[list[re.Match]]:
-    if end:
-        last = _TOKEN.match(text, end - 1)
-        tokens = list(_TOKEN.finditer(text, start, last.end() if last else end))
-        is_cut = start > 0 and text[start - 1 : start + 1].isalnum()
-        yield tokens[is_cut:]
-
-
-def candidates(text: str, tokens: list[re.Match]) -> Iterator[list[tuple[int, list[str]]]]:
-    """For each token, the segments of one line that end with it, and their whole-span features."""
-    gaps = ["", *(text[a.end() : b.start()] for a, b in zip(tokens, tokens[1:]))]
-    shapes = [_shape(token[0]) for token in tokens]
-    spaced = [" " * bool(gap) + shape for gap, shape in zip(gaps, shapes)]
-    padded = ["^", "^", "^", "^", *shapes]
-    openings = [
-        [
-            f"first={shape}",
-            f"before={padded[i + 3]}{spaced[i]}",
-            f"two before={padded[i + 2]} {padded[i + 3]}",
-            *(f"cue={cue}" for cue in dict.fromkeys(padded[i : i + 4]) if cue in CUE_WORDS),
+
+    def __init__(self, text: str, form: Callable[[str], Form] = form_of) -> None:
+        self._pieces = _PIECE.findall(text.rstrip())
+        forms = list(map(form, self._pieces))
+        self._roles = _SPELLED_AT.sub("x", "".join([form.role for form in forms]))
+        self._padded = (*[_START] * CONTEXT_TOKENS, *forms, _END)
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def bounds(self, first: int, end: int) -> tuple[int, int]:
+        """Where in the text the tokens from ``first`` up to ``end`` start and end."""
+        return self._ends[first] - len(self._pieces[first].lstrip()), self._ends[end - 1]
+
+    def has_capitalized_phrase(self) -> bool:
+        return any(len(run) > 1 for run in _RUN.findall(self._roles))
+
+    def windows(self) -> list[tuple[int, int]]:
+        """Token ranges that hold every candidate, each closed by a token that is in none.
+
+        That token can have no label, so decoding the windows equals decoding the whole text.
+        """
+        found, n_tokens = [], len(self)
+        for match in _ANCHOR.finditer(self._roles):
+            start, end = match.span()
+            if match[1]:
+                start, end = max(start - MAX_ENTITY_TOKENS + 1, 0), end + MAX_ENTITY_TOKENS + 1
+            end = end + 1 if end < n_tokens else n_tokens
+            while found and found[-1][1] > start:
+                earlier = found.pop()
+                start, end = min(start, earlier[0]), max(end, earlier[1])
+            found.append((start, end))
+        return found
+
+    def signature(self, start: int, end: int) -> tuple[Form, ...] | None:
+        """Equal for windows with equal candidates. None where check digits may have a say."""
+        if "x" in self._roles[start:end]:
+            return None
+        return self._padded[start : end + CONTEXT_TOKENS + 1]
+
+    def candidates(self, start: int, end: int) -> Iterator[list[tuple[int, list[str]]]]:
+        """For each token of a window, the candidates that end with it, and their features."""
+        roles, around = self._roles, self._padded[start : end + CONTEXT_TOKENS + 1]
+        pieces, forms = self._pieces[start:end], around[CONTEXT_TOKENS:]
+        padded = [form.shape for form in around]
+        shapes = padded[CONTEXT_TOKENS:]
+        spaced = [" " * bool(form.gap) + form.shape for form in forms]
+        openings = [
+            [
+                f"first={shapes[i]}",
+                f"before={padded[i + 3]}{spaced[i]}",
+                f"two before={padded[i + 2]} {padded[i + 3]}",
+                *(f"cue={cue}" for cue in dict.fromkeys(padded[i : i + 4]) if cue in CUE_WORDS),
+            ]
+            for i in range(len(pieces))
         ]
-        for i, shape in enumerate(shapes)
+        for last, piece in enumerate(pieces):
+            found, is_triggered, after = [], False, spaced[last + 1]
+            closing = [f"last={shapes[last]}", f"after={after}", f"edge={shapes[last]}{after}"]
+            longest = min(MAX_ENTITY_TOKENS, last + 1) if piece[-1].isalnum() else 0
+            for first in range(last, last - longest, -1):
+                shape = shapes[first]
+                is_triggered |= roles[start + first] == "x"
+                is_announced = "t" in (around[first + 2].role, around[first + 3].role)
+                is_run = _RUN.fullmatch(roles, start + first, start + last + 1)
+                if is_run or (is_triggered or is_announced) and (shape.isalnum() or shape in "+("):
+                    outline = shape + "".join(spaced[first + 1 : last + 1])
+                    whole = _span_features("".join(pieces[first : last + 1]).lstrip(), outline)
+                    whole.append(f"ends={shape} {shapes[last]}")
+                    if is_run:
+                        whole += _name_features(*around[first + 2 : last + CONTEXT_TOKENS + 2])
+                    cued = [f"{cue} {outline}" for cue in openings[first][2:]]
+                    inside = [f"has={part}" for part in dict.fromkeys(spaced[first + 1 : last + 1])]
+                    found.append((first, whole + cued + inside + openings[first] + closing))
+                if forms[first].gap == "\n":
+                    break
+            yield found
+
+    @cached_property
+    def _ends(self) -> list[int]:
+        return list(accumulate(map(len, self._pieces)))
+
+
+def _name_features(two_before: Form, before: Form, *rest: Form) -> list[str]:
+    """How a run's words are used elsewhere, and whether its place explains their capitals."""
+    *run, after = rest
+    if before.role == "t" or two_before.role == "t" and before.role not in "CI":
+        left = "announced"
+    elif _opens_sentence(before, run[0]):
+        left = "initial" if two_before.role == "I" else "start"
+    elif before.role in "CI":
+        is_opener = before.usage == "ordinary" and _opens_sentence(two_before, before)
+        left = "opener" if is_opener else before.usage
+    else:
+        left = "joined" if before.role in "-p" and two_before.role in "CIp" else "middle"
+    goes_on = after.role in "CI" and after.gap != "\n" or after[:2] == ("", "-")
+    is_whole = left in ("start", "middle", "opener", "announced", "greeting") and not goes_on
+    usages = [form.usage for form in run]
+    words, n_proper = " ".join(usages), usages.count("proper")
+    return [
+        f"run={words} whole={is_whole}",
+        f"run={words} left={left} goes on={goes_on}",
+        f"left={left}",
+        f"goes on={goes_on}",
+        f"opens={usages[0]} left={left}",
+        f"closes={usages[-1]}",
+        f"proper={min(n_proper, 2)} whole={is_whole}",
+        *(f"uses={usage}" for usage in dict.fromkeys(usages)),
     ]
-    for last, token in enumerate(tokens):
-        found, is_triggered = [], False
-        after = spaced[last + 1] if last + 1 < len(tokens) else "$"
-        closing = [f"last={shapes[last]}", f"after={after}", f"edge={shapes[last]}{after}"]
-        longest = min(MAX_ENTITY_TOKENS, last + 1) if token[0].isalnum() else 0
-        for first in range(last, last - longest, -1):
-            shape = shapes[first]
-            is_triggered |= "9" in shape or shape in ("@", "given", "dot")
-            is_announced = not {"title", "naming"}.isdisjoint(padded[first + 2 : first + 4])
-            if (is_triggered or is_announced) and (shape[0].isalnum() or shape in "+("):
-                outline = shape + "".join(spaced[first + 1 : last + 1])
-                whole = _span_features(text[tokens[first].start() : token.end()], outline)
-                cued = [f"{cue} {outline}" for cue in openings[first][2:]]
-                inside = [f"has={shape}" for shape in dict.fromkeys(spaced[first + 1 : last + 1])]
-                found.append((first, whole + cued + inside + openings[first] + closing))
-            if "\n" in gaps[first]:
-                break
-        yield found
+
+
+def _opens_sentence(before: Form, form: Form) -> bool:
+    return form.gap == "\n" or before.shape in ("^", ".", "!", "?", ":", '"', "“")
 
 
 def _shape(token: str) -> str:
@@ -165,7 +304,8 @@ def _shape(token: str) -> str:
 
 def _span_features(span: str, outline: str) -> list[str]:
     n_digits = outline.count("9")
-    features = [f"outline={outline}", f"digits={n_digits} words={outline.count(' ')}"]
+    words = f"words={outline.count(' ')}"
+    features = [f"outline={outline}", words, f"digits={n_digits} {words}"]
     if n_digits > 3 or "@" in outline:
         for kind, (pattern, is_valid) in _BASE_PATTERNS.items():
             if (match := pattern.fullmatch(span)) and match[1]:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from corpusfreq.llm import pii, pii_features, queries
 from corpusfreq.llm.pii_examples import made_up_examples
 from corpusfreq.llm.semi_crf import SemiCrf
+from corpusfreq.llm.spans import Span
 from tests.helpers import in_order, records, rows
 from tests.llm.brute_force import span_digest
 from tests.llm.made_up import documents, with_clashing_columns
@@ -128,6 +129,71 @@ def test_the_field_adds_what_the_patterns_miss(tagger):
     assert base_spans(text) == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "Aisha Okafor",
+        "Wei Zhang",
+        "Kevin Miller",
+        "Иван Петров",
+        "Siobhan O'Connor",
+        "Ngozi Adeyemi-Clarke",
+        "Ruud van Dijk",
+        "Priya K. Raman",
+    ],
+)
+def test_names_need_no_title_or_cue(tagger, name):
+    for sentence in ("{} signed it.", "We met {} there.", "Ask {}.", "{}, (415) 555-0132", "{}"):
+        text = sentence.format(name)
+        assert [text[s.start : s.end] for s in tagger(text) if s.kind == "person"] == [name], text
+
+
+@pytest.mark.parametrize(
+    "address",
+    ["joe at example dot com", "joe dot doe AT example DOT org", f"{'j' * 50} at example dot com"],
+)
+def test_spelled_out_addresses_are_found_whole(tagger, address):
+    text = f"Look at the dot, and then write to {address} today."
+    assert [(s.kind, text[s.start : s.end]) for s in tagger(text)] == [("email", address)]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(
+        st.sampled_from(
+            [*".-\n]@7", *" Wei, Zhang, K, The, van, Dr, at, dot, so,com".split(","), " so" * 13]
+        ),
+        max_size=30,
+    ).map("".join)
+)
+def test_windows_lose_nothing_against_decoding_the_whole_text(tagger, text):
+    tokens = pii_features.Tokens(text)
+
+    def listed(start, end):
+        lattice = enumerate(tokens.candidates(start, end), start)
+        return [(start + first, last, marks) for last, some in lattice for first, marks in some]
+
+    assert [one for window in tokens.windows() for one in listed(*window)] == listed(0, len(tokens))
+    whole = tagger._field.decode(tokens.candidates(0, len(tokens)))
+    assert [span[1:3] for span in tagger.tag(text)] == [tokens.bounds(a, b) for a, b, _ in whole]
+
+
+def test_own_annotations_teach_names_without_a_cue():
+    taught = pii.PiiTagger([("sent by Okafor today", [Span("person", 8, 14, False)])] * 20)
+    assert taught("made by Zhang alone") == [Span("person", 8, 13, False)]
+
+
+def test_names_are_masked_and_words_that_the_corpus_has_in_lower_case_are_not(spark):
+    texts = {
+        "We have fresh apples.": "We have fresh apples.",
+        "Fresh Apples": "Fresh Apples",
+        "Aisha Okafor +1 (269) 555-0196": "<PERSON> <PHONE>",
+        "Kevin Miller reads kevin dot miller at example dot com.": "<PERSON> reads <EMAIL>.",
+    }
+    masked = pii.redact_pii(documents(spark, list(enumerate(texts))))
+    assert rows(masked.select("doc_id", "text")) == list(enumerate(texts.values()))
+
+
 def test_examples_come_from_a_bounded_draw_and_all_documents_are_tagged(spark):
     docs = documents(spark, [(n, f"write to user{n}@example.org") for n in range(2000)])
     examples = pii.pattern_examples(docs, sample_documents=100)
