@@ -9,16 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusfreq.functions.numbers import WIDE, narrow
 from corpusfreq.functions.text import Tokenizer
 from corpusfreq.operators.count_files import malformed_lines, parse_pairs
-from corpusfreq.operators.joins import attach
-from corpusfreq.operators.tokens import distinct_lines, tokenize
-from corpusfreq.scratch import materialize
-from corpusfreq.sources.running_table import RunningTable, add_together
+from corpusfreq.operators.tokens import tokenize
+from corpusfreq.sources.running_table import RunningTable
 from corpusfreq.sources.store import Change, Store
 from corpusfreq.streaming.feed import Feed
 
 WORD_COUNTS = RunningTable(["word"], {"cnt": F.sum})
 LINE_COUNTS = RunningTable(["word"], {"cnt": F.sum, "n_lines": F.sum})
-SEEN_LINES = RunningTable(["file_id", "block"], {"seen": F.bit_or}, "seen")
 MERGED_COUNTS = RunningTable(["side", "word"], {"cnt": F.sum, "n_pairs": F.sum})
 
 
@@ -40,25 +37,17 @@ def read_word_count(spark: SparkSession, path: str) -> DataFrame:
 def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
     """Count normalized words, taking each ``file_id`` and ``line_no`` once however often it comes.
 
-    A repeat may come at any distance, so every line seen is ticked off in a 64-bit map, one per 64
-    line numbers of a file. The maps are committed together with the counts.
+    A repeat may come at any distance, so Spark's state keeps every line. Repeats are equal
+    throughout, so the text is part of the key, which lets copies merge before the shuffle.
     """
-    slot = F.col("line_no").bitwiseAND(63).cast("int")
-    tick = {
-        "block": F.shiftright("line_no", 6),
-        "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), slot),
-    }
-
-    def update(batch: DataFrame, store: Store, change: Change) -> None:
-        batch = batch.withColumns(tick)
-        ticked = materialize(SEEN_LINES.merge(batch.withColumn("seen", F.col("bit"))))
-        if store.tables:
-            touched = attach(
-                SEEN_LINES.unmerged(store), ticked.drop("seen"), SEEN_LINES.keys, "semi"
-            )
-            marked = attach(batch, materialize(SEEN_LINES.merge(touched)), SEEN_LINES.keys, "left")
-            batch = marked.where(F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0)
-        words = distinct_lines(batch).select(Tokenizer.NORMALIZED.tokens("text").alias("words"))
+    # In a stream the current time is that of the batch, and a replay of the batch keeps it.
+    lines = feed.read_table(spark, "corpus_lines").withColumn("batch_time", F.current_timestamp())
+    deliveries = lines.groupBy("file_id", "line_no", "text").agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
+
+    def update(changed: DataFrame, store: Store, change: Change) -> None:
+        words = changed.where("is_new").select(Tokenizer.NORMALIZED.tokens("text").alias("words"))
         # A line lists its words twice: every occurrence, and then each distinct word once.
         lists = words.select(F.posexplode(F.array("words", F.array_distinct("words"))))
         marks = lists.select(
@@ -66,10 +55,9 @@ def start_count_lines_once(spark: SparkSession, feed: Feed) -> StreamingQuery:
             (1 - F.col("pos")).alias("cnt"),
             F.col("pos").alias("n_lines"),
         )
-        add_together(store, [(LINE_COUNTS, marks), (SEEN_LINES, ticked)], change)
+        LINE_COUNTS.add(marks, store, change)
 
-    lines = feed.read_table(spark, "corpus_lines").select("file_id", "line_no", "text")
-    return feed.start(lines, update)
+    return feed.start(deliveries, update, stateful=True)
 
 
 def read_count_lines_once(spark: SparkSession, path: str) -> DataFrame:

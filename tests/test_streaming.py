@@ -75,6 +75,12 @@ def test_each_line_counts_once(spark, feed):
     assert found == [("bird", 1, 1), ("cat", 2, 2), ("dog", 3, 2), ("the", 2, 1)]
 
 
+def test_the_lines_seen_are_kept_in_the_state_store(spark, feed):
+    store = run_with_stops(spark, feed, counts.start_count_lines_once)
+    assert len(list(Path(feed.progress_path).glob("state/0/*/3.changelog"))) == 2
+    assert store.tables == counts.LINE_COUNTS.levels(store)
+
+
 def test_lines_at_the_edges_of_a_bitmap_are_told_apart_in_the_jvm(spark, feed):
     numbers = [[0, 63, -1, 2**62], [64, 63, -64, -65], [0, 1, -1, 127, -65, 2**62]]
     batches = [[(1, line_no, "word", None, at()) for line_no in batch] for batch in numbers]
