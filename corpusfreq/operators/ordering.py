@@ -21,6 +21,8 @@ from corpusfreq.session import shuffle_partitions
 Order = Sequence[Column | str]
 
 LAG_BLOCK_ROWS = 128
+PARTS_PER_TASK = 4
+DRAWS_PER_PART = 50
 
 
 def ranking(word: str = "word") -> list[Column]:
@@ -61,6 +63,40 @@ def with_position(
     return sliced.select(*df.columns, position.alias(name), *size)
 
 
+def secondary_sort_unstored(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int
+) -> DataFrame:
+    """:func:`secondary_sort` for about ``n_rows`` rows that cost less to make again than to store.
+
+    ``df`` is evaluated three times, must give the same rows each time, and is shuffled once. Large
+    groups are cut into parts at fixed bounds, and the parts are counted beforehand. The bounds come
+    from a draw, which decides how evenly the tasks are loaded but has no bearing on ``seq``.
+    """
+    by, part = list(by), [*by, "_part"]
+    draws = DRAWS_PER_PART * PARTS_PER_TASK * shuffle_partitions(df.sparkSession)
+    drawn = materialize(df.select(*by, *order).sample(draws / max(n_rows, draws), seed=0))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    cuts = drawn.withColumn("_place", place).where(F.col("_place") % DRAWS_PER_PART == 0)
+    key = F.struct(*order)
+    bounds = materialize(cuts.groupBy(*by).agg(F.sort_array(F.collect_list(key)).alias("_bounds")))
+    most = bounds.agg(F.max(F.array_size("_bounds"))).first()[0] or 0
+
+    # A row's part is the number of bounds below it, found by binary search.
+    parted = df.join(F.broadcast(bounds), by, "left").withColumn("_part", F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = F.col("_part") + (1 << bit)
+        is_beyond = F.get("_bounds", further - 1) < key
+        parted = parted.withColumn("_part", F.when(is_beyond, further).otherwise(F.col("_part")))
+    sizes = parted.where(F.col("_bounds").isNotNull()).groupBy(*part).count()
+    before = F.sum("count").over(Window.partitionBy(*by).orderBy("_part")) - F.col("count")
+    offsets = materialize(sizes.select(*part, before.alias("_before")))
+
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    numbered = parted.drop("_bounds").withColumn("_within", within)
+    seq = F.coalesce("_before", F.lit(0)) + F.col("_within")
+    return numbered.join(F.broadcast(offsets), part, "left").select(*df.columns, seq.alias("seq"))
+
+
 def with_running_totals(
     df: DataFrame,
     order: Order,

@@ -11,17 +11,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusfreq.functions.numbers import sum_or_zero
 from corpusfreq.functions.text import Tokenizer, has_word, normalize
 from corpusfreq.operators.joins import attach
 from corpusfreq.operators.ordering import (
     ranking,
-    secondary_sort,
+    secondary_sort_unstored,
     with_neighbours,
     with_position,
     with_previous,
 )
 from corpusfreq.operators.tokens import distinct_lines
-from corpusfreq.scratch import materialize
+from corpusfreq.scratch import materialize, materialize_compactly
+from corpusfreq.session import sized_for_text
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -53,30 +55,19 @@ def concordance(lines: DataFrame, reach: int = 5) -> DataFrame:
 
     Rows with the same ``file_id`` and ``line_no`` count once. ``seq`` numbers a word's occurrences
     by ``right_text`` and then by place, so that like uses stand together.
+
+    The result holds each token many times over, so its rows are never stored or shuffled. Only
+    their sort keys are shuffled, once; the numbers then return to the lines, which are cut last.
     """
-    worded = distinct_lines(lines).withColumn("tokens", Tokenizer.WHITESPACE.tokens("text"))
-    numbered = with_position(worded.drop("text").where(F.size("tokens") > 0), LINE_KEY)
-    distances = range(1, reach + 1)
-    before = {f"before_{n}": (_last(F.col("tokens"), reach), -n) for n in reversed(distances)}
-    after = {f"after_{n}": (F.slice("tokens", 1, reach), n) for n in distances}
-    padded = with_neighbours(numbered, ["file_id"], before | after).select(
-        *LINE_KEY,
-        F.concat(
-            _last(F.concat(_blanks(reach), _joined(before)), reach),
-            "tokens",
-            F.slice(F.concat(_joined(after), _blanks(reach)), 1, reach),
-        ).alias("words"),
-    )
-    places, around = _slide(padded, 2 * reach + 1)
-    uses = places.where(has_word(around[reach])).select(
-        *LINE_KEY,
-        (F.col("place") + 1).cast("bigint").alias("token_no"),
-        around[reach].alias("token"),
-        normalize(around[reach]).alias("word"),
-        F.concat_ws(" ", *around[:reach]).alias("left_text"),
-        F.concat_ws(" ", *around[reach + 1 :]).alias("right_text"),
-    )
-    return secondary_sort(uses, ["word"], ["right_text", *LINE_KEY, "token_no"])
+    with sized_for_text(lines):
+        stretches = materialize_compactly(_with_context(lines, reach))
+        n_tokens = stretches.agg(sum_or_zero("n_tokens")).first()[0]
+        order = ["right_text", *LINE_KEY, "token_no"]
+        numbered = secondary_sort_unstored(_uses(stretches, reach), ["word"], order, n_tokens)
+        in_line_order = F.sort_array(F.collect_list(F.struct("token_no", "seq")))["seq"]
+        seqs = numbered.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(in_line_order.alias("seq"))
+        joined = materialize_compactly(stretches.join(materialize_compactly(seqs), list(LINE_KEY)))
+    return _uses(joined, reach, "seq").where(has_word("token"))
 
 
 def count_meetings(lines: DataFrame, reach: int) -> DataFrame:
@@ -108,6 +99,44 @@ def word_cooccurrence(lines: DataFrame, reach: int = 3, min_count: int = 5) -> D
     return pairs.select("word_a", "word_b", "cnt", lift.alias("lift"))
 
 
+def _with_context(lines: DataFrame, reach: int) -> DataFrame:
+    """Each line's ``n_tokens`` and its ``stretch``: those and ``reach`` more to either side.
+
+    They are joined by single spaces, with empty ones beyond the ends of the file.
+    """
+    filled = distinct_lines(lines).where(Tokenizer.WHITESPACE.n_tokens("text") > 0)
+    tokens = Tokenizer.WHITESPACE.tokens("text")
+    numbered = with_position(filled, LINE_KEY).withColumn("tokens", tokens).drop("text")
+    distances = range(1, reach + 1)
+    before = {f"before_{n}": (_last(F.col("tokens"), reach), -n) for n in reversed(distances)}
+    after = {f"after_{n}": (F.slice("tokens", 1, reach), n) for n in distances}
+    padded = F.concat(
+        _last(F.concat(_blanks(reach), _joined(before)), reach),
+        "tokens",
+        F.slice(F.concat(_joined(after), _blanks(reach)), 1, reach),
+    )
+    return with_neighbours(numbered, ["file_id"], before | after).select(
+        *LINE_KEY,
+        F.array_size("tokens").alias("n_tokens"),
+        F.array_join(padded, " ", "").alias("stretch"),
+    )
+
+
+def _uses(stretches: DataFrame, reach: int, *per_token: str) -> DataFrame:
+    """A row per token of :func:`_with_context`, with its entry in each list of ``per_token``."""
+    padded = stretches.select(*LINE_KEY, *per_token, F.split("stretch", " ").alias("words"))
+    places, around = _slide(padded, 2 * reach + 1, *per_token)
+    return places.select(
+        *LINE_KEY,
+        (F.col("place") + 1).cast("bigint").alias("token_no"),
+        around[reach].alias("token"),
+        normalize(around[reach]).alias("word"),
+        F.ltrim(F.concat_ws(" ", *around[:reach])).alias("left_text"),
+        F.rtrim(F.concat_ws(" ", *around[reach + 1 :])).alias("right_text"),
+        *(F.col("run")[name].alias(name) for name in per_token),
+    )
+
+
 def _meetings_per_word(lines: DataFrame, reach: int) -> DataFrame:
     words = F.concat(_blanks(reach), Tokenizer.NORMALIZED.tokens("text"), _blanks(reach))
     places, around = _slide(lines.select(words.alias("words")), 2 * reach + 1)
@@ -133,12 +162,16 @@ def _joined(lists: Iterable[str]) -> Column:
     return F.concat(_blanks(0), *(F.coalesce(name, _blanks(0)) for name in lists))
 
 
-def _slide(df: DataFrame, width: int) -> tuple[DataFrame, list[Column]]:
-    """A row per ``place`` of a run of ``width`` consecutive ``words``, and the run's columns."""
+def _slide(df: DataFrame, width: int, *beside: str) -> tuple[DataFrame, list[Column]]:
+    """A row per ``place`` of a run of ``width`` consecutive ``words``, and the run's columns.
+
+    The lists named in ``beside`` have an entry per place, which becomes a field of ``run``.
+    """
     names = [f"word_{offset}" for offset in range(width)]
     n_runs = F.array_size("words") - (width - 1)
     shifted = (F.slice("words", start, n_runs).alias(name) for start, name in enumerate(names, 1))
-    runs = df.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run")).drop("words")
+    zipped = F.arrays_zip(*shifted, *beside)
+    runs = df.select("*", F.posexplode(zipped).alias("place", "run")).drop("words", *beside)
     return runs, [F.col("run")[name] for name in names]
 
 

@@ -12,9 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusfreq.session import changed_settings
 from corpusfreq.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,6 +43,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_compactly(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table, and have Spark drop the shuffle files behind it.
+
+    Parquet takes a fraction of a checkpoint's space, but keeps neither partitions nor row order.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "step")
+    with changed_settings(spark, {SHUFFLE_CLEANUP: True}):
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def partitioned_cache(df: DataFrame, tasks: int, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Keep ``df`` cached and partitioned by ``keys``, for joining to it again and again.

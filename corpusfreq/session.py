@@ -1,18 +1,27 @@
-"""Creating a Spark session and reading the settings that the library sizes its work by."""
+"""Creating a Spark session and handling the settings that the library sizes its work by."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+TASK_TEXT_BYTES = 8 << 20
+
 _BYTE_UNITS = "bkmgtp"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 
 def get_session(
@@ -36,6 +45,50 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes the cluster allows to be broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)(\w?)", setting).groups()
+    return _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the actions in the block, and then restore it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_settings(spark: SparkSession, tasks: int) -> dict[str, int]:
+    """The settings that spread a shuffle over ``tasks`` tasks."""
+    overriding = [_INITIAL_PARTITIONS] if spark.conf.get(_INITIAL_PARTITIONS, None) else []
+    return dict.fromkeys(["spark.sql.shuffle.partitions", *overriding], tasks)
+
+
+@contextmanager
+def sized_for_text(lines: DataFrame) -> Iterator[None]:
+    """Give the actions in the block at least a task per ``TASK_TEXT_BYTES`` of ``text``.
+
+    Spark sizes a task by the bytes it reads, and text takes tens of times as much memory once it
+    is cut into keys. So the text is measured, and more of it makes more tasks, not larger ones.
+    """
+    spark = lines.sparkSession
+    n_bytes = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    usual = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+    settings = shuffle_settings(spark, max(usual, n_bytes // TASK_TEXT_BYTES + 1))
+    for key in _TASK_SIZES:
+        own = spark.conf.get(key, None)
+        if own is None or _as_bytes(own) > TASK_TEXT_BYTES:
+            settings[key] = TASK_TEXT_BYTES
+    with changed_settings(spark, settings):
+        yield
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.match(r"(-?\d+)(\w?)", setting.strip().lower()).groups()
     return int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from corpusfreq.operators import compounds, phrases
@@ -71,3 +72,21 @@ def test_phrases_shuffle_whole_lines_once_and_store_none(spark):
         found = rows(phrases.ngram_counts(lines).drop("rnk"))
     assert found == [(2, "a b", 3), (2, "b a", 2), (3, "a b a", 2), (3, "b a b", 2)]
     assert shuffles_of("text", plans) == 1 and not is_checkpointed("text", plans)
+
+
+def test_a_concordance_numbers_frequent_words_without_storing_its_rows(spark, as_if_large):
+    tokens = random.Random(1).choices(["a", "A.", "b", "--"], [20, 5, 2, 1], k=3000)
+    data = [(1, n // 10, " ".join(tokens[n : n + 10])) for n in range(0, 3000, 10)]
+    with executed_plans(spark) as plans:
+        uses = phrases.concordance(frame(spark, LINES, data))
+        found = rows(uses.select("word", "right_text", "line_no", "token_no", "left_text", "seq"))
+    keys = sorted(
+        (word, " ".join(tokens[n + 1 : n + 6]), n) for n in range(3000) for word in words(tokens[n])
+    )
+    seen, expected = Counter(), []
+    for word, right, n in keys:
+        seen[word] += 1
+        left = " ".join(tokens[max(n - 5, 0) : n])
+        expected.append((word, right, n // 10, n % 10 + 1, left, seen[word]))
+    assert found == expected
+    assert shuffles_of("left_text", plans) == 0 and not is_checkpointed("left_text", plans)
