@@ -6,7 +6,8 @@ always reported. The tagger adds what patterns cannot tell from harmless text: n
 addresses, dates of birth, national phone and id numbers, bank accounts and disguised e-mail
 addresses.
 
-It is fitted on a bounded sample. Tagging is a projection, and shuffles nothing.
+Which words are ordinary is counted in all texts; the weights are fitted on a bounded sample.
+Tagging is a projection, and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -151,15 +152,10 @@ def pattern_examples(
     return map_chunks(_draw(docs, sample_documents, seed), annotate, f"text string, spans {SPANS}")
 
 
-def ordinary_words(
-    docs: DataFrame,
-    sample_documents: int = SAMPLE_DOCUMENTS,
-    max_words: int = MAX_ORDINARY_WORDS,
-    seed: int = 0,
-) -> list[str]:
+def ordinary_words(docs: DataFrame, max_words: int = MAX_ORDINARY_WORDS) -> list[str]:
     """The commonest words that no more texts capitalize within a sentence than write in lower case.
 
-    They are counted in the same draw as :func:`pattern_examples` uses.
+    Every text is counted. Only the ``max_words`` that go into the tagger reach the caller.
     """
 
     def count_cases(batch: pa.RecordBatch) -> dict:
@@ -175,7 +171,7 @@ def ordinary_words(
         }
 
     schema = "word string, n_lower bigint, n_capital bigint"
-    counts = map_chunks(_draw(docs, sample_documents, seed), count_cases, schema)
+    counts = map_chunks(docs.select(valid_text().alias("text")), count_cases, schema)
     totals = counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n_lower", "n_capital")))
     usual = totals.where("n_lower >= n_capital").orderBy(F.desc("n_lower"), "word").limit(max_words)
     return [row.word for row in usual.select("word").collect()]

@@ -204,6 +204,14 @@ def test_examples_come_from_a_bounded_draw_and_all_documents_are_tagged(spark):
     assert rows(masked.select("text")) == [("write to <EMAIL>",)] * 2000
 
 
+def test_ordinary_words_are_counted_in_every_document(spark):
+    words = ["".join(letters) for letters in product("bcdfghjk", repeat=5)]
+    texts = [*words, *(f"ask {word.title()}{end}" for word in words[:100] for end in ".!"), None]
+    assert len(texts) > pii.SAMPLE_DOCUMENTS
+    found = pii.ordinary_words(documents(spark, list(enumerate(texts))))
+    assert found == ["ask", *words[100:]]
+
+
 def test_unusual_rows(spark, unusual):
     docs = [(doc_id, text and f"{text} me@example.org") for doc_id, text in unusual]
     given_docs = with_clashing_columns(documents(spark, docs))
