@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from corpusfreq.llm import pii
 from corpusfreq.llm.tables import SCHEMAS
 from tests.helpers import arrow_table, in_order, rows
 from tests.llm.made_up import documents, odd_documents, prose, with_clashing_columns
@@ -59,3 +60,11 @@ def test_a_stage_returns_the_columns_it_was_given(spark, small_dir, name):
     docs = with_clashing_columns(documents(spark, [(None, None), (-1, "A harmless line.")]))
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir)
     assert kept.dtypes == docs.dtypes and rows(kept) == rows(docs)
+
+
+def test_masking_knows_the_ordinary_words_of_every_document(spark, tmp_path):
+    pairs = [f"fresh{letter} apple{letter}" for letter in "abcdefghijklmnopqrst"]
+    texts = [*(f"We have {pair}." for pair in pairs), *map(str.title, pairs)]
+    docs = list(enumerate(texts + ["nothing here"] * pii.SAMPLE_DOCUMENTS))
+    masked = corpus_pipeline.mask_personal_data(spark, documents(spark, docs), str(tmp_path))
+    assert rows(masked.select("doc_id", "text")) == docs
