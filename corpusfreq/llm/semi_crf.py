@@ -22,6 +22,7 @@ EPOCHS = 3
 LEARNING_RATE = 0.5
 
 _IMPOSSIBLE = -1e9
+_WEIGHT_STEP = 2.0**-20
 _BIAS, _OUTSIDE = 0, 1
 
 
@@ -90,6 +91,11 @@ class SemiCrf:
             self._weights[rows] -= LEARNING_RATE * pull / np.sqrt(weight_history[rows])
             transition_history += transition_pull**2
             self._transitions -= LEARNING_RATE * transition_pull / np.sqrt(transition_history)
+        # Multiples of a power of two add up exactly, so a tie falls the same way wherever it lies.
+        self._weights, self._transitions = (
+            np.round(values / _WEIGHT_STEP) * _WEIGHT_STEP
+            for values in (self._weights, self._transitions)
+        )
         return self
 
     def _expectations(self, lattice: _Encoded) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from corpusfreq.llm import pii, pii_features, queries
@@ -166,6 +166,7 @@ def test_spelled_out_addresses_are_found_whole(tagger, address):
         max_size=30,
     ).map("".join)
 )
+@example(text=f".{' so' * 13} dot{' so' * 13}")
 def test_windows_lose_nothing_against_decoding_the_whole_text(tagger, text):
     tokens = pii_features.Tokens(text)
 
