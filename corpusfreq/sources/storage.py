@@ -43,6 +43,12 @@ class Location:
     def uri(self) -> str:
         return self._path.toUri().toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The operating system's path, if this lies on a local or mounted disk."""
+        uri = self._path.toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -19,6 +19,7 @@ from corpusfreq.operators.ordering import Order, row_in_partition, with_position
 from corpusfreq.scratch import materialize
 from corpusfreq.session import shuffle_partitions
 from corpusfreq.sources.file_scans import NO_LOCAL_CHECKSUM_FILES, scan_files, scan_visible
+from corpusfreq.sources.mounted_folders import write_folders
 from corpusfreq.sources.storage import Location, refuse_overlap
 from corpusfreq.sources.tables import NO_SUCCESS_MARKER, empty_table
 
@@ -102,7 +103,7 @@ def write_grouped_lines(
 ) -> None:
     """Replace ``path`` by one ``key=value`` folder per group, each like :func:`write_lines`.
 
-    ``place`` numbers the lines of a group from 1.
+    ``place`` numbers the lines of a group from 1. The folder is marked complete last.
     """
     spark = df.sparkSession
     refuse_overlap(spark, path, df)
@@ -114,7 +115,13 @@ def write_grouped_lines(
     ordered = lines.repartitionByRange(tasks, *by, "_place").sortWithinPartitions(*by, "_place")
     opens_file = (row_in_partition() == 0) | (F.col("_place") == 1)
     rows = ordered.select(*by, _keep_mark(F.col("_text"), opens_file))
-    _text_writer(rows).partitionBy(*by).text(path)
+    folder = Location(spark, path)
+    if folder.mounted_path is None:
+        _text_writer(rows).partitionBy(*by).text(path)
+        return
+    _text_writer(rows.limit(0)).options(**NO_SUCCESS_MARKER).partitionBy(*by).text(path)
+    write_folders(rows, by, folder.mounted_path)
+    folder.mark_complete()
 
 
 def write_corpus(

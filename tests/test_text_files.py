@@ -7,6 +7,7 @@ from corpusfreq import read_counts, read_lines, read_ranking, read_text_lines, w
 from corpusfreq.errors import MalformedCountsError, OutputHoldsInputError
 from corpusfreq.jobs.text_tables import export_lines, import_lines
 from corpusfreq.sources import text_files
+from corpusfreq.sources.storage import Location
 from tests.helpers import (
     BOM,
     counts_frame,
@@ -123,6 +124,27 @@ def test_each_group_is_written_in_order(spark, tmp_path, key_type):
         assert written(tmp_path / f"g={group}") == "".join(f"{p}\n" for g, p in data if g == group)
 
 
+def test_tasks_write_groups_to_a_mounted_disk_as_hadoop_would(spark, tmp_path, monkeypatch):
+    names = [None, "..", "a b", "a/b=c%", "\t\"#'*?\\{}[]^\x7f"]
+    texts = [f"{BOM}é", None, "x\t1"]
+    data = [(-1, name, *line) for name in names for line in enumerate(texts, 1)]
+    lines = frame(spark, "run bigint, side string, place bigint, text string", data)
+
+    def write(root):
+        (root / "run=7").mkdir(parents=True)
+        by = ["run", "side"]
+        text_files.write_grouped_lines(lines, F.col("text"), by, F.col("place"), str(root))
+        assert sorted(path.name for path in root.glob("[!.]*")) == ["_SUCCESS", "run=-1"]
+        return {folder.name: written(folder) for folder in root.glob("*/*")}
+
+    with executed_plans(spark) as plans:
+        direct = write(tmp_path / "by tasks%20")
+    assert not any("InsertIntoHadoopFs" in plan and "Exchange" in plan for plan in plans)
+    assert list(direct.values()) == [f"{BOM}{BOM}é\n\nx\t1\n"] * len(names)
+    monkeypatch.setattr(Location, "mounted_path", None)
+    assert direct == write(tmp_path / "by hadoop")
+
+
 def test_an_export_has_one_line_per_distinct_row(spark, tmp_path):
     data = [(2, 1, ' "x" '), (1, 9, "a\r\nb"), (1, 3, None), (1, 9, "a\r\nb")]
     table = str(tmp_path / "table")
