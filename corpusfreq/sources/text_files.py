@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corpusfreq.operators.joins import attach_runs
 from corpusfreq.operators.ordering import Order, row_in_partition, with_position
 from corpusfreq.scratch import materialize
-from corpusfreq.session import shuffle_partitions
+from corpusfreq.session import changed_settings, shuffle_partitions
 from corpusfreq.sources.file_scans import NO_LOCAL_CHECKSUM_FILES, scan_files, scan_visible
 from corpusfreq.sources.mounted_folders import write_folders
 from corpusfreq.sources.storage import Location, refuse_overlap
@@ -30,6 +30,7 @@ SINGLE_FILE_NAME = "result.txt"
 # Spark numbers its files with five digits, so the names of more than this would sort out of order.
 MAX_PARTS = 100_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PLACED_LINES = "file_path string, _start bigint, _row bigint, text string"
 
 
@@ -58,7 +59,9 @@ def read_in_name_order(spark: SparkSession, path: str) -> DataFrame:
 
 def read_grouped_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The integer ``key`` and ``text`` of the lines that :func:`write_grouped_lines` wrote."""
-    lines = scan_visible(spark.read.format("text"), path)
+    # Spark would list each folder in a task of its own, which costs far more than the listing.
+    with changed_settings(spark, {_LISTING_TASKS: 4 * spark.sparkContext.defaultParallelism}):
+        lines = scan_visible(spark.read.format("text"), path)
     folder_value = F.regexp_extract("file_path", rf"/{key}=(-?\d+)/[^/]+$", 1)
     return lines.select(folder_value.cast("bigint").alias(key), line_text())
 

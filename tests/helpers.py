@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -84,6 +85,22 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(execution.physicalPlanDescription())
 
 
+@contextmanager
+def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the number of tasks of each stage run in it."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        tasks += [stage.numCompletedTasks for stage in stages if stage]
+
+
 def shuffles_of(column: str, plans: list[str]) -> int:
     """How many of the exchanges that ran in :func:`executed_plans` carried ``column``."""
     total = 0

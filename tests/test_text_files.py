@@ -19,6 +19,7 @@ from tests.helpers import (
     ranked_text,
     rows,
     shuffles_of,
+    stage_tasks,
     written,
 )
 from tests.made_up_tables import MALFORMED_TEXTS, RAW_FILES
@@ -145,6 +146,15 @@ def test_tasks_write_groups_to_a_mounted_disk_as_hadoop_would(spark, tmp_path, m
     assert direct == write(tmp_path / "by hadoop")
 
 
+def test_many_groups_are_read_back_by_few_tasks(spark, tmp_path):
+    groups = spark.range(300)
+    text_files.write_grouped_lines(groups, F.lit("a"), ["id"], F.lit(1), str(tmp_path))
+    with stage_tasks(spark) as tasks:
+        found = rows(text_files.read_grouped_lines(spark, str(tmp_path), "id"))
+    assert found == [(n, "a") for n in range(300)]
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_an_export_has_one_line_per_distinct_row(spark, tmp_path):
     data = [(2, 1, ' "x" '), (1, 9, "a\r\nb"), (1, 3, None), (1, 9, "a\r\nb")]
     table = str(tmp_path / "table")
