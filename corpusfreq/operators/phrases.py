@@ -47,7 +47,9 @@ def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int
 
     phrases = places.select(F.inline(F.array(*map(phrase, sizes)))).dropna()
     counts = phrases.groupBy("n", "phrase").agg(F.count("*").alias("cnt"))
-    return with_position(counts.where(F.col("cnt") >= min_count), ranking("phrase"), ["n"], "rnk")
+    recurring = counts.where(F.col("cnt") >= min_count)
+    with sized_for_text(lines):
+        return with_position(recurring, ranking("phrase"), ["n"], "rnk")
 
 
 def concordance(lines: DataFrame, reach: int = 5) -> DataFrame:
