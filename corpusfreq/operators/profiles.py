@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.numbers import sum_or_zero
 from corpusfreq.functions.text import WHITESPACE, Tokenizer, has_word
 from corpusfreq.operators.counting import count_text
+from corpusfreq.scratch import materialize
+from corpusfreq.session import sized_for_text
 
 
-def file_statistics(lines: DataFrame) -> DataFrame:
-    """Lines, characters, bytes, raw tokens and richness of vocabulary of each ``file_id``."""
+def file_statistics(lines: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Lines, characters, bytes, raw tokens and richness of vocabulary of each ``file_id``.
+
+    The tasks are sized by the text. Where ``lines`` is costly, ``sized_like`` gives a cheaper frame
+    with about as much ``text`` to measure.
+    """
     measured = lines.withColumn("line_tokens", Tokenizer.WHITESPACE.n_tokens("text"))
     of_lines = measured.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
@@ -30,7 +36,8 @@ def file_statistics(lines: DataFrame) -> DataFrame:
     # A full join adds no filter to either side, so both can reuse a shuffle that made the lines.
     both = of_lines.join(of_words, "file_id", "full").fillna(0)
     sizes = ["n_lines", "n_blank", "n_chars", "n_bytes", "n_tokens", "n_words", "n_once"]
-    return both.select("file_id", *sizes, "max_line_tokens", "max_token_chars")
+    with sized_for_text(lines if sized_like is None else sized_like):
+        return materialize(both.select("file_id", *sizes, "max_line_tokens", "max_token_chars"))
 
 
 def character_counts(lines: DataFrame) -> DataFrame:

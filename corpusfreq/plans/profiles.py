@@ -58,7 +58,8 @@ GROUP BY glyph"""
 
 def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, characters, bytes, tokens and richness of vocabulary of each file."""
-    return profiles.file_statistics(corpus_once(spark, data_dir))
+    delivered = load_table(spark, data_dir, "corpus_lines")
+    return profiles.file_statistics(corpus_once(spark, data_dir), sized_like=delivered)
 
 
 FILE_STATISTICS_SQL = f"""

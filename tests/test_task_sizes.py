@@ -4,6 +4,7 @@ import pytest
 
 from corpusfreq import session
 from corpusfreq.operators.phrases import ngram_counts
+from corpusfreq.operators.profiles import file_statistics
 from tests.helpers import frame, rows, stage_tasks
 
 TASKS = 20
@@ -23,3 +24,10 @@ def test_phrases_are_counted_in_tasks_of_bounded_text(spark, lines):
         found = rows(ngram_counts(lines))
     assert found == [(2, "a0 b0", 500, 1), (2, "a1 b1", 500, 2)]
     assert max(tasks) >= TASKS
+
+
+def test_files_are_measured_in_tasks_of_bounded_text(spark, lines):
+    with stage_tasks(spark) as tasks:
+        found = rows(file_statistics(lines))
+    assert found == [(n, 250, 0, 2500, 2500, 750, 252, 250, 3, 4) for n in range(4)]
+    assert max(tasks) >= TASKS
