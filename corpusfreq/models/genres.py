@@ -17,6 +17,7 @@ from corpusfreq.operators.counting import count_text
 from corpusfreq.operators.joins import attach
 from corpusfreq.operators.keywords import word_rarity
 from corpusfreq.scratch import materialize
+from corpusfreq.session import sized_for_text
 from corpusfreq.sources.storage import refuse_overlap
 from corpusfreq.sources.tables import write_table
 
@@ -48,9 +49,12 @@ class Labelled(NamedTuple):
 def label_files(lines: DataFrame, files: DataFrame, model_path: str) -> Labelled:
     """Learn and store a model, and give every listed file with a word its ``predicted`` genre."""
     refuse_overlap(lines.sparkSession, model_path, lines, files)
-    listed = attach(lines.select("file_id", "text"), files.select("file_id", "genre"), ["file_id"])
-    counts = materialize(count_text(listed, Tokenizer.NORMALIZED, ["file_id", "genre"]))
-    labelled = materialize(predict(counts, train(counts).save(model_path)))
+    texts, labels = lines.select("file_id", "text"), files.select("file_id", "genre")
+    with sized_for_text(lines):
+        # A scan cannot split a row group, so the lines are dealt out anew, a large file in parts.
+        listed = attach(texts, labels, ["file_id"]).repartitionByRange("file_id", F.hash("text"))
+        counts = materialize(count_text(listed, Tokenizer.NORMALIZED, ["file_id", "genre"]))
+        labelled = materialize(predict(counts, train(counts).save(model_path)))
     accuracy = labelled.agg(F.avg((F.col("predicted") == F.col("genre")).cast("int"))).first()[0]
     return Labelled(labelled, accuracy)
 

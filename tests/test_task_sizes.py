@@ -3,6 +3,7 @@
 import pytest
 
 from corpusfreq import session
+from corpusfreq.models.genres import label_files
 from corpusfreq.operators.phrases import ngram_counts
 from corpusfreq.operators.profiles import file_statistics
 from tests.helpers import frame, rows, stage_tasks
@@ -31,3 +32,11 @@ def test_files_are_measured_in_tasks_of_bounded_text(spark, lines):
         found = rows(file_statistics(lines))
     assert found == [(n, 250, 0, 2500, 2500, 750, 252, 250, 3, 4) for n in range(4)]
     assert max(tasks) >= TASKS
+
+
+def test_genres_are_learned_in_tasks_of_bounded_text(spark, lines, tmp_path):
+    files = frame(spark, "file_id bigint, genre string", enumerate("xyxy"))
+    with stage_tasks(spark) as tasks:
+        found = rows(label_files(lines, files, str(tmp_path)).files)
+    assert found == [(n, genre, genre) for n, genre in enumerate("xyxy")]
+    assert max(tasks) >= TASKS
