@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpusfreq.functions.numbers import ceil_quotient
 from corpusfreq.operators.joins import attach_salted, fits_broadcast, hot_keys
 from corpusfreq.scratch import materialize, partitioned_cache
-from corpusfreq.session import shuffle_partitions
+from corpusfreq.session import changed_settings, shuffle_partitions, shuffle_settings
 
 CHECKPOINT_EVERY = 5
 LINKS_PER_TASK = 1_000_000
@@ -18,63 +18,74 @@ def word_graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.8
     """Each linked word's ``strength``, the weight of its links, and its ``score``, 1 on average.
 
     ``links`` has ``word_a``, ``word_b`` and the weight ``cnt``, once per pair. The edges are
-    partitioned once and stay where they are; an iteration shuffles only scores. A word with more
-    than half a task's share of the edges has them cut into parts, each of which gets its score.
+    partitioned once and stay where they are; an iteration shuffles only scores, once. A word with
+    more than half a task's share of the edges has them cut into parts, and its score is summed for
+    each part, in the task that holds it.
     """
     spark, links = links.sparkSession, materialize(links)
-    arcs, n_links = _both_ways(links), links.count()
+    n_links = links.count()
     wanted = max(n_links // LINKS_PER_TASK, spark.sparkContext.defaultParallelism)
     tasks = min(wanted, shuffle_partitions(spark))
     arcs_per_part = max(n_links // tasks, 1)
-    sized = arcs.groupBy("word").agg(
+    ends = _ends(links)
+    sized = ends.groupBy("word").agg(
         F.sum("cnt").alias("strength"),
         ceil_quotient(F.count("*"), arcs_per_part).cast("int").alias("parts"),
     )
     words = materialize(sized.withColumn("id", F.monotonically_increasing_id()))
-    # In the best case the scores are summed where their edges lie, and need no second shuffle.
-    in_place = tasks == shuffle_partitions(spark) and words.where(F.col("parts") > 1).isEmpty()
-    keys = ["id"] if in_place else ["id", "part"]
-    with partitioned_cache(_numbered_edges(arcs, words), tasks, keys) as edges:
-        scores = words.select("id", "parts", F.lit(1.0).alias("score"))
+    has_parts = not words.where(F.col("parts") > 1).isEmpty()
+    keys = ["id", "part"] if has_parts else ["id"]
+
+    def to_every_part(rows: DataFrame) -> DataFrame:
+        every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+        return rows.withColumn("part", F.explode(every_part)) if has_parts else rows
+
+    with (
+        partitioned_cache(_numbered_edges(links, words), tasks, keys) as edges,
+        changed_settings(spark, shuffle_settings(spark, tasks)),
+    ):
+        # Spark knows how a cache is partitioned only once it is filled.
+        edges.count()
+        scores = to_every_part(words).select(*keys, F.lit(1.0).alias("score"))
         for done in range(1, iterations + 1):
-            if not in_place:
-                every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-                scores = scores.withColumn("part", F.explode(every_part))
-            flows = edges.join(scores.hint("shuffle_hash"), keys)
-            inflow = F.sum(F.col("score") * F.col("share"))
-            scores = flows.groupBy(F.col("target").alias("id")).agg(
-                F.max("target_parts").alias("parts"),
-                (1 - damping + damping * inflow).alias("score"),
+            flows = edges.join(scores.hint("shuffle_hash"), keys).select(
+                F.col("target").alias("id"),
+                F.col("target_parts").alias("parts"),
+                (F.col("score") * (F.col("cnt") / F.col("strength"))).alias("flow"),
             )
+            score = 1 - damping + damping * F.sum("flow")
+            scores = to_every_part(flows).groupBy(*keys).agg(score.alias("score"))
             if done % CHECKPOINT_EVERY == 0 or done == iterations:
                 scores = materialize(scores)
-    return words.join(scores, "id").select("word", "strength", "score")
+    once = scores.where(F.col("part") == 0) if has_parts else scores
+    return words.join(once, "id").select("word", "strength", "score")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def _numbered_edges(links: DataFrame, words: DataFrame) -> DataFrame:
+    """Arcs both ways between integer ids, each with its ``cnt`` and its word's ``strength``.
+
+    A link is doubled only after its ends have been looked up, so its words are shuffled once.
+    """
+    hot = None if fits_broadcast(words) else hot_keys(_ends(links), ["word"])
+    for side in "ab":
+        word = f"word_{side}"
+        of_side = words.toDF(*(f"{name}_{side}" for name in words.columns))
+        if hot is None:
+            links = links.join(F.broadcast(of_side), word)
+        else:
+            links = attach_salted(links, of_side, [word], hot.withColumnRenamed("word", word))
     ways = (
-        F.struct(F.col(start).alias("word"), F.col(end).alias("other"))
-        for start, end in [("word_a", "word_b"), ("word_b", "word_a")]
+        F.struct(
+            F.col(f"id_{start}").alias("id"),
+            F.pmod(F.hash(f"id_{end}"), F.col(f"parts_{start}")).alias("part"),
+            F.col(f"strength_{start}").alias("strength"),
+            F.col(f"id_{end}").alias("target"),
+            F.col(f"parts_{end}").alias("target_parts"),
+        )
+        for start, end in ["ab", "ba"]
     )
     return links.select("cnt", F.inline(F.array(*ways)))
 
 
-def _numbered_edges(arcs: DataFrame, words: DataFrame) -> DataFrame:
-    """Arcs between integer ids, each with the ``share`` of its word's score that it carries."""
-    targets = words.select("word", "id", "parts").toDF("other", "target", "target_parts")
-    if fits_broadcast(words):
-        numbered = arcs.join(F.broadcast(words), "word").join(F.broadcast(targets), "other")
-    else:
-        # Arcs run both ways, so the same words are hot at either end.
-        hot = hot_keys(arcs, ["word"])
-        sourced = attach_salted(arcs, words, ["word"], hot)
-        numbered = attach_salted(
-            sourced, targets, ["other"], hot.withColumnRenamed("word", "other")
-        )
-    return numbered.select(
-        "id",
-        F.pmod(F.hash("target"), F.col("parts")).alias("part"),
-        "target",
-        "target_parts",
-        (F.col("cnt") / F.col("strength")).alias("share"),
-    )
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select("cnt", F.explode(F.array("word_a", "word_b")).alias("word"))

@@ -12,7 +12,7 @@ from corpusfreq.operators.phrases import ngram_counts
 from corpusfreq.operators.similarity import folder_similarity
 from corpusfreq.operators.spelling import fold_misspellings
 from corpusfreq.plans import vocabulary
-from tests.helpers import corpus_counts, counts_frame, frame, ranked, rows, words
+from tests.helpers import corpus_counts, counts_frame, frame, ranked, rows, stage_tasks, words
 
 
 def one_edit_apart(a, b):
@@ -82,6 +82,19 @@ def test_the_hub_of_a_star_keeps_its_whole_score(spark):
     assert [score for _, _, score in found[1:]] == pytest.approx([leaf] * 500)
 
 
+def test_summed_scores_are_not_shuffled_again(spark, as_if_large):
+    data = [("hub", f"leaf{n}", 1) for n in range(200)]
+    links = frame(spark, "word_a string, word_b string, cnt bigint", data)
+
+    def n_stages(iterations):
+        with stage_tasks(spark) as tasks:
+            found = rows(word_graph_rank(links, iterations))
+        assert len(found) == 201 and sum(score for *_, score in found) == pytest.approx(201)
+        return sum(map(bool, tasks))
+
+    assert n_stages(4) - n_stages(1) == 3
+
+
 def test_many_folders_are_compared_in_bands(spark):
     rng = random.Random(6)
     folders = {f"f{n}": Counter(rng.choices("abcdefghijklmnop", k=4)) for n in range(7)}
