@@ -6,41 +6,69 @@ always reported. The tagger adds what patterns cannot tell from harmless text: n
 addresses, dates of birth, national phone and id numbers, bank accounts and disguised e-mail
 addresses.
 
-Which words are ordinary is counted in all texts; the weights are fitted on a bounded sample.
-Tagging is a projection, and shuffles nothing.
+Which words are ordinary is counted in all texts; the weights are fitted on a bounded sample. The
+ordinary words grow with the corpus, so they stay in a table. Windows whose tags may depend on them
+are set aside and joined to it. Tagging with a given tagger is a projection, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import seeded_hash
-from corpusfreq.llm.frames import map_chunks, valid_text
+from corpusfreq.llm.frames import map_chunks, materialize_and_release, valid_text
 from corpusfreq.llm.pii_examples import made_up_examples
-from corpusfreq.llm.pii_features import CONTEXT_CHARS, KINDS, Form, Tokens, base_spans, form_of
+from corpusfreq.llm.pii_features import (
+    CONTEXT_CHARS,
+    KINDS,
+    Excerpt,
+    Form,
+    Tokens,
+    base_spans,
+    form_of,
+)
 from corpusfreq.llm.semi_crf import Segment, SemiCrf
-from corpusfreq.llm.spans import SPANS, Span, in_order, with_spans, with_spans_masked
+from corpusfreq.llm.spans import (
+    SPANS,
+    Span,
+    in_order,
+    with_known_spans_masked,
+    with_spans,
+    with_spans_masked,
+)
+from corpusfreq.operators.joins import attach
+from corpusfreq.session import shuffle_partitions
 
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_ROWS = 200
 SAMPLE_CHARS = 2_000
 MADE_UP_ROWS = 1_400
-MAX_ORDINARY_WORDS = 200_000
 
 _LABELS = (None, *KINDS)
 _CACHE_ENTRIES = 100_000
+_EXCERPTS = "array<struct<text: string, offset: bigint, start: bigint, end: bigint>>"
 # A word that stands by itself and is no part of an address, and one in the middle of a sentence.
 _FREE_WORD = re.compile(r"(?<!\S)[^\W\d_A-Z]+(?=[.,;:!?]?(?!\S))(?! \W?(?:at|dot)\b)")
 _INNER_WORD = re.compile(r" (?<=[\w,] )([^\W\d_a-z][^\W\d_]+)")
 
 
+class Draft(NamedTuple):
+    """A text's certain ``spans``, and ``excerpts`` that depend on which ``words`` are ordinary."""
+
+    spans: list[Span]
+    excerpts: list[Excerpt]
+    words: list[str]
+
+
 class _Forms(dict):
     """The form of each token, worked out once."""
 
@@ -65,33 +93,72 @@ class PiiTagger:
     ) -> None:
         self._forms = _Forms(ordinary)
         self._decoded: dict[tuple[Form, ...], list[Segment]] = {}
+        self._certain: dict[tuple[Form, ...], list[Segment] | None] = {}
         lattices = (_lattices(self._tokens(text), spans) for text, spans in examples)
         self._field = SemiCrf(len(_LABELS)).fit(chain.from_iterable(lattices), seed)
 
     def __call__(self, text: str) -> list[Span]:
-        spans, covered_to = [], 0
-        widest_first = sorted(
-            chain(base_spans(text), self.tag(text)), key=lambda span: (span.start, -span.end)
-        )
-        for span in widest_first:
-            if span.is_base or span.end > covered_to:
-                spans.append(span)
-                covered_to = max(covered_to, span.end)
-        return in_order(spans, KINDS)
+        return _merged(chain(base_spans(text), self.tag(text)))
 
     def tag(self, text: str) -> Iterator[Span]:
         """The field's own spans, whether or not a base pattern has them too."""
         tokens = self._tokens(text)
         for start, end in tokens.windows():
-            # Most windows are the first word of a sentence, in one of a few surroundings.
-            signature = tokens.signature(start, end)
-            segments = self._decoded.get(signature)
-            if segments is None:
-                segments = self._field.decode(tokens.candidates(start, end))
-                if signature:
-                    _remember(self._decoded, signature, segments)
-            for first, stop, label in segments:
-                yield Span(_LABELS[label], *tokens.bounds(start + first, start + stop), False)
+            yield from _as_spans(tokens, start, self._decode(tokens, start, end))
+
+    def drafts(self, texts: list[str]) -> Iterator[Draft]:
+        """Tag each text as far as no further ordinary word can change the outcome."""
+        for text, tokens in zip(texts, map(self._tokens, texts)):
+            spans, excerpts, words = list(base_spans(text)), [], set()
+            for start, end in tokens.windows():
+                segments = self._decode_if_certain(tokens, start, end)
+                if segments is None:
+                    excerpts.append(tokens.excerpt(start, end))
+                    words.update(tokens.proper_words(start, end))
+                elif segments:
+                    spans += _as_spans(tokens, start, segments)
+            yield Draft(spans, excerpts, sorted(words))
+
+    def settle(self, draft: Draft) -> list[Span]:
+        """All spans of a text, from its draft with only the ordinary ones left of its ``words``."""
+        spans, ordinary = list(draft.spans), set(draft.words)
+        for text, offset, start, end in draft.excerpts:
+            tokens = self._tokens_knowing(text, ordinary)
+            spans += _as_spans(tokens, start, self._decode(tokens, start, end), offset)
+        return _merged(spans)
+
+    def _decode(self, tokens: Tokens, start: int, end: int) -> list[Segment]:
+        # Most windows are the first word of a sentence, in one of a few surroundings.
+        signature = tokens.signature(start, end)
+        segments = self._decoded.get(signature)
+        if segments is None:
+            segments = self._field.decode(tokens.candidates(start, end))
+            if signature:
+                _remember(self._decoded, signature, segments)
+        return segments
+
+    def _decode_if_certain(self, tokens: Tokens, start: int, end: int) -> list[Segment] | None:
+        """A window's segments if it has no proper word, or one that makes no difference."""
+        signature = tokens.signature(start, end)
+        segments = self._certain.get(signature, False)
+        if segments is not False:
+            return segments
+        words = tokens.proper_words(start, end)
+        if words and not signature or len(words) > 1:
+            return None
+        segments = self._decode(tokens, start, end)
+        if words:
+            text, _, first, stop = tokens.excerpt(start, end)
+            if segments != self._decode(self._tokens_knowing(text, set(words)), first, stop):
+                segments = None
+        return _remember(self._certain, signature, segments) if signature else segments
+
+    def _tokens_knowing(self, text: str, ordinary: set[str]) -> Tokens:
+        def form(piece: str) -> Form:
+            is_ordinary = piece.lstrip().lower() in ordinary
+            return form_of(piece, ordinary) if is_ordinary else self._forms[piece]
+
+        return Tokens(text, form)
 
     def _tokens(self, text: str) -> Tokens:
         return Tokens(text, self._forms.__getitem__)
@@ -101,15 +168,18 @@ def find_pii(docs: DataFrame, tagger: PiiTagger | None = None) -> DataFrame:
     """Add or replace ``spans``: the personal data in ``text``, by start and then by kind.
 
     A null or empty text has none. Rows are judged one by one, and all other columns pass through.
-    Without a ``tagger``, one is fitted on the :func:`pattern_examples` and :func:`ordinary_words`
-    of ``docs``.
+    Without a ``tagger``, the spans are those of one fitted on the :func:`pattern_examples` and all
+    :func:`ordinary_words` of ``docs``, which is then read several times.
     """
-    return with_spans(docs, tagger or _own_tagger(docs))
+    return with_spans(docs, tagger) if tagger else _with_own_spans(docs, "spans")
 
 
 def redact_pii(docs: DataFrame, tagger: PiiTagger | None = None) -> DataFrame:
     """Mask what :func:`find_pii` finds, as in ``<EMAIL>``. Texts without any stay as they are."""
-    return with_spans_masked(docs, tagger or _own_tagger(docs))
+    if tagger:
+        return with_spans_masked(docs, tagger)
+    spans = f"spans_{uuid.uuid4().hex}"
+    return with_known_spans_masked(_with_own_spans(docs, spans), spans).drop(spans)
 
 
 def fit_tagger(
@@ -125,9 +195,8 @@ def fit_tagger(
     That has ``text`` and ``spans``. The sample is at most ``sample_rows`` of its distinct rows,
     drawn from those of at most ``sample_chars``.
     """
-    usable = annotated.select("text", "spans").dropna().where(F.length("text") <= sample_chars)
-    drawn = usable.distinct().orderBy(seeded_hash(seed, "text", "spans")).limit(sample_rows)
-    return PiiTagger(chain(drawn.collect(), made_up_examples(made_up_rows, seed)), seed, ordinary)
+    examples = _examples(annotated, sample_rows, sample_chars, made_up_rows, seed)
+    return PiiTagger(examples, seed, ordinary)
 
 
 def pattern_examples(
@@ -152,10 +221,16 @@ def pattern_examples(
     return map_chunks(_draw(docs, sample_documents, seed), annotate, f"text string, spans {SPANS}")
 
 
-def ordinary_words(docs: DataFrame, max_words: int = MAX_ORDINARY_WORDS) -> list[str]:
-    """The commonest words that no more texts capitalize within a sentence than write in lower case.
+def ordinary_words(docs: DataFrame) -> list[str]:
+    """The whole :func:`ordinary_word_table` as a list, commonest first, for :func:`fit_tagger`."""
+    ranked = ordinary_word_table(docs).orderBy(F.desc("n_lower"), "word")
+    return ranked.select("word").toArrow()["word"].to_pylist()
+
 
-    Every text is counted. Only the ``max_words`` that go into the tagger reach the caller.
+def ordinary_word_table(docs: DataFrame) -> DataFrame:
+    """Every ``word`` that no more texts capitalize within a sentence than write in lower case.
+
+    ``n_lower`` is the number of the latter. Every text is counted.
     """
 
     def count_cases(batch: pa.RecordBatch) -> dict:
@@ -173,12 +248,65 @@ def ordinary_words(docs: DataFrame, max_words: int = MAX_ORDINARY_WORDS) -> list
     schema = "word string, n_lower bigint, n_capital bigint"
     counts = map_chunks(docs.select(valid_text().alias("text")), count_cases, schema)
     totals = counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n_lower", "n_capital")))
-    usual = totals.where("n_lower >= n_capital").orderBy(F.desc("n_lower"), "word").limit(max_words)
-    return [row.word for row in usual.select("word").collect()]
+    return totals.where("n_lower >= n_capital").select("word", "n_lower")
+
+
+def _with_own_spans(docs: DataFrame, column: str) -> DataFrame:
+    ordinary = materialize_and_release(ordinary_word_table(docs).select("word"))
+    found = _spans_per_text(docs, _own_tagger(docs, ordinary), ordinary)
+    joined = attach(docs.select(_text_key(), F.struct("*").alias("row")), found, ["key"], "left")
+    spans = F.coalesce("spans", F.array().cast(SPANS))
+    return joined.select(F.col("row").withField(column, spans).alias("row")).select("row.*")
+
+
+def _own_tagger(docs: DataFrame, ordinary: DataFrame) -> PiiTagger:
+    """A tagger that holds those ``ordinary`` words that its weights depend on."""
+    examples = _examples(pattern_examples(docs), SAMPLE_ROWS, SAMPLE_CHARS, MADE_UP_ROWS, seed=0)
+    tokenized = (Tokens(text) for text, _ in examples)
+    words = {word for tokens in tokenized for word in tokens.proper_words(0, len(tokens))}
+    wanted = docs.sparkSession.createDataFrame(pa.table({"word": sorted(words)}))
+    known = ordinary.join(F.broadcast(wanted), "word", "semi")
+    return PiiTagger(examples, ordinary=[row.word for row in known.collect()])
+
 
+def _spans_per_text(docs: DataFrame, tagger: PiiTagger, ordinary: DataFrame) -> DataFrame:
+    """The ``key`` and ``spans`` of each distinct text with any, given all ``ordinary`` words."""
 
-def _own_tagger(docs: DataFrame) -> PiiTagger:
-    return fit_tagger(pattern_examples(docs), ordinary=ordinary_words(docs))
+    def draft_texts(batch: pa.RecordBatch) -> dict:
+        drafts = tagger.drafts(batch["text"].to_pylist())
+        return {"key": batch["key"], **dict(zip(Draft._fields, zip(*drafts)))}
+
+    def settle_drafts(batch: pa.RecordBatch) -> dict:
+        drafts = (
+            Draft([Span(**s) for s in spans], [Excerpt(**e) for e in excerpts], words or [])
+            for spans, excerpts, words in zip(*(batch[name].to_pylist() for name in Draft._fields))
+        )
+        return {"key": batch["key"], "spans": list(map(tagger.settle, drafts))}
+
+    schema = f"key binary, spans {SPANS}"
+    texts = docs.select(_text_key(), valid_text().alias("text"))
+    drafts = map_chunks(texts, draft_texts, f"{schema}, excerpts {_EXCERPTS}, words array<string>")
+    drafts = drafts.where(F.size("spans") + F.size("excerpts") > 0).dropDuplicates(["key"])
+    drafts = materialize_and_release(drafts)
+    asked = drafts.select("key", F.explode("words").alias("word"))
+    known = attach(asked, ordinary, ["word"], "semi")
+    answers = known.groupBy("key").agg(F.collect_list("word").alias("words")).hint("merge")
+    # Excerpts are few bytes and much work, so their tasks must not be sized by bytes.
+    waiting = drafts.drop("words").repartition(shuffle_partitions(docs.sparkSession), "key")
+    settled = map_chunks(waiting.join(answers, "key", "left"), settle_drafts, schema, "key")
+    return materialize_and_release(settled.where(F.size("spans") > 0))
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("key")
+
+
+def _examples(
+    annotated: DataFrame, sample_rows: int, sample_chars: int, made_up_rows: int, seed: int
+) -> list[tuple[str, list[Span]]]:
+    usable = annotated.select("text", "spans").dropna().where(F.length("text") <= sample_chars)
+    drawn = usable.distinct().orderBy(seeded_hash(seed, "text", "spans")).limit(sample_rows)
+    return [*drawn.collect(), *made_up_examples(made_up_rows, seed)]
 
 
 def _draw(docs: DataFrame, sample_documents: int, seed: int) -> DataFrame:
@@ -187,6 +315,24 @@ def _draw(docs: DataFrame, sample_documents: int, seed: int) -> DataFrame:
     return drawn.select(valid_text().alias("text"))
 
 
+def _as_spans(
+    tokens: Tokens, start: int, segments: list[Segment], offset: int = 0
+) -> Iterator[Span]:
+    for first, stop, label in segments:
+        begin, end = tokens.bounds(start + first, start + stop)
+        yield Span(_LABELS[label], offset + begin, offset + end, False)
+
+
+def _merged(found: Iterable[Span]) -> list[Span]:
+    """In order, the base spans and those of the field that lie within no other span."""
+    spans, covered_to = [], 0
+    for span in sorted(found, key=lambda span: (span.start, -span.end, not span.is_base)):
+        if span.is_base or span.end > covered_to:
+            spans.append(span)
+            covered_to = max(covered_to, span.end)
+    return in_order(spans, KINDS)
+
+
 def _remember(cache: dict, key: object, value: object) -> object:
     if len(cache) >= _CACHE_ENTRIES:
         cache.clear()

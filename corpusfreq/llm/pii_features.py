@@ -84,6 +84,7 @@ _NAME_CLASS = {
 _ROLES = {**dict.fromkeys(PARTICLES, "p"), **dict.fromkeys(ARTICLES, "d"), "at": "a", "AT": "a"}
 _JOINED_ROLES = {**dict.fromkeys("-'’", "-"), **dict.fromkeys("])}>", "]"), ".": "."}
 _SPELLED_AT = re.compile(r"a(?=\]|[_C](?:-w)*\.[wp])")
+_HYPHENATED = re.compile("[-w]*")
 _RUN = re.compile(r"[CI](?:(?:-|(?<=I)\.|p[-d]?)?[CI]|-w)*")
 _ANCHOR = re.compile(rf"([xt]+)|{_RUN.pattern}")
 _PIECE = re.compile(r"\s*(?:[^\W_]+|\S)")
@@ -169,6 +170,15 @@ def form_of(piece: str, ordinary: Container[str] = ()) -> Form:
     return Form(gap, shape, _NAME_CLASS.get(token, usage), role)
 
 
+class Excerpt(NamedTuple):
+    """A window, as the tokens ``start`` up to ``end`` of the ``text`` that lies at ``offset``."""
+
+    text: str
+    offset: int
+    start: int
+    end: int
+
+
 class Tokens:
     """A text as tokens, and its candidates: the segments of one line that could be an entity.
 
@@ -209,6 +219,22 @@ class Tokens:
             found.append((start, end))
         return found
 
+    def proper_words(self, start: int, end: int) -> list[str]:
+        """In lower case, the tokens of a window whose form would change if they were ordinary."""
+        forms = self._padded[start + CONTEXT_TOKENS : end + CONTEXT_TOKENS]
+        return [
+            piece.lstrip().lower()
+            for piece, form in zip(self._pieces[start:end], forms)
+            if form.usage in ("proper", "PROPER") and form.shape != "given"
+        ]
+
+    def excerpt(self, start: int, end: int) -> Excerpt:
+        """A window with all that its features see, up to the end of a domain after an "at"."""
+        first = max(start - CONTEXT_TOKENS, 0)
+        stop = min(_HYPHENATED.match(self._roles, end).end() + 2, len(self))
+        offset = self._ends[first] - len(self._pieces[first])
+        return Excerpt("".join(self._pieces[first:stop]), offset, start - first, end - first)
+
     def signature(self, start: int, end: int) -> tuple[Form, ...] | None:
         """Equal for windows with equal candidates. None where check digits may have a say."""
         if "x" in self._roles[start:end]:

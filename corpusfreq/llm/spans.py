@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusfreq.llm.frames import over_texts
+from corpusfreq.llm.frames import bound_batches, over_texts, valid_text
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean>>"
 
@@ -49,11 +49,20 @@ def with_spans_masked(docs: DataFrame, scan: Scanner) -> DataFrame:
     def mask_texts(texts: pa.Array) -> list[str | None]:
         return [_mask(text, spans) if (spans := scan(text)) else None for text in texts.to_pylist()]
 
-    masked = over_texts(mask_texts, "string", "text")
-    changed = {"text": masked, "n_chars": F.length(masked)}
-    return docs.withColumns(
-        {name: F.coalesce(value, name) for name, value in changed.items() if name in docs.columns}
-    )
+    return _with_text(docs, over_texts(mask_texts, "string", "text"))
+
+
+def with_known_spans_masked(docs: DataFrame, spans: str) -> DataFrame:
+    """Like :func:`with_spans_masked`, for the spans that a column of ``docs`` holds in order."""
+
+    def mask_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), found.to_pylist())
+        masked = [_mask(text, [Span(**s) for s in some]) if some else None for text, some in pairs]
+        return pa.array(masked, pa.string())
+
+    bound_batches(docs.sparkSession)
+    text = F.when(F.size(spans) > 0, valid_text())
+    return _with_text(docs, F.arrow_udf(mask_texts, "string")(text, spans))
 
 
 def span_summary(base_kinds: Sequence[str]) -> list[Column]:
@@ -74,6 +83,13 @@ def span_summary(base_kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def _with_text(docs: DataFrame, masked: Column) -> DataFrame:
+    changed = {"text": masked, "n_chars": F.length(masked)}
+    return docs.withColumns(
+        {name: F.coalesce(value, name) for name, value in changed.items() if name in docs.columns}
+    )
+
+
 def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in spans:

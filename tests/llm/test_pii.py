@@ -1,5 +1,6 @@
 """All names, numbers and addresses in this file are made up for the tests."""
 
+import copy
 import re
 import time
 from itertools import product
@@ -179,6 +180,34 @@ def test_windows_lose_nothing_against_decoding_the_whole_text(tagger, text):
     assert [span[1:3] for span in tagger.tag(text)] == [tokens.bounds(a, b) for a, b, _ in whole]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(
+        st.sampled_from(
+            [*".-\n@7", *" Wei, Zhang, ZHANG, John, K, van, Dr, at,-so,.com".split(","), " so" * 5]
+        ),
+        max_size=30,
+    ).map("".join),
+    st.sets(st.sampled_from(["wei", "zhang", "john", "so"])),
+)
+@example(text=f"Wei Zhang at so{'-so' * 12}.com", ordinary={"wei"})
+def test_settled_drafts_equal_tagging_with_all_ordinary_words(tagger, text, ordinary):
+    knowing = copy.copy(tagger)
+    knowing._forms, knowing._decoded = pii._Forms(ordinary), {}
+    (draft,) = tagger.drafts([text])
+    assert tagger.settle(draft._replace(words=ordinary & set(draft.words))) == knowing(text)
+
+
+def test_joining_the_ordinary_words_equals_holding_them(spark, as_if_large):
+    texts = [text for text, _ in made_up_examples(300, seed=5)]
+    texts += [*map(str.lower, texts[::2]), *texts[:20], "", None]
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
+    holding = pii.fit_tagger(pii.pattern_examples(docs), ordinary=pii.ordinary_words(docs))
+    joined, held = pii.find_pii(docs), pii.find_pii(docs, holding)
+    assert joined.dtypes == held.dtypes
+    assert joined.orderBy("doc_id").collect() == held.orderBy("doc_id").collect()
+
+
 def test_own_annotations_teach_names_without_a_cue():
     taught = pii.PiiTagger([("sent by Okafor today", [Span("person", 8, 14, False)])] * 20)
     assert taught("made by Zhang alone") == [Span("person", 8, 13, False)]

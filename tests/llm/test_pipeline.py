@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus in which each stage has something to do."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,3 +69,13 @@ def test_masking_knows_the_ordinary_words_of_every_document(spark, tmp_path):
     docs = list(enumerate(texts + ["nothing here"] * pii.SAMPLE_DOCUMENTS))
     masked = corpus_pipeline.mask_personal_data(spark, documents(spark, docs), str(tmp_path))
     assert rows(masked.select("doc_id", "text")) == docs
+
+
+def test_masking_knows_the_rarest_words_of_a_large_vocabulary(spark, tmp_path):
+    common = ["".join(letters) for letters in product("bcdfghjk", repeat=6)]
+    filler = [" ".join(common[start::64]) for start in range(64)]
+    texts = ["We have fresh apples.", "Fresh Apples", "Aisha Okafor", *filler, *filler]
+    docs = documents(spark, list(enumerate(texts)))
+    masked = corpus_pipeline.mask_personal_data(spark, docs, str(tmp_path))
+    texts[2] = "<PERSON>"
+    assert rows(masked.select("doc_id", "text")) == list(enumerate(texts))
