@@ -20,11 +20,14 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import seeded_hash
+from corpusfreq.llm.arrays import owners, run_bounds
+from corpusfreq.llm.characters import ALNUM, CAPITAL, DECIMAL, LOWER, SPACE, STOP, Characters
 from corpusfreq.llm.frames import map_chunks, materialize_and_release, valid_text
 from corpusfreq.llm.pii_examples import made_up_examples
 from corpusfreq.llm.pii_features import (
@@ -56,8 +59,8 @@ MADE_UP_ROWS = 1_400
 _LABELS = (None, *KINDS)
 _CACHE_ENTRIES = 100_000
 _EXCERPTS = "array<struct<text: string, offset: bigint, start: bigint, end: bigint>>"
-# A word that stands by itself and is no part of an address, and one in the middle of a sentence.
-_FREE_WORD = re.compile(r"(?<!\S)[^\W\d_A-Z]+(?=[.,;:!?]?(?!\S))(?! \W?(?:at|dot)\b)")
+# What follows a part of a spelled-out address, and a word in the middle of a sentence.
+_ADDRESS_GOES_ON = re.compile(r" \W?(?:at|dot)\b")
 _INNER_WORD = re.compile(r" (?<=[\w,] )([^\W\d_a-z][^\W\d_]+)")
 
 
@@ -108,7 +111,7 @@ class PiiTagger:
 
     def drafts(self, texts: list[str]) -> Iterator[Draft]:
         """Tag each text as far as no further ordinary word can change the outcome."""
-        for text, tokens in zip(texts, map(self._tokens, texts)):
+        for text, tokens in zip(texts, Tokens.of_all(texts, self._forms.__getitem__)):
             spans, excerpts, words = list(base_spans(text)), [], set()
             for start, end in tokens.windows():
                 segments = self._decode_if_certain(tokens, start, end)
@@ -232,25 +235,37 @@ def ordinary_word_table(docs: DataFrame) -> DataFrame:
 
     ``n_lower`` is the number of the latter. Every text is counted.
     """
-
-    def count_cases(batch: pa.RecordBatch) -> dict:
-        lower, capital = Counter(), Counter()
-        for text in batch["text"].to_pylist():
-            lower.update(filter(str.islower, set(_FREE_WORD.findall(text))))
-            capital.update({word.lower() for word in _INNER_WORD.findall(text) if word.istitle()})
-        words = list(lower.keys() | capital.keys())
-        return {
-            "word": words,
-            "n_lower": [lower[word] for word in words],
-            "n_capital": [capital[word] for word in words],
-        }
-
     schema = "word string, n_lower bigint, n_capital bigint"
-    counts = map_chunks(docs.select(valid_text().alias("text")), count_cases, schema)
+    counts = map_chunks(docs.select(valid_text().alias("text")), _count_cases, schema)
     totals = counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n_lower", "n_capital")))
     return totals.where("n_lower >= n_capital").select("word", "n_lower")
 
 
+def _count_cases(batch: pa.RecordBatch) -> dict:
+    """How many texts have each word in lower case and, in rows of their own, with a capital."""
+    texts, capital = batch["text"].to_pylist(), Counter()
+    for text in texts:
+        capital.update({word.lower() for word in _INNER_WORD.findall(text) if word.istitle()})
+    lower, n_lower = _count_free_words(Characters(texts))
+    return {
+        "word": pa.concat_arrays([lower, pa.array(list(capital), pa.string())]),
+        "n_lower": np.pad(n_lower, (0, len(capital))),
+        "n_capital": np.pad(np.fromiter(capital.values(), np.int64), (len(lower), 0)),
+    }
+
+
+def _count_free_words(chars: Characters) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words that stand by themselves and in no address, and in how many texts."""
+    starts, ends, kinds = chars.starts, chars.ends, chars.kinds
+    is_free = chars.holds & (ALNUM | DECIMAL | CAPITAL | LOWER) == ALNUM | LOWER
+    is_free &= kinds[starts - 1] & kinds[ends + (kinds[ends] & STOP > 0)] & SPACE > 0
+    is_free &= ~np.isin(ends, [match.start() for match in _ADDRESS_GOES_ON.finditer(chars.joined)])
+    words = chars.strings(starts[is_free], ends[is_free]).dictionary_encode()
+    texts = owners(np.searchsorted(starts[is_free], chars.offsets))
+    pairs = np.sort(words.indices.to_numpy().astype(np.int64) << 32 | texts)
+    return words.dictionary, np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32)
+
+
 def _with_own_spans(docs: DataFrame, column: str) -> DataFrame:
     ordinary = materialize_and_release(ordinary_word_table(docs).select("word"))
     found = _spans_per_text(docs, _own_tagger(docs, ordinary), ordinary)

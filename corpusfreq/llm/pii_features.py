@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Container, Iterator
-from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from corpusfreq.llm.arrays import owners
+from corpusfreq.llm.characters import BLANK, CAPITAL, LOWER, NO_LETTER, Characters
 from corpusfreq.llm.checksums import is_iban, passes_luhn
 from corpusfreq.llm.spans import Span
 
@@ -122,7 +127,7 @@ KINDS = (*BASE_KINDS, "person", "address", "birth_date", "national_id", "iban")
 
 def base_spans(text: str) -> Iterator[Span]:
     """The leftmost matches of each base pattern that pass their test. No match is tried again."""
-    has_digit = _DIGIT.search(text)
+    has_digit = any(digit in text for digit in "0123456789")
     for kind, (pattern, is_valid) in _BASE_PATTERNS.items():
         if "@" in text if kind == "email" else has_digit:
             for match in pattern.finditer(text):
@@ -187,17 +192,41 @@ class Tokens:
     """
 
     def __init__(self, text: str, form: Callable[[str], Form] = form_of) -> None:
-        self._pieces = _PIECE.findall(text.rstrip())
-        forms = list(map(form, self._pieces))
-        self._roles = _SPELLED_AT.sub("x", "".join([form.role for form in forms]))
-        self._padded = (*[_START] * CONTEXT_TOKENS, *forms, _END)
+        pieces = _PIECE.findall(text.rstrip())
+        forms = list(map(form, pieces))
+        roles = "".join([form.role for form in forms])
+        self._fill(text, list(accumulate(map(len, pieces))), forms, roles)
+
+    @classmethod
+    def of_all(cls, texts: list[str], form: Callable[[str], Form] = form_of) -> Iterator[Tokens]:
+        """The tokens of each text. Plain words, which most are, never become Python strings."""
+        chars = Characters(texts)
+        bounds = np.searchsorted(chars.starts, chars.offsets)
+        offsets = chars.offsets[owners(bounds)]
+        gaps = np.maximum(np.append(0, chars.ends)[:-1], offsets)
+        pieces = chars.strings(gaps, chars.ends)
+        is_other = chars.holds & (NO_LETTER | CAPITAL | LOWER) != LOWER
+        is_other |= (chars.starts != gaps + 1) | (chars.kinds[gaps] & BLANK == 0)
+        is_other |= np.asarray(pc.is_in(pieces, pa.array([f" {word}" for word in _LISTED])))
+        others = pieces.filter(is_other).dictionary_encode()
+        numbers = np.zeros(len(pieces), np.intp)
+        numbers[is_other] = others.indices.to_numpy() + 1
+        distinct = [_PLAIN_WORD, *map(form, others.dictionary.to_numpy(zero_copy_only=False))]
+        forms = np.fromiter(distinct, object)[numbers]
+        roles = np.frombuffer("".join([form.role for form in distinct]).encode(), np.uint8)
+        roles, ends = roles[numbers].tobytes().decode(), chars.ends - offsets
+        for text, (first, end) in zip(texts, pairwise(bounds.tolist())):
+            tokens, own = cls.__new__(cls), slice(first, end)
+            tokens._fill(text, ends[own].tolist(), forms[own].tolist(), roles[own])
+            yield tokens
 
     def __len__(self) -> int:
-        return len(self._pieces)
+        return len(self._roles)
 
     def bounds(self, first: int, end: int) -> tuple[int, int]:
         """Where in the text the tokens from ``first`` up to ``end`` start and end."""
-        return self._ends[first] - len(self._pieces[first].lstrip()), self._ends[end - 1]
+        (piece,) = self._pieces(first, first + 1)
+        return self._cuts[first + 1] - len(piece.lstrip()), self._cuts[end]
 
     def has_capitalized_phrase(self) -> bool:
         return any(len(run) > 1 for run in _RUN.findall(self._roles))
@@ -224,7 +253,7 @@ class Tokens:
         forms = self._padded[start + CONTEXT_TOKENS : end + CONTEXT_TOKENS]
         return [
             piece.lstrip().lower()
-            for piece, form in zip(self._pieces[start:end], forms)
+            for piece, form in zip(self._pieces(start, end), forms)
             if form.usage in ("proper", "PROPER") and form.shape != "given"
         ]
 
@@ -232,8 +261,8 @@ class Tokens:
         """A window with all that its features see, up to the end of a domain after an "at"."""
         first = max(start - CONTEXT_TOKENS, 0)
         stop = min(_HYPHENATED.match(self._roles, end).end() + 2, len(self))
-        offset = self._ends[first] - len(self._pieces[first])
-        return Excerpt("".join(self._pieces[first:stop]), offset, start - first, end - first)
+        offset = self._cuts[first]
+        return Excerpt(self._text[offset : self._cuts[stop]], offset, start - first, end - first)
 
     def signature(self, start: int, end: int) -> tuple[Form, ...] | None:
         """Equal for windows with equal candidates. None where check digits may have a say."""
@@ -244,7 +273,7 @@ class Tokens:
     def candidates(self, start: int, end: int) -> Iterator[list[tuple[int, list[str]]]]:
         """For each token of a window, the candidates that end with it, and their features."""
         roles, around = self._roles, self._padded[start : end + CONTEXT_TOKENS + 1]
-        pieces, forms = self._pieces[start:end], around[CONTEXT_TOKENS:]
+        pieces, forms = self._pieces(start, end), around[CONTEXT_TOKENS:]
         padded = [form.shape for form in around]
         shapes = padded[CONTEXT_TOKENS:]
         spaced = [" " * bool(form.gap) + form.shape for form in forms]
@@ -261,11 +290,12 @@ class Tokens:
             found, is_triggered, after = [], False, spaced[last + 1]
             closing = [f"last={shapes[last]}", f"after={after}", f"edge={shapes[last]}{after}"]
             longest = min(MAX_ENTITY_TOKENS, last + 1) if piece[-1].isalnum() else 0
+            may_end_run = roles[start + last] in "CIw"
             for first in range(last, last - longest, -1):
                 shape = shapes[first]
                 is_triggered |= roles[start + first] == "x"
                 is_announced = "t" in (around[first + 2].role, around[first + 3].role)
-                is_run = _RUN.fullmatch(roles, start + first, start + last + 1)
+                is_run = may_end_run and _RUN.fullmatch(roles, start + first, start + last + 1)
                 if is_run or (is_triggered or is_announced) and (shape.isalnum() or shape in "+("):
                     outline = shape + "".join(spaced[first + 1 : last + 1])
                     whole = _span_features("".join(pieces[first : last + 1]).lstrip(), outline)
@@ -279,9 +309,14 @@ class Tokens:
                     break
             yield found
 
-    @cached_property
-    def _ends(self) -> list[int]:
-        return list(accumulate(map(len, self._pieces)))
+    def _fill(self, text: str, ends: list[int], forms: list[Form], roles: str) -> None:
+        self._text, self._cuts = text, [0, *ends]
+        self._roles = _SPELLED_AT.sub("x", roles)
+        self._padded = (*[_START] * CONTEXT_TOKENS, *forms, _END)
+
+    def _pieces(self, start: int, end: int) -> list[str]:
+        """Tokens with the white space before them."""
+        return [self._text[first:stop] for first, stop in pairwise(self._cuts[start : end + 1])]
 
 
 def _name_features(two_before: Form, before: Form, *rest: Form) -> list[str]:

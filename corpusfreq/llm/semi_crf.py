@@ -7,8 +7,8 @@ token and a list of features. Tokens in no chosen segment have label 0, which sc
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ LEARNING_RATE = 0.5
 _IMPOSSIBLE = -1e9
 _WEIGHT_STEP = 2.0**-20
 _BIAS, _OUTSIDE = 0, 1
+_TOKENS_AT_ONCE = 64
 
 
 class _Encoded(NamedTuple):
@@ -46,17 +47,17 @@ class SemiCrf:
         self._beginning = self._weights[_OUTSIDE].copy()
 
     def decode(self, lattice: Lattice) -> list[Segment]:
-        """The ``(start, end, label)`` of the best segmentation, read one token at a time."""
+        """The ``(start, end, label)`` of the best segmentation, read a few tokens at a time."""
         entering, came_from, started_at = [], [], []
-        best = self._beginning
-        for token, candidates in enumerate(lattice):
+        best, labels = self._beginning, np.arange(len(self._beginning))
+        for starts, scores in self._steps(lattice):
             moves = best[:, None] + self._transitions
-            entering.append(moves.max(axis=0))
             came_from.append(moves.argmax(axis=0))
-            step = self._encode([candidates], first_token=token)
-            paths = self._scores(step) + [entering[start] for start in step.starts]
-            started_at.append(step.starts[paths.argmax(axis=0)])
-            best = paths.max(axis=0)
+            entering.append(moves[came_from[-1], labels])
+            paths = scores + [entering[start] for start in starts.tolist()]
+            chosen = paths.argmax(axis=0)
+            started_at.append(starts[chosen])
+            best = paths[chosen, labels]
 
         segments, end, label = [], len(entering), int(best.argmax())
         while end:
@@ -116,6 +117,15 @@ class SemiCrf:
         transitions = before[:, :, None] + self._transitions + leaving[:, None, :]
         return np.exp(entering[lattice.starts] + scores - total), np.exp(transitions - total).sum(0)
 
+    def _steps(self, lattice: Lattice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each token, the starts and scores of the segments that end with it."""
+        tokens, n_read = iter(lattice), 0
+        while block := list(islice(tokens, _TOKENS_AT_ONCE)):
+            encoded = self._encode(block, first_token=n_read)
+            scores, n_read = self._scores(encoded), n_read + len(block)
+            for first, end in pairwise(encoded.by_end.tolist()):
+                yield encoded.starts[first:end], scores[first:end]
+
     def _scores(self, lattice: _Encoded) -> np.ndarray:
         return np.add.reduceat(self._weights[lattice.features], lattice.feature_bounds[:-1])
 

@@ -3,9 +3,11 @@
 import copy
 import re
 import time
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -19,6 +21,8 @@ from tests.llm.brute_force import span_digest
 from tests.llm.made_up import documents, with_clashing_columns
 
 PARTS = [*"@. -+(_é٣", "a", "b.c", "1", "0", "255.", "256.", "0007.", "4242 ", "42424242"]
+ODD_PARTS = [*" \n\t\xa0\x1c\0.,!_-[7٣²ⓐⅷǅİßª中😀\u0301𐐨", " so", " é", " So", "at", " dot", " van"]
+ODD_TEXTS = st.lists(st.lists(st.sampled_from(ODD_PARTS), max_size=20).map("".join), max_size=4)
 
 
 def luhn(digits):
@@ -208,6 +212,40 @@ def test_joining_the_ordinary_words_equals_holding_them(spark, as_if_large):
     assert joined.orderBy("doc_id").collect() == held.orderBy("doc_id").collect()
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(ODD_TEXTS)
+def test_texts_cut_together_give_the_tokens_of_each_alone(texts):
+    together = pii_features.Tokens.of_all(texts)
+    assert list(map(vars, together)) == [vars(pii_features.Tokens(text)) for text in texts]
+
+
+def test_plain_words_are_not_looked_at_one_by_one(tagger, monkeypatch):
+    seen = []
+
+    def form_of(piece, ordinary):
+        seen.append(piece)
+        return pii_features.form_of(piece, ordinary)
+
+    monkeypatch.setattr(pii, "form_of", form_of)
+    text = " ".join(map("".join, product("bcdfghjk", repeat=4)))
+    assert list(tagger.drafts([text])) == [([], [], [])] and seen == ["bbbb"]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(ODD_TEXTS)
+@example(texts=["so ", "at so [at so, é. é so dot", "é", " So é So"])
+def test_cases_are_counted_as_by_the_plain_patterns(texts):
+    free = r"(?<!\S)[^\W\d_A-Z]+(?=[.,;:!?]?(?!\S))(?! \W?(?:at|dot)\b)"
+    inner = r" (?<=[\w,] )([^\W\d_a-z][^\W\d_]+)"
+    expected = {"n_lower": Counter(), "n_capital": Counter()}
+    for text in texts:
+        expected["n_lower"].update(set(filter(str.islower, re.findall(free, text))))
+        expected["n_capital"].update({w.lower() for w in re.findall(inner, text) if w.istitle()})
+    counted = pii._count_cases(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    for name, counts in expected.items():
+        assert {w: n for w, n in zip(counted["word"].to_pylist(), counted[name]) if n} == counts
+
+
 def test_own_annotations_teach_names_without_a_cue():
     taught = pii.PiiTagger([("sent by Okafor today", [Span("person", 8, 14, False)])] * 20)
     assert taught("made by Zhang alone") == [Span("person", 8, 13, False)]
