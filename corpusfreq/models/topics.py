@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusfreq.models.features import MAX_MODEL_BYTES, file_features, sparse_vector
+from corpusfreq.models.features import MAX_MODEL_BYTES, file_features
+from corpusfreq.models.lda import TopicModel, fit_topics, topic_mixes
 from corpusfreq.operators.ordering import top_per_group
 from corpusfreq.scratch import materialize
 from corpusfreq.sources.tables import empty_table
@@ -33,26 +34,26 @@ def learn_topics(
 ) -> Topics:
     """Each topic's ``top_words`` with their probability, and each file's mix of the ``k`` topics.
 
-    Each of the ``steps`` learns from all files. A file's weights sum to 1.
+    Each of the ``steps`` draws, with replacement, as many files as there are. A file's weights sum
+    to 1.
     """
     spark = file_counts.sparkSession
     features = file_features(materialize(file_counts), k, max_model_bytes)
     if features.dimensions == 0:
         return Topics(empty_table(spark, TOPIC_WORDS), empty_table(spark, FILE_TOPICS))
-    vector = sparse_vector(features.dimensions, F.col("indices"), F.col("counts"))
-    points = materialize(features.files.select("file_id", vector.alias("features")))
-    learner = LDA(k=k, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = learner.fit(points)
-    mixes = model.transform(points).select(
-        "file_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight")
+    files = materialize(features.files.withColumn("number", F.monotonically_increasing_id()))
+    model = fit_topics(files, features.dimensions, k, steps, seed)
+    mixes = topic_mixes(files, model).select(
+        "file_id", F.posexplode("mix").alias("topic_no", "weight")
     )
     return Topics(_topic_words(model, features.terms, top_words), mixes)
 
 
-def _topic_words(model: LDAModel, terms: DataFrame, top_words: int) -> DataFrame:
-    heaviest = model.describeTopics(top_words).select(
-        F.col("topic").alias("topic_no"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"),
-    )
+def _topic_words(model: TopicModel, terms: DataFrame, top_words: int) -> DataFrame:
+    weights = (model.words / model.words.sum(axis=0)).T
+    indices = np.argsort(-weights, kind="stable")[:, :top_words]
+    topic_no, index = np.indices(indices.shape, np.int32)[0].ravel(), indices.ravel()
+    columns = {"topic_no": topic_no, "index": index, "weight": weights[topic_no, index]}
+    heaviest = terms.sparkSession.createDataFrame(pa.table(columns))
     named = terms.join(F.broadcast(heaviest), "index").select("topic_no", "word", "weight")
     return top_per_group(named, [F.desc("weight"), "word"], ["topic_no"], top_words)

@@ -3,11 +3,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
 from corpusfreq.errors import ModelTooLargeError
-from corpusfreq.models import clusters, genres, topics
-from corpusfreq.models.features import file_features
+from corpusfreq.models import clusters, genres, lda, topics
+from corpusfreq.models.features import file_features, sparse_vector
 from corpusfreq.plans import models
+from corpusfreq.scratch import materialize
 from tests.helpers import frame, records, rows, words
 
 FILE_COUNTS = "file_id bigint, word string, cnt bigint"
@@ -165,6 +168,24 @@ def test_topics_are_learned_from_every_one_of_many_files(spark):
     assert len(weights) == 2500 and min(weights) > 0.05 * np.median(weights)
 
 
+@pytest.mark.parametrize("n_files", [1, 60])
+def test_files_inferred_together_give_the_model_of_mllib(spark, n_files):
+    counts = as_counts(spark, themed_files(3, n_files, seed=4))
+    gathered = file_features(materialize(counts))
+    files = materialize(gathered.files.withColumn("number", F.col("file_id")))
+    vector = sparse_vector(gathered.dimensions, F.col("indices"), F.col("counts"))
+    points = files.withColumn("features", vector)
+    expected = LDA(k=4, maxIter=6, subsamplingRate=1.0, learningOffset=1.0, seed=7).fit(points)
+
+    model = lda.fit_topics(files, gathered.dimensions, k=4, steps=6, seed=7)
+    assert model.words == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-9)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray(), rel=1e-9)
+    assert dict(lda.topic_mixes(files, model).collect()) == {
+        row.file_id: pytest.approx(list(row.topicDistribution), rel=1e-9)
+        for row in expected.transform(points).collect()
+    }
+
+
 def test_planted_topics_are_recovered(spark):
     found = topics.learn_topics(as_counts(spark, themed_files(3, 90, seed=4)), k=6, top_words=5)
     top_themes = defaultdict(set)
