@@ -119,13 +119,19 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
-    return repeats.remove_repeats(load(spark, sf_dir, "documents")).select(
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words or more, removed or not.
+    """
+    none = F.lit(0).cast("bigint")
+    n_repeated_words = F.aggregate("word_spans", none, lambda n, span: n + span.end - span.start)
+    return repeats.remove_repeats(load(spark, sf_dir, "documents"), min_words=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_repeated_words.alias("n_repeated_words"),
     )
 
 

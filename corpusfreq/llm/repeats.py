@@ -11,11 +11,15 @@ they go to that anchor's shard, and the matching statistics of its :class:`RunIn
 matches. An anchor with too many passages is split by cutting those again with longer anchors. In
 the end an anchor is a whole window, so there is a bound on every shard, and no match is lost on the
 way.
+
+The search runs on *symbols*. These are a text's bytes, or the hashes of its words where repeats are
+measured in words.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusfreq.functions.numbers import sum_or_zero
-from corpusfreq.llm.arrays import contiguous, merge_intervals, mix, ranges, unpack
+from corpusfreq.llm.arrays import merge_intervals, mix, ranges, unpack
 from corpusfreq.llm.corpus_counts import Fingerprints, map_with_corpus_counts
 from corpusfreq.llm.frames import (
     DOCUMENT_KEY,
@@ -35,6 +39,7 @@ from corpusfreq.llm.frames import (
     materialize_and_release,
 )
 from corpusfreq.llm.run_index import RunIndex
+from corpusfreq.llm.words import spaced_words
 from corpusfreq.operators.joins import attach
 from corpusfreq.scratch import materialize
 from corpusfreq.session import shuffle_partitions
@@ -54,6 +59,16 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 _MATCHES = f"digest binary, matches {_SPANS}"
 _RESULT = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
 
+_Symbols = tuple[np.ndarray, np.ndarray]
+
+
+class _Search(NamedTuple):
+    """A search for repeats of ``window`` symbols, which ``read`` takes from texts as ``dtype``."""
+
+    read: Callable[[pa.Array], _Symbols]
+    dtype: type
+    window: int
+
 
 class _Passages(NamedTuple):
     """Passages of a text column: their row, their place in it, and what identifies them.
@@ -69,7 +84,9 @@ class _Passages(NamedTuple):
     recurs: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Texts are UTF-8 bytes, null is empty, and no match crosses documents. All occurrences go, also
@@ -78,22 +95,43 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     Returns per input row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, and
     ``end`` exclusive) and ``kept``. That is binary, as a span may end within a character.
+
+    A passage of many short words can repeat without reaching ``min_bytes``. With ``min_words``, a
+    second search adds ``word_spans``: the maximal stretches, counted in words of the input, covered
+    by runs of that many words that also start anywhere else. They are reported, not removed. Words
+    are compared as written, whatever white space parts them.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    slack = min_bytes // 2
+    searches, schema = {"spans": _Search(unpack, np.uint8, min_bytes)}, _RESULT
+    if min_words is not None:
+        if min_words < 1:
+            raise ValueError("min_words must be at least 1")
+        searches["word_spans"] = _Search(_hashed_words, np.uint64, min_words)
+        schema += f", word_spans {_SPANS}"
+    found = (_find(docs, each).withColumn("kind", F.lit(kind)) for kind, each in searches.items())
+    edges = F.array("start", "end")
+    lists = (F.collect_set(F.when(F.col("kind") == kind, edges)).alias(kind) for kind in searches)
+    spans = reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY)
+    spans = materialize_and_release(spans.agg(*lists))
+    marked = attach(docs.select(*document_key(), "text"), spans, DOCUMENT_KEY, "left")
+    return map_chunks(marked, _cut_out, schema)
+
+
+def _find(docs: DataFrame, search: _Search) -> DataFrame:
+    """The ``start`` and ``end`` of stretches, maybe overlapping, that make up all repeats."""
+    slack = search.window // 2
     passages = map_with_corpus_counts(
-        docs, partial(_fingerprints, window=min_bytes, slack=slack), _candidates, _PASSAGES
+        docs, partial(_fingerprints, search=search, slack=slack), _candidates, _PASSAGES
     )
     contested = passages.where(F.isnotnull("passage"))
-    matched = _match(*_split_hot_anchors(contested, min_bytes, slack), min_bytes)
-    copied = passages.where(F.isnull("passage")).select(*matched.columns)
-    spans = copied.union(matched).groupBy(*DOCUMENT_KEY)
-    spans = materialize_and_release(
-        spans.agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    )
-    marked = attach(docs.select(*document_key(), "text"), spans, DOCUMENT_KEY, "left")
-    return map_chunks(marked, _cut_out, _RESULT)
+    matched = _match(*_split_hot_anchors(contested, search, slack), search)
+    return passages.where(F.isnull("passage")).select(*matched.columns).union(matched)
+
+
+def _hashed_words(texts: pa.Array) -> _Symbols:
+    words = spaced_words(texts)
+    return words.hashes(), words.bounds
 
 
 def _window_anchors(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarray, ...]:
@@ -124,9 +162,9 @@ def _window_anchors(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarr
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _cut(texts: pa.Array, window: int, slack: int) -> _Passages:
+def _cut(texts: _Symbols, window: int, slack: int) -> _Passages:
     """Cut texts into passages of at most ``slack + 1`` windows that have the same anchor."""
-    data, bounds = unpack(texts)
+    data, bounds = texts
     changes, anchors, recurrences = _window_anchors(data, window, slack)
     window_ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.sort(np.concatenate([changes, bounds, window_ends]))
@@ -150,15 +188,16 @@ def _cut(texts: pa.Array, window: int, slack: int) -> _Passages:
     )
 
 
-def _fingerprints(texts: pa.Array, window: int, slack: int) -> Fingerprints:
+def _fingerprints(texts: pa.Array, search: _Search, slack: int) -> Fingerprints:
     """The anchors of all passages, followed by their digests."""
-    passages = _cut(texts, window, slack)
+    symbols = search.read(texts)
+    passages = _cut(symbols, search.window, slack)
     routes, keys = (np.append(passages.anchors, half) for half in passages.digests.T)
-    return Fingerprints(routes, keys, passages)
+    return Fingerprints(routes, keys, (symbols, passages))
 
 
-def _passage_columns(texts: pa.Array, passages: _Passages) -> dict:
-    data, bounds = unpack(texts)
+def _passage_columns(texts: _Symbols, passages: _Passages) -> dict:
+    data, bounds = texts
     origins = bounds[passages.rows]
     places = zip((origins + passages.starts).tolist(), (origins + passages.ends).tolist())
     return {
@@ -170,12 +209,12 @@ def _passage_columns(texts: pa.Array, passages: _Passages) -> dict:
 
 def _candidates(shard: pa.Table, found: Fingerprints, counts: np.ndarray) -> dict:
     """The passages that need an index, and then, with a null ``passage``, the spans of copies."""
-    passages = found.layout
+    symbols, passages = found.layout
     with_anchor, copies = counts.reshape(2, -1)
     contested = np.flatnonzero((with_anchor > copies) | passages.recurs)
     contested = contested[np.unique(passages.digests[contested, 0], return_index=True)[1]]
     sent = _Passages(*(column[contested] for column in passages))
-    columns = _passage_columns(contiguous(shard["text"]), sent)
+    columns = _passage_columns(symbols, sent)
     columns["is_copy"] = (copies[contested] > 1).tolist()
 
     copied = copies > 1
@@ -198,9 +237,9 @@ def _merge_by_row(
     return starts // stride, starts % stride, ends % stride
 
 
-def _split_hot_anchors(passages: DataFrame, window: int, slack: int) -> tuple[DataFrame, int]:
+def _split_hot_anchors(passages: DataFrame, search: _Search, slack: int) -> tuple[DataFrame, int]:
     """Cut passages finer until no anchor has over ``ANCHOR_BYTES``; also give the bytes of all."""
-    size = (F.col("end") - F.col("start")).alias("size")
+    size = ((F.col("end") - F.col("start")) * np.dtype(search.dtype).itemsize).alias("size")
     distinct = passages.select("anchor", "digest", size).distinct()
     loads = materialize(distinct.groupBy("anchor").agg(F.sum("size").alias("load")))
     is_hot = F.col("load") > ANCHOR_BYTES
@@ -210,26 +249,27 @@ def _split_hot_anchors(passages: DataFrame, window: int, slack: int) -> tuple[Da
     finer = slack // SLACK_DIVISOR
 
     def cut_finer(batch: pa.RecordBatch) -> dict:
-        parts = _cut(batch["passage"], window, finer)
+        symbols = unpack(batch["passage"], search.dtype)
+        parts = _cut(symbols, search.window, finer)
         origins = batch["start"].to_numpy()[parts.rows]
         return {
             **{name: batch[name].take(parts.rows) for name in (*DOCUMENT_KEY, "is_copy")},
             "start": origins + parts.starts,
             "end": origins + parts.ends,
-            **_passage_columns(batch["passage"], parts),
+            **_passage_columns(symbols, parts),
         }
 
     hot, cold = (attach(passages, loads.where(is_hot), ["anchor"], how) for how in ("semi", "anti"))
     parts = materialize(map_chunks(hot, cut_finer, _PASSAGES, "passage"))
-    return _split_hot_anchors(cold.unionByName(parts), window, finer)
+    return _split_hot_anchors(cold.unionByName(parts), search, finer)
 
 
-def _match(passages: DataFrame, total_bytes: int, window: int) -> DataFrame:
+def _match(passages: DataFrame, total_bytes: int, search: _Search) -> DataFrame:
     """Index the distinct passages shard by shard, and place their long matches in the documents."""
-    schema = arrow_schema(_MATCHES)
+    schema, window = arrow_schema(_MATCHES), search.window
 
     def mark(shard: pa.Table) -> pa.Table:
-        data, bounds = unpack(shard["passage"])
+        data, bounds = unpack(shard["passage"], search.dtype)
         statistics = RunIndex(data, bounds).matching_statistics()
         # A passage that stands for several copies also matches those, up to its end.
         sizes, copied = np.diff(bounds), np.flatnonzero(shard["is_copy"])
@@ -258,12 +298,21 @@ def _match(passages: DataFrame, total_bytes: int, window: int) -> DataFrame:
     return placed.select(*DOCUMENT_KEY, *edges)
 
 
+def _maximal(spans: list | None) -> tuple[list, list]:
+    """The starts and the ends of the union of ``spans``."""
+    return tuple(map(list, merge_intervals(*np.transpose(spans)))) if spans else ([], [])
+
+
 def _cut_out(batch: pa.RecordBatch) -> dict:
     texts = batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
     merged, kept = [], []
     for text, spans in zip(texts, batch["spans"].to_pylist()):
-        starts, ends = map(list, merge_intervals(*np.transpose(spans))) if spans else ([], [])
+        starts, ends = _maximal(spans)
         merged.append(list(zip(starts, ends)))
         kept.append(b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, None])))
     sizes = [len(text) for text in texts]
-    return {"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": merged, "kept": kept}
+    columns = {"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": merged, "kept": kept}
+    if "word_spans" in batch.schema.names:
+        word_spans = batch["word_spans"].to_pylist()
+        columns["word_spans"] = [list(zip(*_maximal(spans))) for spans in word_spans]
+    return columns

@@ -10,11 +10,11 @@ import numpy as np
 
 from corpusfreq.llm.arrays import bounds_of, run_bounds
 
-_END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_END, _SEPARATOR, _FIRST_CODE = 0, 1, 2
 
 
 class RunIndex:
-    """The index of the passages ``data[bounds[i]:bounds[i + 1]]``.
+    """The index of the passages ``data[bounds[i]:bounds[i + 1]]`` of bytes or wider integers.
 
     Neither the text nor the suffix array is kept. Per run there is its first row, the row that
     it maps to one symbol further left, and how far the suffixes sampled at its two ends agree with
@@ -22,7 +22,7 @@ class RunIndex:
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
-        symbols = np.insert(data.astype(np.int16) + _FIRST_BYTE, bounds[1:], _SEPARATOR)
+        symbols = np.insert(_codes(data) + _FIRST_CODE, bounds[1:], _SEPARATOR)
         symbols = np.append(symbols, np.int16(_END))
         suffixes, row_of = _sort_suffixes(symbols)
         transform = symbols[suffixes - 1]
@@ -45,7 +45,7 @@ class RunIndex:
         return len(self._runs) - 1
 
     def matching_statistics(self) -> np.ndarray:
-        """For each byte, the longest string from there, within its passage, that starts elsewhere.
+        """Per symbol, the longest string from there, within its passage, that starts elsewhere.
 
         All passages are streamed through the index together, from right to left. Inside a run the
         matches with the rows above and below just grow by a symbol; at the end of a run they are
@@ -68,6 +68,11 @@ class RunIndex:
         return statistics
 
 
+def _codes(data: np.ndarray) -> np.ndarray:
+    """A small number for each symbol: a byte's own value, or the rank of a wider one."""
+    return data.astype(np.int16) if data.itemsize == 1 else np.unique(data, return_inverse=True)[1]
+
+
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and its inverse. Each pass sorts by as many ranks as fit into 63 bits."""
     size, ranks, depth = len(symbols), symbols.astype(np.int64), 1

@@ -53,6 +53,20 @@ def without_repeats(docs: list[tuple], size: int) -> Counter:
     return results
 
 
+def repeated_words(docs: list[tuple], size: int) -> Counter:
+    """``(doc_id, spans of the words in repeated runs of size)`` of all ``(doc_id, text)``."""
+    texts = [tuple(WORD.findall(text or "")) for _, text in docs]
+    seen = Counter(text[i : i + size] for text in texts for i in range(len(text) - size + 1))
+    results = Counter()
+    for (doc_id, _), text in zip(docs, texts):
+        marks = bytearray(len(text))
+        for i in range(len(text) - size + 1):
+            if seen[text[i : i + size]] > 1:
+                marks[i : i + size] = b"x" * size
+        results[doc_id, tuple(match.span() for match in re.finditer(b"x+", marks))] += 1
+    return results
+
+
 def span_digest(spans: list[tuple[str, int, int]], kinds: list[str]) -> tuple:
     """The number of spans of each kind, the SHA-256 of their list, and the list."""
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

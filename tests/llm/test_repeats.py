@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from corpusfreq.llm import queries, repeats
 from corpusfreq.llm.arrays import unpack
 from corpusfreq.llm.run_index import RunIndex
 from tests.helpers import records, rows
-from tests.llm.brute_force import without_repeats
+from tests.llm.brute_force import repeated_words, without_repeats
 from tests.llm.made_up import documents, prose, with_clashing_columns
 
 
@@ -22,6 +23,11 @@ def removed(df, min_bytes):
     )
 
 
+def marked(df, min_words):
+    found = repeats.remove_repeats(df, min_words=min_words).collect()
+    return Counter((row.doc_id, tuple(map(tuple, row.word_spans))) for row in found)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab\x00", max_size=25).map(str.encode), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
@@ -80,8 +86,70 @@ def test_unusual_rows(spark, unusual):
 
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in records(small_dir, "documents")]
+    n_words = {i: sum(end - start for start, end in spans) for i, spans in repeated_words(docs, 50)}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in without_repeats(docs, 400)
+        (i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words[i])
+        for i, size, spans, kept in without_repeats(docs, 400)
     ]
     assert rows(queries.repeated_spans(spark, small_dir)) == sorted(expected)
+
+
+def test_the_query_reports_repeated_passages_too_short_to_remove(spark, tmp_path):
+    words, others = ([f"{letter}{n}" for n in range(55)] for letter in "wx")
+    docs = [
+        (1, " ".join(["first", *words, "one"])),
+        (2, " ".join(["second", *words, "two"])),
+        (3, "\n".join(words[:50])),
+        (4, " ".join(words[:49])),
+        (5, " ".join(others)),
+    ]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_spans(spark, str(tmp_path))
+    assert found.dtypes[-1] == ("n_repeated_words", "bigint")
+    assert rows(found.select("doc_id", "n_removed", "n_repeated_words")) == [
+        (1, 0, 55), (2, 0, 55), (3, 0, 50), (4, 0, 0), (5, 0, 0)
+    ]
+
+
+def test_the_index_tells_any_number_of_wide_symbols_apart():
+    symbols = np.arange(70_000, dtype=np.uint64) << 40
+    data = np.append(symbols, symbols[:3])
+    bounds = np.append(np.arange(0, len(data), 50), len(data))
+    statistics = RunIndex(data, bounds).matching_statistics()
+    assert statistics.tolist() == [3, 2, 1] + [0] * (len(symbols) - 3) + [3, 2, 1]
+
+
+@pytest.mark.parametrize("min_words", [1, 9])
+def test_periodic_words_and_chance_matches(spark, min_words):
+    draw = random.Random(min_words)
+
+    def piece():
+        unit = draw.choices(["a", "A", "é\u00a0b"], k=draw.randint(1, 20))
+        return draw.choice([" ", "\t\n"]).join((unit * 20)[: draw.randint(1, 40)])
+
+    docs = [(n, " ".join(piece() for _ in range(draw.randrange(4)))) for n in range(200)]
+    assert marked(documents(spark, docs), min_words) == repeated_words(docs, min_words)
+
+
+def test_words_in_every_document_are_split_without_loss(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 600)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 4000)
+    draw = random.Random(4)
+    passage = prose(draw, 22)
+
+    def context():
+        return " ".join(draw.choices("abc", k=draw.randrange(15)))
+
+    docs = [(n, f"{context()} {passage} {context()}") for n in range(150)]
+    docs += docs[:10]
+    assert marked(documents(spark, docs), 24) == repeated_words(docs, 24)
+
+
+def test_marking_words_in_unusual_rows_leaves_the_removal_as_it_is(spark, unusual):
+    docs = with_clashing_columns(documents(spark, unusual))
+    found = repeats.remove_repeats(docs, 50, min_words=4).collect()
+    assert Counter(
+        (i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept, _ in found
+    ) == without_repeats(unusual, 50)
+    word_spans = Counter((row.doc_id, tuple(map(tuple, row.word_spans))) for row in found)
+    assert word_spans == repeated_words(unusual, 4)
